@@ -1,0 +1,80 @@
+"""Folder operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from itertools import count
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+_temporary: set[str] = set()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path objects, for which PySpark has no wrapper."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to the folder ran to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail before any work is done if a job's output folder is already there."""
+    if exists(spark, path):
+        raise FileExistsError(f"output folder {path} already exists")
+
+
+def unused_path(spark: SparkSession, path: str) -> str:
+    """`path` if it is free, else the first free one of `path.1`, `path.2` and so on."""
+    candidates = (f"{path}.{attempt}" if attempt else path for attempt in count())
+    return next(candidate for candidate in candidates if not exists(spark, candidate))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def publish(spark: SparkSession, finished: str, target: str) -> None:
+    """Move a finished folder to where its readers look, so that its files appear together."""
+    system, origin = _locate(spark, finished)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"could not move {finished} to {target}")
+
+
+def make_temporary(spark: SparkSession, path: str) -> None:
+    """Make a new folder that lasts until `remove_temporary` or the end of the application."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"could not make a new folder {path}")
+    system.deleteOnExit(location)
+    _temporary.add(path)
+
+
+def is_temporary(path: str) -> bool:
+    """Whether `make_temporary` made the folder in this run, and it has not been removed since."""
+    return path in _temporary
+
+
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `make_temporary` made in this run. Any other path is refused."""
+    if not is_temporary(path):
+        raise ValueError(f"{path} is not a temporary folder of this run")
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+    _temporary.discard(path)
