@@ -53,8 +53,13 @@ def audit_lines(lines: Mapping[str, DataFrame], bad_lines: str) -> DataFrame:
     )
 
 
-def run_audit(spark: SparkSession, kind: str, files: str, bad_lines: str) -> DataFrame:
-    """`audit_lines` for text files of one kind, numbering their lines from 0 across all files."""
-    folders.refuse_existing(spark, bad_lines)
+def run_audit(spark: SparkSession, kind: str, files: str, output: str) -> DataFrame:
+    """Count the good, blank and bad lines of text files and write the bad ones.
+
+    Lines are numbered from 0 across all the files. Returns the report of `audit_lines`.
+    """
+    if kind not in PARSERS:
+        raise InvalidInputError(f"kind must be one of {', '.join(PARSERS)}, not {kind}")
+    folders.refuse_existing(spark, output)
     numbered = with_position(read_lines(spark, files), LINE_ORDER, "line_no")
-    return audit_lines({kind: numbered.withColumnRenamed("file", "file_name")}, bad_lines)
+    return audit_lines({kind: numbered.withColumnRenamed("file", "file_name")}, output)

@@ -1,8 +1,9 @@
-"""K-means from a points file and a centroids file to a file of new centroids."""
+"""K-means from a points file and a centroids file to a file of new centroids.
 
-from __future__ import annotations
+Unless `screening` says otherwise, invalid lines are kept in `<output>-quarantine`.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,27 +13,34 @@ from gridloom.plans.concurrency import side_by_side
 from gridloom.sources import folders
 from gridloom.sources.points import read_centroids, read_points, write_centroids
 from gridloom.sources.snapshots import Snapshots
-from gridloom.sources.text import Screening, write_tuples
+from gridloom.sources.text import LENIENT, Screening, write_tuples
 
 # Centroid files list the new centroids by the position that each one started from.
 START_ORDER = ("centroid_x", "centroid_y")
 
 
 def run_step(
-    spark: SparkSession, points: str, centroids: str, output: str, screening: Screening = Screening()
+    spark: SparkSession, points: str, centroids: str, output: str, screening: Screening = LENIENT
 ) -> DataFrame:
-    """Run one step, write the new centroids as `x,y` lines, and return `(cid, x, y)`."""
+    """Run one k-means step and write the new centroids as x,y lines.
+
+    Returns `(cid, x, y)`.
+    """
     folders.refuse_existing(spark, output)
-    return _step(kmeans.kmeans_step, *_read_inputs(spark, points, centroids, screening), output)
+    inputs = _read_inputs(spark, points, centroids, screening.beside(output))
+    return _write_step(kmeans.kmeans_step(*inputs), output)
 
 
 def run_combined_step(
-    spark: SparkSession, points: str, centroids: str, output: str, screening: Screening = Screening()
+    spark: SparkSession, points: str, centroids: str, output: str, screening: Screening = LENIENT
 ) -> DataFrame:
-    """`run_step` through mergeable sums and counts; returns `(cid, x, y, n)`."""
+    """Run one k-means step through mergeable sums and write the new centroids as x,y lines.
+
+    Returns `(cid, x, y, n)`.
+    """
     folders.refuse_existing(spark, output)
-    inputs = _read_inputs(spark, points, centroids, screening)
-    return _step(kmeans.kmeans_step_combined, *inputs, output)
+    inputs = _read_inputs(spark, points, centroids, screening.beside(output))
+    return _write_step(kmeans.kmeans_step_combined(*inputs), output)
 
 
 def run_iterations(
@@ -40,12 +48,16 @@ def run_iterations(
     points: str,
     centroids: str,
     output: str,
-    screening: Screening = Screening(),
+    screening: Screening = LENIENT,
     steps: int = kmeans.STEPS,
 ) -> DataFrame:
-    """Run `steps` steps, write the final centroids as `(x,y)` lines, and return `(cid, x, y)`."""
+    """Run a fixed number of k-means steps and write the final centroids as (x,y) lines.
+
+    Returns `(cid, x, y)`.
+    """
     folders.refuse_existing(spark, output)
-    fitted = kmeans.kmeans_iterate(*_read_inputs(spark, points, centroids, screening), steps)
+    inputs = _read_inputs(spark, points, centroids, screening.beside(output))
+    fitted = kmeans.kmeans_iterate(*inputs, steps)
     write_tuples(fitted.select("x", "y"), output)
     return fitted
 
@@ -55,24 +67,24 @@ def run_chain(
     points: str,
     centroids: str,
     output: str,
-    screening: Screening = Screening(),
+    screening: Screening = LENIENT,
     runs: int = 3,
     resume: bool = False,
 ) -> str:
-    """Run single steps, each from the centroid file of the last, into `<output>/run-00001` on.
+    """Run single k-means steps, each from the centroid file that the last one wrote.
 
-    With `resume`, the runs that an earlier call finished are skipped. Returns the folder that the
-    last run wrote.
+    The files go to `<output>/run-00001` and on, and the last of these folders is returned. With
+    `resume`, the runs that an earlier call finished are skipped.
     """
     if not resume:
         folders.refuse_existing(spark, output)
-    files = Snapshots(spark, output, "run")
+    files, screening = Snapshots(spark, output, "run"), screening.beside(output)
     outstanding = range((files.latest() or 0) + 1, runs + 1)
     if outstanding:
         all_points = read_points(spark, points, screening)
         for run in outstanding:
             start = read_centroids(spark, files.path(run - 1) or centroids, screening)
-            _step(kmeans.kmeans_step, all_points, start, files.new_path(run))
+            _write_step(kmeans.kmeans_step(all_points, start), files.new_path(run))
     return files.path(runs) or centroids
 
 
@@ -86,12 +98,7 @@ def _read_inputs(
     )
 
 
-def _step(
-    step: Callable[[DataFrame, DataFrame], DataFrame],
-    points: DataFrame,
-    centroids: DataFrame,
-    output: str,
-) -> DataFrame:
-    moved = Codebook(step(points, centroids))
+def _write_step(step: DataFrame, output: str) -> DataFrame:
+    moved = Codebook(step)
     write_centroids(moved.frame.coalesce(1) if moved.is_local else moved.frame, output, START_ORDER)
     return moved.frame.drop(*START_ORDER)

@@ -10,7 +10,10 @@ from gridloom.sources.matrices import read_matrix, write_matrix
 
 
 def run_multiply(spark: SparkSession, left: str, right: str, output: str) -> DataFrame:
-    """Write the product as `i,j,v` lines and return it as read back from them."""
+    """Multiply two sparse matrices and write the product as i,j,v lines.
+
+    Returns `(i, j, v)`, as read back from them.
+    """
     folders.refuse_existing(spark, output)
     write_matrix(matrix_multiply(read_matrix(spark, left), read_matrix(spark, right)), output)
     return read_matrix(spark, output)

@@ -1,4 +1,7 @@
-"""Partitioning the graph in adjacency files around the vertices of its first lines."""
+"""Partitioning the graph in adjacency files around the vertices of its first lines.
+
+Unless `screening` says otherwise, invalid lines are kept in `<output>-quarantine`.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,7 @@ from gridloom.sources.graphs import (
 )
 from gridloom.sources.snapshots import Snapshots
 from gridloom.sources.tables import save_table
-from gridloom.sources.text import LINE_ORDER, Screening, read_tuples, write_tuples
+from gridloom.sources.text import LENIENT, LINE_ORDER, Screening, read_tuples, write_tuples
 
 SEED_LINES = 10
 PROPAGATION_ROUNDS = 6
@@ -31,13 +34,17 @@ def run_bfs(
     graph: str,
     scratch: str,
     output: str,
-    screening: Screening = Screening(),
+    screening: Screening = LENIENT,
     seed_lines: int = SEED_LINES,
     max_depth: int = MAX_DEPTH,
     resume: bool = False,
 ) -> DataFrame:
-    """`run_bfs_rounds`, then write and return `(label, size)`, tab-separated and in label order."""
+    """Partition a graph by breadth-first search and write the sizes as tab-separated lines.
+
+    Returns `(label, size)`. See `run_bfs_rounds` for `scratch` and `resume`.
+    """
     folders.refuse_existing(spark, output)
+    screening = screening.beside(output)
     state = run_bfs_rounds(spark, graph, scratch, screening, seed_lines, max_depth, resume)
     write_partition_sizes(partition_sizes(state), output)
     return read_partition_sizes(spark, output)
@@ -47,7 +54,7 @@ def run_bfs_rounds(
     spark: SparkSession,
     graph: str,
     scratch: str,
-    screening: Screening = Screening(),
+    screening: Screening = LENIENT,
     seed_lines: int = SEED_LINES,
     max_depth: int = MAX_DEPTH,
     resume: bool = False,
@@ -62,7 +69,7 @@ def run_bfs_rounds(
     if stored is not None and not resume:
         raise FileExistsError(f"{scratch} holds an earlier run; resume it or use another folder")
 
-    lines = read_adjacency_lines(spark, graph, screening)
+    lines = read_adjacency_lines(spark, graph, screening.beside(scratch))
     done = min(stored or 0, max_depth)
     if stored is None:
         state = rounds.save(init_labels(lines, first_k_seeds(lines, seed_lines, LINE_ORDER)), 0)
@@ -83,13 +90,16 @@ def run_propagation(
     spark: SparkSession,
     graph: str,
     output: str,
-    screening: Screening = Screening(),
+    screening: Screening = LENIENT,
     seed_lines: int = SEED_LINES,
     rounds: int = PROPAGATION_ROUNDS,
 ) -> DataFrame:
-    """Spread labels for `rounds` rounds, then write and return `(label,size)` lines."""
+    """Spread labels over a graph for some rounds and write the sizes as (label,size) lines.
+
+    Returns `(label, size)`.
+    """
     folders.refuse_existing(spark, output)
-    lines = read_adjacency_lines(spark, graph, screening)
+    lines = read_adjacency_lines(spark, graph, screening.beside(output))
     seeds = first_k_seeds(lines, seed_lines, LINE_ORDER)
     reached = spread_labels(adjacency_to_edges(lines), seeds, rounds)
     write_tuples(partition_sizes(with_unreached(reached, lines)), output)

@@ -1,0 +1 @@
+"""K-means and its relatives, on points in the plane, dense vectors and sparse rows."""

@@ -14,14 +14,14 @@ import numpy as np
 
 from gridloom.functions.numeric import double_sql
 
-FEW_CANDIDATES = 4
-
 _REACH = 1e4
 _BEYOND_REACH = -1
-_CELLS_PER_CENTROID = 3
 _MAX_LISTED = 2_000_000
 _ROUNDING_MARGIN = 1e-12
 
+# A grid of up to so many cells is divided while its lists are longer than this.
+_LONGEST_TOLERATED = {2**10: 4, 2**12: 8, 2**14: 16, 2**16: 32}
+
 
 class CandidateGrid:
     """Candidate lists for the centroids at `positions`, kept apart by their `groups` number.
@@ -36,20 +36,19 @@ class CandidateGrid:
         self._positions = positions
         everyone = np.arange(len(positions))
         group_sizes = np.unique(groups, return_counts=True)[1]
-        largest = group_sizes.max()
         self._side, members, sizes = 1, everyone, group_sizes
         corners = np.zeros((len(sizes), 2), dtype=np.int64)
 
         with np.errstate(all="ignore"):
             self._centre, self._radius = _extent(positions)
-            while largest > FEW_CANDIDATES and self._side**2 < _CELLS_PER_CENTROID * largest:
+            while _worth_dividing(len(sizes), _crowded_length(sizes, members)):
                 finer_corners, finer_sizes, finer_members = self._divide(corners, sizes, members)
                 if len(finer_members) > _MAX_LISTED:
                     break
                 corners, sizes, members = finer_corners, finer_sizes, finer_members
                 self._side *= 2
 
-        self.usual_length = FEW_CANDIDATES * (1 if sizes.mean() < FEW_CANDIDATES - 1 else 2)
+        self.usual_length = _crowded_length(sizes, members)
         beyond = np.full(len(group_sizes), _BEYOND_REACH)
         self.cells = np.concatenate([corners @ [self._side, 1], beyond])
         self.members = np.concatenate([members, everyone])
@@ -122,5 +121,15 @@ def _extent(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.round((low + high) / radius * 8) / 8 * radius + 0.0, radius
 
 
+def _crowded_length(sizes: np.ndarray, members: np.ndarray) -> int:
+    """How long the lists are around the more crowded centroids, which is where most points lie."""
+    around = np.bincount(members, np.repeat(sizes, sizes)) / np.maximum(np.bincount(members), 1)
+    return int(np.ceil(np.quantile(around, 0.95)))
+
+
+def _worth_dividing(cells: int, length: int) -> bool:
+    return any(cells <= most and length > longest for most, longest in _LONGEST_TOLERATED.items())
+
+
 def _squared_length(vectors: np.ndarray) -> np.ndarray:
     return vectors[:, 0] ** 2 + vectors[:, 1] ** 2

@@ -34,7 +34,7 @@ def kmeans_per_group(
         for _ in range(steps - 1):
             models = store(candidate_lists(means, by))
             offered = by_group.join(models.frame, rows=models.rows, payload_bytes=width)
-            means = cluster_means(nearest_candidate(offered), [by], n="count(*)")
+            means = cluster_means(nearest_candidate(offered, len(start)), [by], n="count(*)")
         return store(means.select(by, "cid", "x", "y", "n")).frame
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import distance_sql, finite_sql
-from gridloom.operators.clustering.candidates import FEW_CANDIDATES, CandidateGrid
+from gridloom.operators.clustering.candidates import CandidateGrid
 from gridloom.operators.clustering.neighbors import nearest_sites
 from gridloom.plans.joins import lookup
 from gridloom.plans.models import local_frame, rows_if_small
@@ -18,6 +19,8 @@ from gridloom.plans.scratch import store
 
 BYTES_PER_CANDIDATE = 40
 
+_SPELLED_OUT = (4, 8, 12, 16, 32)
+
 
 def usable_points(points: DataFrame) -> DataFrame:
     """The rows whose `x` and `y` are neither null, NaN nor infinite."""
@@ -88,13 +91,13 @@ class Codebook:
         """Add `cid`, `centroid_x`, `centroid_y` and `distance` to points that are all usable."""
         if not self:
             nothing = ("array(0L) AS cids", "array(0D) AS xs", "array(0D) AS ys")
-            return nearest_candidate(points.where("false").selectExpr("*", *nothing))
+            return nearest_candidate(points.where("false").selectExpr("*", *nothing), 1)
         if self.is_local:
             grid, lists = self._grid
             located = points.selectExpr("*", f"{grid.cell_sql()} AS _cell")
             offered = located.join(F.broadcast(lists), [self.by, "_cell"] if self.by else "_cell")
             return nearest_candidate(offered.drop("_cell"), grid.usual_length)
-        return nearest_candidate(self._own_group(points) if self.by else self._by_search(points))
+        return self._within_group(points) if self.by else self._by_search(points)
 
     @cached_property
     def _grid(self) -> tuple[CandidateGrid, DataFrame]:
@@ -114,10 +117,12 @@ class Codebook:
             columns[self.by] = groups.take(grid.members[grid.offsets[:-1]])
         return grid, self._source.sparkSession.createDataFrame(pa.table(columns))
 
-    def _own_group(self, points: DataFrame) -> DataFrame:
+    def _within_group(self, points: DataFrame) -> DataFrame:
         lists = store(candidate_lists(self.frame, self.by))
-        width = BYTES_PER_CANDIDATE * len(self) / lists.rows
-        return lookup(points, lists.frame, self.by, rows=lists.rows, payload_bytes=width)
+        length = math.ceil(len(self) / lists.rows)
+        width = BYTES_PER_CANDIDATE * length
+        offered = lookup(points, lists.frame, self.by, rows=lists.rows, payload_bytes=width)
+        return nearest_candidate(offered, length)
 
     def _by_search(self, points: DataFrame) -> DataFrame:
         positions = store(points.select("x", "y").distinct())
@@ -129,13 +134,9 @@ class Codebook:
             "site_id", "array(site_id) AS cids", "array(x) AS xs", "array(y) AS ys"
         )
         nearest = lookup(store(found).frame, only_candidate, "site_id", rows=sites.rows)
-        return lookup(
-            points,
-            nearest.drop("site_id"),
-            ["x", "y"],
-            rows=positions.rows,
-            payload_bytes=3 * BYTES_PER_CANDIDATE,
-        )
+        width = 3 * BYTES_PER_CANDIDATE
+        offered = lookup(points, nearest, ["x", "y"], rows=positions.rows, payload_bytes=width)
+        return nearest_candidate(offered.drop("site_id"), 1)
 
 
 def candidate_lists(centroids: DataFrame, by: str) -> DataFrame:
@@ -144,29 +145,24 @@ def candidate_lists(centroids: DataFrame, by: str) -> DataFrame:
     return models.selectExpr(by, "c.cid AS cids", "c.x AS xs", "c.y AS ys")
 
 
-def nearest_candidate(points: DataFrame, usual_length: int = FEW_CANDIDATES) -> DataFrame:
+def nearest_candidate(points: DataFrame, usual_length: int) -> DataFrame:
     """Replace each point's candidate arrays `cids`, `xs` and `ys` by the first nearest of them.
 
     Array functions with lambdas are interpreted, at many times the cost of compiled code. So the
-    first `usual_length` distances are spelled out, and only a longer list takes the lambda.
+    distances of a list of about `usual_length` are spelled out; only a longer one takes the lambda.
     """
-    names = [f"_d{slot}" for slot in range(usual_length)]
-    spelled_out = [
-        f"{distance_sql('x', 'y', f'get(xs, {slot})', f'get(ys, {slot})')} AS {name}"
-        for slot, name in enumerate(names)
-    ]
-    branches = " ".join(f"WHEN {name} THEN {slot}" for slot, name in enumerate(names))
-    among_few = f"CASE least({', '.join(names)}) {branches} END"
-    distances = f"zip_with(xs, ys, (cx, cy) -> {distance_sql('x', 'y', 'cx', 'cy')})"
-    among_all = f"int(array_position({distances}, array_min({distances}))) - 1"
+    few = next((length for length in _SPELLED_OUT if length >= usual_length), _SPELLED_OUT[-1])
+    spelled_out = [distance_sql("x", "y", f"get(xs, {n})", f"get(ys, {n})") for n in range(few)]
+    by_lambda = f"zip_with(xs, ys, (cx, cy) -> {distance_sql('x', 'y', 'cx', 'cy')})"
+    distances = f"if(size(xs) <= {few}, array({', '.join(spelled_out)}), {by_lambda})"
     return (
-        points.selectExpr("*", *spelled_out)
-        .selectExpr("*", f"if(size(xs) > {usual_length}, {among_all}, {among_few}) AS _slot")
+        points.selectExpr("*", f"{distances} AS _distances")
+        .selectExpr("*", "int(array_position(_distances, array_min(_distances))) - 1 AS _first")
         .selectExpr(
-            f"* EXCEPT (cids, xs, ys, _slot, {', '.join(names)})",
-            "cids[_slot] AS cid",
-            "xs[_slot] AS centroid_x",
-            "ys[_slot] AS centroid_y",
-            f"{distance_sql('x', 'y', 'xs[_slot]', 'ys[_slot]')} AS distance",
+            "* EXCEPT (cids, xs, ys, _distances, _first)",
+            "cids[_first] AS cid",
+            "xs[_first] AS centroid_x",
+            "ys[_first] AS centroid_y",
+            "_distances[_first] AS distance",
         )
     )

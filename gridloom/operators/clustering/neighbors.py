@@ -23,11 +23,11 @@ from gridloom.plans.scratch import store
 
 ship_with_tasks(__name__)
 
-_SITES_PER_TILE = 100_000
+_SITES_PER_TILE = 16_000
 _SAMPLES_PER_TILE = 32
 _MAX_TILES = 2**17
 _LEAF_SIZE = 24
-_QUERY_CHUNK = 8192
+_QUERY_CHUNK = 2048
 _BYTES_PER_NEIGHBOR = 40
 _SEARCH_SCHEMA = (
     "x double, y double, nearest array<struct<distance: double, site_id: long>>,"
@@ -105,7 +105,9 @@ def _tiles(sites: DataFrame, rows: int, count: int) -> KdTree:
 def _search_tile(queries: pa.Table, sites: pa.Table, count: int, tiles: KdTree) -> pa.Table:
     """The nearest of one tile's sites for each query, and the other tiles that could do better."""
     spots = columns_as_matrix(sites.select(["x", "y"]))
-    tree = KdTree(spots, max(_LEAF_SIZE, 2 * count))
+    # A few visitors from other tiles do not repay building a deep tree.
+    coarseness = int(np.sqrt(len(sites) / max(len(queries), 1)))
+    tree = KdTree(spots, max(_LEAF_SIZE * max(coarseness, 1), 2 * count))
     leaf_spots = np.vstack([spots, (np.nan, np.nan)])[tree.members]
     leaf_ids = np.append(sites["site_id"].to_numpy(), 0)[tree.members]
 

@@ -13,27 +13,27 @@ from gridloom.queries.inputs import text_files
 from gridloom.sources import graphs, matrices, points
 from gridloom.sources.archives import restore_text
 from gridloom.sources.tables import load_table, save_table
-from gridloom.sources.text import Screening
+from gridloom.sources.text import LENIENT
 
 
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One k-means step from a points file and a centroids file to a file of new centroids."""
-    return kmeans.run_step(spark, *_point_files(spark, data_dir), *_destination(spark))
+    return kmeans.run_step(spark, *_point_files(spark, data_dir), _output(spark))
 
 
 def kmeans_step_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same step through mergeable sums and counts, with each cluster's size."""
-    return kmeans.run_combined_step(spark, *_point_files(spark, data_dir), *_destination(spark))
+    return kmeans.run_combined_step(spark, *_point_files(spark, data_dir), _output(spark))
 
 
 def kmeans_iterate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five k-means steps from files, and the centroids that are left."""
-    return kmeans.run_iterations(spark, *_point_files(spark, data_dir), *_destination(spark))
+    return kmeans.run_iterations(spark, *_point_files(spark, data_dir), _output(spark))
 
 
 def kmeans_chained_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two single-step runs chained by their centroid files, then a restart that adds a third."""
-    chain = partial(kmeans.run_chain, spark, *_point_files(spark, data_dir), *_destination(spark))
+    chain = partial(kmeans.run_chain, spark, *_point_files(spark, data_dir), _output(spark))
     chain(runs=2)
     return points.read_centroids(spark, chain(runs=3, resume=True)).toDF("line_order", "x", "y")
 
@@ -41,27 +41,26 @@ def kmeans_chained_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_partition_bfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the partitions around an adjacency file's first ten vertices, eight hops deep."""
     graph = text_files(spark, data_dir, "graph_lines")
-    return partitioning.run_bfs(spark, graph, scratch_folder(spark, "state"), *_destination(spark))
+    return partitioning.run_bfs(spark, graph, scratch_folder(spark, "state"), _output(spark))
 
 
 def graph_partition_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of vertices per label after six rounds from the first ten vertices."""
     graph = text_files(spark, data_dir, "graph_lines")
-    return partitioning.run_propagation(spark, graph, *_destination(spark))
+    return partitioning.run_propagation(spark, graph, _output(spark))
 
 
 def graph_snapshot_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final vertex state of a partitioning run that is stopped after round 3 and resumed."""
-    graph, work = text_files(spark, data_dir, "graph_lines"), scratch_folder(spark, "state")
-    run = partial(partitioning.run_bfs_rounds, spark, graph, work, Screening(f"{work}/quarantine"))
+    graph = text_files(spark, data_dir, "graph_lines")
+    run = partial(partitioning.run_bfs_rounds, spark, graph, _output(spark))
     run(max_depth=3)
     return run(resume=True)
 
 
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product of two matrix files, as read back from the file that it is written to."""
-    output = f"{scratch_folder(spark, 'job')}/output"
-    return multiply.run_multiply(spark, *_matrix_files(spark, data_dir), output)
+    return multiply.run_multiply(spark, *_matrix_files(spark, data_dir), _output(spark))
 
 
 def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,16 +71,14 @@ def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point files loaded into a typed table, with unreadable lines set aside."""
-    output, screening = _destination(spark)
-    files = text_files(spark, data_dir, "point_lines")
-    return save_table(points.read_points(spark, files, screening), output)
+    files, output = text_files(spark, data_dir, "point_lines"), _output(spark)
+    return save_table(points.read_points(spark, files, LENIENT.beside(output)), output)
 
 
 def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency files loaded into a vertex table that keeps neighbour order and line order."""
-    output, screening = _destination(spark)
-    files = text_files(spark, data_dir, "graph_lines")
-    return save_table(graphs.read_adjacency(spark, files, screening), output)
+    files, output = text_files(spark, data_dir, "graph_lines"), _output(spark)
+    return save_table(graphs.read_adjacency(spark, files, LENIENT.beside(output)), output)
 
 
 def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,21 +87,19 @@ def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         matrices.read_matrix(spark, files).selectExpr(f"'{operand}' AS operand", "*")
         for operand, files in zip("MN", _matrix_files(spark, data_dir))
     )
-    return save_table(left.union(right), f"{scratch_folder(spark, 'job')}/output", "operand")
+    return save_table(left.union(right), _output(spark), "operand")
 
 
 def write_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge table exported as adjacency files, and the lines as they were written."""
-    output = f"{scratch_folder(spark, 'job')}/output"
+    output = _output(spark)
     graphs.write_adjacency(graphs.edges_to_adjacency(load_table(spark, data_dir, "edges")), output)
     first_field = "bigint(substring_index(value, ',', 1)) AS id"
     return spark.read.text(output).selectExpr(first_field, "value AS line")
 
 
-def _destination(spark: SparkSession) -> tuple[str, Screening]:
-    """A job's output folder, and a quarantine beside it."""
-    work = scratch_folder(spark, "job")
-    return f"{work}/output", Screening(f"{work}/quarantine")
+def _output(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'job')}/output"
 
 
 def _point_files(spark: SparkSession, data_dir: str) -> list[str]:

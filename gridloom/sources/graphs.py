@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from gridloom.functions.parsing import parse_integer_list
 from gridloom.plans.joins import HotKeys
 from gridloom.plans.ranking import with_position
-from gridloom.sources.text import LINE_ORDER, Screening, joined_sql, read_lines, write_lines
+from gridloom.sources.text import (
+    LENIENT,
+    LINE_ORDER,
+    Screening,
+    joined_sql,
+    read_lines,
+    write_lines,
+)
 
 ADJACENCY_LINE = "concat_ws(',', string(id), CAST(neighbors AS array<string>))"
 
@@ -26,7 +33,7 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
 
 
 def read_adjacency_lines(
-    spark: SparkSession, path: str, screening: Screening = Screening()
+    spark: SparkSession, path: str, screening: Screening = LENIENT
 ) -> DataFrame:
     """`id`, `neighbors` and the `LINE_ORDER` columns of every valid line.
 
@@ -36,7 +43,7 @@ def read_adjacency_lines(
     return screening.valid_rows(parsed, ["id", "neighbors", *LINE_ORDER], "graph")
 
 
-def read_adjacency(spark: SparkSession, path: str, screening: Screening = Screening()) -> DataFrame:
+def read_adjacency(spark: SparkSession, path: str, screening: Screening = LENIENT) -> DataFrame:
     """One row per declared vertex: `(id, neighbors, line_order)`.
 
     `neighbors` joins the vertex's lines in file order, repeats kept. `line_order` is the 0-based

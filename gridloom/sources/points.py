@@ -11,6 +11,7 @@ from gridloom.functions.parsing import leading_fields, parse_decimal
 from gridloom.plans.models import local_frame, rows_if_small
 from gridloom.plans.ranking import with_position
 from gridloom.sources.text import (
+    LENIENT,
     LINE_ORDER,
     InvalidInputError,
     Screening,
@@ -29,12 +30,12 @@ def parse_points(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_points(spark: SparkSession, path: str, screening: Screening = Screening()) -> DataFrame:
+def read_points(spark: SparkSession, path: str, screening: Screening = LENIENT) -> DataFrame:
     """`(x, y)` of every valid line; repeated lines are separate points."""
     return screening.valid_rows(parse_points(read_lines(spark, path)), ["x", "y"], "point")
 
 
-def read_centroids(spark: SparkSession, path: str, screening: Screening = Screening()) -> DataFrame:
+def read_centroids(spark: SparkSession, path: str, screening: Screening = LENIENT) -> DataFrame:
     """`(cid, x, y)`, where `cid` is the 0-based position among the valid lines."""
     parsed = parse_points(read_lines(spark, path))
     valid = screening.valid_rows(parsed, [*LINE_ORDER, "x", "y"], "centroid")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,10 @@ class Screening:
     quarantine: str | None = None
     strict: bool = False
 
+    def beside(self, output: str) -> Screening:
+        """This screening, with `<output>-quarantine` as its folder unless it names one."""
+        return replace(self, quarantine=self.quarantine or f"{output.rstrip('/')}-quarantine")
+
     def valid_rows(self, parsed: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
         """The `columns` of the valid rows of `parsed`, which also has `file`, `line` and `valid`.
 
@@ -54,6 +58,9 @@ class Screening:
         return table.frame.where("rejected IS NULL").drop("rejected")
 
 
+LENIENT = Screening()
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Turn a batch or streaming text scan into `line` and the `LINE_ORDER` columns it can give."""
     origin = ["_metadata.file_path AS file", "_metadata.file_block_start AS split_start"]

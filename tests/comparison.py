@@ -45,9 +45,11 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row]
+def _sort_key(row: tuple) -> tuple[list, list]:
+    """Exact fields first, so that rounding noise in the floats can hardly change the order."""
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [(1, 0.0) if math.isnan(value) else (0, value) for value in floats]
 
 
 def _same(got: object, wanted: object) -> bool:
