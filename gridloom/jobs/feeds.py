@@ -35,7 +35,7 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
 def changed_links(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """The `(src, dst)` links once the changes are applied, without a stored table."""
     decided = deciding_changes(changes)
-    untouched = links(edges).join(decided, ["src", "dst"], "anti")
+    untouched = links(edges).distinct().join(decided, ["src", "dst"], "anti")
     return untouched.union(decided.where("NOT deleted").select("src", "dst"))
 
 

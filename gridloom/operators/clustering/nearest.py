@@ -155,14 +155,12 @@ def nearest_candidate(points: DataFrame, usual_length: int) -> DataFrame:
     spelled_out = [distance_sql("x", "y", f"get(xs, {n})", f"get(ys, {n})") for n in range(few)]
     by_lambda = f"zip_with(xs, ys, (cx, cy) -> {distance_sql('x', 'y', 'cx', 'cy')})"
     distances = f"if(size(xs) <= {few}, array({', '.join(spelled_out)}), {by_lambda})"
+    # The defaults never apply. They tell Spark that the results cannot be null, or a later join or
+    # filter would infer a null check and evaluate all of this a second time for it.
+    sources = {"cid": "cids", "centroid_x": "xs", "centroid_y": "ys", "distance": "_distances"}
+    results = [f"coalesce({array}[_first], 0) AS {name}" for name, array in sources.items()]
     return (
         points.selectExpr("*", f"{distances} AS _distances")
         .selectExpr("*", "int(array_position(_distances, array_min(_distances))) - 1 AS _first")
-        .selectExpr(
-            "* EXCEPT (cids, xs, ys, _distances, _first)",
-            "cids[_first] AS cid",
-            "xs[_first] AS centroid_x",
-            "ys[_first] AS centroid_y",
-            "_distances[_first] AS distance",
-        )
+        .selectExpr("* EXCEPT (cids, xs, ys, _distances, _first)", *results)
     )

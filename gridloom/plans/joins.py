@@ -53,6 +53,9 @@ class HotKeys:
             self._shards = F.broadcast(local_frame(spark, hot, "_bucket long, _shards long"))
             self.keys.append("_shard")
 
+    def __bool__(self) -> bool:
+        return self._shards is not None
+
     def split(self, frame: DataFrame) -> DataFrame:
         """Give each row one shard of its key."""
         return self._with_shard(frame, f"coalesce(pmod({row_hash_sql(frame)}, _shards), 0)")

@@ -11,7 +11,7 @@ from gridloom.plans.concurrency import side_by_side
 from gridloom.plans.scratch import scratch_folder
 from gridloom.queries.inputs import text_files
 from gridloom.sources import graphs, matrices, points
-from gridloom.sources.archives import restore_text
+from gridloom.sources.archives import read_text_by, restore_text, restore_text_by
 from gridloom.sources.tables import load_table, save_table
 from gridloom.sources.text import LENIENT
 
@@ -82,12 +82,11 @@ def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of both matrices loaded into a typed table, with unreadable fields as nulls."""
-    left, right = (
-        matrices.read_matrix(spark, files).selectExpr(f"'{operand}' AS operand", "*")
-        for operand, files in zip("MN", _matrix_files(spark, data_dir))
-    )
-    return save_table(left.union(right), _output(spark), "operand")
+    """The files of each matrix loaded into a typed table, with unreadable fields as nulls."""
+    files = restore_text_by(load_table(spark, data_dir, "matrix_lines"), "operand")
+    entries = matrices.parse_entries(read_text_by(spark, files, "operand"))
+    typed = entries.selectExpr("operand", "i", "j", "v", "operand AS matrix")
+    return save_table(typed, _output(spark), "matrix").drop("matrix")
 
 
 def write_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:

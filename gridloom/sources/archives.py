@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.plans.scratch import scratch_folder
 from gridloom.sources.text import write_lines
@@ -16,3 +16,18 @@ def restore_text(archive: DataFrame, keep_order: bool = False) -> str:
     path = f"{scratch_folder(archive.sparkSession, 'text')}/lines"
     write_lines(archive, "line", path, ["line_no"] if keep_order else [])
     return path
+
+
+def restore_text_by(archive: DataFrame, column: str) -> str:
+    """`restore_text` with one subfolder per value of a string column, which may be any text."""
+    path = f"{scratch_folder(archive.sparkSession, 'text')}/lines"
+    named = archive.selectExpr("line", f"'x' || hex({column}) AS {column}")
+    named.write.partitionBy(column).text(path)
+    return path
+
+
+def read_text_by(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The `column` and the `line` of every line that `restore_text_by` wrote."""
+    text = spark.read.text(path)
+    name = f"string(unhex(substring({column}, 2)))" if column in text.columns else "''"
+    return text.selectExpr(f"{name} AS {column}", "value AS line")

@@ -66,17 +66,17 @@ def adjacency_to_edges(adjacency: DataFrame) -> DataFrame:
 def edges_to_adjacency(edges: DataFrame, split_hubs: bool = False) -> DataFrame:
     """`(id, neighbors)` per `src`, with neighbours ascending and repeats kept.
 
-    With `split_hubs`, a vertex with too many links for one task gets several rows. Written out,
-    they read back as the same graph.
+    Many tasks pack a hub's links, and only the packed parts meet in its one row. A hub too large
+    for a row needs `split_hubs`, which leaves it several; written out, they are the same graph.
     """
-    links, keys = edges.select("src", "dst"), ["src"]
-    if split_hubs:
-        hubs = HotKeys(links, keys)
-        links, keys = hubs.split(links), hubs.keys
+    links = edges.select("src", "dst")
+    hubs = HotKeys(links, ["src"])
     # Lists do not shrink when combined early, so the links are shuffled as they are.
-    grouped = links.repartition(*keys).groupBy(*keys)
-    lists = grouped.agg(F.expr("sort_array(collect_list(dst)) AS neighbors"))
-    return lists.selectExpr("src AS id", "neighbors")
+    shards = hubs.split(links).repartition(*hubs.keys).groupBy(*hubs.keys)
+    parts = shards.agg(F.expr("collect_list(dst) AS part"))
+    if hubs and not split_hubs:
+        parts = parts.groupBy("src").agg(F.expr("flatten(collect_list(part)) AS part"))
+    return parts.selectExpr("src AS id", "sort_array(part) AS neighbors")
 
 
 def write_adjacency(adjacency: DataFrame, path: str) -> None:

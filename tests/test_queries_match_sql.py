@@ -1,12 +1,15 @@
-"""Every query that has SQL returns what the SQL does."""
+"""Every query that has SQL returns what the SQL does, on the test tables and on odd ones."""
 
 from __future__ import annotations
 
 import importlib
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import odd_rows, write_tables
 
 MODULES = ("files", "steps", "clustering", "graphs", "matrices", "upkeep", "streams")
 
@@ -15,12 +18,31 @@ def stated_queries():
     for module in MODULES:
         queries = importlib.import_module(f"gridloom.queries.{module}")
         statements = importlib.import_module(f"gridloom.queries.{module}_sql")
-        for name, query in vars(queries).items():
-            is_query = getattr(query, "__module__", None) == queries.__name__ and name[0] != "_"
+        for name, query in inspect.getmembers(queries, inspect.isfunction):
+            is_query = query.__module__ == queries.__name__ and not name.startswith("_")
             if is_query and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+                yield name, (query, getattr(statements, name.upper()))
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+STATED = dict(stated_queries())
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, tmp_path_factory, request):
+    """The selected comparisons, started several at a time: on tiny tables a query mostly waits."""
+    folders = {"given": data_dir, "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_rows())}
+
+    def compare(name, tables):
+        query, sql = STATED[name]
+        assert_matches_sql(query(spark, folders[tables]), sql, folders[tables])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["given", "odd"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_sql(comparisons, request, name, tables):
+    comparisons[request.node.name].result()
