@@ -100,5 +100,5 @@ def _read_inputs(
 
 def _write_step(step: DataFrame, output: str) -> DataFrame:
     moved = Codebook(step)
-    write_centroids(moved.frame.coalesce(1) if moved.is_local else moved.frame, output, START_ORDER)
+    write_centroids(moved.for_writing, output, START_ORDER)
     return moved.frame.drop(*START_ORDER)

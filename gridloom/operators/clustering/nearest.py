@@ -77,6 +77,11 @@ class Codebook:
             return self._stored.frame
         return local_frame(self._source.sparkSession, self._rows, self._source.schema)
 
+    @property
+    def for_writing(self) -> DataFrame:
+        """`frame`, in one partition and thus one file if the centroids are few."""
+        return self.frame.coalesce(1) if self.is_local else self.frame
+
     def successor(self, centroids: DataFrame) -> Codebook:
         """The codebook of the next step, held in the same way as this one."""
         return Codebook(centroids, self.by, try_local=self.is_local)

@@ -12,7 +12,7 @@ from gridloom.plans.joins import lookup
 from gridloom.plans.scratch import cached
 
 
-def learn_prototypes(training: DataFrame, max_prototypes: int = 4096, steps: int = 2) -> DataFrame:
+def learn_prototypes(training: DataFrame, max_prototypes: int = 1024, steps: int = 2) -> DataFrame:
     """`(cid, x, y, tag, n, purity)`: k-means cells of the tagged points, with their commonest tag.
 
     Voting within a cell outweighs the odd wrong tag. The number of prototypes grows more slowly

@@ -6,6 +6,8 @@ vertices, but a chain whose ids happen to be in order is no slower than any othe
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,36 +19,39 @@ from gridloom.operators.graph.edges import (
     neighbor_pairs,
     with_group_figures,
 )
+from gridloom.operators.graph.fragments import fragment_components
 from gridloom.plans.joins import lookup
-from gridloom.plans.scratch import Stored, read_together, store
+from gridloom.plans.limits import max_model_rows
+from gridloom.plans.scratch import Stored, store, store_all
+
+_ROUNDS_PER_SHORTCUT = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components ignoring direction, each named by its smallest id.
 
-    Every vertex joins the lowest rank around it, and the graph is contracted accordingly until no
-    link is left (Bögeholz et al., 2020). That takes a logarithmic number of ever smaller rounds.
+    Every vertex joins the lowest rank around it, and the graph is contracted accordingly
+    (Bögeholz et al., 2020). After a logarithmic number of ever smaller rounds, a fragment is left.
     """
     pairs, merges = edges.selectExpr("src", "coalesce(dst, src) AS dst"), []
     lowest = F.expr("min(least(xxhash64(src), xxhash64(dst))) AS piece")
     while True:
-        merged = store(both_ways(pairs).groupBy(F.expr("src AS id")).agg(lowest))
-        merges.append(merged)
-        ends = at_both_ends(pairs, merged.frame, rows=merged.rows)
+        merges.append(store(both_ways(pairs).groupBy(F.expr("src AS id")).agg(lowest)))
+        ends = at_both_ends(pairs, merges[-1].frame, rows=merges[-1].rows)
         remaining = store(neighbor_pairs(ends.selectExpr("src_piece AS src", "dst_piece AS dst")))
-        if not remaining.rows:
-            break
         pairs = remaining.frame
+        if 2 * remaining.rows <= max_model_rows(edges.sparkSession):
+            break
 
-    # A piece that was finished early is ranked once more per later round, which keeps names apart.
-    pieces, finished = merges.pop(), "piece"
+    fragment = both_ways(pairs).selectExpr("*", "0 AS fragment")
+    pieces, finished = store(fragment_components(fragment, 2 * remaining.rows)), "piece"
     for merged in reversed(merges):
-        finished = f"xxhash64({finished})"
-        grown = lookup(
-            merged.frame, pieces.frame.toDF("piece", "whole"), "piece", "left", rows=pieces.rows
-        )
+        wholes = pieces.frame.toDF("piece", "whole")
+        grown = lookup(merged.frame, wholes, "piece", "left", rows=pieces.rows)
         pieces = pieces.replace(grown.selectExpr("id", f"coalesce(whole, {finished}) AS piece"))
         merged.discard()
+        # A piece that was finished early is ranked once more per later round, to keep names apart.
+        finished = f"xxhash64({finished})"
     return _named_by_first_id(pieces.frame)
 
 
@@ -55,50 +60,55 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Every vertex learns the lowest rank upstream and downstream of it. Where the two agree, they
     name its component. Elsewhere, only links between vertices that agree in both can lie on a
-    cycle, so the rest are cut, and what remains falls apart in a few more passes.
+    cycle, so the graph falls into fragments. The large ones go through the same again.
     """
+    limit = max_model_rows(edges.sparkSession)
     remaining = store(edges.where("src <> dst").select("src", "dst").distinct())
-    passes = []
+    found = [all_vertices(edges).selectExpr("id", "bigint(NULL) AS piece")]
     while remaining.rows:
-        lowest = _lowest_ranks(remaining.frame)
-        passes.append(lowest)
-        open_vertices = lowest.frame.where("up <> down").select("id", "up", "down")
-        ends = at_both_ends(remaining.frame, open_vertices, rows=lowest.rows)
-        inner = ends.where("src_up = dst_up AND src_down = dst_down").select("src", "dst")
-        remaining = remaining.replace(inner)
-
-    pieces = all_vertices(edges).selectExpr("id", "xxhash64(id) AS piece")
-    if passes:
-        found = read_together(passes).where("up = down").selectExpr("id", "up AS piece")
-        pieces = pieces.union(found).groupBy("id").agg(F.expr("min(piece) AS piece"))
+        ranks = _lowest_ranks(remaining.frame)
+        found.append(ranks.frame.where("up = down").select("id", "up"))
+
+        # Two fragments whose hashes collide are merely handled together.
+        unresolved = ranks.frame.where("up <> down").selectExpr("id", "xxhash64(up, down) AS part")
+        ends = at_both_ends(remaining.frame, unresolved, rows=ranks.metrics["unresolved"])
+        inner = ends.where("src_part = dst_part").selectExpr("src", "dst", "src_part AS fragment")
+        kept = remaining.replace(inner)
+        large = store(kept.frame.groupBy("fragment").count().where(f"count > {limit}"))
+        in_small, in_large = (
+            lookup(kept.frame, large.frame, "fragment", how, rows=large.rows)
+            for how in ("anti", "semi")
+        )
+        solved, remaining = store_all(fragment_components(in_small, kept.rows), in_large)
+        found.append(solved.frame.selectExpr("id", "xxhash64(leader)"))
+        kept.discard()
+
+    own_or_found = F.expr("coalesce(min(piece), xxhash64(id)) AS piece")
+    pieces = reduce(DataFrame.union, found).groupBy("id").agg(own_or_found)
     return _named_by_first_id(store(pieces).frame)
 
 
 def _lowest_ranks(links: DataFrame) -> Stored:
-    """`(id, up, down, changed)` for the vertices that have links both in and out.
-
-    Besides hearing from its neighbours, a vertex adopts what the holder of its lowest rank knows.
-    That shortcut carries a rank round a long cycle in far fewer rounds than the cycle has links.
-    """
-    ways = links.selectExpr(
-        "inline(array(struct(src, dst, true AS ahead), struct(dst AS src, src AS dst, false AS ahead)))"
-    )
-    passable = ways.groupBy(F.expr("src AS id")).agg(F.expr("min(ahead) <> max(ahead) AS changed"))
-    state = store(
-        passable.where("changed").selectExpr(
-            "id", "xxhash64(id) AS up", "xxhash64(id) AS down", "changed"
-        ),
-        changed="count(*)",
+    """`(id, up, down, changed)` for the vertices that have links both in and out."""
+    both = "struct(src, dst, true AS ahead), struct(dst AS src, src AS dst, false AS ahead)"
+    ways = links.selectExpr(f"inline(array({both}))")
+    start = (
+        ways.groupBy(F.expr("src AS id"))
+        .agg(F.expr("min(ahead) <> max(ahead) AS changed"))
+        .where("changed")
+        .selectExpr("id", "xxhash64(id) AS up", "xxhash64(id) AS down", "changed")
     )
+    figures = {"changed": "count_if(changed)", "unresolved": "count_if(up <> down)"}
+    state, rounds = store(start, **figures), 0
     with Graph(ways) as graph:
         while state.metrics["changed"]:
+            rounds += 1
+            own = state.frame.selectExpr("id", "up", "down", "up AS old_up", "down AS old_down")
+            if rounds % _ROUNDS_PER_SHORTCUT == 0:
+                own = _with_shortcuts(own, state)
             heard = graph.send(state.frame.where("changed"), state.metrics["changed"]).selectExpr(
                 "id", "if(ahead, up, NULL) AS up", "if(ahead, NULL, down) AS down"
             )
-            own = before = state.frame.selectExpr("id", "up AS old_up", "down AS old_down")
-            for way in ("up", "down"):
-                holders = state.frame.selectExpr(f"xxhash64(id) AS old_{way}", way)
-                own = lookup(own, holders, f"old_{way}", rows=state.rows, skewed_like=before)
             lowered = (
                 own.unionByName(heard, allowMissingColumns=True)
                 .groupBy("id")
@@ -108,9 +118,21 @@ def _lowest_ranks(links: DataFrame) -> Stored:
                     F.expr("min(up) < min(old_up) OR min(down) < min(old_down) AS changed"),
                 )
             )
-            state = state.replace(lowered.where("changed IS NOT NULL"), changed="count_if(changed)")
+            state = state.replace(lowered.where("changed IS NOT NULL"), **figures)
     return state
 
 
+def _with_shortcuts(own: DataFrame, state: Stored) -> DataFrame:
+    """Let each vertex adopt what the holders of its lowest ranks know.
+
+    That carries a rank round a long cycle in far fewer rounds than the cycle has links.
+    """
+    adopted = own.drop("up", "down")
+    for way in ("up", "down"):
+        holders = state.frame.selectExpr(f"xxhash64(id) AS old_{way}", way)
+        adopted = lookup(adopted, holders, f"old_{way}", rows=state.rows, skewed_like=own)
+    return adopted
+
+
 def _named_by_first_id(pieces: DataFrame) -> DataFrame:
     return with_group_figures(pieces, "piece").selectExpr("id", "first_id AS component", "size")

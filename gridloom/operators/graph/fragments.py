@@ -1,0 +1,57 @@
+"""Finishing the small, independent fragments that the distributed component rounds leave over.
+
+The last few thousand links would otherwise cost as many rounds as the first billions.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from gridloom.plans.limits import max_model_rows
+from gridloom.plans.models import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def fragment_components(links: DataFrame, rows: int) -> DataFrame:
+    """`(id, leader)`: one and the same member for all vertices of a strong component.
+
+    `links` has at most `rows` rows of `(src, dst, fragment)`. Fragments share no vertex, and the
+    caller has checked each against the model limit. They are dealt out in batches of that size.
+    """
+    batches = max(math.ceil(rows / max_model_rows(links.sparkSession)), 1)
+    dealt = links.selectExpr("src", "dst", f"pmod(xxhash64(fragment), {batches}) AS batch")
+    return dealt.groupBy("batch").applyInArrow(_leaders, "id long, leader long")
+
+
+def _leaders(links: pa.Table) -> pa.Table:
+    """Kosaraju's two searches: the second runs backwards, from the vertices finished last."""
+    ahead, behind = defaultdict(list), defaultdict(list)
+    for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
+        ahead[src].append(dst)
+        behind[dst].append(src)
+    finished = [vertex for vertex, _ in _depth_first(ahead, list(ahead))]
+    ids, leaders = zip(*_depth_first(behind, reversed(finished)))
+    return pa.table({"id": pa.array(ids, pa.int64()), "leader": pa.array(leaders, pa.int64())})
+
+
+def _depth_first(neighbors: dict[int, list], roots: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Each vertex as its search finishes, with the root that the search began at."""
+    seen = set()
+    for root in roots:
+        path = [] if root in seen else [(root, iter(neighbors[root]))]
+        seen.add(root)
+        while path:
+            vertex, untried = path[-1]
+            onward = next((other for other in untried if other not in seen), None)
+            if onward is None:
+                path.pop()
+                yield vertex, root
+            else:
+                seen.add(onward)
+                path.append((onward, iter(neighbors[onward])))

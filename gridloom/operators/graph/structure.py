@@ -83,15 +83,14 @@ def triangles(edges: DataFrame) -> DataFrame:
 
 
 def two_hop_walks(edges: DataFrame) -> DataFrame:
-    """`(src, dst, walks, linked)`: the adjacency matrix squared, and whether a direct link exists."""
-    distinct = store(links(edges).distinct())
-    # A second leg that stays put carries the direct links through the same join and aggregation.
-    stay = distinct.frame.select("dst").distinct().selectExpr("dst AS via", "dst", "false AS moves")
-    onward = distinct.frame.selectExpr("src AS via", "dst", "true AS moves").union(stay)
+    """`(src, dst, walks, linked)`: the adjacency matrix squared, and whether a link exists too."""
+    direct = store(links(edges).distinct())
+    first, second = direct.frame.toDF("src", "via"), direct.frame.toDF("via", "dst")
     return (
-        many_to_many(distinct.frame.toDF("src", "via"), onward, "via", cluster_by="src")
+        many_to_many(first, second, "via", right_rows=direct.rows)
+        .unionByName(direct.frame, allowMissingColumns=True)
         .groupBy("src", "dst")
-        .agg(F.expr("count_if(moves) AS walks"), F.expr("NOT bool_and(moves) AS linked"))
+        .agg(F.expr("count(via) AS walks"), F.expr("bool_or(via IS NULL) AS linked"))
         .where("walks > 0")
     )
 

@@ -12,8 +12,14 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from gridloom.plans.limits import fits_broadcast, min_hot_key_rows, shuffle_partitions
+from pyspark.sql.types import IntegralType
+
+from gridloom.plans.limits import (
+    fits_broadcast,
+    fits_hash_join,
+    min_hot_key_rows,
+    shuffle_partitions,
+)
 from gridloom.plans.models import local_frame
 
 _BUCKETS_PER_PARTITION = 64
@@ -21,11 +27,14 @@ _MAX_BUCKETS = 2**17
 
 
 def row_hash_sql(frame: DataFrame) -> str:
-    """A salt that depends on the row and its input partition, but not on the order of rows.
+    """A salt from a row's whole-number columns and its input partition.
 
-    A retried task therefore repeats its choices, and a flood of identical rows is still spread out.
+    A task that is run again must choose the same salts, or rows would be lost and doubled. So the
+    salt ignores the order of rows, and floats, whose last bits may depend on that order. The
+    partition spreads out a flood of rows that are otherwise equal.
     """
-    return f"xxhash64(spark_partition_id(), {', '.join(f'`{name}`' for name in frame.columns)})"
+    exact = [f"`{field.name}`" for field in frame.schema if isinstance(field.dataType, IntegralType)]
+    return f"(bigint(hash({', '.join(['0', *exact])})) + spark_partition_id())"
 
 
 class HotKeys:
@@ -93,7 +102,8 @@ def lookup(
     if fits_broadcast(table, rows, payload_bytes):
         return facts.join(F.broadcast(table), keys, how)
     hot = HotKeys(facts if skewed_like is None else skewed_like, keys)
-    return hot.split(facts).join(hot.replicate(table).hint("merge"), hot.keys, how).drop("_shard")
+    method = "shuffle_hash" if fits_hash_join(table, rows, payload_bytes) else "merge"
+    return hot.split(facts).join(hot.replicate(table).hint(method), hot.keys, how).drop("_shard")
 
 
 class RepeatedLookup:

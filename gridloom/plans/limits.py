@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_MODEL_ROWS = "spark.gridloom.maxModelRows"
 MIN_HOT_KEY_ROWS = "spark.gridloom.minHotKeyRows"
 
+_HASH_TABLE_BYTES = 32 * 2**20
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def max_model_rows(spark: SparkSession) -> int:
-    """The most rows of a model, such as a centroid set, that may be held in local memory."""
+    """The most rows, of a centroid set or a graph fragment, that one process may hold whole."""
     return int(spark.conf.get(MAX_MODEL_ROWS, "50000"))
 
 
@@ -35,5 +36,14 @@ def fits_broadcast(frame: DataFrame, rows: int, payload_bytes: float = 0) -> boo
     """
     setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    row_bytes = 8 * (len(frame.columns) + 1) + payload_bytes
-    return rows * row_bytes <= int(amount) * _BYTE_UNITS[unit]
+    return rows * _row_bytes(frame, payload_bytes) <= int(amount) * _BYTE_UNITS[unit]
+
+
+def fits_hash_join(frame: DataFrame, rows: int, payload_bytes: float = 0) -> bool:
+    """Whether one shuffle partition's share of `rows` evenly spread rows is safe to hash."""
+    share = rows / shuffle_partitions(frame.sparkSession)
+    return share * _row_bytes(frame, payload_bytes) <= _HASH_TABLE_BYTES
+
+
+def _row_bytes(frame: DataFrame, payload_bytes: float) -> float:
+    return 8 * (len(frame.columns) + 1) + payload_bytes

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.plans.ranking import top_per_group
 from gridloom.sources.snapshots import Snapshots
 
+_MARKS = "_removed boolean, _version long"
+
 
 class KeyedTable:
     """One row per key, kept as a full `base` snapshot and the `changes` written since.
@@ -20,13 +22,18 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
     ):
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
         self._compact_every = compact_every
         self._bases = Snapshots(spark, path, "base", schema)
-        self._changes = Snapshots(spark, path, "changes", f"{schema}, _removed boolean, _version long")
+        self._changes = Snapshots(spark, path, "changes", f"{schema}, {_MARKS}")
 
     def version(self) -> int | None:
         """The number of the last write, or None if the table was never written."""
@@ -46,30 +53,38 @@ class KeyedTable:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with `among`, only those that match a row of it in all its columns."""
         compacted = self._bases.latest()
-        base = self._bases.read() if compacted is None else self._bases.load(compacted)
-        changes = self._changes.load_all(after=compacted)
+        if compacted is None:
+            return self._bases.read()
+        base, changes = self._bases.load(compacted), self._changes.load_all(after=compacted)
         if among is not None:
             base, changes = (part.join(among, among.columns, "semi") for part in (base, changes))
-        if self.version() == compacted:
-            return base.select(self.columns)
 
-        newest = top_per_group(changes, self.keys, "_version DESC", 1)
-        current = newest.where("NOT _removed").select(self.columns)
-        if compacted is None:
-            return current
-        return current.unionByName(base.join(changes, self.keys, "anti"))
+        upserts, newest = self.version() - compacted, changes
+        if upserts == 0:
+            return base.select(self.columns)
+        if upserts > 1:
+            values = [name for name in changes.columns if name not in self.keys]
+            newest = changes.groupBy(self.keys).agg(
+                *[F.expr(f"max_by({name}, _version) AS {name}") for name in values]
+            )
+        changed = newest.where("NOT _removed").select(self.columns)
+        return changed.unionByName(base.join(changes, self.keys, "anti"))
 
-    def upsert(self, rows: DataFrame, remove_where: str = "false", version: int | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, remove_where: str = "false", version: int | None = None
+    ) -> None:
         """Set the rows, at most one per key, but remove the keys of those that `remove_where`.
 
-        A stream passes its batch number as `version`, so that a replayed batch is not applied again.
+        A stream passes its batch number as `version`, so that a replay is not applied again.
         """
         current = self.version()
-        if version is None:
-            version = 0 if current is None else current + 1
-        elif current is not None and version <= current:
+        if current is None:
+            self._bases.save(rows.where(f"NOT ({remove_where})").select(self.columns), version or 0)
+            return
+        version = current + 1 if version is None else version
+        if version <= current:
             return
         marks = (f"{remove_where} AS _removed", f"{version}L AS _version")
         self._changes.save(rows.selectExpr(*self.columns, *marks), version)
-        if version - (self._bases.latest() or 0) >= self._compact_every:
+        if version - self._bases.latest() >= self._compact_every:
             self._bases.save(self.read(), version)

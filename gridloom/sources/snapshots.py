@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.plans.models import local_frame
 from gridloom.sources import folders
 
 
@@ -52,7 +53,7 @@ class Snapshots:
     def save(self, frame: DataFrame, number: int) -> DataFrame:
         """Write a snapshot as Parquet and return it as read from there."""
         path = self.new_path(number)
-        frame.write.parquet(path)
+        frame.write.options(**folders.MARK_COMPLETE).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def save_once(self, frame: DataFrame, number: int) -> DataFrame:
@@ -78,5 +79,7 @@ class Snapshots:
 
     def read(self, *paths: str) -> DataFrame:
         """The rows in the given folders. Reading none at all takes a declared schema."""
+        if not paths:
+            return local_frame(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*paths)

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.plans.limits import shuffle_partitions
 from gridloom.plans.scratch import store
 from gridloom.sources import folders
 
@@ -16,6 +17,9 @@ logger = logging.getLogger(__name__)
 # The columns of `read_lines` that sort lines as they stand in their files, and files by path.
 LINE_ORDER = ("file", "split_start", "serial")
 
+# Part files are numbered with five digits; beyond that, their names no longer sort in order.
+_MAX_ORDERED_FILES = 100_000
+
 
 class InvalidInputError(ValueError):
     """Raised by a strict job on input that a lenient one would set aside."""
@@ -79,8 +83,10 @@ def write_lines(frame: DataFrame, line: str, path: str, order_by: Sequence[str]
 
     With `order_by`, the part files hold the lines in that order when taken by name.
     """
+    if order_by and shuffle_partitions(frame.sparkSession) > _MAX_ORDERED_FILES:
+        frame = frame.repartitionByRange(_MAX_ORDERED_FILES, *order_by)
     ordered = frame.orderBy(*order_by) if order_by else frame
-    ordered.selectExpr(line).write.text(path)
+    ordered.selectExpr(line).write.options(**folders.MARK_COMPLETE).text(path)
 
 
 def joined_sql(columns: Sequence[str], separator: str = ",") -> str:

@@ -112,7 +112,8 @@ class FadingKMeans:
                     self._check_replay(delivery, batch)
                     continue
                 model = model.successor(self._absorb(model, points.where(f"batch_no = {delivery}")))
-                self._models.save(model.frame.selectExpr("*", f"{batch}L AS micro_batch"), delivery)
+                stamped = model.for_writing.selectExpr("*", f"{batch}L AS micro_batch")
+                self._models.save(stamped, delivery)
 
     def _absorb(self, model: Codebook, points: DataFrame) -> DataFrame:
         faded = model.frame.selectExpr("cid", "x", "y", f"weight * {self._decay}D AS w", "false AS new")

@@ -116,8 +116,8 @@ def test_partition_reports(graph, table):
     assert_rows(partitions.edge_cut(labeled), cut)
 
 
-@pytest.mark.usefixtures("shuffled")
-def test_connected_components(graph):
+@pytest.mark.usefixtures("shuffled", "huge_models")
+def test_connected_components_by_contraction_alone(graph):
     assert_rows(components.connected_components(graph()), brute_force.strong_components(UNDIRECTED))
 
 
@@ -131,6 +131,13 @@ def test_strong_components(graph):
     assert_rows(components.strong_components(graph()), brute_force.strong_components(EDGES))
 
 
+@pytest.mark.usefixtures("huge_models")
+def test_fragments_too_large_for_a_task_are_split_again(graph):
+    cycles = [(n + step, n + (step + 1) % 3) for n in range(0, 12, 3) for step in range(3)]
+    edges = [*cycles, (0, 3), (3, 6), (6, 9), (9, 20), (20, 21), (21, 20)]
+    assert_rows(components.strong_components(graph(edges)), brute_force.strong_components(edges))
+
+
 def test_a_long_cycle_takes_far_fewer_rounds_than_links(graph, monkeypatch):
     rounds, send = [], components.Graph.send
     monkeypatch.setattr(components.Graph, "send", lambda *args: rounds.append(1) or send(*args))
