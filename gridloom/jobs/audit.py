@@ -15,7 +15,7 @@ from gridloom.sources import folders
 from gridloom.sources.graphs import parse_adjacency
 from gridloom.sources.matrices import parse_entries
 from gridloom.sources.points import parse_points
-from gridloom.sources.text import LINE_ORDER, read_lines
+from gridloom.sources.text import LINE_ORDER, InvalidInputError, read_lines
 
 PARSERS = {"point": parse_points, "graph": parse_adjacency, "matrix": parse_entries}
 
@@ -47,9 +47,12 @@ def audit_lines(lines: Mapping[str, DataFrame], bad_lines: str) -> DataFrame:
     ).frame
     bad = tallies.where("verdict = 'bad'").select("kind", "file_name", "line_no", "line")
     bad.write.parquet(bad_lines)
-    counts = [f"sum(if(verdict = '{name}', lines, 0)) AS {name}" for name in ("good", "blank", "bad")]
     return tallies.groupBy("kind", "file_name").agg(
-        *map(F.expr, [*counts, "min(line_no) AS first_bad", "max(longest) AS longest"])
+        F.expr("sum(if(verdict = 'good', lines, 0)) AS good"),
+        F.expr("sum(if(verdict = 'blank', lines, 0)) AS blank"),
+        F.expr("sum(if(verdict = 'bad', lines, 0)) AS bad"),
+        F.expr("min(line_no) AS first_bad"),
+        F.expr("max(longest) AS longest"),
     )
 
 

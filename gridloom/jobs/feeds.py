@@ -16,7 +16,8 @@ USABLE_CHANGE = " AND ".join(
     f"{field} IS NOT NULL" for field in ("change_id", "src", "dst", "deleted", "changed_at")
 )
 USABLE_UPDATE = (
-    f"i IS NOT NULL AND j IS NOT NULL AND updated_at IS NOT NULL AND (v IS NULL OR {finite_sql('v')})"
+    "i IS NOT NULL AND j IS NOT NULL AND updated_at IS NOT NULL"
+    f" AND (v IS NULL OR {finite_sql('v')})"
 )
 
 
@@ -54,7 +55,8 @@ class _LatestWins:
 
     def _merge(self, deciding: DataFrame, unusable: DataFrame) -> None:
         keys = self._table.keys
-        held = self._table.read(among=deciding.select(keys)).selectExpr(*keys, f"{self._stamp} AS held")
+        named = self._table.read(among=deciding.select(keys))
+        held = named.selectExpr(*keys, f"{self._stamp} AS held")
         winners = deciding.join(held, keys, "left").where(f"held IS NULL OR {self._stamp} > held")
         side_by_side(
             deciding.sparkSession,
@@ -105,7 +107,7 @@ class MatrixTable(_LatestWins):
         self._table.create(to_cells(entries).selectExpr("*", *unchanged))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply one delivery of updates. Each sets its cell to `v`, or removes it if that is null."""
+        """Apply one delivery of updates. Each sets its cell to `v`; a null `v` removes it."""
         self._merge(deciding_updates(updates), updates.where(f"NOT ({USABLE_UPDATE})"))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:

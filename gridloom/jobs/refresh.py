@@ -29,14 +29,14 @@ class LabelTable(KeyedTable):
         The result is `(id, old_label, old_depth, new_label, new_depth)`, null where unreached.
         """
         old = self.read().toDF("id", "old_label", "old_depth")
-        same = "old_label <=> label AND old_depth <=> depth"
-        differences = store(old.join(labels.select(self.columns), "id", "full").where(f"NOT ({same})"))
+        compared = old.join(labels.select(self.columns), "id", "full")
+        differences = store(compared.where("NOT (old_label <=> label AND old_depth <=> depth)"))
         self.upsert(differences.frame, remove_where="label IS NULL")
         return differences.frame.withColumnsRenamed({"label": "new_label", "depth": "new_depth"})
 
 
 class ProductTable:
-    """A matrix product and its two factors, stored under `path`, that follows updates of the left."""
+    """A product, stored under `path` with its two factors, that follows updates of the left."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -47,7 +47,9 @@ class ProductTable:
     def create(self, left: DataFrame, right: DataFrame) -> None:
         """Write whichever of the factors and their product an earlier run has not."""
         side_by_side(
-            self._spark, lambda: self._left.create(left), lambda: self._right.create(to_cells(right))
+            self._spark,
+            lambda: self._left.create(left),
+            lambda: self._right.create(to_cells(right)),
         )
         if self._product.version() is None:
             self._product.create(self._times_right(self._left.read()))

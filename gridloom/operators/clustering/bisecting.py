@@ -31,6 +31,8 @@ _SUMMARY = (*_SUMS, *[f"{end}({along})" for end in ("min", "max") for along in _
 
 @dataclass
 class _Cluster:
+    """A node of the tree, with its range along each direction and, once cut, the SQL of the cut."""
+
     size: int
     mean: np.ndarray
     cost: float
@@ -40,6 +42,7 @@ class _Cluster:
 
     @classmethod
     def of(cls, summaries: np.ndarray, origin: np.ndarray, parent_cost: float) -> _Cluster:
+        """The cluster made of the slices with these `_SUMMARY` rows."""
         sums, lows, highs = np.split(summaries, [len(_SUMS), -len(_DIRECTIONS)], axis=1)
         size, *offset, squares = sums.sum(axis=0)
         cost = np.clip(squares - np.dot(offset, offset) / size, 0, parent_cost)
@@ -110,11 +113,12 @@ def _slice(
 
 def _best_cut(parent: _Cluster, directions: dict[int, list]) -> list[_Cluster]:
     """Record the cheapest cut in `parent` and return the clusters on its two sides."""
-    cuts = [
-        (direction, [_Cluster.of(side, parent.mean, parent.cost) for side in np.split(slices, [at])])
-        for direction, slices in ((key, np.array(rows)) for key, rows in directions.items())
-        for at in range(1, len(slices))
-    ]
+    cuts = []
+    for direction, slices in directions.items():
+        for at in range(1, len(slices)):
+            halves = np.split(np.array(slices), [at])
+            sides = [_Cluster.of(half, parent.mean, parent.cost) for half in halves]
+            cuts.append((direction, sides))
     direction, sides = min(cuts, key=lambda cut: sum(side.cost for side in cut[1]))
     parent.goes_left = f"{_DIRECTIONS[direction]} <= {double_sql(sides[0].high[direction])}"
     return sides

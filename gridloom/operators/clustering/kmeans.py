@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.arguments import require_positive
 from gridloom.functions.numeric import euclidean_distance
 from gridloom.operators.clustering.nearest import Codebook, assign_nearest, usable_points
 from gridloom.plans.scratch import cached
@@ -84,8 +85,7 @@ def kmeans_converge(
     points: DataFrame, centroids: DataFrame, tolerance: float = 0.05, max_steps: int = 20
 ) -> DataFrame:
     """Step until no centroid moves farther than `tolerance`: `(cid, x, y, n, steps, converged)`."""
-    if max_steps < 1:
-        raise ValueError("max_steps must be at least 1")
+    require_positive(max_steps=max_steps)
     codebook, steps, converged = Codebook.required(centroids), 0, False
     with cached(usable_points(points).select("x", "y")) as positions:
         while steps < max_steps and not converged:
@@ -102,6 +102,7 @@ def kmeans_trace(points: DataFrame, centroids: DataFrame, steps: int = STEPS) ->
     To count reassigned points, the previous assignment is computed again beside the current one,
     which is far cheaper than storing it and joining on a point id.
     """
+    require_positive(steps=steps)
     previous, current, reports = None, Codebook.required(centroids), []
     with cached(usable_points(points).select("x", "y")) as positions:
         for step in range(1, steps + 1):

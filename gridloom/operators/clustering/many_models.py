@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from gridloom.arguments import require_positive
 from gridloom.operators.clustering.kmeans import STEPS, cluster_means, fit
 from gridloom.operators.clustering.nearest import (
     BYTES_PER_CANDIDATE,
@@ -15,7 +17,7 @@ from gridloom.operators.clustering.nearest import (
 )
 from gridloom.plans.joins import RepeatedLookup
 from gridloom.plans.models import model_rows
-from gridloom.plans.scratch import cached, store
+from gridloom.plans.scratch import cached, discard, store
 
 
 def kmeans_per_group(
@@ -26,16 +28,20 @@ def kmeans_per_group(
     The models are a table that is joined to the points, so there may be any number of them, and
     the points of a huge group stay spread over many tasks.
     """
+    require_positive(steps=steps)
     start = Codebook.required(centroids)
     members = usable_points(points).where(f"{by} IS NOT NULL").select(by, "x", "y")
     width = BYTES_PER_CANDIDATE * len(start)
-    means = cluster_means(start.assign(members), [by], n="count(*)")
+    means, earlier = cluster_means(start.assign(members), [by], n="count(*)"), []
     with RepeatedLookup(members, by) as by_group:
         for _ in range(steps - 1):
             models = store(candidate_lists(means, by))
+            earlier.append(models)
             offered = by_group.join(models.frame, rows=models.rows, payload_bytes=width)
             means = cluster_means(nearest_candidate(offered, len(start)), [by], n="count(*)")
-        return store(means.select(by, "cid", "x", "y", "n")).frame
+        fitted = store(means.select(by, "cid", "x", "y", "n"))
+    discard(*earlier)
+    return fitted.frame
 
 
 def compare_starts(
@@ -49,7 +55,7 @@ def compare_starts(
     start = Codebook(centroids.select(by, "cid", "x", "y").where(f"{by} IS NOT NULL"), by)
     k_start = start.frame.groupBy(by).agg(F.expr("count(*) AS k_start"))
     names = [F.lit(row[by]) for row in model_rows(k_start, "starting sets")]
-    every_set = F.explode(F.array(*names).cast(f"array<{k_start.schema[by].dataType.simpleString()}>"))
+    every_set = F.explode(F.array(*names).cast(ArrayType(k_start.schema[by].dataType)))
 
     with cached(usable_points(points).select("x", "y")) as positions:
         copies = positions.withColumn(by, every_set)

@@ -36,26 +36,28 @@ def gaussian_mixture(
     """
     start = sorted(model_rows(Codebook.required(centroids).frame, "components"))
     cids = np.array([row.cid for row in start])
-    model = np.array([(1 / len(start), x, y, start_variance, start_variance, 0) for _, x, y in start])
+    spread = (start_variance, start_variance, 0)
+    model = np.array([(1 / len(start), row.x, row.y, *spread) for row in start])
 
     with cached(usable_points(points).select("x", "y")) as positions:
         for _ in range(rounds):
-            moments = sum_over_batches(positions, partial(_moments, model=model), (len(cids), _MOMENTS))
-            alive = moments[:, 0] >= _LEAST_SHARE
-            share = moments[alive, 0]
-            dx, dy, xx, yy, xy = moments[alive, 1:].T / share
-            refitted = (
-                share / round(moments[:, 0].sum()),
-                model[alive, 1] + dx,
-                model[alive, 2] + dy,
-                xx - dx * dx + variance_floor,
-                yy - dy * dy + variance_floor,
-                xy - dx * dy,
-            )
-            cids, model = cids[alive], np.column_stack(refitted)
+            shape = (len(model), _MOMENTS)
+            moments = sum_over_batches(positions, partial(_moments, model=model), shape)
+            alive, point_count = moments[:, 0] >= _LEAST_SHARE, round(moments[:, 0].sum())
+            cids = cids[alive]
+            model = _refit(model[alive], moments[alive], point_count, variance_floor)
     return local_frame(points.sparkSession, zip(cids.tolist(), *model.T.tolist()), _SCHEMA)
 
 
+def _refit(model: np.ndarray, moments: np.ndarray, point_count: int, floor: float) -> np.ndarray:
+    """The next model: a row of weight, mean, variances and covariance per component."""
+    share = moments[:, 0]
+    dx, dy, xx, yy, xy = moments[:, 1:].T / share
+    mean = (model[:, 1] + dx, model[:, 2] + dy)
+    spread = (xx - dx * dx + floor, yy - dy * dy + floor, xy - dx * dy)
+    return np.column_stack([share / point_count, *mean, *spread])
+
+
 def _moments(batch: pa.RecordBatch, model: np.ndarray) -> np.ndarray:
     """Share-weighted moments about each component's current mean.
 

@@ -24,7 +24,7 @@ def learn_prototypes(training: DataFrame, max_prototypes: int = 1024, steps: int
         drawn = tagged.orderBy(F.xxhash64("point_id")).limit(count)
         cells = fit(tagged, Codebook(drawn.selectExpr("point_id AS cid", "x", "y")), steps)
     votes = cluster_tag_purity(cells.assign(tagged))
-    return cells.frame.join(votes, "cid").selectExpr("cid", "x", "y", "top_tag AS tag", "n", "purity")
+    return cells.frame.join(votes.selectExpr("cid", "top_tag AS tag", "n", "purity"), "cid")
 
 
 def classify(points: DataFrame, prototypes: DataFrame) -> DataFrame:

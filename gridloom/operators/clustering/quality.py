@@ -71,7 +71,8 @@ def cluster_outliers(points: DataFrame, centroids: DataFrame, factor: float = 3)
     codebook = Codebook(centroids.select("cid", "x", "y"))
     assigned = codebook.assign(usable_points(points))
     spreads = assigned.groupBy("cid").agg(F.expr("sqrt(avg(distance * distance)) AS spread"))
-    return lookup(assigned, spreads, "cid", rows=len(codebook)).where(f"distance > {factor} * spread")
+    measured = lookup(assigned, spreads, "cid", rows=len(codebook))
+    return measured.where(f"distance > {factor} * spread")
 
 
 def cluster_representatives(assigned: DataFrame, count: int = 5) -> DataFrame:

@@ -28,13 +28,14 @@ def kmeans_sparse_rows(cells: DataFrame, k: int = 8, steps: int = 5) -> DataFram
     members = store(local_frame(cells.sparkSession, start, "i long, cid long, cost double"))
     sizes = dict.fromkeys(range(len(first)), 1)
 
-    with RepeatedLookup(matrix.frame, "i") as by_row, RepeatedLookup(matrix.frame, "j") as by_column:
+    by_row, by_column = RepeatedLookup(matrix.frame, "i"), RepeatedLookup(matrix.frame, "j")
+    with by_row, by_column:
         for _ in range(steps + 1 if first else 0):
-            centroids = _centroids(by_row.join(members.frame.drop("cost"), rows=members.rows), sizes)
-            members = members.replace(
-                _nearest(by_column.join(centroids.frame, "left", rows=centroids.rows), centroids),
-                **{str(cid): f"count_if(cid = {cid})" for cid in sizes},
-            )
+            assigned = by_row.join(members.frame.drop("cost"), rows=members.rows)
+            centroids = _centroids(assigned, sizes)
+            compared = by_column.join(centroids.frame, "left", rows=centroids.rows)
+            counts = {str(cid): f"count_if(cid = {cid})" for cid in sizes}
+            members = members.replace(_nearest(compared, centroids), **counts)
             sizes = {int(cid): size for cid, size in members.metrics.items() if size}
             centroids.discard()
     matrix.discard()

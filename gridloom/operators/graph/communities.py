@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from gridloom.operators.graph.edges import (
     Graph,
     both_ways,
-    neighbor_counts,
-    neighbor_pairs,
+    hub_discount_sql,
+    store_undirected,
     with_group_figures,
     with_loops,
 )
 from gridloom.plans.joins import lookup
 from gridloom.plans.ranking import with_position
-from gridloom.plans.scratch import Stored, store
+from gridloom.plans.scratch import Stored, discard, store
 
+# Votes are whole numbers, so that their sums and ties do not depend on the order of rows.
 _FULL_VOTE = 1000
 
 
@@ -25,10 +26,10 @@ def majority_communities(edges: DataFrame, rounds: int = 6) -> DataFrame:
 
     Labels start as ids, a vertex votes along with its neighbours, and the smallest wins a tie.
     """
-    pairs = store(neighbor_pairs(edges))
-    vertices = store(neighbor_counts(edges, pairs.frame))
+    pairs, vertices = store_undirected(edges)
     ballots = with_loops(both_ways(pairs.frame), vertices.frame).selectExpr("*", "1 AS weight")
     labels = _vote(ballots, vertices, "id", rounds)
+    discard(pairs, vertices)
     return with_group_figures(labels, "label").select("id", "label", "size")
 
 
@@ -39,23 +40,21 @@ def balanced_partition(edges: DataFrame, parts: int = 8, rounds: int = 6) -> Dat
     splits at most `parts - 1` communities. A vertex of more than twice the mean degree votes with
     less weight, or a hub would pull half the graph into one community with no order inside.
     """
-    pairs = store(neighbor_pairs(edges))
-    vertices = store(neighbor_counts(edges, pairs.frame))
-    usual = 4 * pairs.rows / max(vertices.rows, 1)
-    weights = vertices.frame.where("degree > 0").selectExpr(
-        "id AS src", f"ceil({_FULL_VOTE} * least({usual}D / degree, 1)) AS weight"
-    )
+    pairs, vertices = store_undirected(edges)
+    weight = f"ceil({_FULL_VOTE} * {hub_discount_sql(pairs, vertices)}) AS weight"
+    weights = vertices.frame.selectExpr("id AS src", weight)
     weighted = lookup(both_ways(pairs.frame), weights, "src", rows=vertices.rows)
     own = vertices.frame.selectExpr("id AS src", "id AS dst", f"{_FULL_VOTE} AS weight")
     ballots = pairs.replace(weighted.unionByName(own))
     communities = _vote(ballots.frame, vertices, "xxhash64(id)", rounds)
+    discard(ballots, vertices)
     return with_position(communities, ["label", "id"], "position").selectExpr(
         "id", f"int(position * {parts} DIV {max(vertices.rows, 1)}) AS label"
     )
 
 
 def _vote(ballots: DataFrame, vertices: Stored, first_label: str, rounds: int) -> DataFrame:
-    """`(id, label)` after the rounds. Votes are tallied per label first, which spreads out a hub."""
+    """`(id, label)` after the rounds. Tallying per label first spreads out a hub's votes."""
     labels = store(vertices.frame.selectExpr("id", f"{first_label} AS label"))
     with Graph(ballots) as graph:
         for _ in range(rounds):

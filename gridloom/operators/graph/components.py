@@ -33,15 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every vertex joins the lowest rank around it, and the graph is contracted accordingly
     (Bögeholz et al., 2020). After a logarithmic number of ever smaller rounds, a fragment is left.
     """
-    pairs, merges = edges.selectExpr("src", "coalesce(dst, src) AS dst"), []
+    limit = max_model_rows(edges.sparkSession)
+    pairs, remaining, merges = edges.selectExpr("src", "coalesce(dst, src) AS dst"), None, []
     lowest = F.expr("min(least(xxhash64(src), xxhash64(dst))) AS piece")
-    while True:
+    while remaining is None or 2 * remaining.rows > limit:
         merges.append(store(both_ways(pairs).groupBy(F.expr("src AS id")).agg(lowest)))
         ends = at_both_ends(pairs, merges[-1].frame, rows=merges[-1].rows)
-        remaining = store(neighbor_pairs(ends.selectExpr("src_piece AS src", "dst_piece AS dst")))
+        contracted = neighbor_pairs(ends.selectExpr("src_piece AS src", "dst_piece AS dst"))
+        remaining = remaining.replace(contracted) if remaining else store(contracted)
         pairs = remaining.frame
-        if 2 * remaining.rows <= max_model_rows(edges.sparkSession):
-            break
 
     fragment = both_ways(pairs).selectExpr("*", "0 AS fragment")
     pieces, finished = store(fragment_components(fragment, 2 * remaining.rows)), "piece"
@@ -90,8 +90,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_ranks(links: DataFrame) -> Stored:
     """`(id, up, down, changed)` for the vertices that have links both in and out."""
-    both = "struct(src, dst, true AS ahead), struct(dst AS src, src AS dst, false AS ahead)"
-    ways = links.selectExpr(f"inline(array({both}))")
+    ways = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, ahead)")
     start = (
         ways.groupBy(F.expr("src AS id"))
         .agg(F.expr("min(ahead) <> max(ahead) AS changed"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions.numeric import double_sql
 from gridloom.plans.joins import RepeatedLookup, lookup
-from gridloom.plans.scratch import store
+from gridloom.plans.scratch import Stored, store
 
 
 def links(edges: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def neighbor_pairs(edges: DataFrame) -> DataFrame:
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Every row and its reverse, in one scan."""
-    directions = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
+    directions = "stack(2, src, dst, dst, src) AS (src, dst)"
     return pairs.selectExpr(directions, *[c for c in pairs.columns if c not in ("src", "dst")])
 
 
@@ -45,11 +46,22 @@ def with_loops(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     return pairs.unionByName(vertices.selectExpr("id AS src", "id AS dst"))
 
 
-def neighbor_counts(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """`(id, degree)` for all vertices of `edges`, given its `neighbor_pairs`."""
+def store_undirected(edges: DataFrame) -> tuple[Stored, Stored]:
+    """The `neighbor_pairs`, and all vertices as `(id, degree)` with their number of neighbours."""
+    pairs = store(neighbor_pairs(edges))
+    ends = pairs.frame.selectExpr("explode(array(src, dst)) AS id", "1L AS degree")
     alone = edges.where("dst IS NULL OR dst = src").selectExpr("src AS id", "0L AS degree")
-    ends = pairs.selectExpr("explode(array(src, dst)) AS id", "1L AS degree")
-    return ends.union(alone).groupBy("id").agg(F.expr("sum(degree) AS degree"))
+    return pairs, store(ends.union(alone).groupBy("id").agg(F.expr("sum(degree) AS degree")))
+
+
+def mean_degree_sql(pairs: Stored, vertices: Stored) -> str:
+    """The mean degree in the tables of `store_undirected`."""
+    return double_sql(2 * pairs.rows / max(vertices.rows, 1))
+
+
+def hub_discount_sql(pairs: Stored, vertices: Stored) -> str:
+    """1 for a `degree` of up to twice the mean, and in inverse proportion beyond."""
+    return f"least(try_divide(2 * {mean_degree_sql(pairs, vertices)}, degree), 1)"
 
 
 def at_both_ends(
@@ -71,7 +83,8 @@ def at_both_ends(
 
 def with_group_figures(members: DataFrame, by: str) -> DataFrame:
     """Add the `size` and the `first_id` of each `(id, by)` row's group, which may be a giant."""
-    groups = store(members.groupBy(by).agg(F.expr("count(*) AS size"), F.expr("min(id) AS first_id")))
+    figures = F.expr("count(*) AS size"), F.expr("min(id) AS first_id")
+    groups = store(members.groupBy(by).agg(*figures))
     return lookup(members, groups.frame, by, rows=groups.rows)
 
 

@@ -48,9 +48,7 @@ def quotient_graph(labeled_edges: DataFrame) -> DataFrame:
 
 def edge_cut(labeled_edges: DataFrame) -> DataFrame:
     """Each partition's vertices, its inner, leaving and entering links, and its boundary."""
-    ends = """inline(array(
-        struct(src AS id, src_label AS label, true AS is_start),
-        struct(dst AS id, dst_label AS label, false AS is_start)))"""
+    ends = "stack(2, src, src_label, true, dst, dst_label, false) AS (id, label, is_start)"
     vertices = (
         labeled_edges.selectExpr(ends, "if(dst IS NULL, NULL, src_label <> dst_label) AS is_cut")
         .where("id IS NOT NULL")
@@ -78,10 +76,10 @@ def subgraph_links(labeled_edges: DataFrame) -> DataFrame:
 
 def subgraph_vertices(labeled_edges: DataFrame) -> DataFrame:
     """`(label, id, owner, out_links)`: each subgraph's own vertices and those that it points to."""
-    memberships = """inline(array(
-        struct(src_label AS label, src AS id, src_label AS owner, dst IS NOT NULL AS starts_link),
-        struct(src_label AS label, dst AS id, dst_label AS owner, false AS starts_link),
-        struct(dst_label AS label, dst AS id, dst_label AS owner, false AS starts_link)))"""
+    memberships = """stack(3,
+        src_label, src, src_label, dst IS NOT NULL,
+        src_label, dst, dst_label, false,
+        dst_label, dst, dst_label, false) AS (label, id, owner, starts_link)"""
     return (
         labeled_edges.selectExpr(memberships)
         .where("id IS NOT NULL")

@@ -33,7 +33,7 @@ def rejected_seeds(listed: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def hub_seeds(edges: DataFrame, k: int = 100) -> DataFrame:
-    """The `k` declared vertices that link to the most other vertices; the smallest id wins a tie."""
+    """The `k` declared vertices that link to the most others; the smallest id wins a tie."""
     reach = (
         edges.where(f"src <> {UNREACHED}")
         .groupBy(F.expr("src AS id"))

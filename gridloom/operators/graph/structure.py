@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.arguments import require_positive
 from gridloom.operators.graph.edges import (
     Graph,
     all_vertices,
     at_both_ends,
     links,
-    neighbor_counts,
-    neighbor_pairs,
+    store_undirected,
     with_loops,
 )
 from gridloom.plans.fanout import many_to_many
 from gridloom.plans.joins import lookup
-from gridloom.plans.scratch import store
+from gridloom.plans.scratch import discard, store
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -24,14 +24,13 @@ def degrees(edges: DataFrame) -> DataFrame:
 
     Degrees count distinct other vertices; `repeats` counts the surplus copies of its own links.
     """
-    pairs = edges.groupBy(F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high")).agg(
+    ordered = edges.selectExpr("*", "least(src, dst) AS low", "greatest(src, dst) AS high")
+    pairs = ordered.groupBy("low", "high").agg(
         F.expr("count_if(src < dst) AS up"),
         F.expr("count_if(src > dst) AS down"),
         F.expr("count_if(src = dst) AS loops"),
     )
-    ends = """inline(array(
-        struct(low AS id, up AS sent, down AS received, loops),
-        struct(high AS id, down AS sent, up AS received, 0L AS loops)))"""
+    ends = "stack(2, low, up, down, loops, high, down, up, 0L) AS (id, sent, received, loops)"
     return (
         pairs.selectExpr(ends, "low = high AS alone")
         .groupBy("id")
@@ -53,8 +52,7 @@ def triangles(edges: DataFrame) -> DataFrame:
     root of twice the number of pairs, not even a hub's, and every triangle is found exactly once,
     where the lists of two neighbours overlap.
     """
-    pairs = store(neighbor_pairs(edges))
-    vertices = store(neighbor_counts(edges, pairs.frame))
+    pairs, vertices = store_undirected(edges)
     upward = at_both_ends(pairs.frame, vertices.frame, rows=vertices.rows).selectExpr(
         "if(src_degree <= dst_degree, src, dst) AS low",
         "if(src_degree <= dst_degree, dst, src) AS high",
@@ -70,15 +68,14 @@ def triangles(edges: DataFrame) -> DataFrame:
         rows=lists.rows,
         payload_bytes=lists.metrics["width"],
     )
-    corners = (
-        sides.selectExpr("low", "middle", "explode(array_intersect(above, above_middle)) AS high")
-        .selectExpr("explode(array(low, middle, high)) AS id", "0L AS degree", "1L AS triangles")
-    )
+    found = sides.selectExpr("*", "explode(array_intersect(above, above_middle)) AS high")
+    corners = found.selectExpr("explode(array(low, middle, high)) AS id", "bigint(NULL) AS degree")
+    possible = "degree / 2 * (degree - 1)"
     return (
-        corners.union(vertices.frame.selectExpr("id", "degree", "0L"))
+        corners.union(vertices.frame)
         .groupBy("id")
-        .agg(F.expr("sum(degree) AS degree"), F.expr("sum(triangles) AS triangles"))
-        .selectExpr("*", "if(degree < 2, 0D, triangles / (degree / 2 * (degree - 1))) AS coefficient")
+        .agg(F.expr("max(degree) AS degree"), F.expr("count_if(degree IS NULL) AS triangles"))
+        .selectExpr("*", f"if(degree < 2, 0D, triangles / ({possible})) AS coefficient")
     )
 
 
@@ -101,15 +98,20 @@ def reach_estimate(edges: DataFrame, hops: int = 4, precision: int = 8) -> DataF
     Each vertex holds a HyperLogLog sketch and merges in those of its out-neighbours once per hop
     (Boldi et al., 2011). The standard error is 1.04 / sqrt(2 ** precision), or 6.5% by default.
     """
+    require_positive(hops=hops)
     backward = store(with_loops(links(edges), all_vertices(edges)).distinct().toDF("dst", "src"))
     sketches = backward.frame.groupBy(F.expr("dst AS id")).agg(
         F.expr(f"hll_sketch_agg(src, {precision}) AS sketch")
     )
+    earlier = []
     with Graph(backward.frame) as graph:
         for _ in range(hops - 1):
             known = store(sketches, width="coalesce(avg(length(sketch)), 0)")
+            earlier.append(known)
             received = graph.send(known.frame, known.rows, known.metrics["width"])
             sketches = received.groupBy("id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
         # A merge with itself leaves a sketch only its registers, which no merge order affects.
         estimate = "greatest(hll_sketch_estimate(hll_union(sketch, sketch)), 1) AS reach"
-        return backward.replace(sketches.selectExpr("id", estimate)).frame
+        estimates = store(sketches.selectExpr("id", estimate))
+    discard(backward, *earlier)
+    return estimates.frame

@@ -23,7 +23,9 @@ MAX_DEPTH = 8
 _SEEDS_PER_MASK = 64
 
 
-def spread_labels(edges: DataFrame, seeds: DataFrame, max_depth: int | None = MAX_DEPTH) -> DataFrame:
+def spread_labels(
+    edges: DataFrame, seeds: DataFrame, max_depth: int | None = MAX_DEPTH
+) -> DataFrame:
     """`(id, label, depth)` of every vertex that a seed reaches within `max_depth` hops, if given.
 
     The label is the nearest seed, and the smallest of equally near ones.
@@ -139,7 +141,7 @@ def _layer_by_layer(
     max_depth: int | None,
     min_depth: int = 0,
 ) -> DataFrame:
-    """All layers of a search. `advance` gets the last layer, all layers so far and the new depth."""
+    """All layers of a search. `advance` gets the last layer, all so far, and the new depth."""
     layers = [store(start)]
     for depth in count(1) if max_depth is None else range(1, max_depth + 1):
         if not layers[-1].rows and depth > min_depth:

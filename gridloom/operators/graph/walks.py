@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.numeric import double_sql
 from gridloom.operators.graph.edges import Graph, links
 from gridloom.plans.joins import RepeatedLookup, lookup
-from gridloom.plans.scratch import Stored, store, store_all
+from gridloom.plans.scratch import Stored, discard, store, store_all
 
 
 def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
@@ -45,7 +45,8 @@ def seed_affinity(
     A walk also restarts when it comes to a vertex without out-links. No score is too small to keep.
     """
     distinct, start = store_all(
-        edges.select("src", "dst").distinct(), seeds.selectExpr("id AS seed", "id AS src", "1D AS score")
+        edges.select("src", "dst").distinct(),
+        seeds.selectExpr("id AS seed", "id AS src", "1D AS score"),
     )
     vertices = store(_out_degrees(distinct.frame).withColumnRenamed("id", "src"))
     onward = lookup(links(distinct.frame), vertices.frame, "src", rows=vertices.rows)
@@ -65,14 +66,13 @@ def seed_affinity(
                 .agg(F.expr("sum(score) AS score"))
             )
             scores = store(moved) if scores is start else scores.replace(moved)
-    moves.discard()
+    discard(moves, vertices)
     return scores.frame.withColumnRenamed("src", "id")
 
 
 def _out_degrees(distinct_edges: DataFrame) -> DataFrame:
     """`(id, out_degree)` for all vertices."""
-    ends = """inline(array(
-        struct(src AS id, dst IS NOT NULL AS leaves), struct(dst AS id, false AS leaves)))"""
+    ends = "stack(2, src, dst IS NOT NULL, dst, false) AS (id, leaves)"
     vertices = distinct_edges.selectExpr(ends).where("id IS NOT NULL").groupBy("id")
     return vertices.agg(F.expr("count_if(leaves) AS out_degree"))
 

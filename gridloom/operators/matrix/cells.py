@@ -49,8 +49,8 @@ def add(left: DataFrame, right: DataFrame) -> DataFrame:
 def symmetrize(matrix: DataFrame) -> DataFrame:
     """The mean of a matrix and its transpose. Mirror cells share one sum, so they are identical."""
     upper = matrix.selectExpr("least(i, j) AS i", "greatest(i, j) AS j", "if(i = j, v, v / 2) AS v")
-    ends = "explode(if(i = j, array(i), array(i, j))) AS side"
-    return sum_cells(upper).selectExpr("*", ends).selectExpr("side AS i", "if(side = i, j, i) AS j", "v")
+    mirrored = sum_cells(upper).selectExpr("*", "explode(if(i = j, array(i), array(i, j))) AS row")
+    return mirrored.selectExpr("row AS i", "if(row = i, j, i) AS j", "v")
 
 
 def row_sums(matrix: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from gridloom.plans.scratch import store
 def gram(cells: DataFrame) -> DataFrame:
     """`(a, b, v, shared_rows)`: the upper half of the transpose times the matrix."""
     matrix = store(cells)
-    pairs = matrix_join(transpose(matrix.frame), matrix.frame, right_rows=matrix.rows, in_cells=True)
     return (
-        pairs.where("i <= j")
+        matrix_join(transpose(matrix.frame), matrix.frame, right_rows=matrix.rows, in_cells=True)
+        .where("i <= j")
         .groupBy(F.expr("i AS a"), F.expr("j AS b"))
         .agg(F.expr("sum(mv * nv) AS v"), F.expr("count(*) AS shared_rows"))
     )
@@ -41,7 +41,6 @@ def similar_columns(cells: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.expr("try_divide(sum(v * other_v), max(length * other_length)) AS cosine"))
         .where("cosine > 0")
     )
-    both_ways = "inline(array(struct(j, other), struct(other AS j, j AS other)))"
-    mirrored = cosines.selectExpr(both_ways, "cosine")
+    mirrored = cosines.selectExpr("stack(2, j, other, other, j) AS (j, other)", "cosine")
     best = top_per_group(mirrored, ["j"], "floor(cosine * 1e9D + 0.5D) DESC, other", count)
     return best.select("j", "place", "other", "cosine")

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.arguments import require_positive
 from gridloom.functions.numeric import double_sql
-from gridloom.operators.matrix.blocks import random_block
+from gridloom.operators.matrix.blocks import block_schema, random_block
 from gridloom.plans.batches import columns_as_matrix
 from gridloom.plans.joins import RepeatedLookup, lookup
 from gridloom.plans.models import ship_with_tasks
@@ -53,9 +54,11 @@ def factorize(cells: DataFrame, rank: int = 3, sweeps: int = 4, shrinkage: float
 
     `shrinkage` pulls them towards zero with the force of so many cells, whatever the values' unit.
     """
+    require_positive(rank=rank, sweeps=sweeps, shrinkage=shrinkage)
     known = store(cells, mean="avg(v)", spread="stddev_pop(v)")
     mean, spread = _steady(known.metrics["mean"] or 0), _steady(known.metrics["spread"] or 1)
-    standard = known.frame.selectExpr("i", "j", f"(v - {double_sql(mean)}) / {double_sql(spread)} AS v")
+    unit_free = f"(v - {double_sql(mean)}) / {double_sql(spread)} AS v"
+    standard = known.frame.selectExpr("i", "j", unit_free)
 
     start = random_block(standard.select("j").distinct(), rank)
     columns = store(start.selectExpr("j", "0D AS offset", "* EXCEPT (j)"))
@@ -86,14 +89,15 @@ def _least_squares(cells: DataFrame, index: str, rank: int, shrinkage: float) ->
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            targets, products = np.split(columns_as_matrix(batch.drop_columns(index)), [rank + 1], 1)
+            totals = columns_as_matrix(batch.drop_columns(index))
+            targets, products = np.split(totals, [rank + 1], axis=1)
             systems = np.zeros((len(batch), rank + 1, rank + 1))
             systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = products
             solved = np.linalg.solve(systems + shrinkage * np.eye(rank + 1), targets[..., None])
             yield pa.record_batch([batch[index], *_steady(solved[..., 0].T)], [index, *names])
 
     equations = cells.groupBy(index).agg(*[F.expr(f"{sql} AS s{n}") for n, sql in enumerate(sums)])
-    return equations.mapInArrow(solve, ", ".join([f"{index} long", *[f"{n} double" for n in names]]))
+    return equations.mapInArrow(solve, block_schema(index, names))
 
 
 def _steady(values: np.ndarray | float) -> np.ndarray:

@@ -10,10 +10,6 @@ from gridloom.plans.joins import lookup
 from gridloom.plans.models import local_frame
 from gridloom.plans.scratch import store
 
-_PROFILE = (
-    "entries", "ignored", "cells", "zero_cells", "used_rows", "used_cols",
-    "max_i", "max_j", "widest_row", "tallest_col", "norm", "unmatched",
-)
 _NULL_WHEN_EMPTY = {"max_i", "max_j", "widest_row", "tallest_col"}
 
 
@@ -29,10 +25,9 @@ def matrix_profile(left: DataFrame, right: DataFrame) -> DataFrame:
     dirt = entries.groupBy("operand").agg(
         F.expr("count(*) AS entries"), F.expr(f"count_if(NOT ({USABLE_ENTRY})) AS ignored")
     )
-    row_and_column = "inline(array(struct(true AS is_row, i AS at), struct(false AS is_row, j AS at)))"
     lines = (
         sum_cells(usable_entries(entries), ["operand"])
-        .selectExpr("operand", "v", row_and_column)
+        .selectExpr("operand", "v", "stack(2, true, i, false, j) AS (is_row, at)")
         .groupBy("operand", "is_row", "at")
         .agg(
             F.expr("count(*) AS n"),
@@ -56,8 +51,7 @@ def matrix_profile(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     operands = local_frame(left.sparkSession, [("M",), ("N",)], "operand string")
     report = operands.join(dirt, "operand", "left").join(shape, "operand", "left")
-    counted = [name for name in _PROFILE if name not in _NULL_WHEN_EMPTY]
-    return report.fillna(0, counted).select("operand", *_PROFILE)
+    return report.fillna(0, [name for name in report.columns if name not in _NULL_WHEN_EMPTY])
 
 
 def product_size(left: DataFrame, right: DataFrame, precision: int = 11) -> DataFrame:

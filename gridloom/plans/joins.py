@@ -33,8 +33,9 @@ def row_hash_sql(frame: DataFrame) -> str:
     salt ignores the order of rows, and floats, whose last bits may depend on that order. The
     partition spreads out a flood of rows that are otherwise equal.
     """
-    exact = [f"`{field.name}`" for field in frame.schema if isinstance(field.dataType, IntegralType)]
-    return f"(bigint(hash({', '.join(['0', *exact])})) + spark_partition_id())"
+    exact = [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
+    values = ", ".join(f"`{name}`" for name in exact) or "0"
+    return f"(bigint(hash({values})) + spark_partition_id())"
 
 
 class HotKeys:

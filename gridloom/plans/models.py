@@ -29,7 +29,9 @@ def model_rows(frame: DataFrame, what: str) -> list[Row]:
     return rows
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of local rows. Built through Arrow, it is scanned without Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]

@@ -96,6 +96,12 @@ def store_all(*frames: DataFrame) -> list[Stored]:
     return side_by_side(frames[0].sparkSession, *[partial(store, frame) for frame in frames])
 
 
+def discard(*tables: Stored) -> None:
+    """Free several stored tables."""
+    for table in tables:
+        table.discard()
+
+
 def observe(frame: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
     """Attach named SQL aggregates that are computed alongside the next action on the frame."""
     observation = Observation()

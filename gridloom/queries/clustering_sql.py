@@ -26,7 +26,8 @@ def _vector_step(step: int) -> str:
             FROM p JOIN c{step - 1} c USING (axis) GROUP BY vec_id, cid
             QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cid) = 1),
         c{step} AS (
-            SELECT cid, axis, avg(value) AS value FROM p JOIN a{step} USING (vec_id) GROUP BY ALL)"""
+            SELECT cid, axis, avg(value) AS value
+            FROM p JOIN a{step} USING (vec_id) GROUP BY ALL)"""
 
 
 def _mixture_round(number: int) -> str:
@@ -75,7 +76,8 @@ KMEANS_STEP_TRACE = f"""
         members AS (
             SELECT *, cid <> lag(cid) OVER (PARTITION BY point_id ORDER BY step) AS changed
             FROM {_every_step("a", 5)})
-    SELECT step, clusters, sum(distance ^ 2) AS cost, sum(changed::INT)::BIGINT AS reassigned, max_shift
+    SELECT step, clusters, sum(distance ^ 2) AS cost,
+        sum(changed::INT)::BIGINT AS reassigned, max_shift
     FROM members JOIN moves USING (step) GROUP BY ALL"""
 
 KMEANS_COMPARE_STARTS = f"""
@@ -90,7 +92,8 @@ KMEANS_COMPARE_STARTS = f"""
     JOIN (SELECT set_name, sum(distance ^ 2) AS cost FROM a6 GROUP BY ALL) USING (set_name)"""
 
 KMEANS_PER_SOURCE = f"""
-    WITH p AS (SELECT point_id, x, y, source_id FROM points WHERE {USABLE} AND source_id IS NOT NULL),
+    WITH p AS (SELECT point_id, x, y, source_id FROM points
+        WHERE {USABLE} AND source_id IS NOT NULL),
         c0 AS (
             SELECT source_id, cid, x, y
             FROM (SELECT DISTINCT source_id FROM p) JOIN centroids ON set_name = 'k4' AND {USABLE}),
@@ -179,7 +182,8 @@ DENSITY_CLUSTERS = f"""
             UNION
             SELECT other, origin FROM linked JOIN touching USING (cell)),
         regions AS (
-            SELECT gx, gy, min(origin) AS cluster_id FROM dense JOIN linked USING (cell) GROUP BY ALL)
+            SELECT gx, gy, min(origin) AS cluster_id
+            FROM dense JOIN linked USING (cell) GROUP BY ALL)
     SELECT point_id, cluster_id, nullif(count(cluster_id) OVER (PARTITION BY cluster_id), 0) AS size
     FROM located LEFT JOIN regions USING (gx, gy)"""
 

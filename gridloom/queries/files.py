@@ -39,7 +39,7 @@ def kmeans_chained_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_partition_bfs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the partitions around an adjacency file's first ten vertices, eight hops deep."""
+    """The partition sizes around an adjacency file's first ten vertices, eight hops deep."""
     graph = text_files(spark, data_dir, "graph_lines")
     return partitioning.run_bfs(spark, graph, scratch_folder(spark, "state"), _output(spark))
 

@@ -68,7 +68,8 @@ INPUT_LINE_AUDIT = f"""
             UNION ALL
             SELECT 'graph', file_name, line_no, line, coalesce(valid, false) FROM judged
             UNION ALL
-            SELECT 'matrix', file_name, line_no, line, i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL
+            SELECT 'matrix', file_name, line_no, line,
+                i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL
             FROM entries),
         marked AS (SELECT *, trim(line, ' ' || chr(9)) = '' AS empty FROM checked)
     SELECT kind, file_name, count(*) FILTER (ok) AS good, count(*) FILTER (empty) AS blank,
@@ -80,7 +81,8 @@ READ_POINTS = f"WITH {POINT_FILES} SELECT x, y FROM p"
 
 READ_ADJACENCY = f"""
     WITH {_ADJACENCY}
-    SELECT id, flatten(list(neighbors ORDER BY line_order)) AS neighbors, min(line_order) AS line_order
+    SELECT id, flatten(list(neighbors ORDER BY line_order)) AS neighbors,
+        min(line_order) AS line_order
     FROM lines GROUP BY id"""
 
 READ_MATRIX = f"WITH {_ENTRIES} SELECT operand, i, j, v FROM entries"

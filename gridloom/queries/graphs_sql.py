@@ -67,7 +67,8 @@ PARTITION_EDGE_CUT = f"""{_OWNED},
     cut AS (FROM ends WHERE src_label <> dst_label),
     counted AS (
         SELECT label, count(*) AS vertices,
-            (SELECT count(*) FROM ends WHERE src_label = label AND dst_label = label) AS inner_links,
+            (SELECT count(*) FROM ends WHERE src_label = label AND dst_label = label)
+                AS inner_links,
             (SELECT count(*) FROM cut WHERE src_label = label) AS out_links,
             (SELECT count(*) FROM cut WHERE dst_label = label) AS in_links,
             count(*) FILTER (id IN (SELECT src FROM cut UNION SELECT dst FROM cut)) AS boundary
@@ -100,7 +101,8 @@ SEED_PATHS = f"""{_LABELED},
     paths(id, parent, path) AS (
         SELECT id, NULL::BIGINT, [id] FROM seeds
         UNION ALL
-        SELECT c.id, c.parent, list_append(p.path, c.id) FROM paths p JOIN parents c ON c.parent = p.id)
+        SELECT c.id, c.parent, list_append(p.path, c.id)
+        FROM paths p JOIN parents c ON c.parent = p.id)
     SELECT id, label, depth, parent, path FROM labels JOIN paths USING (id)"""
 
 SEED_DISTANCES = f"{_LABELED} SELECT seed, id, min(depth) AS depth FROM labels_walks GROUP BY ALL"
@@ -133,12 +135,14 @@ GRAPH_TRIANGLES = f"""
         pairs AS (FROM neighbors WHERE src < dst),
         corners AS (
             SELECT unnest([a.src, a.dst, b.dst]) AS corner
-            FROM pairs a JOIN pairs b ON a.dst = b.src SEMI JOIN pairs c ON (c.src, c.dst) = (a.src, b.dst)),
+            FROM pairs a JOIN pairs b ON a.dst = b.src
+            SEMI JOIN pairs c ON (c.src, c.dst) = (a.src, b.dst)),
         counted AS (
             SELECT id, (SELECT count(*) FROM neighbors WHERE src = id) AS degree,
                 (SELECT count(*) FROM corners WHERE corner = id) AS triangles
             FROM vertices)
-    SELECT *, if(degree < 2, 0, 2 * triangles / (degree * (degree - 1))) AS coefficient FROM counted"""
+    SELECT *, if(degree < 2, 0, 2 * triangles / (degree * (degree - 1))) AS coefficient
+    FROM counted"""
 
 GRAPH_TWO_HOP_WALKS = f"""
     WITH {GRAPH},

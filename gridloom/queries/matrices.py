@@ -34,10 +34,16 @@ def product_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work and the output size of M times N, and of M with its transpose on either side."""
     m, n = (stored.frame for stored in store_all(*_both_in_cells(spark, data_dir)))
     operands = {"mn": (m, n), "mtm": (cells.transpose(m), m), "mmt": (m, cells.transpose(m))}
-    sizes = side_by_side(spark, *[partial(profile.product_size, *pair) for pair in operands.values()])
-    figures = [f"try_cast({name} AS bigint) AS {name}" for name in ("terms", "cells")]
-    named = [size.selectExpr(f"'{name}' AS product", *figures) for name, size in zip(operands, sizes)]
-    return reduce(DataFrame.union, named)
+
+    def report(name: str) -> DataFrame:
+        return profile.product_size(*operands[name]).selectExpr(
+            f"'{name}' AS product",
+            "try_cast(terms AS bigint) AS terms",
+            "try_cast(cells AS bigint) AS cells",
+        )
+
+    reports = side_by_side(spark, *[partial(report, name) for name in operands])
+    return reduce(DataFrame.union, reports)
 
 
 def matrix_symmetrize(spark: SparkSession, data_dir: str) -> DataFrame:

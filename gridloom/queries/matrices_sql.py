@@ -14,8 +14,10 @@ def _profile(operand: str, unmatched: str) -> str:
             count(*) AS cells, count(*) FILTER (v = 0) AS zero_cells,
             count(DISTINCT i) AS used_rows, count(DISTINCT j) AS used_cols,
             max(i) AS max_i, max(j) AS max_j,
-            (SELECT max(size) FROM (SELECT count(*) AS size FROM {matrix} GROUP BY i)) AS widest_row,
-            (SELECT max(size) FROM (SELECT count(*) AS size FROM {matrix} GROUP BY j)) AS tallest_col,
+            (SELECT max(size) FROM (SELECT count(*) AS size FROM {matrix} GROUP BY i))
+                AS widest_row,
+            (SELECT max(size) FROM (SELECT count(*) AS size FROM {matrix} GROUP BY j))
+                AS tallest_col,
             sqrt(coalesce(sum(v * v), 0)) AS norm, count(*) FILTER ({unmatched}) AS unmatched
         FROM {matrix}"""
 
@@ -27,7 +29,8 @@ def _times(vector: str) -> str:
 def _power_round(number: int) -> str:
     return f"""
         w{number} AS MATERIALIZED (
-            SELECT j, coalesce(sum(v * u) / nullif(sqrt(sum(sum(v * u) ^ 2) OVER ()), 0), 0) AS weight
+            SELECT j,
+                coalesce(sum(v * u) / nullif(sqrt(sum(sum(v * u) ^ 2) OVER ()), 0), 0) AS weight
             FROM m JOIN {_times(f"w{number - 1}")} USING (i) GROUP BY j)"""
 
 
@@ -39,7 +42,8 @@ def _row_step(step: int) -> str:
             GROUP BY cid, j, size),
         a{step + 1} AS MATERIALIZED (
             SELECT i, cid,
-                sum((v - coalesce(centre, 0)) ^ 2) + (squares - coalesce(sum(centre ^ 2), 0)) AS cost
+                sum((v - coalesce(centre, 0)) ^ 2)
+                    + (squares - coalesce(sum(centre ^ 2), 0)) AS cost
             FROM m JOIN (SELECT cid, sum(centre ^ 2) AS squares FROM c{step} GROUP BY cid) ON true
             LEFT JOIN c{step} USING (cid, j) GROUP BY i, cid, squares
             QUALIFY row_number() OVER (PARTITION BY i ORDER BY cost, cid) = 1)"""
@@ -79,7 +83,8 @@ COLUMN_SIMILARITY = f"""
             SELECT l.j, r.j AS other, sum(l.v * r.v) / max(l.size * r.size) AS cosine
             FROM measured l JOIN measured r ON l.i = r.i AND l.j <> r.j
             GROUP BY l.j, r.j HAVING sum(l.v * r.v) > 0)
-    SELECT j, row_number() OVER (PARTITION BY j ORDER BY round(cosine, 9) DESC, other)::INT AS place,
+    SELECT j,
+        row_number() OVER (PARTITION BY j ORDER BY round(cosine, 9) DESC, other)::INT AS place,
         other, cosine
     FROM cosines QUALIFY place <= 5"""
 
@@ -108,6 +113,7 @@ MATRIX_POWER_ITERATION = f"""
 
 MATRIX_ROW_KMEANS = f"""
     WITH {MATRICES},
-        a0 AS (SELECT i, row_number() OVER (ORDER BY i) - 1 AS cid FROM m GROUP BY i QUALIFY cid < 8),
+        a0 AS (SELECT i, row_number() OVER (ORDER BY i) - 1 AS cid
+            FROM m GROUP BY i QUALIFY cid < 8),
         {",".join(map(_row_step, range(6)))}
     FROM a6"""

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several of the `*_sql` modules use. They favour plainness over speed."""
+"""Pieces of DuckDB SQL that the `*_sql` modules share. They favour plainness over speed."""
 
 from __future__ import annotations
 
@@ -31,7 +31,8 @@ def kmeans_steps(count: int, model: str | None = None) -> str:
         f"""
         a{step} AS MATERIALIZED {nearest(f"c{step - 1}", model)},
         c{step} AS MATERIALIZED (
-            SELECT {f"{model}," if model else ""} cid, cx, cy, avg(x) AS x, avg(y) AS y, count(*) AS n
+            SELECT {f"{model}," if model else ""} cid, cx, cy,
+                avg(x) AS x, avg(y) AS y, count(*) AS n
             FROM a{step} GROUP BY ALL)"""
         for step in range(1, count + 1)
     )
@@ -95,7 +96,9 @@ MATRICES = f"m AS {cells('matrix_m')}, n AS {cells('matrix_n')}"
 DECIDING_CHANGES = """
     usable_changes AS (
         SELECT DISTINCT change_id, src, dst, deleted, changed_at FROM edge_changes
-        WHERE src IS NOT NULL AND dst IS NOT NULL AND deleted IS NOT NULL AND changed_at IS NOT NULL),
+        WHERE src IS NOT NULL AND dst IS NOT NULL
+            AND deleted IS NOT NULL AND changed_at IS NOT NULL),
     deciding AS (
         SELECT *, count(*) OVER (PARTITION BY src, dst) AS changes FROM usable_changes
-        QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY changed_at DESC, change_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY src, dst ORDER BY changed_at DESC, change_id DESC) = 1)"""

@@ -23,7 +23,8 @@ _AT_START = f"""
             WHERE dst IS NOT NULL AND src IN (FROM seeds))"""
 _ONE_HOP = f"WITH RECURSIVE {SEEDED_GRAPH}, {labels(1)}, {STATE}"
 
-EUCLIDEAN_DISTANCE = f"{_ONE_STEP} SELECT cid, sqrt((x - cx) ^ 2 + (y - cy) ^ 2) AS distance FROM c1"
+EUCLIDEAN_DISTANCE = f"""
+    {_ONE_STEP} SELECT cid, sqrt((x - cx) ^ 2 + (y - cy) ^ 2) AS distance FROM c1"""
 
 CLUSTER_MEANS = f"{_ONE_STEP} SELECT cid, x, y FROM c1"
 
@@ -46,7 +47,8 @@ LABEL_CANDIDATES = f"""
 JOIN_OFFERS = f"""
     {_AT_START}
     SELECT id, label, depth, offered_label
-    FROM state FULL JOIN (SELECT id, min(label) AS offered_label FROM offers GROUP BY id) USING (id)"""
+    FROM state
+    FULL JOIN (SELECT id, min(label) AS offered_label FROM offers GROUP BY id) USING (id)"""
 
 BFS_ROUND = f"{_ONE_HOP} FROM state"
 

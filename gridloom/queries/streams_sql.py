@@ -35,14 +35,16 @@ STREAM_KMEANS = f"""
             FROM models LEFT JOIN (
                 SELECT cid, sum(x) AS sum_x, sum(y) AS sum_y, count(*) AS n FROM (
                     SELECT point_id, a.x, a.y, arg_min(
-                        cid, (sqrt((a.x - c.x) * (a.x - c.x) + (a.y - c.y) * (a.y - c.y)), cid)) AS cid
+                        cid, (sqrt((a.x - c.x) * (a.x - c.x) + (a.y - c.y) * (a.y - c.y)), cid)
+                    ) AS cid
                     FROM arrivals a JOIN models c ON a.turn = c.turn + 1 GROUP BY ALL)
                 GROUP BY cid) USING (cid)
             WHERE turn < (SELECT max(turn) FROM arrivals))
     SELECT cid, x, y, weight FROM models QUALIFY turn = max(turn) OVER ()"""
 
 STREAM_LINK_STATE = f"""
-    WITH {DECIDING_CHANGES} SELECT src, dst, NOT deleted AS present, change_id, changes FROM deciding"""
+    WITH {DECIDING_CHANGES}
+    SELECT src, dst, NOT deleted AS present, change_id, changes FROM deciding"""
 
 STREAM_VERTEX_LABELS = f"WITH RECURSIVE {SEEDED_GRAPH}, {labels(8)} FROM labels"
 

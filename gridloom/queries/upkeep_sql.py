@@ -19,7 +19,8 @@ _CHANGED_LINKS = f"""{DECIDING_CHANGES},
 _UPDATED_MATRIX = f"""{MATRICES},
     deciding AS (
         FROM matrix_updates
-        WHERE i IS NOT NULL AND j IS NOT NULL AND updated_at IS NOT NULL AND isfinite(v) IS NOT false
+        WHERE i IS NOT NULL AND j IS NOT NULL AND updated_at IS NOT NULL
+            AND isfinite(v) IS NOT false
         QUALIFY row_number() OVER (PARTITION BY i, j ORDER BY updated_at DESC, update_id DESC) = 1),
     updated AS (
         SELECT i, j, coalesce(d.v, m.v) AS v, update_id FROM m FULL JOIN deciding d USING (i, j)
@@ -35,7 +36,8 @@ GRAPH_MERGE_CHANGES = f"WITH {GRAPH}, {_CHANGED_LINKS} FROM changed"
 PARTITION_REFRESH = f"""
     WITH RECURSIVE {SEEDED_GRAPH}, {_CHANGED_LINKS},
         {labels(8, "links", "earlier")}, {labels(8, "changed", "later")}
-    SELECT id, e.label AS old_label, e.depth AS old_depth, l.label AS new_label, l.depth AS new_depth
+    SELECT id, e.label AS old_label, e.depth AS old_depth,
+        l.label AS new_label, l.depth AS new_depth
     FROM earlier e FULL JOIN later l USING (id)
     WHERE e.label IS DISTINCT FROM l.label OR e.depth IS DISTINCT FROM l.depth"""
 

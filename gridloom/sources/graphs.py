@@ -84,7 +84,9 @@ def write_adjacency(adjacency: DataFrame, path: str) -> None:
     write_lines(adjacency, ADJACENCY_LINE, path)
 
 
-def write_partition_sizes(sizes: DataFrame, path: str, order_by: Sequence[str] = ("label",)) -> None:
+def write_partition_sizes(
+    sizes: DataFrame, path: str, order_by: Sequence[str] = ("label",)
+) -> None:
     """Write tab-separated `label` and `size` lines."""
     write_lines(sizes, joined_sql(["label", "size"], "\t"), path, order_by)
 

@@ -17,6 +17,10 @@ logger = logging.getLogger(__name__)
 # The columns of `read_lines` that sort lines as they stand in their files, and files by path.
 LINE_ORDER = ("file", "split_start", "serial")
 
+# An invalid line with its origin, as it goes to the quarantine; null for a valid one.
+REJECTED = "if(valid, NULL, struct(file, line)) AS rejected"
+REJECTED_SCHEMA = "file string, line string"
+
 # Part files are numbered with five digits; beyond that, their names no longer sort in order.
 _MAX_ORDERED_FILES = 100_000
 
@@ -47,7 +51,7 @@ class Screening:
         """
         spark = parsed.sparkSession
         table = store(
-            parsed.selectExpr(*columns, "if(valid, NULL, struct(file, line)) AS rejected"),
+            parsed.selectExpr(*columns, REJECTED),
             invalid="count(rejected)",
             example="min(rejected.file || ': ' || rejected.line)",
         )

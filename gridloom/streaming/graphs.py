@@ -71,6 +71,6 @@ class VertexLabels:
         if self._labels.has_version(batch):
             return
         arrived = self._edges.save_once(edges, batch)
-        seeds = listed_seeds(arrived, self._listed)
-        improved = improved_labels(self.read(), self._edges.load_all(), arrived, seeds, self._max_depth)
+        graph, seeds = self._edges.load_all(), listed_seeds(arrived, self._listed)
+        improved = improved_labels(self.read(), graph, arrived, seeds, self._max_depth)
         self._labels.upsert(improved, version=batch)

@@ -45,7 +45,7 @@ def backfill(
     `wave` is a SQL expression that numbers each row's wave. The table is written out once; then
     each wave's folder is moved into the job's inbox whole, and the job is restarted to take it.
     """
-    spark = history.sparkSession
+    spark, schema = history.sparkSession, history.schema
     folder = scratch_folder(spark, "backfill")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     waves = history.withColumn("wave", F.expr(wave)).write.partitionBy("wave")
@@ -54,7 +54,7 @@ def backfill(
     names = [name for name in folders.child_names(spark, waiting) if name.startswith("wave=")]
     for number in sorted(int(name.removeprefix("wave=")) for name in names):
         folders.publish(spark, f"{waiting}/wave={number}", f"{inbox}/wave-{number}")
-        stream = stream_lines(spark, inbox) if as_text else stream_rows(spark, inbox, history.schema)
+        stream = stream_lines(spark, inbox) if as_text else stream_rows(spark, inbox, schema)
         run_available(writer(stream))
 
 

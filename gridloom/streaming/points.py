@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridloom.functions.numeric import euclidean_distance
@@ -16,6 +15,7 @@ from gridloom.plans.scratch import cached
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.points import parse_points
 from gridloom.sources.snapshots import Snapshots
+from gridloom.sources.text import REJECTED, REJECTED_SCHEMA
 from gridloom.streaming.inbox import each_batch, upsert_each_batch
 
 
@@ -27,14 +27,14 @@ class PointAssigner:
 
     def __init__(self, centroids: DataFrame, path: str):
         spark = centroids.sparkSession
-        self.quarantine = Snapshots(spark, f"{path}/quarantine", "batch", "file string, line string")
+        self.quarantine = Snapshots(spark, f"{path}/quarantine", "batch", REJECTED_SCHEMA)
         self._assigned = Snapshots(spark, f"{path}/points", "batch", "x double, y double, cid long")
         self._codebook = Codebook.required(centroids)
         self._path = path
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """The job over the result of `stream_lines`."""
-        parsed = parse_points(lines).selectExpr("x", "y", "if(valid, NULL, struct(file, line)) AS bad")
+        parsed = parse_points(lines).selectExpr("x", "y", REJECTED)
         return each_batch(parsed, self._path, self._append)
 
     def read(self) -> DataFrame:
@@ -43,8 +43,8 @@ class PointAssigner:
 
     def _append(self, parsed: DataFrame, batch: int) -> None:
         with cached(parsed):
-            assigned = self._codebook.assign(parsed.where("bad IS NULL").select("x", "y"))
-            rejected = parsed.where("bad IS NOT NULL").select("bad.*")
+            assigned = self._codebook.assign(parsed.where("rejected IS NULL").select("x", "y"))
+            rejected = parsed.where("rejected IS NOT NULL").select("rejected.*")
             side_by_side(
                 parsed.sparkSession,
                 lambda: self._assigned.save_once(assigned.select("x", "y", "cid"), batch),
@@ -96,7 +96,8 @@ class FadingKMeans:
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """The job over a stream of `(x, y, batch_no)` rows."""
-        return each_batch(usable_points(points).select("x", "y", "batch_no"), self._path, self._follow)
+        usable = usable_points(points).select("x", "y", "batch_no")
+        return each_batch(usable, self._path, self._follow)
 
     def read(self) -> DataFrame:
         """The model after the last delivery."""
@@ -116,10 +117,11 @@ class FadingKMeans:
                 self._models.save(stamped, delivery)
 
     def _absorb(self, model: Codebook, points: DataFrame) -> DataFrame:
-        faded = model.frame.selectExpr("cid", "x", "y", f"weight * {self._decay}D AS w", "false AS new")
-        arrivals = model.assign(points).selectExpr("cid", "x", "y", "1D", "true")
-        moved = [f"if(bool_or(new), sum(w * {c}) / sum(w), max({c})) AS {c}" for c in "xy"]
-        return faded.union(arrivals).groupBy("cid").agg(*map(F.expr, [*moved, "sum(w) AS weight"]))
+        """Each centroid counts as one point of its faded weight among its new points."""
+        faded = model.frame.selectExpr("cid", "x", "y", f"weight * {self._decay}D AS w")
+        arrivals = model.assign(points).selectExpr("cid", "x", "y", "1D AS w")
+        moved = {c: f"if(count(*) = 1, max({c}), sum(w * {c}) / sum(w))" for c in "xy"}
+        return cluster_means(faded.union(arrivals), **moved, weight="sum(w)")
 
     def _check_replay(self, delivery: int, batch: int) -> None:
         """An old delivery is harmless only as the replay of the micro-batch that applied it."""

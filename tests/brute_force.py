@@ -65,7 +65,7 @@ def strong_components(edges: list[Edge]) -> list[tuple]:
     """`(id, component, size)`, from what each vertex reaches."""
     neighbors = out_neighbors(edges)
     reach = {vertex: hops_from(vertex, neighbors) for vertex in neighbors}
-    groups = {vertex: [other for other in reach[vertex] if vertex in reach[other]] for vertex in reach}
+    groups = {one: [other for other in reach[one] if one in reach[other]] for one in reach}
     return [(vertex, min(group), len(group)) for vertex, group in groups.items()]
 
 
@@ -78,7 +78,8 @@ def cut_share(edges: list[Edge], label: dict[int, int]) -> float:
 def dense(cells: Iterable[tuple]) -> tuple[np.ndarray, list[int], list[int]]:
     """A matrix of `(i, j, v)` cells as an array, with the indices of its rows and columns."""
     i, j, v = zip(*cells)
-    (rows, at_row), (columns, at_column) = (np.unique(index, return_inverse=True) for index in (i, j))
+    rows, at_row = np.unique(i, return_inverse=True)
+    columns, at_column = np.unique(j, return_inverse=True)
     matrix = np.zeros((len(rows), len(columns)))
     matrix[at_row, at_column] = v
     return matrix, rows.tolist(), columns.tolist()

@@ -15,4 +15,4 @@ def text_file(folder: Path, lines: Iterable[str], name: str = "input.txt") -> st
 
 def lines_in(folder: Path) -> list[str]:
     """The lines of a folder's part files, taken by name."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()

@@ -16,7 +16,7 @@ from gridloom.sources.tables import SCHEMAS
 
 IDS = [-(2**63), -7, -1, 0, 1, 2**53 + 1, 2**63 - 1, *range(100, 130)]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
-TIMES = [None, datetime(1969, 12, 31, 23, 59), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 23)]
+TIMES = [None, datetime(1969, 12, 31, 23), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 23)]
 BATCHES = [-3, 0, 40]
 BAD_LINES = ["", " \t", "x,y", "1;2", '"1",2', "1,,2", "1,2,NaN", "再測定 𝟙", f"{2**63},1,1e999"]
 TAGS = [None, "", "a", "A", " a", "～", "😀"]

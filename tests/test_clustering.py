@@ -69,7 +69,8 @@ def test_trace_counts_reassigned_points(on_axis, start):
 def test_groups_are_fitted_apart(on_axis, start):
     points = on_axis(SLOW_TO_SETTLE * 9 + [7, 50], ["big"] * 63 + ["small", None])
     models = many_models.kmeans_per_group(points, start(0, 1), "tag", steps=3)
-    assert_rows(models, [("big", 0, 1.5, 0.0, 36), ("big", 1, 10.0, 0.0, 9), ("small", 1, 7.0, 0.0, 1)])
+    expected = [("big", 0, 1.5, 0.0, 36), ("big", 1, 10.0, 0.0, 9), ("small", 1, 7.0, 0.0, 1)]
+    assert_rows(models, expected)
 
 
 @pytest.mark.usefixtures("huge_models")
@@ -146,4 +147,5 @@ def test_sparse_rows_cluster_like_dense_ones(table):
     cells = [(i, j << 40, v) for (i, j), v in np.ndenumerate(matrix) if v]
     measured = brute_force.distances(matrix, brute_force.lloyd(matrix, matrix[:3], steps=2))
     expected = zip(range(40), measured.argmin(1).tolist(), (measured.min(1) ** 2).tolist())
-    assert_rows(kmeans_sparse_rows(table(cells, "i long, j long, v double"), k=3, steps=2), expected)
+    fitted = kmeans_sparse_rows(table(cells, "i long, j long, v double"), k=3, steps=2)
+    assert_rows(fitted, expected)

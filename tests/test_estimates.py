@@ -102,8 +102,8 @@ def test_classifier_beats_voting_by_coarse_squares(spark, data_dir, points):
             votes[point.x // 10, point.y // 10][point.tag] += 1
         else:
             others.append(point)
-    winners = {square: min(tags, key=lambda tag: (-tags[tag], tag)) for square, tags in votes.items()}
-    by_squares = sum(point.tag == winners.get((point.x // 10, point.y // 10), "") for point in others)
+    top = {square: max(sorted(tags), key=tags.get) for square, tags in votes.items()}
+    by_squares = sum(point.tag == top.get((point.x // 10, point.y // 10), "") for point in others)
 
     classified = sorted(clustering.point_tag_classifier(spark, data_dir).collect())
     assert [row[:2] for row in classified] == [(point.point_id, point.tag) for point in others]
@@ -122,8 +122,8 @@ def test_reach_is_close_and_does_not_depend_on_partitioning(spark, data_dir, edg
     assert reach.keys() == exact.keys()
     assert np.mean([abs(reach[v] - exact[v]) <= max(0.2 * exact[v], 1) for v in exact]) >= 0.95
 
-    reordered = load_table(spark, data_dir, "edges").repartition(7, "dst").sortWithinPartitions("dst")
-    assert dict(reach_estimate(reordered).collect()) == reach
+    reordered = load_table(spark, data_dir, "edges").repartition(7, "dst")
+    assert dict(reach_estimate(reordered.sortWithinPartitions("dst")).collect()) == reach
 
 
 def test_balanced_partition_is_even_and_cuts_few_links(spark, data_dir, edges):

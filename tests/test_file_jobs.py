@@ -24,7 +24,8 @@ def kmeans_paths(folder, points, centroids):
 
 
 def test_step_breaks_ties_by_line_and_writes_by_starting_position(spark, tmp_path):
-    paths = kmeans_paths(tmp_path, ["0,0", "2,0", "4,0", "6,0", "x,y"], ["4,0", "99,99", "0,0", "4,0"])
+    points, centroids = ["0,0", "2,0", "4,0", "6,0", "x,y"], ["4,0", "99,99", "0,0", "4,0"]
+    paths = kmeans_paths(tmp_path, points, centroids)
     assert_rows(kmeans.run_step(spark, *paths), [(0, 4.0, 0.0), (2, 0.0, 0.0)])
     assert lines_in(tmp_path / "out") == ["0.0,0.0", "4.0,0.0"]
     assert_rows(spark.read.parquet(f"{tmp_path}/out-quarantine/point").select("line"), [("x,y",)])
@@ -104,7 +105,8 @@ def test_bfs_resumes_after_the_last_complete_round(spark, tmp_path):
 
 
 def matrix_lines(rows):
-    return [f"{i},{j},{v:.1f}" for i, row in enumerate(rows) for j, v in enumerate(row) if v is not None]
+    entries = ((i, j, v) for i, row in enumerate(rows) for j, v in enumerate(row))
+    return [f"{i},{j},{v:.1f}" for i, j, v in entries if v is not None]
 
 
 def test_multiply_keeps_a_cell_that_cancels(spark, tmp_path):
@@ -113,8 +115,9 @@ def test_multiply_keeps_a_cell_that_cancels(spark, tmp_path):
     right = [(5, -3, -1), (3, 8, -2), (9, 4, None)]
     product = [(7, -43, 1), (45, -9, 1), (59, 21, -1), (49, 56, 0)]
 
-    files = text_file(tmp_path, matrix_lines(left), "m"), text_file(tmp_path, matrix_lines(right), "n")
-    multiply.run_multiply(spark, *files, f"{tmp_path}/out")
+    left_file = text_file(tmp_path, matrix_lines(left), "left")
+    right_file = text_file(tmp_path, matrix_lines(right), "right")
+    multiply.run_multiply(spark, left_file, right_file, f"{tmp_path}/out")
     assert sorted(lines_in(tmp_path / "out")) == matrix_lines(product)
 
 
@@ -127,13 +130,18 @@ def test_audit_numbers_lines_across_files(spark, tmp_path):
     assert_rows(bad, [(2, "1,2"), (3, "再測定,2,3"), (4, "1,2")])
 
 
+def test_audit_names_the_kinds_that_it_knows(spark, tmp_path):
+    with pytest.raises(InvalidInputError, match="point, graph, matrix"):
+        audit.run_audit(spark, "vector", text_file(tmp_path, ["1"]), f"{tmp_path}/bad")
+
+
 @pytest.mark.usefixtures("spark")
 def test_command_line_passes_options_on(tmp_path, capsys):
     paths = kmeans_paths(tmp_path, [*SLOW_POINTS, "n/a"], SLOW_START)
     assert cli.main(["kmeans-iterate", *paths, "--strict"]) == 1
     assert "1 invalid point line" in capsys.readouterr().err
 
-    assert cli.main(["kmeans-iterate", *paths, "--steps", "2", "--quarantine", f"{tmp_path}/q"]) == 0
+    assert cli.main(["kmeans-iterate", *paths, "--steps=2", f"--quarantine={tmp_path}/q"]) == 0
     assert sorted(lines_in(tmp_path / "out")) == ["(1.0,0.0)", "(6.5,0.0)"]
     assert (tmp_path / "q" / "point" / "_SUCCESS").exists()
 

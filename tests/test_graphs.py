@@ -95,7 +95,8 @@ def test_distances_from_more_seeds_than_one_mask_holds(graph, ids):
 
 
 def test_a_path_stays_within_its_label(graph, ids):
-    paths = traversal.seed_paths(graph([(1, 9), (1, 8), (2, 3), (3, 5), (9, 5), (8, 5)]), ids([1, 2]))
+    edges = graph([(1, 9), (1, 8), (2, 3), (3, 5), (9, 5), (8, 5)])
+    paths = traversal.seed_paths(edges, ids([1, 2]))
     assert_rows(paths.where("id = 5"), [(5, 1, 2, 8, [1, 8, 5])])
 
 

@@ -31,7 +31,10 @@ TERMS = (A != 0).astype(int) @ (B != 0)
 
 @pytest.fixture
 def matrix(table):
-    return lambda rows: table(as_cells(rows) if isinstance(rows, np.ndarray) else rows, MATRIX_SCHEMA)
+    def build(rows):
+        return table(as_cells(rows) if isinstance(rows, np.ndarray) else rows, MATRIX_SCHEMA)
+
+    return build
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -135,10 +138,11 @@ def test_power_iteration_leaves_a_zero_vector_alone(matrix):
     ],
 )
 def test_truncated_svd_recovers_planted_singular_values(matrix, sigmas):
-    left, right = np.linalg.qr(np.random.default_rng(4).normal(size=(2, 30, 30)))[0][..., : len(sigmas)]
+    bases, _ = np.linalg.qr(np.random.default_rng(4).normal(size=(2, 30, 30)))
+    left, right = bases[..., : len(sigmas)]
     planted = matrix(as_cells(left * sigmas @ right.T, np.ones((30, 30))))
-    found = sorted(spectrum.truncated_svd(planted).select("component", "sigma").distinct().collect())
-    assert [row.sigma for row in found] == pytest.approx(sigmas[:5], rel=0.02)
+    found = spectrum.truncated_svd(planted).select("component", "sigma").distinct().collect()
+    assert [row.sigma for row in sorted(found)] == pytest.approx(sigmas[:5], rel=0.02)
 
 
 @pytest.mark.usefixtures("shuffled")
@@ -147,6 +151,7 @@ def test_factors_predict_unseen_cells_of_a_low_rank_matrix(matrix):
     values = 1000 * (5 + random.normal(size=(60, 2)) @ random.normal(size=(2, 50)))
     known = random.random(values.shape) < 0.6
     factors = completion.factorize(matrix(as_cells(values, known)))
-    *unseen, stranger = sorted(factors.predict(matrix([*as_cells(values, ~known), (99, 99, 0)])).collect())
+    asked = matrix([*as_cells(values, ~known), (99, 99, 0)])
+    *unseen, stranger = sorted(factors.predict(asked).collect())
     assert np.sqrt(np.mean([(row.v - row.predicted) ** 2 for row in unseen])) < 0.25 * values.std()
     assert stranger.predicted == factors.mean

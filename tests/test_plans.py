@@ -71,7 +71,8 @@ def test_a_model_beyond_the_limit_is_not_collected(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
     names = spark.range(400).selectExpr("id AS key", "string(id) AS name")
-    assert_rows(lookup(skewed, names, "key", how, rows=400), skewed.join(names, "key", how).collect())
+    expected = skewed.join(names, "key", how).collect()
+    assert_rows(lookup(skewed, names, "key", how, rows=400), expected)
 
 
 @pytest.mark.usefixtures("shuffled")

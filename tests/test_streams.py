@@ -69,7 +69,8 @@ def test_every_line_is_assigned_or_quarantined_once(spark, centroids, tmp_path,
 
 
 def test_a_very_late_point_counts_on_its_own_day(centroids, tmp_path, deliver, run_with_crash):
-    job, schema = DailyClusters(centroids, f"{tmp_path}/job"), "x double, y double, seen_at timestamp_ntz"
+    job = DailyClusters(centroids, f"{tmp_path}/job")
+    schema = "x double, y double, seen_at timestamp_ntz"
     run_with_crash(job, deliver([(1, 0, LONG_AGO), (9, 0, RECENTLY), (1, 0, None)], schema))
     run_with_crash(job, deliver([(3, 0, LONG_AGO), (None, 0, RECENTLY)], schema))
     expected = [(date(2001, 1, 1), 0, 2, 2.0, 0.0, 2.0), (date(2025, 3, 9), 1, 1, 9.0, 0.0, 1.0)]
