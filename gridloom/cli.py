@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from gridloom.jobs import audit, kmeans, multiply, partitioning
@@ -82,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = JOBS[name](build_session(f"gridloom {name}", master), **arguments)
-    except (FileExistsError, InvalidInputError) as error:
+    except (AnalysisException, FileExistsError, InvalidInputError) as error:
         print(f"gridloom {name}: {error}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):

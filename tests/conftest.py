@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.plans.limits import MAX_MODEL_ROWS, MIN_HOT_KEY_ROWS
 from gridloom.plans.models import local_frame
 from gridloom.session import build_session
+from tests.settings import settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -45,18 +45,6 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
     return partial(local_frame, spark)
 
 
-@contextmanager
-def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    """Apply session settings that are otherwise left at their defaults."""
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in conf:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
 def shuffled(spark: SparkSession) -> Iterator[None]:
     """Runs the test with the salted shuffle joins in place of broadcasts."""

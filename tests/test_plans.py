@@ -15,7 +15,7 @@ from gridloom.plans.scratch import cached, scratch_scope, shared_folder, store
 from gridloom.queries.inputs import assigned_points
 from gridloom.sources import folders
 from tests.comparison import assert_rows
-from tests.conftest import settings
+from tests.settings import settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

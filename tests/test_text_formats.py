@@ -10,8 +10,8 @@ from gridloom.sources import graphs, matrices, points
 from gridloom.sources.archives import restore_text
 from gridloom.sources.text import InvalidInputError, Screening, read_tuples, write_tuples
 from tests.comparison import assert_rows
-from tests.conftest import settings
 from tests.files import lines_in, text_file
+from tests.settings import settings
 
 READABLE_POINTS = {
     "1,2": (1.0, 2.0),
