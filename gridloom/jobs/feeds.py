@@ -9,6 +9,7 @@ from gridloom.operators.graph.edges import links
 from gridloom.operators.matrix.cells import to_cells
 from gridloom.plans.concurrency import side_by_side
 from gridloom.plans.ranking import top_per_group
+from gridloom.plans.scratch import Stored, store
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import SCHEMAS
 
@@ -54,16 +55,19 @@ class _LatestWins:
         self._stamp = f"struct({stamp})"
 
     def _merge(self, deciding: DataFrame, unusable: DataFrame) -> None:
-        keys = self._table.keys
-        named = self._table.read(among=deciding.select(keys))
-        held = named.selectExpr(*keys, f"{self._stamp} AS held")
-        winners = deciding.join(held, keys, "left").where(f"held IS NULL OR {self._stamp} > held")
         side_by_side(
             deciding.sparkSession,
-            lambda: self._table.upsert(winners),
+            lambda: self._keep_newer(store(deciding)),
             lambda: self.rejected.upsert(unusable.distinct()),
         )
 
+    def _keep_newer(self, deciding: Stored) -> None:
+        keys = self._table.keys
+        held = self._table.matching(deciding, keys).selectExpr(*keys, f"{self._stamp} AS held")
+        compared = deciding.frame.join(held, keys, "left")
+        self._table.upsert(compared.where(f"held IS NULL OR {self._stamp} > held"))
+        deciding.discard()
+
 
 class LinkTable(_LatestWins):
     """A graph's distinct links, stored under `path` and kept current by `merge`."""
@@ -110,6 +114,7 @@ class MatrixTable(_LatestWins):
         """Apply one delivery of updates. Each sets its cell to `v`; a null `v` removes it."""
         self._merge(deciding_updates(updates), updates.where(f"NOT ({USABLE_UPDATE})"))
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """`(i, j, v, update_id)` of the stored cells, or of those that match a row of `among`."""
-        return self._table.read(among).where("v IS NOT NULL").select("i", "j", "v", "update_id")
+    def read(self, only_rows: Stored | None = None) -> DataFrame:
+        """`(i, j, v, update_id)` of the stored cells, in all rows or in the listed `i` alone."""
+        held = self._table.matching(only_rows, ["i"]) if only_rows else self._table.read()
+        return held.where("v IS NOT NULL").select("i", "j", "v", "update_id")

@@ -16,9 +16,9 @@ from gridloom.plans.concurrency import side_by_side
 from gridloom.plans.scratch import observe, store
 from gridloom.sources import folders
 from gridloom.sources.graphs import (
-    adjacency_to_edges,
     read_adjacency_lines,
     read_partition_sizes,
+    spread_edges,
     write_partition_sizes,
 )
 from gridloom.sources.snapshots import Snapshots
@@ -77,7 +77,7 @@ def run_bfs_rounds(
         state = rounds.load(done)
 
     frontier_rows = seed_lines if stored is None else None
-    with Graph(adjacency_to_edges(lines)) as links:
+    with Graph(spread_edges(lines)) as links:
         for depth in range(done + 1, max_depth + 1):
             advanced = bfs_round(state, links, depth, frontier_rows)
             counted, figures = observe(advanced, frontier=f"count_if(depth = {depth})")
@@ -101,7 +101,7 @@ def run_propagation(
     folders.refuse_existing(spark, output)
     lines = read_adjacency_lines(spark, graph, screening.beside(output))
     seeds = first_k_seeds(lines, seed_lines, LINE_ORDER)
-    reached = spread_labels(adjacency_to_edges(lines), seeds, rounds)
+    reached = spread_labels(spread_edges(lines), seeds, rounds)
     write_tuples(partition_sizes(with_unreached(reached, lines)), output)
     return read_tuples(spark, output, "label long, size long")
 

@@ -11,7 +11,7 @@ from gridloom.operators.clustering.nearest import assign_nearest
 from gridloom.operators.matrix.cells import to_cells
 from gridloom.operators.matrix.product import multiply_cells
 from gridloom.plans.concurrency import side_by_side
-from gridloom.plans.scratch import store
+from gridloom.plans.scratch import scratch_scope, store
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.snapshots import Snapshots
 from gridloom.sources.tables import MATRIX_SCHEMA
@@ -52,7 +52,8 @@ class ProductTable:
             lambda: self._right.create(to_cells(right)),
         )
         if self._product.version() is None:
-            self._product.create(self._times_right(self._left.read()))
+            with scratch_scope(self._spark):
+                self._product.create(self._times_right(self._left.read()))
 
     def refresh(self, updates: DataFrame) -> None:
         """Apply a delivery of updates to the left matrix, and redo the product rows that it names.
@@ -61,12 +62,12 @@ class ProductTable:
         terms and lets no rounding error build up. It is also safe to repeat after a stop.
         """
         self._left.merge(updates)
-        touched = store(updates.where(USABLE_UPDATE).select("i").distinct())
-        fresh = self._times_right(self._left.read(among=touched.frame))
-        stale = self._product.read(among=touched.frame).withColumnRenamed("v", "old_v")
-        differences = fresh.join(stale, ["i", "j"], "full").where("NOT (v <=> old_v)")
-        self._product.upsert(differences, remove_where="v IS NULL")
-        touched.discard()
+        with scratch_scope(self._spark):
+            touched = store(updates.where(USABLE_UPDATE).select("i").distinct())
+            fresh = self._times_right(self._left.read(only_rows=touched))
+            stale = self._product.matching(touched, ["i"]).withColumnRenamed("v", "old_v")
+            differences = fresh.join(stale, ["i", "j"], "full").where("NOT (v <=> old_v)")
+            self._product.upsert(differences, remove_where="v IS NULL")
 
     def read(self) -> DataFrame:
         """The `(i, j, v)` cells of the current product."""

@@ -50,14 +50,16 @@ def improved_labels(
     `labels` is the earlier result, and `edges` the whole graph, new edges included. Added links
     can only improve a vertex, so the search starts at them and goes on only from what improved.
     """
-    known = labels.selectExpr("id", "struct(depth, label) AS known")
+    earlier = store(labels)
+    known = earlier.frame.selectExpr("id", "struct(depth, label) AS known")
 
     def improving(candidates: DataFrame) -> DataFrame:
         better = "known IS NULL OR struct(depth, label) < known"
         return candidates.join(known, "id", "left").where(better).drop("known")
 
     with Graph(new_edges) as additions:
-        offered = expand_neighbors(labels.where(f"depth < {max_depth}"), additions)
+        senders = earlier.frame.where(f"depth < {max_depth}")
+        offered = expand_neighbors(senders, additions, earlier.rows)
         best = offered.groupBy("id", "depth").agg(F.expr("min(label) AS label"))
         waiting = store(improving(best), deepest="coalesce(max(depth), 0)")
 

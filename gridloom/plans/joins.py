@@ -111,7 +111,8 @@ class RepeatedLookup:
     """`lookup` for loops, where the same facts meet a new table in every round.
 
     The first time a table is too large to broadcast, the facts are sharded, partitioned, sorted
-    and cached. From then on a round shuffles only its own table. Use it as a context manager.
+    and cached. From then on a round shuffles only its own table. Until then the facts are scanned
+    anew each round, so `store` them first if they are costly. Use it as a context manager.
     """
 
     def __init__(self, facts: DataFrame, key: str):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.parsing import parse_integer_list
 from gridloom.plans.joins import HotKeys
+from gridloom.plans.limits import min_hot_key_rows
 from gridloom.plans.ranking import with_position
+from gridloom.plans.scratch import store
 from gridloom.sources.text import (
     LENIENT,
     LINE_ORDER,
@@ -35,12 +37,13 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
 def read_adjacency_lines(
     spark: SparkSession, path: str, screening: Screening = LENIENT
 ) -> DataFrame:
-    """`id`, `neighbors` and the `LINE_ORDER` columns of every valid line.
+    """`id`, `neighbors`, their number `width`, and the `LINE_ORDER` columns of every valid line.
 
     The lines of a vertex stay apart, so a hub that is spread over many lines is never gathered.
     """
     parsed = parse_adjacency(read_lines(spark, path))
-    return screening.valid_rows(parsed, ["id", "neighbors", *LINE_ORDER], "graph")
+    columns = ["id", "neighbors", "size(neighbors) AS width", *LINE_ORDER]
+    return screening.valid_rows(parsed, columns, "graph")
 
 
 def read_adjacency(spark: SparkSession, path: str, screening: Screening = LENIENT) -> DataFrame:
@@ -63,6 +66,18 @@ def adjacency_to_edges(adjacency: DataFrame) -> DataFrame:
     return adjacency.selectExpr("id AS src", "explode_outer(neighbors) AS dst")
 
 
+def spread_edges(lines: DataFrame) -> DataFrame:
+    """The edges of `read_adjacency_lines`, fit to be scanned many times.
+
+    One task has to read a hub's very long line, but it hands the links on to many, once.
+    """
+    is_long = f"width > {min_hot_key_rows(lines.sparkSession)}"
+    if not lines.where(is_long).count():
+        return adjacency_to_edges(lines)
+    of_hubs = store(adjacency_to_edges(lines.where(is_long)).distinct())
+    return adjacency_to_edges(lines.where(f"NOT {is_long}")).union(of_hubs.frame)
+
+
 def edges_to_adjacency(edges: DataFrame, split_hubs: bool = False) -> DataFrame:
     """`(id, neighbors)` per `src`, with neighbours ascending and repeats kept.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridloom.plans.joins import lookup
+from gridloom.plans.scratch import Stored
 from gridloom.sources.snapshots import Snapshots
 
 _MARKS = "_removed boolean, _version long"
@@ -50,25 +52,17 @@ class KeyedTable:
         if self.version() is None:
             self._bases.save(rows.select(self.columns), 0)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match a row of it in all its columns."""
-        compacted = self._bases.latest()
-        if compacted is None:
-            return self._bases.read()
-        base, changes = self._bases.load(compacted), self._changes.load_all(after=compacted)
-        if among is not None:
-            base, changes = (part.join(among, among.columns, "semi") for part in (base, changes))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(lambda part: part)
 
-        upserts, newest = self.version() - compacted, changes
-        if upserts == 0:
-            return base.select(self.columns)
-        if upserts > 1:
-            values = [name for name in changes.columns if name not in self.keys]
-            newest = changes.groupBy(self.keys).agg(
-                *[F.expr(f"max_by({name}, _version) AS {name}") for name in values]
-            )
-        changed = newest.where("NOT _removed").select(self.columns)
-        return changed.unionByName(base.join(changes, self.keys, "anti"))
+    def matching(self, wanted: Stored, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with a `wanted` row in the key columns `on`.
+
+        If few are wanted, they are picked out during the scan and the table is not shuffled.
+        """
+        keys = wanted.frame.select(*on)
+        return self._current(lambda part: lookup(part, keys, on, "semi", rows=wanted.rows))
 
     def upsert(
         self, rows: DataFrame, remove_where: str = "false", version: int | None = None
@@ -88,3 +82,21 @@ class KeyedTable:
         self._changes.save(rows.selectExpr(*self.columns, *marks), version)
         if version - self._bases.latest() >= self._compact_every:
             self._bases.save(self.read(), version)
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        compacted = self._bases.latest()
+        if compacted is None:
+            return self._bases.read()
+        base = narrow(self._bases.load(compacted))
+        upserts = self.version() - compacted
+        if upserts == 0:
+            return base.select(self.columns)
+
+        newest = changes = narrow(self._changes.load_all(after=compacted))
+        if upserts > 1:
+            values = [name for name in changes.columns if name not in self.keys]
+            newest = changes.groupBy(self.keys).agg(
+                *[F.expr(f"max_by({name}, _version) AS {name}") for name in values]
+            )
+        changed = newest.where("NOT _removed").select(self.columns)
+        return changed.unionByName(base.join(changes, self.keys, "anti"))

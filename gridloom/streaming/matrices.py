@@ -36,6 +36,8 @@ class GrowingProduct:
     def _add(self, entries: DataFrame, batch: int) -> None:
         if self._product.has_version(batch):
             return
-        gains = multiply_cells(to_cells(entries), self._right.frame, self._right.rows)
-        held = gains.join(self.read().withColumnRenamed("v", "held"), ["i", "j"], "left")
-        self._product.upsert(held.selectExpr("i", "j", "v + coalesce(held, 0) AS v"), version=batch)
+        arrived = store(to_cells(entries)).frame
+        gains = multiply_cells(arrived, self._right.frame, self._right.rows)
+        held = self._product.matching(store(arrived.select("i").distinct()), ["i"])
+        both = gains.join(held.withColumnRenamed("v", "held"), ["i", "j"], "left")
+        self._product.upsert(both.selectExpr("i", "j", "v + coalesce(held, 0) AS v"), version=batch)

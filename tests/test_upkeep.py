@@ -9,6 +9,7 @@ import pytest
 
 from gridloom.jobs.feeds import LinkTable, MatrixTable
 from gridloom.jobs.refresh import ClusterTotals, LabelTable, ProductTable
+from gridloom.plans.scratch import store
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import MATRIX_SCHEMA, SCHEMAS
 from tests.comparison import assert_rows
@@ -28,7 +29,7 @@ def test_keyed_table_reads_the_same_before_and_after_compaction(spark, table, tm
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(pairs.read(), expected.items())
     assert (tmp_path / "base-00003").exists()
-    assert_rows(pairs.read(among=table([(2,), (4,)], "key long")), [(2, "f")])
+    assert_rows(pairs.matching(store(table([(2,), (4,)], "key long")), ["key"]), [(2, "f")])
 
 
 def test_keyed_table_ignores_half_written_and_replayed_versions(spark, table, tmp_path):
