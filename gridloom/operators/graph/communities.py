@@ -41,7 +41,7 @@ def balanced_partition(edges: DataFrame, parts: int = 8, rounds: int = 6) -> Dat
     less weight, or a hub would pull half the graph into one community with no order inside.
     """
     pairs, vertices = store_undirected(edges)
-    weight = f"ceil({_FULL_VOTE} * {hub_discount_sql(pairs, vertices)}) AS weight"
+    weight = f"ceil({_FULL_VOTE} * {hub_discount_sql(vertices)}) AS weight"
     weights = vertices.frame.selectExpr("id AS src", weight)
     weighted = lookup(both_ways(pairs.frame), weights, "src", rows=vertices.rows)
     own = vertices.frame.selectExpr("id AS src", "id AS dst", f"{_FULL_VOTE} AS weight")

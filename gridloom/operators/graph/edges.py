@@ -47,21 +47,17 @@ def with_loops(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def store_undirected(edges: DataFrame) -> tuple[Stored, Stored]:
-    """The `neighbor_pairs`, and all vertices as `(id, degree)` with their number of neighbours."""
+    """The `neighbor_pairs`, and all vertices as `(id, degree)` with the metric `mean`."""
     pairs = store(neighbor_pairs(edges))
     ends = pairs.frame.selectExpr("explode(array(src, dst)) AS id", "1L AS degree")
     alone = edges.where("dst IS NULL OR dst = src").selectExpr("src AS id", "0L AS degree")
-    return pairs, store(ends.union(alone).groupBy("id").agg(F.expr("sum(degree) AS degree")))
+    degrees = ends.union(alone).groupBy("id").agg(F.expr("sum(degree) AS degree"))
+    return pairs, store(degrees, mean="avg(degree)")
 
 
-def mean_degree_sql(pairs: Stored, vertices: Stored) -> str:
-    """The mean degree in the tables of `store_undirected`."""
-    return double_sql(2 * pairs.rows / max(vertices.rows, 1))
-
-
-def hub_discount_sql(pairs: Stored, vertices: Stored) -> str:
-    """1 for a `degree` of up to twice the mean, and in inverse proportion beyond."""
-    return f"least(try_divide(2 * {mean_degree_sql(pairs, vertices)}, degree), 1)"
+def hub_discount_sql(degrees: Stored) -> str:
+    """1 for a `degree` of up to twice the table's `mean`, and in inverse proportion beyond."""
+    return f"least(try_divide({double_sql(2 * (degrees.metrics['mean'] or 0))}, degree), 1)"
 
 
 def at_both_ends(

@@ -59,7 +59,8 @@ class KeyedTable:
     def matching(self, wanted: Stored, on: Sequence[str]) -> DataFrame:
         """The current rows that agree with a `wanted` row in the key columns `on`.
 
-        If few are wanted, they are picked out during the scan and the table is not shuffled.
+        `wanted` must be distinct in them. If it is small, the rows are picked out during the scan
+        and the table is not shuffled.
         """
         keys = wanted.frame.select(*on)
         return self._current(lambda part: lookup(part, keys, on, "semi", rows=wanted.rows))

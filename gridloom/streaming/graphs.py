@@ -10,40 +10,54 @@ from gridloom.jobs.feeds import USABLE_CHANGE
 from gridloom.jobs.refresh import LabelTable
 from gridloom.operators.graph.seeds import listed_seeds
 from gridloom.operators.graph.traversal import MAX_DEPTH, improved_labels
+from gridloom.plans.joins import lookup
+from gridloom.plans.scratch import store
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.snapshots import Snapshots
-from gridloom.streaming.inbox import each_batch, upsert_each_batch
+from gridloom.streaming.inbox import each_batch
 
 
 class LinkStates:
     """Keeps `(src, dst, present, change_id, changes)` for every link that a change has named.
 
-    A link is decided by its latest change, whenever that arrives. There is no watermark, so every
-    `change_id` is remembered; on a large feed, run the job with the RocksDB state store.
+    A link is decided by its latest change, whenever that arrives. A redelivery must be recognised
+    for ever, so the changes seen are logged to Parquet rather than held in executor state.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "src long, dst long, present boolean, change_id long, changes long"
-        self._links = KeyedTable(spark, f"{path}/links", schema, ["src", "dst"])
+        change = "src long, dst long, changed_at timestamp_ntz, change_id long, deleted boolean"
+        self._log = Snapshots(spark, f"{path}/log", "batch", change)
+        self._links = KeyedTable(spark, f"{path}/links", f"{change}, changes long", ["src", "dst"])
         self._path = path
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         """The job over a stream of `(change_id, src, dst, deleted, changed_at)` rows."""
+        fields = changes.select("src", "dst", "changed_at", "change_id", "deleted")
+        return each_batch(fields.where(USABLE_CHANGE), self._path, self._track)
+
+    def read(self) -> DataFrame:
+        """The state of all links so far, removed ones included."""
+        links = self._links.read()
+        return links.selectExpr("src", "dst", "NOT deleted AS present", "change_id", "changes")
+
+    def _track(self, changes: DataFrame, batch: int) -> None:
+        if self._links.has_version(batch):
+            return
+        arrived = store(changes.distinct())
+        ids = arrived.frame.select("change_id")
+        seen = lookup(self._log.load_all(), ids, "change_id", "semi", rows=arrived.rows)
+        unseen = self._log.save_once(arrived.frame.join(seen, "change_id", "anti"), batch)
+        touched = store(unseen.select("src", "dst").distinct())
         states = (
-            changes.where(USABLE_CHANGE)
-            .dropDuplicates(["change_id"])
+            self._links.matching(touched, ["src", "dst"])
+            .unionByName(unseen.selectExpr("*", "1L AS changes"))
             .groupBy("src", "dst")
             .agg(
-                F.expr("max(struct(changed_at, change_id, deleted)) AS last"),
-                F.expr("count(*) AS changes"),
+                F.expr("max(struct(changed_at, change_id, deleted)) AS deciding"),
+                F.expr("sum(changes) AS changes"),
             )
-            .selectExpr("src", "dst", "NOT last.deleted AS present", "last.change_id", "changes")
         )
-        return upsert_each_batch(states, self._path, self._links)
-
-    def read(self) -> DataFrame:
-        """The state of all links so far, removed ones included."""
-        return self._links.read()
+        self._links.upsert(states.select("src", "dst", "deciding.*", "changes"), version=batch)
 
 
 class VertexLabels:

@@ -89,6 +89,15 @@ def test_a_flood_of_identical_rows_is_split_too(spark):
     assert HotKeys(copies, ["key"]).split(copies).distinct().count() > 4
 
 
+@pytest.mark.usefixtures("shuffled")
+def test_a_retried_task_gives_its_rows_the_same_shards(skewed):
+    hot = HotKeys(skewed, ["key"])
+    first_attempt = skewed.selectExpr("*", "0.3D AS total")
+    retry = skewed.sortWithinPartitions(F.desc("id")).selectExpr("*", "0.1D + 0.2D AS total")
+    assert hot
+    assert_rows(hot.split(retry), hot.split(first_attempt).collect())
+
+
 @pytest.mark.usefixtures("shuffled")
 def test_a_key_with_few_rows_but_most_pairs_is_spread_over_the_tasks(spark):
     side = spark.range(20000).selectExpr("id", "if(id < 500, 0, id) AS key")

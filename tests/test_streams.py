@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import MATRIX_SCHEMA, SCHEMAS
 from gridloom.streaming.graphs import LinkStates, VertexLabels
 from gridloom.streaming.inbox import run_available, stream_lines, stream_rows
@@ -96,6 +97,19 @@ def test_a_redelivered_change_counts_once(spark, tmp_path, deliver, run_with_cra
     assert_rows(job.read(), [(7, 8, False, 1, 2)])
 
 
+def test_a_change_logged_but_not_yet_applied_is_not_lost(spark, tmp_path, deliver, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError("made-up crash")
+
+    job = LinkStates(spark, f"{tmp_path}/job")
+    stream = deliver([(1, 7, 8, False, RECENTLY, 0)], SCHEMAS["edge_changes"])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(KeyedTable, "upsert", stop)
+        run_available(job.writer(stream))
+    run_available(job.writer(stream))
+    assert_rows(job.read(), [(7, 8, True, 1, 1)])
+
+
 def test_labels_are_right_after_every_batch(table, tmp_path, deliver, run_with_crash):
     job = VertexLabels(table([(5,), (1,), (-1,)], "id long"), f"{tmp_path}/job", max_depth=4)
     chain = [(5, 10), (10, 11), (11, 12), (12, 13), (13, 14), (14, 15), (15, 1), (-1, 10)]
