@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom import folders
 from gridloom.functions.parsing import blank_sql
 from gridloom.plans.ranking import with_position
 from gridloom.plans.scratch import store
-from gridloom.sources import folders
 from gridloom.sources.graphs import parse_adjacency
 from gridloom.sources.matrices import parse_entries
 from gridloom.sources.points import parse_points
@@ -27,7 +27,7 @@ def audit_lines(lines: Mapping[str, DataFrame], bad_lines: str) -> DataFrame:
     written unchanged to the folder `bad_lines`, with their kind, file and number.
     """
     verdict = f"CASE WHEN valid THEN 'good' WHEN {blank_sql('line')} THEN 'blank' ELSE 'bad' END"
-    judged = [
+    checked = [
         PARSERS[kind](table).selectExpr(
             f"'{kind}' AS kind", "file_name", "line_no", "line", f"{verdict} AS verdict"
         )
@@ -35,7 +35,7 @@ def audit_lines(lines: Mapping[str, DataFrame], bad_lines: str) -> DataFrame:
     ]
     # One pass serves both outputs: good and blank lines are only counted, bad ones stay apart.
     tallies = store(
-        reduce(DataFrame.union, judged)
+        reduce(DataFrame.union, checked)
         .groupBy(
             "kind",
             "file_name",

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom import folders
 from gridloom.operators.clustering import kmeans
 from gridloom.operators.clustering.nearest import Codebook
 from gridloom.plans.concurrency import side_by_side
-from gridloom.sources import folders
 from gridloom.sources.points import read_centroids, read_points, write_centroids
 from gridloom.sources.snapshots import Snapshots
 from gridloom.sources.text import LENIENT, Screening, write_tuples

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom import folders
 from gridloom.operators.matrix.product import matrix_multiply
-from gridloom.sources import folders
 from gridloom.sources.matrices import read_matrix, write_matrix
 
 

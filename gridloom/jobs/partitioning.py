@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom import folders
 from gridloom.operators.graph import partitions
 from gridloom.operators.graph.edges import Graph
 from gridloom.operators.graph.labels import bfs_round, init_labels, partition_sizes, with_unreached
@@ -14,7 +15,6 @@ from gridloom.operators.graph.seeds import first_k_seeds
 from gridloom.operators.graph.traversal import MAX_DEPTH, spread_labels
 from gridloom.plans.concurrency import side_by_side
 from gridloom.plans.scratch import observe, store
-from gridloom.sources import folders
 from gridloom.sources.graphs import (
     read_adjacency_lines,
     read_partition_sizes,
@@ -61,8 +61,9 @@ def run_bfs_rounds(
 ) -> DataFrame:
     """Label the vertices within `max_depth` hops of a seed and return `(id, label, depth)`.
 
-    The state is stored at the start and after each round, in `<scratch>/round-00000` on. With
-    `resume`, the job carries on from the last complete round of an earlier run on the same graph.
+    The state is stored at the start and after each round, in `<scratch>/round-00000` and on, until
+    a round finds nothing new. With `resume`, the job carries on from the last complete round of an
+    earlier run on the same graph.
     """
     rounds = Snapshots(spark, scratch, "round", "id long, label long, depth int")
     stored = rounds.latest()
@@ -83,6 +84,8 @@ def run_bfs_rounds(
             counted, figures = observe(advanced, frontier=f"count_if(depth = {depth})")
             state = rounds.save(counted, depth)
             frontier_rows = figures.get["frontier"]
+            if not frontier_rows:
+                break
     return state
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from gridloom.plans.models import ship_with_tasks
@@ -9,12 +11,6 @@ from gridloom.plans.models import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def lengths(vectors: np.ndarray) -> np.ndarray:
-    """Euclidean lengths along the last axis, rounded exactly as the SQL distance is."""
-    with np.errstate(over="ignore"):
-        return np.sqrt(vectors[..., 0] * vectors[..., 0] + vectors[..., 1] * vectors[..., 1])
-
-
 class KdTree:
     """Median splits of the plane, down to leaves of one to two times `leaf_size` positions.
 
@@ -67,6 +63,53 @@ class KdTree:
         for _ in range(self._depth):
             row, node = row.repeat(2), (2 * node[:, None] + (1, 2)).ravel()
             spots = positions[row]
-            near = lengths(spots - spots.clip(self._low[node], self._high[node])) <= radius[row]
+            near = _lengths(spots - spots.clip(self._low[node], self._high[node])) <= radius[row]
             row, node = row[near], node[near]
         return row, node - self._inner
+
+
+class Found(NamedTuple):
+    """Neighbours by ascending `row` of the query, `distance` and `site`.
+
+    `reach` is each query's distance to its last neighbour, or infinite if it found too few.
+    """
+
+    row: np.ndarray
+    distance: np.ndarray
+    site: np.ndarray
+    reach: np.ndarray
+
+
+class SiteIndex:
+    """Finds the `count` nearest among the sites of one tile."""
+
+    def __init__(self, ids: np.ndarray, positions: np.ndarray, count: int, leaf_size: int):
+        self._count = count
+        self._tree = KdTree(positions, max(leaf_size, count))
+        self._leaf_ids = np.append(ids, 0)[self._tree.members]
+        self._leaf_positions = np.vstack([positions, (np.nan, np.nan)])[self._tree.members]
+
+    def nearest(self, queries: np.ndarray) -> Found:
+        """A query's own leaf bounds its reach; then all leaves within that reach are measured."""
+        last = self._count - 1
+        reach = np.full(len(queries), np.inf)
+        if self._leaf_ids.shape[1] > last:
+            own_leaf = self._leaf_positions[self._tree.leaf_of(queries)]
+            reach = np.partition(_lengths(own_leaf - queries[:, None]), last)[:, last]
+
+        row, leaf = self._tree.leaves_within(queries, reach)
+        distance = _lengths(self._leaf_positions[leaf] - queries[row, None])
+        pair, slot = np.nonzero(distance <= reach[row, None])
+        row, distance, site = row[pair], distance[pair, slot], self._leaf_ids[leaf[pair], slot]
+
+        order = np.lexsort((site, distance, row))
+        distance, site = distance[order], site[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        reach[row[place == last]] = distance[place == last]
+        return Found(row[place <= last], distance[place <= last], site[place <= last], reach)
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths along the last axis, rounded exactly as the SQL distance is."""
+    with np.errstate(over="ignore"):
+        return np.sqrt(vectors[..., 0] * vectors[..., 0] + vectors[..., 1] * vectors[..., 1])

@@ -17,9 +17,12 @@ from gridloom.plans.joins import lookup
 from gridloom.plans.models import local_frame, rows_if_small
 from gridloom.plans.scratch import store
 
+# What one more centroid adds to a row of candidate arrays, at most.
 BYTES_PER_CANDIDATE = 40
 
+# Few distinct lengths, so that successive steps can share their compiled code.
 _SPELLED_OUT = (4, 8, 12, 16, 32)
+_RESULTS = {"cid": "cids", "centroid_x": "xs", "centroid_y": "ys", "distance": "_distances"}
 
 
 def usable_points(points: DataFrame) -> DataFrame:
@@ -35,9 +38,9 @@ def unusable_points(points: DataFrame) -> DataFrame:
 def assign_nearest(points: DataFrame, centroids: DataFrame) -> DataFrame:
     """Give each usable point its nearest `(cid, x, y)` centroid; the smallest `cid` wins a tie.
 
-    Adds `cid`, `centroid_x`, `centroid_y` and `distance`. Fails if no centroid is usable.
+    Sets `cid`, `centroid_x`, `centroid_y` and `distance`. Fails if no centroid is usable.
     """
-    return Codebook.required(centroids).assign(usable_points(points))
+    return Codebook.required(centroids).assign(usable_points(points).drop(*_RESULTS))
 
 
 class Codebook:
@@ -162,8 +165,7 @@ def nearest_candidate(points: DataFrame, usual_length: int) -> DataFrame:
     distances = f"if(size(xs) <= {few}, array({', '.join(spelled_out)}), {by_lambda})"
     # The defaults never apply. They tell Spark that the results cannot be null, or a later join or
     # filter would infer a null check and evaluate all of this a second time for it.
-    sources = {"cid": "cids", "centroid_x": "xs", "centroid_y": "ys", "distance": "_distances"}
-    results = [f"coalesce({array}[_first], 0) AS {name}" for name, array in sources.items()]
+    results = [f"coalesce({array}[_first], 0) AS {name}" for name, array in _RESULTS.items()]
     return (
         points.selectExpr("*", f"{distances} AS _distances")
         .selectExpr("*", "int(array_position(_distances, array_min(_distances))) - 1 AS _first")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import finite_sql, uniform_sql
-from gridloom.operators.clustering.kdtree import KdTree, lengths
+from gridloom.operators.clustering.kdtree import KdTree, SiteIndex
 from gridloom.plans.batches import columns_as_matrix
 from gridloom.plans.joins import HotKeys, lookup
 from gridloom.plans.limits import shuffle_partitions
@@ -23,9 +23,11 @@ from gridloom.plans.scratch import store
 
 ship_with_tasks(__name__)
 
+# The sample that places the tile borders is at most _SAMPLES_PER_TILE * _MAX_TILES positions.
 _SITES_PER_TILE = 16_000
 _SAMPLES_PER_TILE = 32
 _MAX_TILES = 2**17
+
 _LEAF_SIZE = 24
 _QUERY_CHUNK = 2048
 _BYTES_PER_NEIGHBOR = 40
@@ -104,38 +106,23 @@ def _tiles(sites: DataFrame, rows: int, count: int) -> KdTree:
 
 def _search_tile(queries: pa.Table, sites: pa.Table, count: int, tiles: KdTree) -> pa.Table:
     """The nearest of one tile's sites for each query, and the other tiles that could do better."""
-    spots = columns_as_matrix(sites.select(["x", "y"]))
     # A few visitors from other tiles do not repay building a deep tree.
-    coarseness = int(np.sqrt(len(sites) / max(len(queries), 1)))
-    tree = KdTree(spots, max(_LEAF_SIZE * max(coarseness, 1), 2 * count))
-    leaf_spots = np.vstack([spots, (np.nan, np.nan)])[tree.members]
-    leaf_ids = np.append(sites["site_id"].to_numpy(), 0)[tree.members]
+    coarseness = max(int(np.sqrt(len(sites) / max(len(queries), 1))), 1)
+    spots = columns_as_matrix(sites.select(["x", "y"]))
+    index = SiteIndex(sites["site_id"].to_numpy(), spots, count, _LEAF_SIZE * coarseness)
 
     answers = []
     for start in range(0, max(len(queries), 1), _QUERY_CHUNK):
         chunk = queries.slice(start, _QUERY_CHUNK)
         asked = columns_as_matrix(chunk.select(["qx", "qy"]))
-        reach = np.full(len(asked), np.inf)
-        if len(spots) >= count:
-            in_own_leaf = lengths(leaf_spots[tree.leaf_of(asked)] - asked[:, None])
-            reach = np.partition(in_own_leaf, count - 1)[:, count - 1]
-
-        row, leaf = tree.leaves_within(asked, reach)
-        distance = lengths(leaf_spots[leaf] - asked[row, None])
-        pair, slot = np.nonzero(distance <= reach[row, None])
-        row, distance, site = row[pair], distance[pair, slot], leaf_ids[leaf[pair], slot]
-        order = np.lexsort((site, distance, row))
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        kept, last = order[place < count], order[place == count - 1]
-        nearest = pa.StructArray.from_arrays([distance[kept], site[kept]], ["distance", "site_id"])
-
-        reach[row[last]] = distance[last]
-        visitor, tile = tiles.leaves_within(asked, reach)
+        found = index.nearest(asked)
+        nearest = pa.StructArray.from_arrays([found.distance, found.site], ["distance", "site_id"])
+        visitor, tile = tiles.leaves_within(asked, found.reach)
         abroad = tile != chunk["tile"].to_numpy()[visitor]
         answer = {
             "x": chunk["qx"],
             "y": chunk["qy"],
-            "nearest": _lists(row[kept], nearest, len(asked)),
+            "nearest": _lists(found.row, nearest, len(asked)),
             "other_tiles": _lists(visitor[abroad], pa.array(tile[abroad]), len(asked)),
         }
         answers.append(pa.table(answer))

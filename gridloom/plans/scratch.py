@@ -19,8 +19,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom import folders
 from gridloom.plans.concurrency import side_by_side
-from gridloom.sources import folders
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 

@@ -15,7 +15,7 @@ from gridloom.queries.shared_sql import (
 )
 
 _ADJACENCY = """
-    judged AS (
+    checked_lines AS (
         SELECT *, try_cast(string_split(rtrim(line, ','), ',') AS BIGINT[]) AS ids,
             regexp_full_match(line, '[+-]?[0-9]+(,[+-]?[0-9]+)*,*')
                 AND list_count(ids) = len(ids) AS valid
@@ -23,7 +23,7 @@ _ADJACENCY = """
     lines AS (
         SELECT row_number() OVER (ORDER BY line_no) - 1 AS line_order,
             ids[1] AS id, ids[2:] AS neighbors
-        FROM judged WHERE valid)"""
+        FROM checked_lines WHERE valid)"""
 GRAPH_FILES = f"""{_ADJACENCY},
     links AS (SELECT id AS src, unnest(neighbors) AS dst FROM lines),
     declared AS (SELECT DISTINCT id FROM lines),
@@ -66,7 +66,7 @@ INPUT_LINE_AUDIT = f"""
             SELECT 'point' AS kind, file_name, line_no, line, x IS NOT NULL AND y IS NOT NULL AS ok
             FROM (SELECT *, {XY} FROM point_lines)
             UNION ALL
-            SELECT 'graph', file_name, line_no, line, coalesce(valid, false) FROM judged
+            SELECT 'graph', file_name, line_no, line, coalesce(valid, false) FROM checked_lines
             UNION ALL
             SELECT 'matrix', file_name, line_no, line,
                 i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL

@@ -20,7 +20,7 @@ class KeyedTable:
 
     An upsert writes only its own rows, and becomes visible whole or not at all. Readers see the
     newest row of each key. After `compact_every` upserts a new base is written; the folders that
-    it supersedes are no longer read, and are left for the operator to clear.
+    it supersedes are no longer read, and are left for its owner to clear.
     """
 
     def __init__(
@@ -63,7 +63,11 @@ class KeyedTable:
         and the table is not shuffled.
         """
         keys = wanted.frame.select(*on)
-        return self._current(lambda part: lookup(part, keys, on, "semi", rows=wanted.rows))
+        # A whole key is unique, so there is no need to search the table for hot ones.
+        even = keys if list(on) == self.keys else None
+        return self._current(
+            lambda part: lookup(part, keys, on, "semi", rows=wanted.rows, skewed_like=even)
+        )
 
     def upsert(
         self, rows: DataFrame, remove_where: str = "false", version: int | None = None

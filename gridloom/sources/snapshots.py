@@ -7,8 +7,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom import folders
 from gridloom.plans.models import local_frame
-from gridloom.sources import folders
 
 
 class Snapshots:

@@ -8,9 +8,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom import folders
 from gridloom.plans.limits import shuffle_partitions
 from gridloom.plans.scratch import store
-from gridloom.sources import folders
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ class Screening:
         """The `columns` of the valid rows of `parsed`, which also has `file`, `line` and `valid`.
 
         The text is parsed once, into a scratch table that serves the quarantine and every later
-        pass. Invalid lines go to `<quarantine>/<kind>` as Parquet rows of `file` and `line`.
+        pass. Invalid lines go to `<quarantine>/<kind>` as Parquet rows of `file` and `line`; those
+        of later runs go beside them, to `<kind>.1` and on.
         """
         spark = parsed.sparkSession
         table = store(

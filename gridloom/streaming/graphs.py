@@ -44,8 +44,8 @@ class LinkStates:
         if self._links.has_version(batch):
             return
         arrived = store(changes.distinct())
-        ids = arrived.frame.select("change_id")
-        seen = lookup(self._log.load_all(), ids, "change_id", "semi", rows=arrived.rows)
+        logged, ids = self._log.load_all(), arrived.frame.select("change_id")
+        seen = lookup(logged, ids, "change_id", "semi", rows=arrived.rows, skewed_like=ids)
         unseen = self._log.save_once(arrived.frame.join(seen, "change_id", "anti"), batch)
         touched = store(unseen.select("src", "dst").distinct())
         states = (

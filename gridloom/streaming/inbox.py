@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from gridloom import folders
 from gridloom.plans.scratch import scratch_folder, scratch_scope
-from gridloom.sources import folders
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.text import with_origin
 

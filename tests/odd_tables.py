@@ -1,4 +1,4 @@
-"""A tiny data folder that keeps to the tables' schemas and to little else. It is all made up."""
+"""Tiny data folders that keep to the tables' schemas and to little else. They are all made up."""
 
 from __future__ import annotations
 
@@ -69,6 +69,28 @@ def odd_rows() -> dict[str, list[tuple]]:
     }
 
 
+def planted_rows() -> dict[str, list[tuple]]:
+    """Tagged blobs, communities and a low-rank matrix for estimates to find, among odd rows."""
+    generator = random.Random(12)
+    tables = odd_rows()
+
+    blobs = [(generator.uniform(-20, 20), generator.uniform(-20, 20), tag) for tag in TAGS * 2]
+    for point_id in range(10**12, 10**12 + 1500):
+        x, y, tag = generator.choice(blobs)
+        position = generator.gauss(x, 1), generator.gauss(y, 1)
+        tables["points"].append((point_id, *position, None, None, generator.choice(BATCHES), tag))
+
+    for vertex in range(1000, 1400):
+        community = range(vertex - vertex % 25, vertex - vertex % 25 + 25)
+        tables["edges"] += [(vertex, other) for other in generator.choices(community, k=6)]
+        tables["edges"].append((vertex, generator.choice([2**62, generator.randrange(1000, 1400)])))
+
+    weights = [generator.gauss(1, 1) for _ in range(90)]
+    cells = [(i, j) for i in range(90) for j in range(40) if j == 0 or generator.random() < 0.4]
+    tables["matrix_m"] += [(i << 33, 90 + j, 3 * weights[i] * weights[-j]) for i, j in cells]
+    return tables
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a data folder and return its path. Tables that are not given are empty."""
     for name, columns in SCHEMAS.items():

@@ -1,9 +1,10 @@
-"""The queries that SQL does not state, held to their error bounds on the test tables."""
+"""The queries that SQL does not state, held to their error bounds against brute force."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -15,11 +16,48 @@ from gridloom.queries import clustering, graphs, inputs, matrices
 from gridloom.sources.tables import load_table
 from tests import brute_force
 from tests.comparison import assert_rows
+from tests.odd_tables import planted_rows, write_tables
+
+ESTIMATES = (
+    graphs.markov_clusters,
+    graphs.spectral_partition,
+    graphs.strong_components,
+    graphs.balanced_partition,
+    graphs.reach_estimate,
+    clustering.kmeans_sampled,
+    clustering.kmeans_auto_start,
+    clustering.kmeans_bisecting,
+    clustering.cluster_distance_quantiles,
+    clustering.point_tag_classifier,
+    matrices.product_size_estimate,
+    matrices.matrix_truncated_svd,
+    matrices.matrix_completion,
+)
+
+
+@pytest.fixture(scope="module", params=["given", "planted"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    if request.param == "given":
+        return data_dir
+    return write_tables(tmp_path_factory.mktemp("planted"), planted_rows())
 
 
 @pytest.fixture(scope="module")
-def points(spark, data_dir):
-    return sorted(usable_points(load_table(spark, data_dir, "points")).collect())
+def rows_of(spark, tables):
+    """A query's rows by its name. They run several at a time: on tiny tables each mostly waits."""
+
+    def run(query):
+        return query(spark, tables).collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        running = {query.__name__: pool.submit(run, query) for query in ESTIMATES}
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def points(spark, tables):
+    return sorted(usable_points(load_table(spark, tables, "points")).collect())
 
 
 @pytest.fixture(scope="module")
@@ -28,13 +66,13 @@ def positions(points):
 
 
 @pytest.fixture(scope="module")
-def edges(spark, data_dir):
-    return [tuple(edge) for edge in load_table(spark, data_dir, "edges").collect()]
+def edges(spark, tables):
+    return [tuple(edge) for edge in load_table(spark, tables, "edges").collect()]
 
 
 @pytest.fixture(scope="module")
-def cells(spark, data_dir):
-    return inputs.matrix_cells(spark, data_dir).collect()
+def cells(spark, tables):
+    return inputs.matrix_cells(spark, tables).collect()
 
 
 def cost_from_first_positions(positions, k):
@@ -51,28 +89,28 @@ def checked_cost(clusters, positions):
     return squares.sum()
 
 
-def test_sampled_fit_costs_little_more_than_the_full_one(spark, data_dir, positions):
-    start = np.array(sorted(inputs.centroid_set(spark, data_dir).collect()))[:, 1:]
-    fitted = sorted(clustering.kmeans_sampled(spark, data_dir).collect())
+def test_sampled_fit_costs_little_more_than_the_full_one(spark, tables, rows_of, positions):
+    start = np.array(sorted(inputs.centroid_set(spark, tables).collect()))[:, 1:]
+    fitted = sorted(rows_of("kmeans_sampled"))
     full_cost = brute_force.cost(positions, brute_force.lloyd(positions, start))
     assert checked_cost(fitted, positions) <= 1.25 * full_cost
 
 
-def test_a_thin_sample_does_not_depend_on_partitioning(spark, data_dir):
-    points, start = inputs.points_and_centroids(spark, data_dir, "k4")
+def test_a_thin_sample_does_not_depend_on_partitioning(spark, tables):
+    points, start = inputs.points_and_centroids(spark, tables, "k4")
     first, second = (kmeans_sampled(points.repartition(n), start, 30, steps=1) for n in (1, 5))
     assert_rows(first, second.collect())
 
 
-def test_learned_start_beats_an_arbitrary_one(spark, data_dir, positions):
-    learned = sorted(clustering.kmeans_auto_start(spark, data_dir).collect())
+def test_learned_start_beats_an_arbitrary_one(rows_of, positions):
+    learned = sorted(rows_of("kmeans_auto_start"))
     assert [row.cid for row in learned] == list(range(100))
     assert [(row.x, row.y) for row in learned] == sorted({(row.x, row.y) for row in learned})
     assert checked_cost(learned, positions) <= cost_from_first_positions(positions, 100)
 
 
-def test_bisecting_gives_a_full_and_cheap_tree(spark, data_dir, points, positions):
-    placed = sorted(clustering.kmeans_bisecting(spark, data_dir).collect())
+def test_bisecting_gives_a_full_and_cheap_tree(rows_of, points, positions):
+    placed = sorted(rows_of("kmeans_bisecting"))
     assert [row.point_id for row in placed] == [point.point_id for point in points]
     leaf_of = np.array([row.leaf for row in placed])
     leaves = set(leaf_of)
@@ -83,11 +121,11 @@ def test_bisecting_gives_a_full_and_cheap_tree(spark, data_dir, points, position
     assert cost <= 1.5 * cost_from_first_positions(positions, 25)
 
 
-def test_quantiles_are_distances_of_nearly_the_right_rank(spark, data_dir):
+def test_quantiles_are_distances_of_nearly_the_right_rank(spark, tables, rows_of):
     by_cluster = defaultdict(list)
-    for row in inputs.assigned_points(spark, data_dir).collect():
+    for row in inputs.assigned_points(spark, tables).collect():
         by_cluster[row.cid].append(row.distance)
-    report = clustering.cluster_distance_quantiles(spark, data_dir).collect()
+    report = rows_of("cluster_distance_quantiles")
     assert {row.cid: row.n for row in report} == {cid: len(own) for cid, own in by_cluster.items()}
     for cid, n, *quantiles in report:
         ranked = list(enumerate(sorted(by_cluster[cid]), 1))
@@ -95,7 +133,7 @@ def test_quantiles_are_distances_of_nearly_the_right_rank(spark, data_dir):
             assert value in [far for rank, far in ranked if abs(rank - q * n) <= 0.005 * n + 1]
 
 
-def test_classifier_beats_voting_by_coarse_squares(spark, data_dir, points):
+def test_classifier_beats_voting_by_coarse_squares(rows_of, points):
     votes, others = defaultdict(Counter), []
     for point in points:
         if point.tag is not None and point.batch_no < 10:
@@ -105,49 +143,49 @@ def test_classifier_beats_voting_by_coarse_squares(spark, data_dir, points):
     top = {square: max(sorted(tags), key=tags.get) for square, tags in votes.items()}
     by_squares = sum(point.tag == top.get((point.x // 10, point.y // 10), "") for point in others)
 
-    classified = sorted(clustering.point_tag_classifier(spark, data_dir).collect())
+    classified = sorted(rows_of("point_tag_classifier"))
     assert [row[:2] for row in classified] == [(point.point_id, point.tag) for point in others]
     assert all(row.predicted is not None for row in classified)
     assert sum(row.tag == row.predicted for row in classified) >= by_squares
 
 
-def test_strong_components_are_exact(spark, data_dir, edges):
-    assert_rows(graphs.strong_components(spark, data_dir), brute_force.strong_components(edges))
+def test_strong_components_are_exact(rows_of, edges):
+    assert_rows(rows_of("strong_components"), brute_force.strong_components(edges))
 
 
-def test_reach_is_close_and_does_not_depend_on_partitioning(spark, data_dir, edges):
+def test_reach_is_close_and_does_not_depend_on_partitioning(spark, tables, rows_of, edges):
     neighbors = brute_force.out_neighbors(edges)
     exact = {vertex: len(brute_force.hops_from(vertex, neighbors, 4)) for vertex in neighbors}
-    reach = dict(graphs.reach_estimate(spark, data_dir).collect())
+    reach = dict(rows_of("reach_estimate"))
     assert reach.keys() == exact.keys()
     assert np.mean([abs(reach[v] - exact[v]) <= max(0.2 * exact[v], 1) for v in exact]) >= 0.95
 
-    reordered = load_table(spark, data_dir, "edges").repartition(7, "dst")
+    reordered = load_table(spark, tables, "edges").repartition(7, "dst")
     assert dict(reach_estimate(reordered.sortWithinPartitions("dst")).collect()) == reach
 
 
-def test_balanced_partition_is_even_and_cuts_few_links(spark, data_dir, edges):
-    label = dict(graphs.balanced_partition(spark, data_dir).collect())
+def test_balanced_partition_is_even_and_cuts_few_links(rows_of, edges):
+    label = dict(rows_of("balanced_partition"))
     assert label.keys() == brute_force.out_neighbors(edges).keys()
     sizes = Counter(label.values())
     assert sizes.keys() == set(range(8)) and max(sizes.values()) == math.ceil(len(label) / 8)
     assert brute_force.cut_share(edges, label) <= 0.5
 
 
-@pytest.mark.parametrize("query", [graphs.spectral_partition, graphs.markov_clusters])
-def test_clusters_keep_far_more_links_than_chance(spark, data_dir, edges, query):
-    label = {vertex: found for vertex, found, *_ in query(spark, data_dir).collect()}
+@pytest.mark.parametrize("query", ["spectral_partition", "markov_clusters"])
+def test_clusters_keep_far_more_links_than_chance(rows_of, edges, query):
+    label = {vertex: found for vertex, found, *_ in rows_of(query)}
     assert label.keys() == brute_force.out_neighbors(edges).keys()
     by_chance = sum((size / len(label)) ** 2 for size in Counter(label.values()).values())
     assert 1 - brute_force.cut_share(edges, label) > by_chance + 0.3
 
 
-def test_product_sizes_are_close(spark, data_dir, cells):
+def test_product_sizes_are_close(spark, tables, rows_of, cells):
     m = [(i, j) for i, j, _ in cells]
-    n = [(i, j) for i, j, _ in inputs.matrix_cells(spark, data_dir, "matrix_n").collect()]
+    n = [(i, j) for i, j, _ in inputs.matrix_cells(spark, tables, "matrix_n").collect()]
     transposed = [(j, i) for i, j in m]
     operands = {"mn": (m, n), "mtm": (transposed, m), "mmt": (m, transposed)}
-    report = matrices.product_size_estimate(spark, data_dir).collect()
+    report = rows_of("product_size_estimate")
     assert sorted(row.product for row in report) == sorted(operands)
     for name, terms, size in report:
         left, right = map(brute_force.out_neighbors, operands[name])
@@ -156,9 +194,9 @@ def test_product_sizes_are_close(spark, data_dir, cells):
         assert size == pytest.approx(sum(len(set().union(*row)) for row in met), rel=0.1)
 
 
-def test_singular_vectors_are_orthonormal_and_their_values_close(spark, data_dir, cells):
+def test_singular_vectors_are_orthonormal_and_their_values_close(rows_of, cells):
     matrix, _, columns = brute_force.dense(cells)
-    found = matrices.matrix_truncated_svd(spark, data_dir).collect()
+    found = rows_of("matrix_truncated_svd")
     vectors, components, indices = brute_force.dense(row[:3] for row in found)
     sigmas = [sigma for _, sigma in sorted({(row.component, row.sigma) for row in found})]
     assert (components, indices) == ([1, 2, 3, 4, 5], columns)
@@ -167,8 +205,8 @@ def test_singular_vectors_are_orthonormal_and_their_values_close(spark, data_dir
     assert sigmas == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:5], rel=0.02)
 
 
-def test_completion_beats_the_mean_on_held_out_cells(spark, data_dir, cells):
-    predicted = matrices.matrix_completion(spark, data_dir).collect()
+def test_completion_beats_the_mean_on_held_out_cells(rows_of, cells):
+    predicted = rows_of("matrix_completion")
     assert_rows([row[:3] for row in predicted], [c for c in cells if (c.i + c.j) % 10 == 0])
     mean = np.mean([c.v for c in cells if (c.i + c.j) % 10])
     truth, guess = np.array([row[2:] for row in predicted]).T

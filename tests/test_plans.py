@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from gridloom import folders
 from gridloom.operators.clustering.kmeans import cluster_means
 from gridloom.plans.fanout import many_to_many
 from gridloom.plans.joins import HotKeys, RepeatedLookup, lookup
@@ -13,7 +14,6 @@ from gridloom.plans.models import model_rows
 from gridloom.plans.ranking import top_per_group, with_position
 from gridloom.plans.scratch import cached, scratch_scope, shared_folder, store
 from gridloom.queries.inputs import assigned_points
-from gridloom.sources import folders
 from tests.comparison import assert_rows
 from tests.settings import settings
 
