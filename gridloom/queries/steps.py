@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.functions import numeric
 from gridloom.jobs.kmeans import START_ORDER
 from gridloom.operators.clustering import kmeans
+from gridloom.operators.clustering.quality import cluster_profile
 from gridloom.operators.graph import labels, seeds
 from gridloom.operators.graph.edges import Graph
 from gridloom.operators.graph.traversal import spread_labels
@@ -22,6 +23,13 @@ from gridloom.sources import graphs, matrices, points, text
 from gridloom.sources.snapshots import Snapshots
 
 
+def read_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centroid file as it is read, with the number of point lines nearest to each centroid."""
+    start = points.read_centroids(spark, inputs.text_files(spark, data_dir, "centroid_lines"))
+    positions = points.read_points(spark, inputs.text_files(spark, data_dir, "point_lines"))
+    return start.join(cluster_profile(positions, start).select("cid", "n"), "cid")
+
+
 def euclidean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far one k-means step moves each centroid."""
     moved = kmeans.kmeans_step(*inputs.points_and_centroids(spark, data_dir))

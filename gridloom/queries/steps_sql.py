@@ -5,6 +5,7 @@ from __future__ import annotations
 from gridloom.queries.files_sql import GRAPH_FILES
 from gridloom.queries.shared_sql import (
     ASSIGNED,
+    POINT_FILES,
     SEEDED_GRAPH,
     SIZES,
     STATE,
@@ -23,6 +24,10 @@ _AT_START = f"""
             WHERE dst IS NOT NULL AND src IN (FROM seeds))"""
 _ONE_HOP = f"WITH RECURSIVE {SEEDED_GRAPH}, {labels(1)}, {STATE}"
 
+READ_CENTROIDS = f"""
+    WITH {POINT_FILES}, {kmeans_steps(1)}
+    SELECT cid, c0.x, c0.y, coalesce(n, 0) AS n FROM c0 LEFT JOIN c1 USING (cid)"""
+
 EUCLIDEAN_DISTANCE = f"""
     {_ONE_STEP} SELECT cid, sqrt((x - cx) ^ 2 + (y - cy) ^ 2) AS distance FROM c1"""
 
