@@ -7,6 +7,7 @@ vertices, but a chain whose ids happen to be in order is no slower than any othe
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from gridloom.plans.limits import max_model_rows
 from gridloom.plans.scratch import Stored, store, store_all
 
 _ROUNDS_PER_SHORTCUT = 3
+# The ranks that a vertex has just learned and has yet to pass on; null where nothing changed.
+_NEWS = ("new_up", "new_down")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -89,46 +92,63 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_ranks(links: DataFrame) -> Stored:
-    """`(id, up, down, changed)` for the vertices that have links both in and out."""
+    """`(id, up, down)`: the hashes of the lowest-ranked vertex upstream and downstream.
+
+    Only vertices with links both in and out take part. Ranks are the hashes, masked so that the
+    best-connected vertex has the lowest; it most likely lies in the giant component, which is then
+    settled by this one pass.
+    """
     ways = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, ahead)")
-    start = (
-        ways.groupBy(F.expr("src AS id"))
-        .agg(F.expr("min(ahead) <> max(ahead) AS changed"))
-        .where("changed")
-        .selectExpr("id", "xxhash64(id) AS up", "xxhash64(id) AS down", "changed")
+    passages = F.expr("double(count_if(ahead)) * count_if(NOT ahead) AS passages")
+    passable = store(
+        ways.groupBy(F.expr("src AS id")).agg(passages).where("passages > 0"),
+        changed="count(*)",
+        unresolved="count(*)",
+        mask="xxhash64(max_by(id, passages)) ^ shiftleft(1L, 63)",
     )
-    figures = {"changed": "count_if(changed)", "unresolved": "count_if(up <> down)"}
-    state, rounds = store(start, **figures), 0
+    mask = f"bigint('{passable.metrics['mask']}')"
+    rank = f"xxhash64(id) ^ {mask}"
+    state = passable.select("id", *[f"{rank} AS {name}" for name in ("up", "down", *_NEWS)])
+
+    changed = f"coalesce({', '.join(_NEWS)}) IS NOT NULL"
+    figures = {"changed": f"count_if({changed})", "unresolved": "count_if(up <> down)"}
     with Graph(ways) as graph:
-        while state.metrics["changed"]:
-            rounds += 1
+        for done in count(1):
+            if not state.metrics["changed"]:
+                break
             own = state.frame.selectExpr("id", "up", "down", "up AS old_up", "down AS old_down")
-            if rounds % _ROUNDS_PER_SHORTCUT == 0:
-                own = _with_shortcuts(own, state)
-            heard = graph.send(state.frame.where("changed"), state.metrics["changed"]).selectExpr(
-                "id", "if(ahead, up, NULL) AS up", "if(ahead, NULL, down) AS down"
-            )
-            lowered = (
-                own.unionByName(heard, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(
-                    F.expr("min(up) AS up"),
-                    F.expr("min(down) AS down"),
-                    F.expr("min(up) < min(old_up) OR min(down) < min(old_down) AS changed"),
-                )
-            )
-            state = state.replace(lowered.where("changed IS NOT NULL"), **figures)
-    return state
-
-
-def _with_shortcuts(own: DataFrame, state: Stored) -> DataFrame:
+            if done % _ROUNDS_PER_SHORTCUT == 0:
+                own = _with_shortcuts(own, state, rank)
+            senders = state.frame.where(changed).select("id", *_NEWS)
+            heard = graph.send(senders, state.metrics["changed"])
+            state = state.replace(_lower(own, heard), **figures)
+    return state.select("id", f"up ^ {mask} AS up", f"down ^ {mask} AS down")
+
+
+def _lower(own: DataFrame, heard: DataFrame) -> DataFrame:
+    """The next state: a new `up` travels along the links, and a new `down` against them."""
+    offers = heard.where("if(ahead, new_up, new_down) IS NOT NULL").selectExpr(
+        "id", "if(ahead, new_up, NULL) AS up", "if(ahead, NULL, new_down) AS down"
+    )
+    return (
+        own.unionByName(offers, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(*[F.expr(f"min({name}) AS {name}") for name in ("up", "down", "old_up", "old_down")])
+        .where("old_up IS NOT NULL")
+        .selectExpr(
+            "id", "up", "down", "nullif(up, old_up) AS new_up", "nullif(down, old_down) AS new_down"
+        )
+    )
+
+
+def _with_shortcuts(own: DataFrame, state: Stored, rank: str) -> DataFrame:
     """Let each vertex adopt what the holders of its lowest ranks know.
 
     That carries a rank round a long cycle in far fewer rounds than the cycle has links.
     """
     adopted = own.drop("up", "down")
     for way in ("up", "down"):
-        holders = state.frame.selectExpr(f"xxhash64(id) AS old_{way}", way)
+        holders = state.frame.selectExpr(f"{rank} AS old_{way}", way)
         adopted = lookup(adopted, holders, f"old_{way}", rows=state.rows, skewed_like=own)
     return adopted
 

@@ -70,6 +70,10 @@ class Stored:
     rows: int
     metrics: dict[str, Any]
 
+    def select(self, *columns: str) -> Stored:
+        """The same table, seen through SQL expressions that give one value per row."""
+        return Stored(self.frame.selectExpr(*columns), self.path, self.rows, self.metrics)
+
     def replace(self, successor: DataFrame, **metrics: str) -> Stored:
         """Store the next state of a loop, then free this one."""
         stored = store(successor, **metrics)
