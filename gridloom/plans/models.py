@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,3 +42,18 @@ def local_frame(
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_model[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
+    """Broadcast an object of bounded size together with the code of its shipped classes."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
+
+
+class _Pickled:
+    """Unpickles as the object in its payload. A plain broadcast would send only class names."""
+
+    def __init__(self, payload: bytes):
+        self._payload = payload
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._payload,)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -95,6 +95,15 @@ def store(frame: DataFrame, **metrics: str) -> Stored:
     return Stored(spark.read.schema(frame.schema).parquet(path), path, figures.pop("rows"), figures)
 
 
+def store_result(spark: SparkSession, build: Callable[[], DataFrame], **metrics: str) -> Stored:
+    """`store` the frame that `build` returns, and free every table that it stored on the way."""
+    with scratch_scope(spark):
+        result = store(build(), **metrics)
+        _made_in_scope.get().remove(result.path)
+    _made_in_scope.get([]).append(result.path)
+    return result
+
+
 def store_all(*frames: DataFrame) -> list[Stored]:
     """`store` several independent frames at the same time."""
     return side_by_side(frames[0].sparkSession, *[partial(store, frame) for frame in frames])
