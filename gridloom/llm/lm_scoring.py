@@ -11,7 +11,7 @@ The count table stays distributed. Its head is broadcast, and only rarer words a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,6 +37,10 @@ SMOOTHING = 0.5
 _CHUNK_BYTES = 2**23
 _LONGEST_HEAD_WORD = 64
 _SLICES = 16
+# Only words with more than this share of the tokens are ranked for the head, so few get sorted.
+_LEAST_HEAD_SHARE = 2**-22
+# Averaging many copies that each made a few updates would learn little.
+_LEAST_TOKENS_PER_COPY = 2**19
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,7 @@ class LanguageModel:
     @property
     def train_tokens(self) -> int:
         """How many tokens the model has learned from."""
-        return self.counts.metrics["tokens"] or 0
+        return _train_tokens(self.counts)
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -103,9 +107,12 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     lexicon = _head(counts, training)
     masses = _masses(counts.frame, lexicon)
     shared, parameters = broadcast_model(docs.sparkSession, lexicon), network.initial(masses)
-    lot = F.pmod(F.xxhash64("text"), F.lit(2 ** (training.rounds - 1)))
+    lots = 2 ** (training.rounds - 1)
+    lot = F.pmod(F.xxhash64("text"), F.lit(lots))
     for number in range(training.rounds):
-        share = texts.where(lot.between(2**number // 2, 2**number - 1))
+        own = range(2**number // 2, 2**number)
+        copies = _train_tokens(counts) * len(own) // lots // _LEAST_TOKENS_PER_COPY + 1
+        share = texts.where(lot.between(own[0], own[-1])).coalesce(copies)
         learner = partial(Learner, network, parameters, training.rate / 2**number, training.window)
         parameters = parameters + _mean_change(share, shared, learner)
     return LanguageModel(counts, shared, masses, parameters)
@@ -145,6 +152,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _train_tokens(counts: Stored) -> int:
+    return counts.metrics["tokens"] or 0
+
+
 def _tokenize(texts: pa.Array) -> CodedWords:
     words, codes, counts = code_words(pc.ascii_lower(texts))
     with_ends = np.insert(codes, np.cumsum(counts), len(words))
@@ -169,8 +180,8 @@ def _count(network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _head(counts: Stored, training: Training) -> Lexicon:
-    """The most frequent words of ordinary length. A floor on the count bounds what gets sorted."""
-    floor = (counts.metrics["tokens"] or 0) / (16 * training.head_words)
+    """The most frequent words of ordinary length."""
+    floor = _train_tokens(counts) * _LEAST_HEAD_SHARE
     eligible = F.octet_length("token").between(1, _LONGEST_HEAD_WORD) & (F.col("count") > floor)
     ranked = counts.frame.where(eligible).orderBy(F.desc("count"), "token")
     head = ranked.limit(training.head_words).toArrow()
@@ -188,11 +199,14 @@ def _masses(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     for number, mass in counts.groupBy("class").agg(F.sum(F.col("count") + SMOOTHING)).collect():
         open_masses[number] = mass
     counted = np.where(listed_counts > 0, listed_counts + SMOOTHING, 0)
-    open_masses += SMOOTHING - np.bincount(_open_classes(listed, network), counted, len(open_masses))
+    open_masses -= np.bincount(_open_classes(listed, network), counted, len(open_masses))
+    open_masses += SMOOTHING
     return masses
 
 
-def _mean_change(texts: DataFrame, lexicon: Broadcast[Lexicon], start: partial[Learner]) -> np.ndarray:
+def _mean_change(
+    texts: DataFrame, lexicon: Broadcast[Lexicon], start: Callable[[], Learner]
+) -> np.ndarray:
     """How the tasks' copies change by learning from the texts, weighted by their tokens.
 
     The changes are added up slice by slice in a shuffle, so only their sum leaves the executors.
@@ -215,7 +229,8 @@ def _mean_change(texts: DataFrame, lexicon: Broadcast[Lexicon], start: partial[L
             yield pa.record_batch({"slice": [number], "sums": [sums]})
 
     schema = "slice long, sums array<double>"
-    slices = texts.mapInArrow(learn, schema).repartition("slice").mapInArrow(add_up, schema).collect()
+    changes = texts.mapInArrow(learn, schema)
+    slices = changes.repartition("slice").mapInArrow(add_up, schema).collect()
     if not slices:
         return np.zeros_like(before)
     total = np.concatenate([sums for _, sums in sorted(slices)])
@@ -232,9 +247,10 @@ def _score(
     log_masses = np.add.reduceat(np.log10(masses[ids])[codes], starts)
     predicted = lexicon.value.network.log_likelihoods(parameters, ids[codes], sizes) / math.log(10)
     is_rare = (counts == 0)[codes]
+    rare_counts = np.add.reduceat(is_rare, starts, dtype=np.int64)
     return as_struct(
         n_tokens=sizes,
         log_counts=log_counts,
         score=predicted + log_counts - log_masses,
-        rare=as_lists(tokens.take(codes[is_rare]), np.add.reduceat(is_rare, starts, dtype=np.int64)),
+        rare=as_lists(tokens.take(codes[is_rare]), rare_counts),
     )
