@@ -1,8 +1,12 @@
-"""Checks on the arguments of operators and jobs."""
+"""Checks on the arguments of operators and jobs, and on the limits that they set."""
 
 from __future__ import annotations
 
 
+class NotSettledError(RuntimeError):
+    """Raised by an iteration that has not converged within its allowed rounds."""
+
+
 def require_positive(**counts: float) -> None:
     """Fail, naming the argument, unless every one is greater than zero."""
     for name, value in counts.items():

@@ -93,16 +93,18 @@ def lookup(
     rows: int,
     payload_bytes: float = 0,
     skewed_like: DataFrame | None = None,
+    most_per_key: int | None = None,
 ) -> DataFrame:
     """Join `facts` with `table`, which has at most `rows` rows: inner, left, semi or anti.
 
     Finding hot keys takes a pass over the facts. If they are costly to compute, `skewed_like`
-    names a cheaper table whose keys are distributed in the same way.
+    names a cheaper table whose keys are distributed in the same way. A small known bound on the
+    facts of one key, `most_per_key`, spares the pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, rows, payload_bytes):
         return facts.join(F.broadcast(table), keys, how)
-    hot = HotKeys(facts if skewed_like is None else skewed_like, keys)
+    hot = HotKeys(facts if skewed_like is None else skewed_like, keys, most_per_key)
     method = "shuffle_hash" if fits_hash_join(table, rows, payload_bytes) else "merge"
     return hot.split(facts).join(hot.replicate(table).hint(method), hot.keys, how).drop("_shard")
 

@@ -7,17 +7,29 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_MODEL_ROWS = "spark.gridloom.maxModelRows"
+MAX_MODEL_BYTES = "spark.gridloom.maxModelBytes"
 MIN_HOT_KEY_ROWS = "spark.gridloom.minHotKeyRows"
+TABLE_BUCKETS = "spark.gridloom.tableBuckets"
 
 _HASH_TABLE_BYTES = 32 * 2**20
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def max_model_rows(spark: SparkSession) -> int:
-    """The most rows, of a centroid set or a graph fragment, that one process may hold whole."""
+    """The most rows of a model, such as a centroid set, that one process may hold whole."""
     return int(spark.conf.get(MAX_MODEL_ROWS, "50000"))
 
 
+def max_model_bytes(spark: SparkSession) -> int:
+    """The most bytes that the search index of a model may take to be broadcast."""
+    return int(spark.conf.get(MAX_MODEL_BYTES, str(48 * 2**20)))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """The number of buckets that a new keyed table gets."""
+    return int(spark.conf.get(TABLE_BUCKETS, "16"))
+
+
 def min_hot_key_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is never worth splitting over several tasks."""
     return int(spark.conf.get(MIN_HOT_KEY_ROWS, "100000"))

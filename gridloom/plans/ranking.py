@@ -12,7 +12,7 @@ from gridloom.plans.models import local_frame
 from gridloom.plans.scratch import store
 
 # monotonically_increasing_id() holds the partition above bit 33 and the row within it below.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def top_per_group(frame: DataFrame, by: Sequence[str], order: str, count: int) -> DataFrame:
@@ -32,10 +32,10 @@ def with_position(frame: DataFrame, order_by: Sequence[str], name: str) -> DataF
     collected, to shift those numbers into place.
     """
     numbered = frame.orderBy(*order_by).selectExpr("*", "monotonically_increasing_id() AS _serial")
-    ranged = store(numbered).frame.selectExpr("*", f"shiftright(_serial, {_ROW_BITS}) AS _range")
+    ranged = store(numbered).frame.selectExpr("*", f"shiftright(_serial, {ROW_BITS}) AS _range")
     sizes = sorted(ranged.groupBy("_range").count().collect())
     starts = accumulate((size for _, size in sizes), initial=0)
-    shifts = [(part, start - (part << _ROW_BITS)) for (part, _), start in zip(sizes, starts)]
+    shifts = [(part, start - (part << ROW_BITS)) for (part, _), start in zip(sizes, starts)]
     shifts_table = local_frame(frame.sparkSession, shifts, "_range long, _shift long")
     return ranged.join(F.broadcast(shifts_table), "_range").selectExpr(
         *frame.columns, f"_serial + _shift AS {name}"

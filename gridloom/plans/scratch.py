@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from gridloom import folders
 from gridloom.plans.concurrency import side_by_side
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+# For each open scope, from the outermost in, the folders that it is to free.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +42,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named shared folder that is removed when the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/gridloom-{purpose}-{uuid.uuid4().hex}"
     folders.make_temporary(spark, path)
-    _made_in_scope.get([]).append(path)
+    if scopes := _scopes.get():
+        scopes[-1].append(path)
     return path
 
 
@@ -52,15 +54,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames that operators returned inside the block must not be used after it.
     """
     made: list[str] = []
-    token = _made_in_scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _made_in_scope.reset(token)
+        _scopes.reset(token)
         for path in filter(folders.is_temporary, made):
             folders.remove_temporary(spark, path)
 
 
+@contextmanager
+def outside_scope() -> Iterator[None]:
+    """Let the scratch folders made inside the block outlive the innermost `scratch_scope`."""
+    token = _scopes.set(_scopes.get()[:-1])
+    try:
+        yield
+    finally:
+        _scopes.reset(token)
+
+
 @dataclass(frozen=True)
 class Stored:
     """An intermediate table in scratch space, with the figures taken while writing it."""
@@ -98,10 +110,9 @@ def store(frame: DataFrame, **metrics: str) -> Stored:
 def store_result(spark: SparkSession, build: Callable[[], DataFrame], **metrics: str) -> Stored:
     """`store` the frame that `build` returns, and free every table that it stored on the way."""
     with scratch_scope(spark):
-        result = store(build(), **metrics)
-        _made_in_scope.get().remove(result.path)
-    _made_in_scope.get([]).append(result.path)
-    return result
+        frame = build()
+        with outside_scope():
+            return store(frame, **metrics)
 
 
 def store_all(*frames: DataFrame) -> list[Stored]:

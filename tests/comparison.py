@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from gridloom.sources.tables import SCHEMAS
-
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -24,8 +23,8 @@ DUCKDB_TYPES = {
 def run_sql(sql: str, data_dir: str) -> list[tuple]:
     """The rows of a DuckDB query over the folder's tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.execute(sql).fetchall()
 
 
