@@ -58,7 +58,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to earlier 20-word repeats, and a digest of the others."""
     cut = remove_repeated_passages(load_documents(spark, data_dir).select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
