@@ -97,10 +97,13 @@ def _classify(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFr
 
     totals = found.groupBy(*digest, "first").agg(F.sum("links").alias("n_links"))
     ids = rows.select("vec_id", *digest)
-    counted = store(lookup(ids, totals, digest, "left", rows=distinct.rows).drop(*digest)).frame
-    links = found.select("first", "root").union(counted.select("vec_id", "first"))
+    counted = store(lookup(ids, totals, digest, "left", rows=distinct.rows).drop(*digest))
+    links = found.select("first", "root").union(counted.frame.select("vec_id", "first"))
     return with_component(counted, "vec_id", star_components(links)).selectExpr(
-        "vec_id", "coalesce(n_links, 0) AS n_links", "component_id", "vec_id <=> component_id AS kept"
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "component_id",
+        "vec_id <=> component_id AS kept",
     )
 
 
@@ -135,7 +138,7 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Stor
     prefix = min(index.prefix, len(pivots))
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
-    def permutation_prefixes(embeddings: pa.Array) -> pa.StructArray:
+    def prefixes(embeddings: pa.Array) -> pa.StructArray:
         distance = -(_unit_rows(embeddings).astype(np.float32) @ shared.value.T)
         nearest = np.argpartition(distance, prefix - 1, axis=1)[:, :prefix]
         order = np.argsort(np.take_along_axis(distance, nearest, axis=1), axis=1)
@@ -143,7 +146,7 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Stor
         return as_struct(pivots=as_lists(ranked.ravel(), np.full(len(ranked), prefix)))
 
     numbers = pivots.shape[1] * max(_CELLS_PER_PRODUCT // max(pivots.shape), 1)
-    described = with_computed(vectors, permutation_prefixes, ["embedding"], "pivots array<int>", numbers)
+    described = with_computed(vectors, prefixes, ["embedding"], "pivots array<int>", numbers)
     return store(described, prefix="max(size(pivots))")
 
 
@@ -155,7 +158,7 @@ def _search(described: Stored, threshold: float, index: PivotIndex) -> DataFrame
     lists = F.slice(F.sort_array("pivots"), 1, prefix - min_shared + 1)
     postings = described.frame.withColumns({"group": F.explode(lists), "settled": F.lit(False)})
     return compare_tiles(
-        split_into_tiles(postings, F.col("digest0"), index.block_rows),
+        split_into_tiles(postings, prefix * described.rows, "digest0", index.block_rows),
         partial(_link_tile, threshold, min_shared),
         "digest0 long, digest1 long, first long, links long, root long",
     )
@@ -179,7 +182,7 @@ def _link_tile(
     links, roots = np.zeros(len(tile), np.int64), ids.copy()
     np.add.at(links, one, copies[other])
     np.add.at(links, other, copies[one])
-    joined, joined_to = spanning_links(len(tile), one, other)
+    joined, joined_to = spanning_links(ids, one, other)
     roots[joined] = ids[joined_to]
     linked = np.flatnonzero(links)
     names = {name: tile[name].take(linked) for name in ("digest0", "digest1", "first")}
@@ -192,6 +195,7 @@ def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, min_shared: int
     # The right side's inverted lists. A lower pivot outweighs all others, so one sum tells both.
     outweighs = left.shape[1] + 1
     lists = np.zeros((len(known), len(right)), np.min_scalar_type(outweighs**2))
-    lists[numbers[len(left) :], np.arange(len(right))[:, None]] = np.where(right < pivot, outweighs, 1)
+    weights = np.where(right < pivot, outweighs, 1)
+    lists[numbers[len(left) :], np.arange(len(right))[:, None]] = weights
     shared = sum(lists[column] for column in numbers[: len(left)].T)
     return (shared >= min_shared) & (shared < outweighs)

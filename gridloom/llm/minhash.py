@@ -19,7 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_positive
@@ -35,6 +35,8 @@ from gridloom.plans.scratch import Stored, store, store_all, store_result
 _FALSE_REJECTION = 1e-7
 # A block of texts has room for `block_rows` documents of this many shingles, or fewer longer ones.
 _SHINGLES_PER_ROW = 256
+# A document has a row in each of its groups, and those share its weight.
+_WEIGHT = f"ceil(greatest(n_shingles, {_SHINGLES_PER_ROW}) / groups)"
 _PAIRS_PER_STEP = 2**13
 
 
@@ -90,14 +92,15 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 def _classify(docs: DataFrame, settings: MinHash) -> DataFrame:
     schema = "n_shingles long, digest binary, signature binary, buckets array<long>"
     signed = with_computed(docs, partial(_sign, settings), ["text"], schema, 2**17)
-    signed = store(signed.drop("text")).frame
-    folded = _with_first_copy(signed.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-    members = _shared_buckets(folded.where("doc_id = first"))
-    search = _LinkSearch(docs, signed, members, settings)
+    signed = store(signed.drop("text"))
+    usable = signed.frame.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    folded = _with_smallest(usable.select("digest", "doc_id"), "digest", "first", "left")
+    members = store(_shared_buckets(usable, folded))
+    search = _LinkSearch(docs, usable, members.frame, settings)
 
     joined = star_components(search.links(_leader_groups(members.frame)))
-    further = search.links(_open_buckets(members, joined))
-    components = star_components(folded.select("doc_id", "first").union(joined.frame).union(further))
+    links = search.links(_open_buckets(members, joined)).union(joined.frame)
+    components = star_components(links.union(folded.select("doc_id", "first")))
     labelled = with_component(signed.select("doc_id", "n_shingles"), "doc_id", components)
     return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
 
@@ -117,55 +120,50 @@ def _sign(settings: MinHash, texts: pa.Array) -> pa.StructArray:
     )
 
 
-def _with_first_copy(signed: DataFrame) -> DataFrame:
-    """Add `first`, the smallest id with the same shingle set."""
-    repeated = store(_smallest_of_several(signed, "digest", "doc_id", "first"))
-    joined = lookup(signed, repeated.frame, "digest", "left", rows=repeated.rows, payload_bytes=16)
-    return joined.withColumn("first", F.coalesce("first", "doc_id"))
+def _with_smallest(rows: DataFrame, key: str, name: str, how: str) -> DataFrame:
+    """Join the rows with the smallest id of each key that has different ones, under `name`."""
+    figures = f"min(doc_id) AS {name}", "max(doc_id) AS largest", "count(*) AS rows"
+    varied = rows.groupBy(key).agg(*map(F.expr, figures)).where(f"{name} < largest")
+    stored = store(varied.drop("largest"), most="coalesce(max(rows), 0)")
+    smallest, most = stored.frame.drop("rows"), stored.metrics["most"]
+    return lookup(rows, smallest, key, how, rows=stored.rows, payload_bytes=16, most_per_key=most)
 
 
-def _shared_buckets(signed: DataFrame) -> Stored:
-    """`(bucket, doc_id, leader)` for the buckets of several documents; the smallest id leads."""
+def _shared_buckets(signed: DataFrame, folded: DataFrame) -> DataFrame:
+    """`(bucket, leader, doc_id)` for the buckets of several sets, less copies. The least id leads."""
     postings = signed.select(F.explode("buckets").alias("bucket"), "doc_id")
-    shared = store(_smallest_of_several(postings, "bucket", "doc_id", "leader"))
-    return shared.replace(lookup(postings, shared.frame, "bucket", rows=shared.rows).distinct())
-
-
-def _smallest_of_several(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """The smallest value of each key that has different ones."""
-    extremes = rows.groupBy(key).agg(F.min(value).alias(name), F.max(value).alias("largest"))
-    return extremes.where(F.col(name) < F.col("largest")).drop("largest")
+    led = _with_smallest(postings, "bucket", "leader", "inner").where("doc_id != leader")
+    is_copy = F.expr("bool_and(coalesce(first < doc_id, false)) AS is_copy")
+    originals = led.join(folded.groupBy("doc_id").agg(is_copy).where("is_copy"), "doc_id", "anti")
+    both = F.explode(F.array("leader", "doc_id")).alias("doc_id")
+    return originals.select("bucket", "leader", both).distinct()
 
 
 def _leader_groups(members: DataFrame) -> DataFrame:
     """Groups of a leader and the documents that meet no other leader more often."""
-    meetings = members.where("doc_id != leader").groupBy("doc_id", "leader").count()
-    favourite = F.min_by("leader", F.struct(-F.col("count"), "leader"))
-    followers = meetings.groupBy("doc_id").agg(favourite.alias("leader"))
-    both = followers.select("leader", F.explode(F.array("leader", "doc_id")).alias("doc_id"))
-    return both.distinct().selectExpr(
-        "leader AS group", "doc_id", "doc_id AS component_id", "doc_id != leader AS settled",
-        "leader AS near",
-    )
+    led = members.where("doc_id != leader").repartition("doc_id")
+    followers = led.groupBy("doc_id").agg(F.mode("leader", deterministic=True).alias("near"))
+    both = followers.select("near", F.explode(F.array("near", "doc_id")).alias("doc_id")).distinct()
+    return both.selectExpr("*", "near AS group", "doc_id AS component_id", "doc_id != near AS settled")
 
 
 def _open_buckets(members: Stored, components: Stored) -> DataFrame:
     """The buckets that span several components, as groups."""
-    labelled = with_component(members.frame.drop("leader"), "doc_id", components)
-    mixed = store(_smallest_of_several(labelled, "bucket", "component_id", "near"))
-    return lookup(labelled, mixed.frame, "bucket", rows=mixed.rows, skewed_like=members.frame).selectExpr(
-        "bucket AS group", "doc_id", "component_id", "component_id = near AS settled", "near"
-    )
+    labelled = with_component(members.select("bucket AS group", "doc_id"), "doc_id", components)
+    extremes = F.min("component_id").alias("near"), F.max("component_id").alias("far")
+    mixed = store(labelled.groupBy("group").agg(*extremes).where("near < far").drop("far"))
+    opened = lookup(labelled, mixed.frame, "group", rows=mixed.rows, most_per_key=members.rows)
+    return opened.selectExpr("*", "component_id = near AS settled")
 
 
 class _LinkSearch:
-    """Finds the confirmed links within groups of the documents that share a bucket with any other."""
+    """Finds the confirmed links among the `members`, the documents that share any bucket."""
 
-    def __init__(self, docs: DataFrame, signed: DataFrame, members: Stored, settings: MinHash):
-        ids = store(members.frame.select("doc_id").distinct())
-        tables = docs, signed.select("doc_id", "n_shingles", "signature").where("n_shingles > 0")
-        involved = (lookup(table, ids.frame, "doc_id", "semi", rows=ids.rows) for table in tables)
-        self._texts, self._signatures = (table.frame for table in store_all(*involved))
+    def __init__(self, docs: DataFrame, signed: DataFrame, members: DataFrame, settings: MinHash):
+        ids = members.select("doc_id").distinct().hint("shuffle_hash")
+        tables = docs, signed.select("doc_id", "n_shingles", "signature")
+        involved = store_all(*(table.join(ids, "doc_id", "semi").distinct() for table in tables))
+        self._texts, self._signatures = (table.frame for table in involved)
         self._settings = settings
 
     def links(self, groups: DataFrame) -> DataFrame:
@@ -174,30 +172,36 @@ class _LinkSearch:
         `groups` has `(group, doc_id, component_id, settled, near)`, where `near` is an id that
         similar documents tend to have in common.
         """
-        settings, groups = self._settings, store(groups)
-        members = groups.frame.drop("near").join(self._shelved_signatures(groups), "doc_id")
+        settings, same_document = self._settings, Window.partitionBy("doc_id")
+        signed = (
+            groups.repartition("doc_id")
+            .distinct()
+            .withColumn("near", F.min("near").over(same_document))
+            .withColumn("groups", F.count("*").over(same_document))
+            .join(self._signatures, "doc_id")
+        )
+        members = store(signed, weight=f"coalesce(sum({_WEIGHT}), 0)")
         requests = compare_tiles(
-            split_into_tiles(store(members).frame, F.col("doc_id"), settings.block_rows),
+            split_into_tiles(self._shelved(members), members.rows, "doc_id", settings.block_rows),
             partial(_verify_signatures, settings.least_agreement()),
             "doc_id long, block long, partner long",
         )
         texts = requests.distinct().join(self._texts, "doc_id").withColumn("group", F.lit(0))
         return compare_tiles(texts, partial(_confirm_sets, settings), "one long, other long")
 
-    def _shelved_signatures(self, groups: Stored) -> DataFrame:
-        """`(doc_id, signature, shelf)`. A shelf is a bounded block of documents that are near alike.
+    def _shelved(self, members: Stored) -> DataFrame:
+        """Put each document on a `shelf`, a bounded block of documents with the same `near`.
 
         Texts are compared shelf against shelf, so one travels once for each shelf on which it has
         candidates and not once for each candidate.
         """
-        homes = groups.frame.groupBy("doc_id").agg(F.min("near").alias("near"))
-        signed = store(self._signatures.join(homes, "doc_id"))
-        weight = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_ROW)))
-        shelves = F.ceil(weight / (_SHINGLES_PER_ROW * self._settings.block_rows))
-        crowded = store(signed.frame.groupBy("near").agg(shelves.alias("shelves")).where("shelves > 1"))
-        shelf = F.xxhash64("near", F.pmod(F.xxhash64("doc_id"), "shelves"))
-        counted = lookup(signed.frame, crowded.frame, "near", "left", rows=crowded.rows)
-        return counted.select("doc_id", "signature", shelf.alias("shelf"))
+        room = _SHINGLES_PER_ROW * self._settings.block_rows
+        shelves = F.expr(f"ceil(sum({_WEIGHT}) / {room}) AS shelves")
+        crowded = members.frame.groupBy("near").agg(shelves).where("shelves > 1")
+        bounds = {"rows": members.metrics["weight"] // room, "most_per_key": members.rows}
+        shelf = "xxhash64(near, pmod(xxhash64(doc_id), shelves)) AS shelf"
+        counted = lookup(members.frame, crowded, "near", "left", **bounds)
+        return counted.selectExpr("group", "doc_id", "component_id", "settled", "signature", shelf)
 
 
 def _verify_signatures(
@@ -229,6 +233,6 @@ def _confirm_sets(
     union = sets.sizes[left, None] + sets.sizes[right] - shared
     share = Fraction(settings.threshold).limit_denominator()
     one, other = np.nonzero((shared * share.denominator >= union * share.numerator) & (shared > 0))
-    one, other = spanning_links(len(tile), left[one], right[other])
     ids = tile["doc_id"].to_numpy()
+    one, other = spanning_links(ids, left[one], right[other])
     return {"one": ids[one], "other": ids[other]}

@@ -22,47 +22,55 @@ def star_components(links: DataFrame) -> Stored:
     """
     ordered = links.toDF("a", "b").where("a != b")
     state = store(ordered.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    while state.rows and state.metrics.get("moved") != 0:
-        state = state.replace(_large_star(state))
-        state = state.replace(_small_star(state), moved="count_if(moved)")
+    while state.rows and not _are_stars(state.frame):
+        state = state.replace(_small_star(_large_star(state.frame, state.rows), state.rows))
     return state.select("high AS id", "low AS component_id")
 
 
-def with_component(rows: DataFrame, id_column: str, components: Stored) -> DataFrame:
+def with_component(table: Stored, id_column: str, components: Stored) -> DataFrame:
     """Add each row's `component_id`. An id without links is its own."""
     named = components.frame.toDF(id_column, "component_id")
-    joined = lookup(rows, named, id_column, "left", rows=components.rows)
+    joined = lookup(
+        table.frame, named, id_column, "left", rows=components.rows, most_per_key=table.rows
+    )
     return joined.withColumn("component_id", F.coalesce("component_id", id_column))
 
 
-def spanning_links(count: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer than `count` links that connect the rows of one tile just as all the given ones do."""
-    roots = np.arange(count)
+def spanning_links(
+    ids: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the links between the rows of one tile by stars around the rows with the least ids."""
+    by_id = np.argsort(ids)
+    roots, ranks = np.arange(len(ids)), np.argsort(by_id)
+    left, right = ranks[left], ranks[right]
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots[roots] != roots).any():
             roots = roots[roots]
         apart = roots[left] != roots[right]
         left, right = roots[left[apart]], roots[right[apart]]
-    joined = np.flatnonzero(roots != np.arange(count))
-    return joined, roots[joined]
+    joined = np.flatnonzero(roots != np.arange(len(ids)))
+    return by_id[joined], by_id[roots[joined]]
 
 
-def _large_star(links: Stored) -> DataFrame:
+def _large_star(links: DataFrame, rows: int) -> DataFrame:
     """Every vertex hands its larger neighbours over to its smallest one."""
-    least = _least_neighbours(links.frame).toDF("low", "least")
-    joined = lookup(links.frame.select("high", "low"), least, "low", "left", rows=links.rows)
-    return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
+    least = _least_neighbours(links).toDF("low", "least")
+    joined = lookup(links, least, "low", "left", rows=rows, most_per_key=rows)
+    return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
-def _small_star(links: Stored) -> DataFrame:
+def _small_star(links: DataFrame, rows: int) -> DataFrame:
     """Every vertex links itself and its other smaller neighbours to its smallest one."""
-    joined = lookup(links.frame, _least_neighbours(links.frame), "high", rows=links.rows)
-    relinked = joined.selectExpr(
-        "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
-    )
-    return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    joined = lookup(links, _least_neighbours(links), "high", rows=rows, most_per_key=rows)
+    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every vertex with a smaller neighbour has no other one."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (id, is_high)").groupBy("id")
+    return not ends.agg(F.expr("bool_or(is_high) AND count(*) > 1 AS open")).where("open").count()

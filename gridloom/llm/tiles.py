@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gridloom.llm.ragged import run_heads
 from gridloom.plans.joins import lookup
 from gridloom.plans.limits import shuffle_partitions
-from gridloom.plans.scratch import store
 
 # Takes a tile's rows, and the row numbers of its two sides, which are equal if it is one block.
 Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], dict[str, np.ndarray | pa.Array]]
@@ -25,34 +24,28 @@ Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], dict[str, np.nda
 _OUTPUT_ROWS = 4096
 
 
-def split_into_tiles(members: DataFrame, member: Column, block_rows: int) -> DataFrame:
-    """Copy each row of a `group` to its tiles, as `(block, partner)`: its own block and the other.
+def split_into_tiles(members: DataFrame, rows: int, member: str, block_rows: int) -> DataFrame:
+    """Copy each of `rows` rows to the tiles of its `group`, with its `block` and the `partner` block.
 
     Any two rows of a group meet in exactly one tile, unless both are marked `settled`, in which case
     they may never meet. A huge group with few unsettled rows therefore costs linear work. Rows are
-    dealt into blocks of about `block_rows` by a hash of `member`.
+    dealt into blocks of about `block_rows` by a hash of the column `member`.
     """
     counts = members.groupBy("group").agg(
-        F.count("*").alias("rows"), F.count_if("settled").alias("settled")
+        F.expr("count(*) AS rows"), F.expr("count_if(settled) AS settled")
     )
-    large = store(
-        counts.where(F.col("rows") > block_rows).select(
-            "group",
-            F.ceil((F.col("rows") - F.col("settled")) / block_rows).alias("open_blocks"),
-            F.ceil(F.col("settled") / block_rows).alias("settled_blocks"),
-        )
+    large = counts.where(f"rows > {block_rows}").selectExpr(
+        "group",
+        f"ceil((rows - settled) / {block_rows}) AS open",
+        f"ceil(settled / {block_rows}) AS closed",
     )
-    opened, settled, dealt = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64(member)
-    block = F.when(F.col("settled"), opened + F.pmod(dealt, settled)).otherwise(F.pmod(dealt, opened))
-    partners = F.coalesce(F.when(F.col("settled"), opened).otherwise(opened + settled), F.lit(1))
+    dealt = f"xxhash64({member})"
+    block = f"coalesce(if(settled, open + pmod({dealt}, closed), pmod({dealt}, open)), 0) AS block"
+    partners = "coalesce(if(settled, open, open + closed), 1)"
     return (
-        lookup(members, large.frame, "group", "left", rows=large.rows)
-        .where(partners > 0)
-        .select(
-            *members.columns,
-            F.coalesce(block, F.lit(0)).alias("block"),
-            F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
-        )
+        lookup(members, large, "group", "left", rows=rows // block_rows, most_per_key=rows)
+        .where(f"{partners} > 0")
+        .selectExpr(*members.columns, block, f"explode(sequence(0, {partners} - 1)) AS partner")
     )
 
 
