@@ -38,6 +38,8 @@ _SHINGLES_PER_ROW = 256
 # A document has a row in each of its groups, and those share its weight.
 _WEIGHT = f"ceil(greatest(n_shingles, {_SHINGLES_PER_ROW}) / groups)"
 _PAIRS_PER_STEP = 2**13
+# If this many documents of a shelf ask for the same partner, the whole shelf is sent there.
+_WHOLE_SHELF = 16
 
 
 @dataclass(frozen=True)
@@ -181,12 +183,17 @@ class _LinkSearch:
             .join(self._signatures, "doc_id")
         )
         members = store(signed, weight=f"coalesce(sum({_WEIGHT}), 0)")
-        requests = compare_tiles(
-            split_into_tiles(self._shelved(members), members.rows, "doc_id", settings.block_rows),
+        shelved = self._shelved(members)
+        verified = compare_tiles(
+            split_into_tiles(shelved, members.rows, "doc_id", settings.block_rows),
             partial(_verify_signatures, settings.least_agreement()),
             "doc_id long, block long, partner long",
         )
-        texts = requests.distinct().join(self._texts, "doc_id").withColumn("group", F.lit(0))
+        requests = store(verified.distinct()).frame
+        shelves = shelved.selectExpr("shelf AS block", "doc_id").distinct()
+        whole = requests.where("doc_id IS NULL").drop("doc_id").join(shelves, "block")
+        wanted = requests.where("doc_id IS NOT NULL").unionByName(whole).distinct()
+        texts = wanted.join(self._texts, "doc_id").withColumn("group", F.lit(0))
         return compare_tiles(texts, partial(_confirm_sets, settings), "one long, other long")
 
     def _shelved(self, members: Stored) -> DataFrame:
@@ -207,7 +214,7 @@ class _LinkSearch:
 def _verify_signatures(
     least_agreement: int, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """For each document its own shelf, with every shelf that holds a signature close to its own."""
+    """Each document's shelf, with every shelf that has a close signature. A null id is all of it."""
     signatures = bytes_of(tile["signature"])[0].reshape(len(tile), -1)
     components, others = tile["component_id"].to_numpy(), signatures[right]
     shelves, shelf = np.unique(tile["shelf"].to_numpy(), return_inverse=True)
@@ -219,9 +226,13 @@ def _verify_signatures(
         apart = components[rows, None] != components[right]
         one, other = np.nonzero(apart & (agreement >= least_agreement))
         wanted[rows[one], shelf[right[other]]] = wanted[right[other], shelf[rows[one]]] = True
+
     rows, partners = np.nonzero(wanted)
-    ids = tile["doc_id"].to_numpy()
-    return {"doc_id": ids[rows], "block": shelves[shelf[rows]], "partner": shelves[partners]}
+    routes = np.unique_all(shelf[rows] * len(shelves) + partners)
+    whole = routes.counts[routes.inverse_indices] >= _WHOLE_SHELF
+    asked = np.union1d(np.flatnonzero(~whole), routes.indices)
+    ids = pa.array(tile["doc_id"].to_numpy()[rows[asked]], mask=whole[asked])
+    return {"doc_id": ids, "block": shelves[shelf[rows[asked]]], "partner": shelves[partners[asked]]}
 
 
 def _confirm_sets(
