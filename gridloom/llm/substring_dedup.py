@@ -7,6 +7,8 @@
 
 Whole copies of a text skip the second step. In both shuffles, a key that repeats within a batch is
 settled there and sent on only once, so a passage that a third of the corpus shares is no hot key.
+Their rows are many and short, so the small fields share one `place` column, whose lowest bit says
+that the row is already known to repeat.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ _CHUNK_BYTES = 2**18
 # Keys are settled over this much text before they are shuffled.
 _SETTLE_BYTES = 2**22
 _LAST_ID = 2**63 - 1
-_RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, words: long>>"
+_RESULT = "text string, n_words long, n_removed long, removed array<struct<start long, words long>>"
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
@@ -83,31 +85,30 @@ def _windows_with_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = batch.take(np.unique(batch["text_key"].to_numpy(), return_index=True)[1])
-            for rows in chunks(distinct["text"], _SETTLE_BYTES):
-                part = distinct[rows]
-                found = [_anchor_runs(part[few], width) for few in chunks(part["text"], _CHUNK_BYTES)]
-                yield _settle(pa.concat_batches(found), ["symbol"], first_counts=True)
+            for part in _parts(distinct, _SETTLE_BYTES):
+                runs = [_anchor_runs(few, width) for few in _parts(part, _CHUNK_BYTES)]
+                yield _settle(pa.concat_batches(runs), first_counts=True)
 
-    schema = "symbol long, text_key long, first int, count int, repeated boolean"
+    schema = "key long, place long, text_key long"
     found = texts.select("text_key", "text").mapInArrow(anchors, schema)
-    place, same_symbol = F.col("text_key").bitwiseXOR(F.col("first")), Window.partitionBy("symbol")
-    elsewhere = F.min(place).over(same_symbol) < F.max(place).over(same_symbol)
-    shared = found.withColumn("elsewhere", elsewhere).where("repeated OR elsewhere")
-    return shared.groupBy("text_key").agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+    occurrence, same_symbol = F.expr("text_key ^ place"), Window.partitionBy("key")
+    elsewhere = F.min(occurrence).over(same_symbol) < F.max(occurrence).over(same_symbol)
+    shared = found.withColumn("elsewhere", elsewhere).where("place & 1 = 1 OR elsewhere")
+    return shared.groupBy("text_key").agg(F.collect_set(F.expr("place >> 1")).alias("runs"))
 
 
 def _anchor_runs(texts: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """One row for each run of consecutive windows that have the same anchor."""
+    """One row for each run of windows with the same anchor, given as first * width + further ones."""
     words = Words(texts["text"])
     keys, anchors = window_anchors(words.hashes(), width)
     windows = np.maximum(words.counts - width + 1, 0)
-    text, start = owners(windows), spans(words.offsets[:-1], windows)
+    start = spans(words.offsets[:-1], windows)
     heads = np.flatnonzero(run_heads(anchors[start]))
+    text, further = owners(windows)[heads], np.diff(heads, append=len(start)) - 1
     runs = {
-        "symbol": keys[anchors[start[heads]]].view(np.int64),
-        "text_key": texts["text_key"].take(text[heads]),
-        "first": (start[heads] - words.offsets[text[heads]]).astype(np.int32),
-        "count": np.diff(heads, append=len(start)).astype(np.int32),
+        "key": keys[anchors[start[heads]]].view(np.int64),
+        "place": (start[heads] - words.offsets[text]) * width + further,
+        "text_key": texts["text_key"].take(text),
     }
     return pa.record_batch(runs)
 
@@ -121,51 +122,53 @@ def _repeated_windows(suspects: DataFrame, columns: list[str], width: int) -> Da
             ids, text_keys = named["id"].to_numpy(), named["text_key"].to_numpy()
             order = np.lexsort((text_keys, ids))
             distinct = named.take(order[run_heads(ids[order], text_keys[order])])
-            for rows in chunks(distinct["text"], _SETTLE_BYTES // 2):
-                yield _settle(_hashed_windows(distinct[rows], width), ["hash", "check"], False)
+            for part in _parts(distinct, _SETTLE_BYTES // 2):
+                yield _hashed_windows(part, width)
 
-    schema = "hash long, check int, id long, text_key long, start int, repeated boolean"
-    by_place = Window.partitionBy("hash", "check").orderBy("id", "text_key", "start")
-    ranked = suspects.mapInArrow(windows, schema).withColumn("rank", F.rank().over(by_place))
-    later = ranked.where("repeated OR rank > 1")
-    return later.groupBy("id", "text_key").agg(F.collect_set("start").alias("starts"))
+    hashed = suspects.mapInArrow(windows, "key long, place long, id long, text_key long")
+    same_words = Window.partitionBy("key", F.expr("place >> 32"))
+    rank = F.rank().over(same_words.orderBy("id", "text_key", "place"))
+    ranked = hashed.repartition("key").withColumn("rank", rank)
+    starts = F.collect_set(F.expr("int(place >> 1 & 2147483647)")).alias("starts")
+    return ranked.where("place & 1 = 1 OR rank > 1").groupBy("id", "text_key").agg(starts)
 
 
 def _hashed_windows(texts: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """One row for each window in the `runs` of the texts, in the order of their places."""
-    words, runs = Words(texts["text"]), texts["runs"].flatten()
-    counts = runs.field("count").to_numpy()
-    text = np.repeat(owners(sizes_of(texts["runs"])), counts)
-    start = spans(runs.field("first").to_numpy(), counts)
+    """One settled row for each window in the `runs`. Above its start, `place` has more hash bits."""
+    words = Words(texts["text"])
+    first, further = np.divmod(texts["runs"].flatten().to_numpy(), width)
+    text, start = np.repeat(owners(sizes_of(texts["runs"])), further + 1), spans(first, further + 1)
     fits = start + width <= words.counts[text]
-    text, place = text[fits], np.sort((words.offsets[text] + start)[fits])
+    text, start = text[fits], np.sort((words.offsets[text] + start)[fits])
     hashes = words.hashes()
+    check = (window_hashes(mix(hashes), start, width, MIXERS[0]) >> 32).view(np.int64)
     windows = {
-        "hash": window_hashes(hashes, place, width).view(np.int64),
-        "check": window_hashes(mix(hashes), place, width, MIXERS[0]).astype(np.int32),
+        "key": window_hashes(hashes, start, width).view(np.int64),
+        "place": check << 31 | start - words.offsets[text],
         "id": texts["id"].take(text),
         "text_key": texts["text_key"].take(text),
-        "start": (place - words.offsets[text]).astype(np.int32),
     }
-    return pa.record_batch(windows)
+    return _settle(pa.record_batch(windows), check, first_counts=False)
 
 
-def _settle(rows: pa.RecordBatch, key: list[str], first_counts: bool) -> pa.RecordBatch:
-    """Mark as `repeated` the rows whose key an earlier row has, and with `first_counts` that row too.
+def _settle(rows: pa.RecordBatch, *more_keys: np.ndarray, first_counts: bool) -> pa.RecordBatch:
+    """Flag the rows whose keys an earlier row has, and with `first_counts` that row too.
 
-    The later rows need to meet no others, so their key, which is the leading column, is scattered.
+    The later rows need to meet no others, so their `key` is scattered.
     """
-    columns = [rows[name].to_numpy() for name in key]
-    order = np.argsort(columns[0], kind="stable")
-    follows = np.flatnonzero(~run_heads(*(column[order] for column in columns)))
-    later, repeated = order[follows], np.zeros(len(rows), bool)
-    repeated[order[follows - 1]] = first_counts
-    repeated[later] = True
-    scattered = columns[0].astype(np.uint64)
-    salts = rows["text_key"].to_numpy()[later] + later
-    scattered[later] = mix(scattered[later] + mix(salts.view(np.uint64)))
-    rows = rows.set_column(0, key[0], pa.array(scattered.view(np.int64)))
-    return rows.append_column("repeated", pa.array(repeated))
+    key, place = rows["key"].to_numpy().astype(np.uint64), rows["place"].to_numpy() << 1
+    order = np.argsort(key, kind="stable")
+    follows = np.flatnonzero(~run_heads(*(column[order] for column in (key, *more_keys))))
+    later = order[follows]
+    place[order[follows - 1]] |= first_counts
+    place[later] |= 1
+    key[later] += mix((rows["text_key"].to_numpy()[later] + later).view(np.uint64))
+    settled = rows.set_column(0, "key", pa.array(key.view(np.int64)))
+    return settled.set_column(1, "place", pa.array(place))
+
+
+def _parts(texts: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    return (texts[rows] for rows in chunks(texts["text"], size))
 
 
 def _cut(width: int, texts: pa.Array, starts: pa.Array, is_copy: pa.Array) -> pa.StructArray:
