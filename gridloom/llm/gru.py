@@ -1,8 +1,8 @@
 """A small gated recurrent language model with a class-factored output, in NumPy.
 
-P(token | history) = P(class | state) * P(token | class, state). Token ids below `listed` are words of
-their own, in classes of equal size. Each further id is a whole class, whose members the caller tells
-apart. Id 0 ends a document, and as an input it starts the next one from the zero state.
+P(id | history) = P(class | state) * P(id | class, state), with consecutive ids in classes of equal
+size. Ids below `listed` are words of their own. Each further id stands for a group of words, which
+the caller tells apart. Id 0 ends a document, and as an input starts the next from the zero state.
 
 Activations are laid out as (feature, token), which keeps the softmax sums vectorised.
 """
@@ -42,18 +42,18 @@ class Network:
 
     hidden: int = 24
     word_classes: int = 32
-    class_words: int = 32
-    open_classes: int = 64
+    group_classes: int = 2
+    class_size: int = 32
 
     @property
     def listed(self) -> int:
         """How many tokens have an id of their own."""
-        return self.word_classes * self.class_words
+        return self.word_classes * self.class_size
 
     @property
     def ids(self) -> int:
         """How many ids there are."""
-        return self.listed + self.open_classes
+        return (self.word_classes + self.group_classes) * self.class_size
 
     def view(self, flat: np.ndarray) -> Weights:
         """The matrices within a parameter or gradient vector."""
@@ -65,15 +65,18 @@ class Network:
         size = sum(map(math.prod, self._shapes()))
         flat = np.random.default_rng(0).normal(0, 0.5 / self.hidden**0.5, size).astype(np.float32)
         weights, counts = self.view(flat), counts + 1e-12
-        in_class = counts[: self.listed].reshape(self.word_classes, -1)
-        weights.class_bias[:, 0] = np.log(np.append(in_class.sum(axis=1), counts[self.listed :]))
+        in_class = counts.reshape(-1, self.class_size)
+        weights.class_bias[:, 0] = np.log(in_class.sum(axis=1))
         weights.word_bias[:, :, 0] = np.log(in_class)
         weights.class_out[:] = weights.word_out[:] = weights.gate_bias[:] = 0
         # Update gates start out with memories of two to fifty tokens.
         weights.gate_bias[self.hidden : 2 * self.hidden, 0] = np.linspace(-1, 4, self.hidden)
         return flat
 
-    def log_likelihoods(self, flat: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    @np.errstate(over="ignore")
+    def log_likelihoods(
+        self, flat: np.ndarray, tokens: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
         """The natural log probability of each document, with the state carried from start to end.
 
         Documents advance side by side, the longest first, so those still running are always the
@@ -89,7 +92,8 @@ class Network:
         windows = np.searchsorted(step_starts, np.arange(0, len(place), _SCORING_WINDOW))
         for first, last in pairwise(np.unique([*windows, len(running)])):
             window = slice(step_starts[first], step_starts[last])
-            driven = weights.from_input @ weights.embedding[inputs[window]].T + weights.gate_bias
+            driven = weights.from_input @ weights.embedding.take(inputs[window], 0).T
+            driven += weights.gate_bias
             states = np.empty((self.hidden, driven.shape[1]), flat.dtype)
             for start, stop in pairwise((step_starts[first : last + 1] - window.start).tolist()):
                 state = self._step(weights, driven[:, start:stop], state[:, : stop - start])[0]
@@ -98,6 +102,7 @@ class Network:
             totals += np.bincount(document[window], chances, len(sizes))
         return totals
 
+    @np.errstate(over="ignore")
     def gradient(
         self, flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -107,8 +112,9 @@ class Network:
         """
         weights, slope = self.view(flat), np.zeros_like(flat)
         slopes, size = self.view(slope), self.hidden
-        embedded, continues = weights.embedding[inputs], (inputs != END).astype(flat.dtype)
-        driven = weights.from_input @ embedded.mT + weights.gate_bias
+        embedded, continues = weights.embedding.take(inputs, 0), (inputs != END).astype(flat.dtype)
+        driven = weights.from_input @ embedded.mT
+        driven += weights.gate_bias
         steps = []
         for drive, keep in zip(driven, continues):
             previous = state * keep
@@ -133,66 +139,80 @@ class Network:
 
         slopes.from_input[:] = (at_driven @ embedded).sum(axis=0)
         slopes.gate_bias[:, 0] = at_driven.sum(axis=0).sum(axis=1)
-        at_embedded = (weights.from_input.T @ at_driven).swapaxes(0, 1)
-        for column, values in zip(slopes.embedding.T, at_embedded):
-            column[:] = np.bincount(inputs.ravel(), values.ravel(), self.ids)
+        cells = inputs[:, None] * size + np.arange(size)[:, None]
+        np.add.at(slopes.embedding.ravel(), cells.ravel(), (weights.from_input.T @ at_driven).ravel())
         return -float(chances.mean()), slope / inputs.size, state
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        size, classes = self.hidden, self.word_classes + self.open_classes
-        gates, words = (3 * size, size), (self.word_classes, self.class_words)
+        size, classes = self.hidden, self.word_classes + self.group_classes
+        gates, words = (3 * size, size), (classes, self.class_size)
         outputs = [(classes, size), (classes, 1), (*words, size), (*words, 1)]
         return [(self.ids, size), gates, gates, (3 * size, 1), *outputs]
 
-    def _step(self, weights: Weights, driven: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _step(self, weights: Weights, driven: np.ndarray, state: np.ndarray) -> list[np.ndarray]:
         """The next state, and what its derivative needs."""
         size, recurrent = self.hidden, weights.from_state @ state
-        gates = 0.5 * np.tanh(0.5 * (driven[: 2 * size] + recurrent[: 2 * size])) + 0.5
-        recalled = recurrent[2 * size :]
-        candidate = np.tanh(driven[2 * size :] + gates[:size] * recalled)
-        return candidate + gates[size:] * (state - candidate), gates, recalled, candidate
+        gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
+        gates += driven[: 2 * size]
+        _logistic(gates, 1)
+        candidate = gates[:size] * recalled
+        candidate += driven[2 * size :]
+        _logistic(candidate, 2)
+        candidate -= 1
+        return [candidate + gates[size:] * (state - candidate), gates, recalled, candidate]
 
     def _predict(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
+        self, weights: Weights, states: np.ndarray, ids: np.ndarray, slopes: Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's log probability. Given `slopes`, fills in the output layer's gradient and
-        also returns the gradient at the states."""
-        is_listed = targets < self.listed
-        open_class = targets - self.listed + self.word_classes
-        classes = np.where(is_listed, targets // self.class_words, open_class).astype(np.uint16)
-        chances, class_errors = _softmax(weights.class_out @ states + weights.class_bias, classes)
-
-        words = np.argsort(classes, kind="stable")[: np.count_nonzero(is_listed)]
-        bounds = np.searchsorted(classes[words], np.arange(self.word_classes + 1)).tolist()
-        members = [slice(start, stop) for start, stop in pairwise(bounds)]
-        seen = states.take(words, axis=1)
-        layers = zip(weights.word_out, weights.word_bias, members)
-        logits = np.hstack([out @ seen[:, own] + bias for out, bias, own in layers])
-        word_chances, word_errors = _softmax(logits, targets[words] % self.class_words)
-        chances[words] += word_chances
+        """Each id's log probability after its state.
+
+        Given `slopes`, fills in the output layer's gradient and returns that at the states too.
+        """
+        order = np.argsort(ids.astype(np.min_scalar_type(self.ids)), kind="stable")
+        back = np.empty_like(order)
+        back[order] = np.arange(len(ids))
+        states, (classes, members) = states.take(order, 1), np.divmod(ids[order], self.class_size)
+        bounds = np.searchsorted(classes, np.arange(len(weights.word_out) + 1)).tolist()
+        parts = [slice(start, stop) for start, stop in pairwise(bounds)]
+
+        by_class = weights.class_out @ states + weights.class_bias
+        by_word = np.repeat(weights.word_bias[:, :, 0].T, np.diff(bounds), axis=1)
+        for out, own in zip(weights.word_out, parts):
+            by_word[:, own] += out @ states[:, own]
+        chances = (_softmax(by_class, classes) + _softmax(by_word, members))[back]
         if slopes is None:
             return chances, None
 
-        slopes.class_out[:] = class_errors @ states.T
-        slopes.class_bias[:, 0] = class_errors.sum(axis=1)
-        for number, own in enumerate(members):
-            slopes.word_out[number] = word_errors[:, own] @ seen[:, own].T
-            slopes.word_bias[number, :, 0] = word_errors[:, own].sum(axis=1)
-        at_states = class_errors.T @ weights.class_out
-        at_words = [word_errors[:, own].T @ out for out, own in zip(weights.word_out, members)]
-        at_states[words] += np.vstack(at_words)
-        return chances, np.ascontiguousarray(at_states.T)
+        slopes.class_out[:] = by_class @ states.T
+        slopes.class_bias[:, 0] = by_class.sum(axis=1)
+        at_states = weights.class_out.T @ by_class
+        for number, own in enumerate(parts):
+            slopes.word_out[number] = by_word[:, own] @ states[:, own].T
+            slopes.word_bias[number, :, 0] = by_word[:, own].sum(axis=1)
+            at_states[:, own] += weights.word_out[number].T @ by_word[:, own]
+        return chances, at_states.take(back, 1)
+
+
+def _logistic(values: np.ndarray, scale: int) -> None:
+    """Replace x by scale / (1 + exp(-scale * x)). For 2 that is tanh(x) + 1, at half the cost.
+
+    The exponential may overflow, which rightly gives 0.
+    """
+    values *= -scale
+    np.exp(values, out=values)
+    values += 1
+    np.divide(scale, values, out=values)
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's log probability of its target, and the loss's gradient in place of the logits."""
+def _softmax(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Each column's log probability of its target. The logits turn into the loss's gradient."""
     chosen = targets, np.arange(len(targets))
     logits -= logits.max(axis=0)
     chances = logits[chosen]
     totals = np.exp(logits, out=logits).sum(axis=0)
-    logits /= totals
+    logits *= 1 / totals
     logits[chosen] -= 1
-    return chances - np.log(totals), logits
+    return chances - np.log(totals)
 
 
 class Learner:
@@ -210,8 +230,8 @@ class Learner:
         inputs, targets = (np.resize(side, shape).T.copy() for side in (np.roll(tokens, 1), tokens))
         state = np.zeros((self._network.hidden, lanes), np.float32)
         for start in range(0, len(inputs), self._window):
-            window = slice(start, start + self._window)
-            _, slope, state = self._network.gradient(self.flat, inputs[window], targets[window], state)
+            now = slice(start, start + self._window)
+            _, slope, state = self._network.gradient(self.flat, inputs[now], targets[now], state)
             self._update(slope)
         self.tokens += len(tokens)
 

@@ -1,8 +1,8 @@
 """Scoring whole documents by a recurrent language model that is trained on the corpus.
 
 Tokens are the words of a text, with A to Z lower-cased, and then one end. The network predicts the
-most frequent tokens themselves. For any other word it predicts a class given by the word's first two
-characters, and the word's share of that class comes from its count in the whole training corpus. So
+most frequent tokens themselves. For any other word it predicts a group given by the word's first two
+characters, and the word's share of that group comes from its count in the whole training corpus. So
 the vocabulary has no limit, while the network stays small.
 
 The count table stays distributed. Its head is broadcast, and only rarer words are looked up by a join.
@@ -35,6 +35,8 @@ from gridloom.plans.scratch import Stored, store
 SMOOTHING = 0.5
 
 _CHUNK_BYTES = 2**23
+# A chunk takes as many steps as its longest text has tokens, so scoring prefers larger ones.
+_SCORING_BYTES = 2**24
 _LONGEST_HEAD_WORD = 64
 _SLICES = 16
 # Only words with more than this share of the tokens are ranked for the head, so few get sorted.
@@ -71,7 +73,7 @@ class Lexicon:
         """Each token's network id, and its count or 0 if it is not among these."""
         places = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
         is_listed = (places >= 0) & (places < self.network.listed)
-        ids = np.where(is_listed, places, self.network.listed + _open_classes(tokens, self.network))
+        ids = np.where(is_listed, places, self.network.listed + _groups(tokens, self.network))
         return ids, np.where(places >= 0, self.counts[places], 0)
 
 
@@ -79,7 +81,7 @@ class Lexicon:
 class LanguageModel:
     """A trained model. `counts` has `(token, count)` for all tokens; the end is the empty string.
 
-    `masses` is the smoothed count behind each network id. Each open class includes one unknown word.
+    `masses` is the smoothed count behind each network id. Each group includes one unknown word.
     """
 
     counts: Stored
@@ -100,8 +102,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     """
     network, texts = training.network, docs.select(F.col("text").cast("string"))
     require_positive(rounds=training.rounds, window=training.window, **vars(network))
-    counted = texts.mapInArrow(partial(_count, network), "token string, class int, count long")
-    totals = counted.groupBy("token", "class").agg(F.sum("count").alias("count"))
+    counted = texts.mapInArrow(partial(_count, network), "token string, group int, count long")
+    totals = counted.groupBy("token", "group").agg(F.sum("count").alias("count"))
     counts = store(totals, tokens="sum(count)", ends="sum(if(token = '', count, 0))")
 
     lexicon = _head(counts, training)
@@ -128,7 +130,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     schema = "n_tokens long, log_counts double, score double, rare array<string>"
     score = partial(_score, model.lexicon, model.masses, model.parameters)
-    scored = with_computed(id_and_text(docs), score, ["text"], schema, _CHUNK_BYTES).drop("text")
+    scored = with_computed(id_and_text(docs), score, ["text"], schema, _SCORING_BYTES).drop("text")
     scored = store(scored.withColumn("serial", F.monotonically_increasing_id())).frame
 
     # Rare words were scored as unknown ones. Those that have a count gain by it.
@@ -162,9 +164,9 @@ def _tokenize(texts: pa.Array) -> CodedWords:
     return CodedWords(pa.concat_arrays([words, pa.array([""])]), with_ends, counts + 1)
 
 
-def _open_classes(tokens: pa.StringArray, network: Network) -> np.ndarray:
+def _groups(tokens: pa.StringArray, network: Network) -> np.ndarray:
     beginnings = pc.utf8_rpad(pc.utf8_slice_codeunits(tokens, 0, 2), 1, "_")
-    return (Words(beginnings).hashes() % network.open_classes).astype(np.int32)
+    return (Words(beginnings).hashes() % (network.ids - network.listed)).astype(np.int32)
 
 
 def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[CodedWords]:
@@ -175,8 +177,8 @@ def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[CodedWords]:
 
 def _count(network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens, codes, _ in _token_chunks(batches):
-        classes = _open_classes(tokens, network)
-        yield pa.record_batch({"token": tokens, "class": classes, "count": np.bincount(codes)})
+        groups = _groups(tokens, network)
+        yield pa.record_batch({"token": tokens, "group": groups, "count": np.bincount(codes)})
 
 
 def _head(counts: Stored, training: Training) -> Lexicon:
@@ -195,12 +197,12 @@ def _masses(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     listed, listed_counts = lexicon.tokens[: network.listed], lexicon.counts[: network.listed]
     masses = np.zeros(network.ids)
     masses[: len(listed)] = listed_counts + SMOOTHING
-    open_masses = masses[network.listed :]
-    for number, mass in counts.groupBy("class").agg(F.sum(F.col("count") + SMOOTHING)).collect():
-        open_masses[number] = mass
+    of_groups = masses[network.listed :]
+    for number, mass in counts.groupBy("group").agg(F.sum(F.col("count") + SMOOTHING)).collect():
+        of_groups[number] = mass
     counted = np.where(listed_counts > 0, listed_counts + SMOOTHING, 0)
-    open_masses -= np.bincount(_open_classes(listed, network), counted, len(open_masses))
-    open_masses += SMOOTHING
+    of_groups -= np.bincount(_groups(listed, network), counted, len(of_groups))
+    of_groups += SMOOTHING
     return masses
 
 

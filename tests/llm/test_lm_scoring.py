@@ -15,7 +15,7 @@ from gridloom.llm.queries import language_model_scores, load_documents
 from tests.comparison import assert_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, lower_words, with_clashing_columns
 
-TINY = Network(hidden=3, word_classes=2, class_words=3, open_classes=2)
+TINY = Network(hidden=3, word_classes=2, group_classes=1, class_size=3)
 
 
 @pytest.fixture
@@ -35,10 +35,9 @@ def stepwise_log_likelihood(parameters, tokens):
         recurrent = (w.from_state @ state).reshape(3, 3)
         reset, update = 1 / (1 + np.exp(-drive[:2] - recurrent[:2]))
         state = update * state + (1 - update) * np.tanh(drive[2] + reset * recurrent[2])
-        group = token // 3 if token < 6 else token - 4
+        group, member = divmod(token, 3)
         total += log_softmax(w.class_out @ state + w.class_bias[:, 0])[group]
-        if token < 6:
-            total += log_softmax(w.word_out[group] @ state + w.word_bias[group, :, 0])[token % 3]
+        total += log_softmax(w.word_out[group] @ state + w.word_bias[group, :, 0])[member]
     return total
 
 
