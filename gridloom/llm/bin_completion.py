@@ -2,8 +2,8 @@
 
 The search fills one bin at a time around the largest item left, and branches over the undominated
 ways to complete it, least waste first. Best-fit decreasing gives the first incumbent. To beat an
-incumbent of b bins, a packing may waste no more than (b - 1) * capacity - total, and a branch ends as
-soon as it exceeds that.
+incumbent of b bins, a packing may waste no more than (b - 1) * capacity - total, and a branch ends
+as soon as it exceeds that.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ class _Search:
         return (len(self._best) - 1) * self._capacity - self._total - wasted
 
     def _branch(self, wasted: int) -> Iterator[Bin]:
-        """The undominated bins around the largest item: a full one at once, others batch by batch."""
+        """The undominated bins around the largest item: a full one at once, others in batches."""
         if not self._sizes:
             return
         largest, waiting = self._sizes[-1], []
@@ -109,7 +109,7 @@ class _Search:
         yield from promising()
 
     def _fillings(self, largest: int) -> Iterator[tuple[int, Bin]]:
-        """Each falling sequence of items after `largest` that no smaller one extends, with its waste."""
+        """Each falling sequence of items from `largest` that none extends, with its waste."""
         items, used = [largest], Counter([largest])
         room = limit = self._capacity - largest
         extended = True
@@ -132,7 +132,7 @@ class _Search:
             limit, extended = min(size - 1, room - self._sizes[0]), False
 
     def _dominated(self, items: Bin, waste: int) -> bool:
-        """Whether one unpacked item could take the place of some of the bin's and fill it no less."""
+        """Whether one unpacked item could replace some of the bin's and fill it no less."""
         used, sums = Counter(items), {0}
         if self._largest_left(waste, used):
             return True

@@ -1,9 +1,10 @@
 """Locally consistent parsing of byte strings by deterministic coin tossing.
 
-Each level merges runs, colours the symbols by the coin tossing of Cole and Vishkin (1986), and starts
-a phrase at every local maximum of the colours. A phrase is named by a hash of its symbols, and the
-names are the next level's text. A border depends on only the five symbols before it and the one
-after, so equal substrings get the same phrases but for a few at either end, wherever they stand.
+Each level merges runs, colours the symbols by the coin tossing of Cole and Vishkin (1986), and
+starts a phrase at every local maximum of the colours. A phrase is named by a hash of its symbols,
+and the names are the next level's text. A border depends on only the five symbols before it and the
+one after, so equal substrings get the same phrases but for a few at either end, wherever they
+stand.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def _merge_runs(level: Level) -> Level:
 
 
 def _phrase_starts(level: Level) -> np.ndarray:
-    """A symbol's next colour is the lowest bit in which it differs from its predecessor, and its value."""
+    """A next colour is the lowest bit that tells a symbol from its predecessor, with its value."""
     firsts, colours = level.offsets[:-1], level.names
     for _ in range(_TOSSES):
         differing = colours ^ np.roll(colours, 1)

@@ -40,9 +40,9 @@ class PivotIndex:
     """How vectors are indexed.
 
     Each is described by its `prefix` nearest pivots, and two are compared if they have `min_shared`
-    in common. Pivots come from a hash sample of `pivots_per_root` times the square root of the number
-    of distinct vectors, but of no more than `max_pivot_bytes`. A list longer than `block_rows` is
-    split over tasks, never cut short.
+    in common. Pivots come from a hash sample of `pivots_per_root` times the square root of the
+    number of distinct vectors, but of no more than `max_pivot_bytes`. A list longer than
+    `block_rows` is split over tasks, never cut short.
     """
 
     prefix: int = 12
@@ -58,8 +58,8 @@ def near_duplicate_vectors(
     """`(vec_id, n_links, component_id, kept)` for each row of `(vec_id, embedding)`.
 
     Two rows are linked if their cosine is at least `threshold`. `n_links` counts a row's direct
-    links, `component_id` is the smallest id that it can reach, and that row is `kept`. Equal vectors
-    are indexed once, and always linked.
+    links, `component_id` is the smallest id that it can reach, and that row is `kept`. Equal
+    vectors are indexed once, and always linked.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and vectors of different lengths never link. A row without an id links with nothing, has no
@@ -151,10 +151,10 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Stor
 
 
 def _search(described: Stored, threshold: float, index: PivotIndex) -> DataFrame:
-    """For each vector and tile, its number of verified `links` and the id of a `root` it reaches."""
+    """For each vector and tile, how many verified `links` it has, and a `root` that it reaches."""
     prefix = described.metrics["prefix"]
     min_shared = min(index.min_shared, prefix)
-    # A pair is handled in the list of its lowest shared pivot, which is never among the highest few.
+    # A pair is handled in the list of its lowest shared pivot, which is not among the highest few.
     lists = F.slice(F.sort_array("pivots"), 1, prefix - min_shared + 1)
     postings = described.frame.withColumns({"group": F.explode(lists), "settled": F.lit(False)})
     return compare_tiles(

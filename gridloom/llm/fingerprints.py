@@ -1,7 +1,7 @@
 """Fixed-size document fingerprints that show how much text two documents have in common.
 
-A fingerprint is the name of the whole text in its locally consistent parse, followed by the smallest
-names of its phrases. Shared passages have the same phrases even if they have moved.
+A fingerprint is the name of the whole text in its locally consistent parse, followed by the
+smallest names of its phrases. Shared passages have the same phrases even if they have moved.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ SKETCH_SIZE = 128
 
 
 def fingerprint(text: Column | str, sketch_size: int = SKETCH_SIZE, from_level: int = 2) -> Column:
-    """16 hex digits that name the text, then up to `sketch_size` phrase names of 8, joined by dashes.
+    """The text's name in 16 hex digits and up to `sketch_size` phrase names in 8, with dashes.
 
     Phrases have about 3 bytes at level 1 and three times as many at each further one. Those below
     `from_level` are left out, as unrelated texts share them. A null text counts as empty, and equal
@@ -30,7 +30,7 @@ def fingerprint(text: Column | str, sketch_size: int = SKETCH_SIZE, from_level:
     require_positive(sketch_size=sketch_size, from_level=from_level)
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        parts = (_fingerprints(texts[rows], sketch_size, from_level) for rows in chunks(texts, 2**17))
+        parts = (_of_chunk(texts[rows], sketch_size, from_level) for rows in chunks(texts, 2**17))
         return pa.array([one for part in parts for one in part], pa.string())
 
     return F.arrow_udf(fingerprints, "string")(text)
@@ -39,8 +39,8 @@ def fingerprint(text: Column | str, sketch_size: int = SKETCH_SIZE, from_level:
 def likeness(one: Column | str, other: Column | str, sketch_size: int = SKETCH_SIZE) -> Column:
     """The estimated Jaccard similarity of two fingerprints' phrase sets, from 0 to 1.
 
-    It is the share of the smallest names of either text that both have: 1 for equal texts, and about
-    a third where half of the text was replaced. It is null if a fingerprint is.
+    It is the share of the smallest names of either text that both have: 1 for equal texts, and
+    about a third where half of the text was replaced. It is null if a fingerprint is.
     """
     names, other_names = F.split(one, "-"), F.split(other, "-")
     smallest = F.slice(F.sort_array(F.array_union(names, other_names)), 1, sketch_size)
@@ -48,7 +48,7 @@ def likeness(one: Column | str, other: Column | str, sketch_size: int = SKETCH_S
     return F.size(common) / F.size(smallest)
 
 
-def _fingerprints(texts: pa.Array, sketch_size: int, from_level: int) -> list[str]:
+def _of_chunk(texts: pa.Array, sketch_size: int, from_level: int) -> list[str]:
     roots, phrases = np.zeros(len(texts), np.uint64), [np.zeros(0, np.uint64)]
     for height, level in enumerate(parse_levels(*bytes_of(texts)), 1):
         roots[level.texts] = level.names[level.offsets[:-1]]
@@ -58,7 +58,7 @@ def _fingerprints(texts: pa.Array, sketch_size: int, from_level: int) -> list[st
     ordered = np.sort(np.concatenate(phrases))
     distinct = ordered[run_heads(ordered)]
     bounds = np.searchsorted(distinct, np.arange(len(texts) + 1, dtype=np.uint64) << 32)
-    sketches = (distinct[start:stop][:sketch_size].astype(">u4") for start, stop in pairwise(bounds))
+    sketches = (distinct[start:end][:sketch_size].astype(">u4") for start, end in pairwise(bounds))
     return [
         f"{root:016x}-{sketch.tobytes().hex('-', 4)}".rstrip("-")
         for root, sketch in zip(roots.tolist(), sketches)

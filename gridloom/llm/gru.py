@@ -140,7 +140,8 @@ class Network:
         slopes.from_input[:] = (at_driven @ embedded).sum(axis=0)
         slopes.gate_bias[:, 0] = at_driven.sum(axis=0).sum(axis=1)
         cells = inputs[:, None] * size + np.arange(size)[:, None]
-        np.add.at(slopes.embedding.ravel(), cells.ravel(), (weights.from_input.T @ at_driven).ravel())
+        at_embedded = weights.from_input.T @ at_driven
+        np.add.at(slopes.embedding.ravel(), cells.ravel(), at_embedded.ravel())
         return -float(chances.mean()), slope / inputs.size, state
 
     def _shapes(self) -> list[tuple[int, ...]]:
@@ -224,7 +225,7 @@ class Learner:
         self._mean, self._square, self._updates = np.zeros_like(flat), np.zeros_like(flat), 0
 
     def learn(self, tokens: np.ndarray) -> None:
-        """One pass over whole documents, cut into equal lanes. The last lane wraps round to the start."""
+        """One pass over whole documents, cut into equal lanes of which the last wraps round."""
         lanes = int(np.clip(len(tokens) // (128 * self._window), 16, 256))
         shape = lanes, -(-len(tokens) // lanes)
         inputs, targets = (np.resize(side, shape).T.copy() for side in (np.roll(tokens, 1), tokens))

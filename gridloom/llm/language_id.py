@@ -1,9 +1,9 @@
 """Language identification by kernel ridge regression on character n-grams.
 
-One regression per language learns 1 for its own texts and 0 for the rest. By the Nystrom method they
-are combinations of the kernel with a few landmark texts: with K the kernel of the training texts and
-L that of the landmarks, the coefficients solve (K'K + ridge * L) A = K'Y. The executors sum up K'K
-and K'Y, and scoring is a matrix product for each batch, without a shuffle.
+One regression per language learns 1 for its own texts and 0 for the rest. By the Nystrom method
+they are combinations of the kernel with a few landmark texts: with K the kernel of the training
+texts and L that of the landmarks, the coefficients solve (K'K + ridge * L) A = K'Y. The executors
+sum up K'K and K'Y, and scoring is a matrix product for each batch, without a shuffle.
 """
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ _TEXTS_PER_TASK = 1000
 class KernelRidge:
     """How the classifier is fitted.
 
-    It learns from the whole texts of a hash sample of at most `texts_per_language` distinct ones for
-    each language. Of these, `landmarks_per_language` each lend a passage of up to `landmark_chars`
-    characters as a landmark, which bounds the size of the model.
+    It learns from the whole texts of a hash sample of at most `texts_per_language` distinct ones
+    for each language. Of these, `landmarks_per_language` each lend a passage of up to
+    `landmark_chars` characters as a landmark, which bounds the size of the model.
     """
 
     longest_gram: int = 4
@@ -100,9 +100,9 @@ def identify_languages(
 ) -> DataFrame:
     """Add the language of each whole `text` and a score from 0 to 1, under the two `names`.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the classifier had
-    nothing to learn from. A tie goes to the language that sorts first. Rows are judged one by one, so
-    repeated rows agree and an empty table gives no rows.
+    A text that is null or has no letter is `und` with score 0, as is every text if the classifier
+    had nothing to learn from. A tie goes to the language that sorts first. Rows are judged one by
+    one, so repeated rows agree and an empty table gives no rows.
     """
     shared = broadcast_model(docs.sparkSession, classifier)
 

@@ -1,7 +1,7 @@
 """The standard wording of common licences: short notices, file headers and opening paragraphs.
 
-Keys are SPDX identifiers. A licence file matches if the whole of it, or any paragraph, is close to one
-of these.
+Keys are SPDX identifiers. A licence file matches if the whole of it, or any paragraph, is close to
+one of these.
 """
 
 _BSD_CONDITIONS = """
@@ -28,9 +28,9 @@ the use of this software, even if advised of the possibility of such damage.
 _MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
-including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
-and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
-subject to the following conditions:
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
 """
 _ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
@@ -42,8 +42,8 @@ Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 compliance with the License. You may obtain a copy of the License at
 """
 _MOZILLA_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at
 """
 
 

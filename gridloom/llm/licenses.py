@@ -52,11 +52,12 @@ def scan_licenses(
 ) -> DataFrame:
     """For each `(doc_id, repo, path, text)`, the first three with its `license` and the evidence.
 
-    `origin` is `license_file`, `header` for a notice anywhere in the file's own text, or `inherited`.
-    `similarity` is the cosine of the match and `license_path` the file that has it. All four are null
-    if nothing applies. The most similar passage decides, then the longer template and the smaller
-    identifier; but any grant goes before "all rights reserved", which often precedes one. Among
-    several licence files in a directory the most similar decides, and then the first path.
+    `origin` is `license_file`, `header` for a notice anywhere in the file's own text, or
+    `inherited`. `similarity` is the cosine of the match and `license_path` the file that has it.
+    All four are null if nothing applies. The most similar passage decides, then the longer template
+    and the smaller identifier; but any grant goes before "all rights reserved", which often
+    precedes one. Among several licence files in a directory the most similar decides, and then the
+    first path.
 
     A null text has no notice. A row without repo or path neither inherits nor passes anything on.
     Repeated rows each get a result, other columns are ignored, and an empty table gives no rows.
@@ -85,7 +86,8 @@ def _scan(
     passages = passages.withColumn("digest", F.unhex(F.sha2("passage", 256)))
     similar = _similarities(passages.select("digest", "passage").distinct(), templates)
     matches = store(_best(similar.where(F.col("similarity") >= least), "digest"))
-    found = lookup(passages.drop("passage"), matches.frame, "digest", rows=matches.rows, payload_bytes=96)
+    digests = passages.drop("passage")
+    found = lookup(digests, matches.frame, "digest", rows=matches.rows, payload_bytes=96)
     judged = listed.drop("passages").join(_best(found, "serial"), "serial", "left")
     license_name = F.coalesce("license", F.when(F.col("is_license"), UNRECOGNISED))
     return _inherit(store(judged.withColumn("license", license_name)).frame)
@@ -163,16 +165,17 @@ def _best(matches: DataFrame, key: str) -> DataFrame:
 
 
 def _inherit(files: DataFrame) -> DataFrame:
-    """Give files without a licence that of the deepest directory on their path with a licence file."""
+    """Give files without a licence that of the deepest licensed directory on their path."""
     evidence = F.struct("license", "similarity", F.col("path").alias("license_path"))
     rank = F.struct(-F.coalesce("similarity", F.lit(0.0)), "path", "license")
     place = ["repo", "folder"]
-    licensed = store(files.where("is_license").groupBy(place).agg(F.min_by(evidence, rank).alias("above")))
+    deciding = F.min_by(evidence, rank).alias("above")
+    licensed = store(files.where("is_license").groupBy(place).agg(deciding))
 
     ancestors = files.select(place).distinct().selectExpr(
         "repo",
         "folder AS own",
-        "explode(transform(sequence(0, array_size(folder)), depth -> slice(folder, 1, depth))) AS folder",
+        "explode(transform(sequence(0, array_size(folder)), n -> slice(folder, 1, n))) AS folder",
     )
     nearest = store(
         lookup(ancestors, licensed.frame, place, rows=licensed.rows, payload_bytes=512)

@@ -1,11 +1,12 @@
 """Scoring whole documents by a recurrent language model that is trained on the corpus.
 
 Tokens are the words of a text, with A to Z lower-cased, and then one end. The network predicts the
-most frequent tokens themselves. For any other word it predicts a group given by the word's first two
-characters, and the word's share of that group comes from its count in the whole training corpus. So
-the vocabulary has no limit, while the network stays small.
+most frequent tokens themselves. For any other word it predicts a group given by the word's first
+two characters, and the word's share of that group comes from its count in the whole training
+corpus. So the vocabulary has no limit, while the network stays small.
 
-The count table stays distributed. Its head is broadcast, and only rarer words are looked up by a join.
+The count table stays distributed. Its head is broadcast, and only rarer words are looked up by a
+join.
 """
 
 from __future__ import annotations
@@ -49,9 +50,10 @@ _LEAST_TOKENS_PER_COPY = 2**19
 class Training:
     """How the network is trained.
 
-    Every training document is learned from once, in one of `rounds` rounds that double in size. In a
-    round each task trains its own copy by backpropagation through `window` tokens, and the copies are
-    then averaged. The rate halves from round to round. At most `head_words` counts are broadcast.
+    Every training document is learned from once, in one of `rounds` rounds that double in size. In
+    a round each task trains its own copy by backpropagation through `window` tokens, and the copies
+    are then averaged. The rate halves from round to round. At most `head_words` counts are
+    broadcast.
     """
 
     network: Network = Network()

@@ -72,8 +72,8 @@ class MinHash:
 def near_duplicate_documents(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """`(doc_id, n_shingles, component_id, kept)` for each row.
 
-    `component_id` is the smallest id that a document reaches by links, and that one is `kept`. A to Z
-    are lower-cased, and a text with fewer words than a shingle has them all as its only shingle.
+    `component_id` is the smallest id that a document reaches by links, and that one is `kept`. A to
+    Z are lower-cased, and a text with fewer words than a shingle has them all as its only shingle.
 
     A null text or one without words links with nothing. So does a row without an id, which has no
     component and is kept. Rows that share an id are versions of one document and share a component.
@@ -108,7 +108,7 @@ def _classify(docs: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _sign(settings: MinHash, texts: pa.Array) -> pa.StructArray:
-    """Bands hash the whole minima; the signature keeps one byte of each, which suffices to verify."""
+    """Bands hash the whole minima. The signature keeps a byte of each, enough to verify by."""
     sets = ShingleSets(texts, settings.shingle_words)
     minima = sets.minima(settings.hashes)
     buckets = mix(np.arange(settings.bands, dtype=np.uint64))
@@ -132,7 +132,7 @@ def _with_smallest(rows: DataFrame, key: str, name: str, how: str) -> DataFrame:
 
 
 def _shared_buckets(signed: DataFrame, folded: DataFrame) -> DataFrame:
-    """`(bucket, leader, doc_id)` for the buckets of several sets, less copies. The least id leads."""
+    """`(bucket, leader, doc_id)` for buckets of several sets, less copies. The least id leads."""
     postings = signed.select(F.explode("buckets").alias("bucket"), "doc_id")
     led = _with_smallest(postings, "bucket", "leader", "inner").where("doc_id != leader")
     is_copy = F.expr("bool_and(coalesce(first < doc_id, false)) AS is_copy")
@@ -146,7 +146,8 @@ def _leader_groups(members: DataFrame) -> DataFrame:
     led = members.where("doc_id != leader").repartition("doc_id")
     followers = led.groupBy("doc_id").agg(F.mode("leader", deterministic=True).alias("near"))
     both = followers.select("near", F.explode(F.array("near", "doc_id")).alias("doc_id")).distinct()
-    return both.selectExpr("*", "near AS group", "doc_id AS component_id", "doc_id != near AS settled")
+    roles = "near AS group", "doc_id AS component_id", "doc_id != near AS settled"
+    return both.selectExpr("*", *roles)
 
 
 def _open_buckets(members: Stored, components: Stored) -> DataFrame:
@@ -214,7 +215,7 @@ class _LinkSearch:
 def _verify_signatures(
     least_agreement: int, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """Each document's shelf, with every shelf that has a close signature. A null id is all of it."""
+    """Each document's shelf with every shelf that has a close signature. A null id means all."""
     signatures = bytes_of(tile["signature"])[0].reshape(len(tile), -1)
     components, others = tile["component_id"].to_numpy(), signatures[right]
     shelves, shelf = np.unique(tile["shelf"].to_numpy(), return_inverse=True)
@@ -232,7 +233,8 @@ def _verify_signatures(
     whole = routes.counts[routes.inverse_indices] >= _WHOLE_SHELF
     asked = np.union1d(np.flatnonzero(~whole), routes.indices)
     ids = pa.array(tile["doc_id"].to_numpy()[rows[asked]], mask=whole[asked])
-    return {"doc_id": ids, "block": shelves[shelf[rows[asked]]], "partner": shelves[partners[asked]]}
+    rows, partners = rows[asked], partners[asked]
+    return {"doc_id": ids, "block": shelves[shelf[rows]], "partner": shelves[partners]}
 
 
 def _confirm_sets(

@@ -1,8 +1,8 @@
 """Packing tokenized documents into few training sequences without cutting those that fit.
 
-Pieces are ranked by length and dealt in turn into groups of bounded size, so that every group has the
-corpus's own mix of lengths. Each group is packed by bin completion in one task. Packing them apart
-costs about one sequence per group.
+Pieces are ranked by length and dealt in turn into groups of bounded size, so that every group has
+the corpus's own mix of lengths. Each group is packed by bin completion in one task. Packing them
+apart costs about one sequence per group.
 """
 
 from __future__ import annotations
@@ -27,22 +27,23 @@ from gridloom.plans.scratch import store
 def cut_into_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     """One row per `piece` of a document, from 0, with its `start`, its `length` and its own `ids`.
 
-    Only a document of more than `capacity` ids is cut, into full pieces and a rest. A row without ids
-    has no piece.
+    Only a document of more than `capacity` ids is cut, into full pieces and a rest. A row without
+    ids has no piece.
     """
     require_positive(capacity=capacity)
     total = F.octet_length("ids") / ID_BYTES
     numbers = F.when(total > 0, F.sequence(F.lit(0), F.ceil(total / capacity).cast("int") - 1))
     start = F.col("piece").cast("long") * capacity
     ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), F.lit(capacity * ID_BYTES))
-    cut = tokenized.withColumn("piece", F.explode(numbers)).withColumns({"start": start, "ids": ids})
+    numbered = tokenized.withColumn("piece", F.explode(numbers))
+    cut = numbered.withColumns({"start": start, "ids": ids})
     return cut.withColumn("length", total.cast("long"))
 
 
 def pack_pieces(
     pieces: DataFrame, capacity: int, group_pieces: int = 20_000, steps_per_piece: int = 100
 ) -> DataFrame:
-    """Add `sequence_id` and `offset`, a piece's place in its sequence, to `(doc_id, piece, length)`.
+    """Add `sequence_id`, and the `offset` in that sequence, to rows of `(doc_id, piece, length)`.
 
     Every row is placed once, a repeated row as often as it occurs, and a sequence is filled from 0
     without gaps. `steps_per_piece` bounds the search for a tighter packing than best fit. Pieces of
@@ -73,7 +74,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """`(sequence_id, ids, doc_ids, offsets)`: each sequence's tokens, and where its documents begin."""
+    """`(sequence_id, ids, doc_ids, offsets)`: a sequence's tokens, and where documents begin."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
@@ -85,7 +86,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_group(group: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
-    """Pack the lengths, and hand out their places. A sequence is named by its first piece's rank."""
+    """Pack the lengths and hand out their places. A sequence is named by its first piece's rank."""
     ranked = group.sort_by("rank")
     bins = pack(ranked["length"].to_pylist(), capacity, steps_per_piece * len(ranked))
     counts, lengths = np.array([len(items) for items in bins]), np.concatenate(bins)

@@ -1,11 +1,11 @@
 """Drawing segmentations from the lattice of a piece vocabulary, for a batch of texts at once.
 
-A segmentation's chance is in proportion to the product of its pieces' weights. Forward filtering sums
-the weights of all paths up to each byte; backward sampling then walks from the end, drawing each last
-piece by its share of that sum (Kudo, "Subword Regularization", 2018).
+A segmentation's chance is in proportion to the product of its pieces' weights. Forward filtering
+sums the weights of all paths up to each byte; backward sampling then walks from the end, drawing
+each last piece by its share of that sum (Kudo, "Subword Regularization", 2018).
 
-The lattice falls apart wherever no piece spans a border. Those segments advance side by side, and the
-forward pass is shared by all occurrences of a word.
+The lattice falls apart wherever no piece spans a border. Those segments advance side by side, and
+the forward pass is shared by all occurrences of a word.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class PieceTrie:
         prefixes = sorted({piece[:n] for piece in pieces for n in range(len(piece) + 1)})
         nodes = {prefix: number for number, prefix in enumerate(prefixes)}
         # Node n + 1 is reached by transition n; the root is node 0.
-        self._transitions = pd.Index([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes[1:]])
+        self._transitions = pd.Index([256 * nodes[path[:-1]] + path[-1] for path in prefixes[1:]])
         self._pieces = np.array([pieces.get(prefix, -1) for prefix in prefixes], np.int32)
 
     def match(self, data: np.ndarray, offsets: np.ndarray) -> Edges:
@@ -55,7 +55,9 @@ class PieceTrie:
 class Lattice:
     """The filtered lattice of some strings, which lie end to end and are not all empty."""
 
-    def __init__(self, trie: PieceTrie, log_weights: np.ndarray, data: np.ndarray, offsets: np.ndarray):
+    def __init__(
+        self, trie: PieceTrie, log_weights: np.ndarray, data: np.ndarray, offsets: np.ndarray
+    ):
         edges, nodes = trie.match(data, offsets), len(data) + 1
         opened = np.bincount(edges.end - edges.length + 1, minlength=nodes)
         incoming = np.bincount(edges.end, minlength=nodes)
@@ -69,11 +71,13 @@ class Lattice:
         self._first_edge = np.zeros(nodes, np.int64)
         self._first_edge[by_depth] = edge_starts[:-1]
         self._edges = self._longest_first(edges, incoming)
-        self._shares = self._filter(log_weights, by_depth, edge_starts, offsets_of(np.bincount(depth)))
+        depth_starts = offsets_of(np.bincount(depth))
+        self._shares = self._filter(log_weights, by_depth, edge_starts, depth_starts)
 
     def sample(self, strings: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Segment each occurrence of a string afresh. Returns the pieces, and the bytes at which they
-        start when the occurrences lie end to end.
+        """Segment each occurrence of a string afresh.
+
+        Returns the pieces, and the bytes at which they start when the occurrences lie end to end.
 
         The draw at byte b of an occurrence is a hash of its seed plus b times the golden ratio.
         """
@@ -108,15 +112,16 @@ class Lattice:
         return Edges(*(column[order] for column in edges))
 
     def _filter(
-        self, log_weights: np.ndarray, nodes: np.ndarray, edge_starts: np.ndarray, depths: np.ndarray
+        self, scores: np.ndarray, nodes: np.ndarray, edge_starts: np.ndarray, depths: np.ndarray
     ) -> np.ndarray:
         """For each edge, the chance that a path to its node ends with it or an edge before it."""
         edges, forward = self._edges, np.zeros(len(nodes) + 1)
-        shares, is_cut = log_weights[edges.piece], np.zeros(len(forward), bool)
+        shares, is_cut = scores[edges.piece], np.zeros(len(forward), bool)
         is_cut[self._cuts] = True
         for first, last in pairwise(depths[1:].tolist()):
             own, level = slice(edge_starts[first], edge_starts[last]), nodes[first:last]
-            starts, counts = edge_starts[first:last] - own.start, np.diff(edge_starts[first : last + 1])
+            bounds = edge_starts[first : last + 1] - own.start
+            starts, counts = bounds[:-1], np.diff(bounds)
             paths = forward[edges.end[own] - edges.length[own]] + shares[own]
             best = np.maximum.reduceat(paths, starts)
             weights = np.exp(paths - np.repeat(best, counts))

@@ -76,7 +76,7 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a recurrent model that learns from four folds in five."""
+    """Each document's log10 probability under a recurrent model of four folds in five."""
     docs = load_documents(spark, data_dir)
     model = train_language_model(docs.where(~_in_fold(1)))
     return score_documents(docs, model).select(
@@ -110,5 +110,5 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int) -> Column:
-    """Whether a document belongs to a fold, by a checksum of its id. One without an id is in none."""
+    """Whether a document is in a fold, by a checksum of its id. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)

@@ -14,7 +14,9 @@ components AS (SELECT id, min(root) AS root FROM reach GROUP BY id)
 """
 
 BALANCED_SHARDS = """
-WITH sized AS (SELECT doc_id, encode(text) AS bytes, coalesce(strlen(text), 0) + 8 AS size FROM documents),
+WITH sized AS (
+    SELECT doc_id, encode(text) AS bytes, coalesce(strlen(text), 0) + 8 AS size FROM documents
+),
 placed AS (
     SELECT *, sum(size) OVER (ORDER BY doc_id NULLS FIRST) - size AS byte_offset,
         (2 * byte_offset + size) * 24 // (2 * sum(size) OVER ()) AS shard
@@ -55,7 +57,8 @@ TEXT_DUPLICATES = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS.format(text=_LOWER)} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingle
+        range(greatest(len(words) - 4, 1)),
+        lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
@@ -78,7 +81,9 @@ windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
     QUALIFY count(*) OVER ahead = 20
 ),
-repeats AS (FROM windows QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1),
+repeats AS (
+    FROM windows QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+),
 covered AS (SELECT doc_id, unnest(range(place, place + 20)) AS place FROM repeats),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_words

@@ -38,7 +38,7 @@ class KeyRanges:
 
 
 def draw_ranges(frame: DataFrame, key: Column, rows: int) -> KeyRanges:
-    """Cut the `rows` keys of a table into even ranges, from a hash sample of a few keys for each."""
+    """Cut the `rows` keys of a table into even ranges, by a hash sample of a few keys for each."""
     wanted = shuffle_partitions(frame.sparkSession) * _RANGES_PER_TASK * _SAMPLES_PER_RANGE
     keys = frame.select(key.alias("key"))
     sample = keys.where(F.pmod(F.xxhash64("key"), F.lit(max(rows // wanted, 1))) == 0)

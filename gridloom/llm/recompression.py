@@ -1,9 +1,9 @@
 """Recompression of word sequences, and the high-level symbol that stands for each window.
 
 A round replaces every run of one symbol by a new symbol, then splits the alphabet into left and
-right symbols and replaces every left-right pair (Jez, "Recompression", 2016). A new symbol's name is
-a hash of what it replaces, and its side is a bit of that name, so all tasks use one global naming
-without exchanging a dictionary.
+right symbols and replaces every left-right pair (Jez, "Recompression", 2016). A new symbol's name
+is a hash of what it replaces, and its side is a bit of that name, so all tasks use one global
+naming without exchanging a dictionary.
 
 Each symbol carries its context: the words that were looked at to form it. Wherever those words
 recur, so does the symbol. Equal windows therefore hold the same symbols whose context lies inside
@@ -106,7 +106,9 @@ def _replace_pairs(text: Symbols, number: int, word_count: int) -> tuple[Symbols
     return merged, made
 
 
-def _covering_maxima(size: int, first: np.ndarray, last: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _covering_maxima(
+    size: int, first: np.ndarray, last: np.ndarray, values: np.ndarray
+) -> np.ndarray:
     """For each place, the largest value whose range from `first` to `last` covers it.
 
     A range is entered as two blocks whose length is a power of two, and blocks are then halved.

@@ -22,14 +22,14 @@ from gridloom.plans.scratch import store
 def assign_shards(
     docs: DataFrame, shards: int, order_by: Sequence[str] = ("doc_id",), row_overhead: int = 8
 ) -> DataFrame:
-    """Add `size`, `byte_offset` in the whole corpus, `shard` from 0, and `slot` from 0 in the shard.
+    """Add `size`, `byte_offset` in the corpus, `shard` from 0, and `slot` from 0 in the shard.
 
-    A row's size is the UTF-8 bytes of its text (none if null) plus `row_overhead`. The corpus is cut
-    at equal byte targets and a row goes where its middle lies, so a shard misses its share by no
-    more than the largest row; a row larger than a share may leave a shard empty.
+    A row's size is the UTF-8 bytes of its text (none if null) plus `row_overhead`. The corpus is
+    cut at equal byte targets and a row goes where its middle lies, so a shard misses its share by
+    no more than the largest row; a row larger than a share may leave a shard empty.
 
-    Nulls sort first, and ties are ordered by size and a hash of the text. Repeated rows get slots of
-    their own. An empty table gives no rows. `docs` is read twice and must not change in between.
+    Nulls sort first, and ties are ordered by size and a hash of the text. Repeated rows get slots
+    of their own. An empty table gives no rows. `docs` is read twice and must not change in between.
     """
     require_positive(shards=shards, row_overhead=row_overhead)
     key, position = unused_name(docs, "key"), unused_name(docs, "position")
@@ -70,13 +70,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _totals_before(sizes: DataFrame, ranges: KeyRanges, key: str) -> tuple[Column, Column]:
+def _totals_before(sizes: DataFrame, ranges: KeyRanges, key: str) -> list[Column]:
     """For each range, the bytes and the rows of all earlier ones."""
     by_range = sizes.groupBy(ranges.number_of(F.col(key))).agg(F.sum("size"), F.count("*"))
     range_bytes, range_rows = [0] * (ranges.last + 1), [0] * (ranges.last + 1)
     for number, total, count in by_range.collect():
         range_bytes[number], range_rows[number] = total, count
-    return _long_array(offsets_of(range_bytes).tolist()), _long_array(offsets_of(range_rows).tolist())
+    return [_long_array(offsets_of(totals).tolist()) for totals in (range_bytes, range_rows)]
 
 
 def _long_array(values: list[int]) -> Column:

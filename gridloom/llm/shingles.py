@@ -61,7 +61,7 @@ class ShingleSets:
         return minima
 
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The sizes of the intersections of the sets numbered `left` with those numbered `right`."""
+        """How many shingles each set numbered in `left` shares with each numbered in `right`."""
         numbers = pa.array(self.hashes).dictionary_encode().indices.to_numpy().astype(np.intp)
         filled = np.flatnonzero(self.sizes[right])
         sizes = self.sizes[right[filled]]

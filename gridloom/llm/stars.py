@@ -39,7 +39,7 @@ def with_component(table: Stored, id_column: str, components: Stored) -> DataFra
 def spanning_links(
     ids: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Replace the links between the rows of one tile by stars around the rows with the least ids."""
+    """Replace the links between the rows of one tile by stars around those with the least ids."""
     by_id = np.argsort(ids)
     roots, ranks = np.arange(len(ids)), np.argsort(by_id)
     left, right = ranks[left], ranks[right]

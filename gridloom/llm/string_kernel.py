@@ -31,13 +31,14 @@ class SpectrumKernel:
         landmark = np.concatenate(landmark)
         self._grams, gram = np.unique(np.concatenate(grams), return_inverse=True)
         self._presence = np.zeros((len(self._grams), -(-self.landmarks // 8)), np.uint8)
-        np.bitwise_or.at(self._presence, (gram, landmark >> 3), (128 >> landmark % 8).astype(np.uint8))
+        bits = (128 >> landmark % 8).astype(np.uint8)
+        np.bitwise_or.at(self._presence, (gram, landmark // 8), bits)
         self._norms = _norms(landmark, self.landmarks)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         """The kernel between each text and each landmark. A null or empty text gets zeros."""
         parts = chunks(texts, _CHUNK_BYTES, _CHUNK_TEXTS)
-        return np.vstack([np.zeros((0, self.landmarks)), *(self._rows(texts[rows]) for rows in parts)])
+        return np.vstack([np.zeros((0, self.landmarks)), *(self._rows(texts[at]) for at in parts)])
 
     def _rows(self, texts: pa.Array) -> np.ndarray:
         """Multiply presence matrices over just the n-grams that both sides have."""
@@ -62,7 +63,8 @@ class SpectrumKernel:
 def _distinct_grams(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted pairs of an n-gram and the number of a text that has it.
 
-    Texts are lower-cased and put between spaces, so that their first and last words look like others.
+    Texts are lower-cased and put between spaces, so that their first and last words look like
+    others.
     """
     padded = [f" {text} " if text else "" for text in pc.utf8_lower(texts).to_pylist()]
     sizes = np.array([len(text) for text in padded])

@@ -49,13 +49,14 @@ _RESULT = "text string, n_words long, n_removed long, removed array<struct<start
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
     """Cut repeats out of `text`, and add `n_words`, `n_removed` and the `removed` word ranges.
 
-    A word goes if it lies in a window of `window_words` words whose sequence also starts earlier: in
-    a document with a smaller id, or earlier in its own. Windows are judged on the input and words are
-    compared as they are. A word takes the white space after it along; all other bytes stay.
+    A word goes if it lies in a window of `window_words` words whose sequence also starts earlier:
+    in a document with a smaller id, or earlier in its own. Windows are judged on the input and
+    words are compared as they are. A word takes the white space after it along; all other bytes
+    stay.
 
     A null text stays null and has no words. Null ids come last. Different texts under one id are
-    ordered by a hash, and repeated rows count as one document and get the same result. An empty table
-    gives no rows. `docs` is read more than once and must not change in between.
+    ordered by a hash, and repeated rows count as one document and get the same result. An empty
+    table gives no rows. `docs` is read more than once and must not change in between.
     """
     require_positive(window_words=window_words)
     keys = [unused_name(docs, "id"), unused_name(docs, "text_key")]
@@ -98,7 +99,7 @@ def _windows_with_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _anchor_runs(texts: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """One row for each run of windows with the same anchor, given as first * width + further ones."""
+    """A row for each run of windows with the same anchor, given as first * width + further ones."""
     words = Words(texts["text"])
     keys, anchors = window_anchors(words.hashes(), width)
     windows = np.maximum(words.counts - width + 1, 0)
@@ -134,7 +135,7 @@ def _repeated_windows(suspects: DataFrame, columns: list[str], width: int) -> Da
 
 
 def _hashed_windows(texts: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """One settled row for each window in the `runs`. Above its start, `place` has more hash bits."""
+    """A settled row for each window in the `runs`. Above its start, `place` has more hash bits."""
     words = Words(texts["text"])
     first, further = np.divmod(texts["runs"].flatten().to_numpy(), width)
     text, start = np.repeat(owners(sizes_of(texts["runs"])), further + 1), spans(first, further + 1)

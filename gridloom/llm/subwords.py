@@ -1,8 +1,9 @@
 """Sampled SentencePiece encoding for subword regularisation, and lossless decoding.
 
-Texts are not normalised: a space is put in front, as SentencePiece does, and characters that have no
-piece are spelled in byte pieces. That includes a literal U+2581, which SentencePiece itself would
-turn into a space. So decoding gives back every text exactly, whichever segmentation was drawn.
+Texts are not normalised: a space is put in front, as SentencePiece does, and characters that have
+no piece are spelled in byte pieces. That includes a literal U+2581, which SentencePiece itself
+would turn into a space. So decoding gives back every text exactly, whichever segmentation was
+drawn.
 """
 
 from __future__ import annotations
@@ -110,10 +111,10 @@ def sample_pieces(
 ) -> DataFrame:
     """Add `ids`, a sampled segmentation of `text`, and with `verify` what they are `decoded` to.
 
-    `alpha` of 0 makes all segmentations equally likely, and a large one gives the most probable. The
-    draw depends only on the text, `seed` and the row's `key`, never on partitions or retries; give
-    each training epoch its own seed. A null key is a key like any other, and repeated rows agree. A
-    null text has null ids and an empty one has none. An empty table gives no rows.
+    `alpha` of 0 makes all segmentations equally likely, and a large one gives the most probable.
+    The draw depends only on the text, `seed` and the row's `key`, never on partitions or retries;
+    give each training epoch its own seed. A null key is a key like any other, and repeated rows
+    agree. A null text has null ids and an empty one has none. An empty table gives no rows.
     """
     if not 0 <= alpha < np.inf:
         raise ValueError(f"alpha must be finite and not negative, not {alpha}")
@@ -121,7 +122,9 @@ def sample_pieces(
 
     def encode(texts: pa.Array, seeds: pa.Array) -> pa.StructArray:
         ids = shared.value.sample(texts, seeds.to_numpy().view(np.uint64), alpha)
-        return as_struct(ids=ids, decoded=shared.value.decode(ids)) if verify else as_struct(ids=ids)
+        if verify:
+            return as_struct(ids=ids, decoded=shared.value.decode(ids))
+        return as_struct(ids=ids)
 
     schema = "ids array<int>, decoded string" if verify else "ids array<int>"
     return with_computed(docs, encode, ["text", F.xxhash64(F.lit(seed), *key)], schema, 2**20)

@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.ragged import run_heads
@@ -25,11 +25,11 @@ _OUTPUT_ROWS = 4096
 
 
 def split_into_tiles(members: DataFrame, rows: int, member: str, block_rows: int) -> DataFrame:
-    """Copy each of `rows` rows to the tiles of its `group`, with its `block` and the `partner` block.
+    """Copy each of `rows` rows to the tiles of its `group`, with its `block` and a `partner` block.
 
-    Any two rows of a group meet in exactly one tile, unless both are marked `settled`, in which case
-    they may never meet. A huge group with few unsettled rows therefore costs linear work. Rows are
-    dealt into blocks of about `block_rows` by a hash of the column `member`.
+    Any two rows of a group meet in exactly one tile, unless both are marked `settled`, in which
+    case they may never meet. A huge group with few unsettled rows therefore costs linear work. Rows
+    are dealt into blocks of about `block_rows` by a hash of the column `member`.
     """
     counts = members.groupBy("group").agg(
         F.expr("count(*) AS rows"), F.expr("count_if(settled) AS settled")

@@ -31,8 +31,8 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
     """Add `ids`: the text's token ids and then `end_id`, as little-endian unsigned 32-bit integers.
 
     No special tokens are added, and a null text is empty. The file is read where the job starts and
-    sent to the executors. A tokenizer that drops white space sees each distinct word of a batch only
-    once, which is several times faster and gives the same ids.
+    sent to the executors. A tokenizer that drops white space sees each distinct word of a batch
+    only once, which is several times faster and gives the same ids.
     """
     tokenizer = Tokenizer.from_file(str(vocabulary_file(tokenizer_file)))
     tokenizer.no_truncation()
@@ -70,4 +70,5 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.BinaryArray:
     encoded = tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
     token_starts = np.fromiter(chain.from_iterable(encoded.offsets), np.int64)[::2]
     word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
-    return as_binary(np.array(encoded.ids, "<u4"), np.diff(np.searchsorted(token_starts, word_starts)))
+    counts = np.diff(np.searchsorted(token_starts, word_starts))
+    return as_binary(np.array(encoded.ids, "<u4"), counts)

@@ -62,7 +62,7 @@ def window_hashes(
 
 
 class CodedWords(NamedTuple):
-    """The words of some texts as `codes` into their `distinct` words, with their `counts` per text."""
+    """The words of some texts as `codes` into the `distinct` ones, and their `counts` per text."""
 
     distinct: pa.StringArray
     codes: np.ndarray

@@ -35,7 +35,7 @@ def grams(text):
 @given(texts, texts)
 def test_the_kernel_counts_shared_grams(given_texts, landmarks):
     expected = [
-        [len(one & other) / math.sqrt(len(one) * len(other) or 1) for other in map(grams, landmarks)]
+        [len(one & its) / math.sqrt(len(one) * len(its) or 1) for its in map(grams, landmarks)]
         for one in map(grams, given_texts)
     ]
     kernel = SpectrumKernel(pa.array(landmarks, pa.string()), 4)

@@ -29,7 +29,7 @@ def license_file(name):
 def test_every_template_is_told_apart_from_its_relatives(table):
     notices = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
     notices += [(name, f"# SPDX-License-Identifier: {name}") for name in TEMPLATES]
-    rows = [(n, "r", f"{n}.py", f"code()\n\n{text}\n\nmore()") for n, (_, text) in enumerate(notices)]
+    rows = [(n, "r", f"{n}.py", f"f()\n\n{text}\n\ng()") for n, (_, text) in enumerate(notices)]
     found = sorted(scan_licenses(table(rows, FILES)).collect())
     assert [row.license for row in found] == [name for name, _ in notices]
 

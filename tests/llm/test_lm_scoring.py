@@ -47,7 +47,8 @@ def counted(training, texts):
     total = counts.total() + 0.5 * (len(counts) + 1)
     found = [[counts[token] for token in (*lower_words(text), None)] for text in texts]
     bases = [math.fsum(math.log10((c + 0.5) / total) for c in own) for own in found]
-    return [(len(own), sum(map(bool, own)), base) for own, base in zip(found, bases)], counts.total()
+    rows = [(len(own), sum(map(bool, own)), base) for own, base in zip(found, bases)]
+    return rows, counts.total()
 
 
 def test_state_is_carried_through_whole_documents_of_any_length(parameters):

@@ -67,7 +67,8 @@ def test_sequences_hold_every_token_once_and_are_nearly_full(table):
     rng = random.Random(9)
     texts = [prose(rng, rng.randrange(40)) for _ in range(400)] + ODD_TEXTS[:8]
     rows = [*enumerate([*texts, "a " * 63, "a " * 64]), (None, "no id"), *[(-1, "twice")] * 2]
-    tokenized = with_token_ids(corpus.with_clashing_columns(table(rows, DOCS)), "word_bpe_49k.json", 1)
+    docs = corpus.with_clashing_columns(table(rows, DOCS))
+    tokenized = with_token_ids(docs, "word_bpe_49k.json", 1)
     packed = pack_pieces(cut_into_pieces(tokenized, 64), 64, group_pieces=300)
     sequences = {row[0]: unpacked(row.ids) for row in assemble_sequences(packed).collect()}
 

@@ -37,7 +37,8 @@ def test_every_pair_with_an_open_row_meets_in_exactly_one_small_tile(table):
         met = {(min(ids[i], ids[j]), max(ids[i], ids[j])) for i in left for j in right if i != j}
         return {"pair": list(met), "rows": [len(tile)] * len(met)}
 
-    rows = [(0, n, n >= 25) for n in range(120)] + [(1, 200, False), (1, 201, True), (2, 202, False)]
+    rows = [(0, n, n >= 25) for n in range(120)]
+    rows += [(1, 200, False), (1, 201, True), (2, 202, False)]
     rows += [(3, n, True) for n in range(300, 340)]
     members = table(rows, "group long, id long, settled boolean")
     tiled = split_into_tiles(members, len(rows), "id", 10)

@@ -62,7 +62,8 @@ def test_any_text_decodes_to_itself_and_ignores_its_batch(vocabulary, texts):
 
 def test_sentencepiece_itself_decodes_the_sampled_ids(spark, data_dir):
     model = SentencePieceProcessor(model_file=str(vocabulary_file(PIECE_MODEL)))
-    for row in sampled_pieces(spark, data_dir).join(load_documents(spark, data_dir), "doc_id").collect():
+    docs = load_documents(spark, data_dir)
+    for row in sampled_pieces(spark, data_dir).join(docs, "doc_id").collect():
         assert row.lossless and model.decode(row.ids) == row.text and row.n_pieces == len(row.ids)
 
 
