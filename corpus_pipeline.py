@@ -19,10 +19,10 @@ from gridloom.plans.scratch import store_result
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not mainly in one of the labelled languages.
+    """Drop the texts that are null, have no letter, or are not mainly in one labelled language.
 
-    The classifier learns from the rows that have a `lang`, and judges the others just the same. If no
-    row has one, no language is known and every text goes.
+    The classifier learns from the rows that have a `lang`, and judges the others just the same. If
+    no row has one, no language is known and every text goes.
     """
     return keep_identified(docs, fit_language_classifier(docs))
 
@@ -36,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 20 words or more that occur earlier, and update `n_chars` of what is cut.
+    """Cut out passages of 20 words or more that occur earlier, and update `n_chars` to match.
 
     A document that loses all of its words goes. One that loses none, even if null, stays as it is.
     """
@@ -53,7 +53,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each row's tokens, with its place in a sequence. A null text is empty."""
+    """Each piece of each row's tokens, with its place in a sequence. A null text is empty."""
     return packing_plan(docs)
 
 
@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written to shared storage and reread."""
+    """Apply the stages to a folder's documents. Each result is written out and read again."""
     docs, previous = load_documents(spark, sf_dir), None
     for _, stage in STAGES:
         result = store_result(spark, partial(stage, spark, docs, sf_dir))
