@@ -5,68 +5,129 @@ measured against a handful of candidates however many centroids there are. A cen
 from a cell only if another is nearer throughout the cell, so the search stays exact, ties included.
 
 Three quarters of each axis divide the centroids' own range evenly; the other cells widen outwards
-to `_REACH` times that range. Points beyond fall into one extra cell that lists every centroid.
+to `_REACH` times that range. Points beyond fall into one extra cell that lists every centroid. A
+cell that holds a clump of centroids gets a grid of its own, which is fitted to the clump.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator, Sequence
 
-from gridloom.functions.numeric import double_sql
+import numpy as np
 
 _REACH = 1e4
 _BEYOND_REACH = -1
-_MAX_LISTED = 2_000_000
 _ROUNDING_MARGIN = 1e-12
 
 # A grid of up to so many cells is divided while its lists are longer than this.
 _LONGEST_TOLERATED = {2**10: 4, 2**12: 8, 2**14: 16, 2**16: 32}
-
-
-class CandidateGrid:
-    """Candidate lists for the centroids at `positions`, kept apart by their `groups` number.
-
-    List `n` belongs to grid cell `cells[n]` and holds the centroids
-    `members[offsets[n]:offsets[n + 1]]`, in their given order; few exceed `usual_length`. `groups`
-    must be sorted. Cells stop being divided before the lists exceed `_MAX_LISTED` entries, which
-    bounds the broadcast.
+_LONG_LIST = 32
+_CLUMP = 8
+_MAX_ZOOMS = 6
+_LISTED_PER_ZOOMED = 96
+# The cells of the n-th grid are numbered from n times this.
+_GRID_STRIDE = 2**32
+
+
+def cell_sql(frame: Sequence[str]) -> str:
+    """The cell of the point in columns `x` and `y`, given a grid's `frame` as SQL expressions."""
+    centre_x, centre_y, radius_x, radius_y, side = frame
+    scaled = f"((x - {centre_x}) / {radius_x})", f"((y - {centre_y}) / {radius_y})"
+    within = " AND ".join(f"abs({t}) < {_REACH}D" for t in scaled)
+    column, row = (
+        f"floor(({t} / greatest(1D, 0.75D * abs({t}) + 0.25D) * 0.375D + 0.5D) * {side})"
+        for t in scaled
+    )
+    # A key that cannot be null spares the join a second evaluation in an inferred filter.
+    return f"coalesce(if({within}, {column} * bigint({side}) + {row}, NULL), {_BEYOND_REACH})"
+
+
+class CandidateIndex:
+    """Candidate lists for the centroids at `positions`, kept apart by their sorted `groups` number.
+
+    A point's cell is first taken in the top grid's `frame`. Each level of `zooms` then has rows of
+    `(a centroid of the group, cell, first number, *frame)`, and a point in such a cell goes on to
+    that number plus its cell in that frame. List `n` belongs to `cells[n]` and holds the centroids
+    `members[offsets[n]:offsets[n + 1]]`, in their given order; few exceed `usual_length`.
+
+    Cells stop being divided before the lists exceed `max_listed` entries in all.
     """
 
-    def __init__(self, positions: np.ndarray, groups: np.ndarray):
-        self._positions = positions
+    def __init__(self, positions: np.ndarray, groups: np.ndarray, max_listed: int):
+        everyone = np.arange(len(positions))
+        top = _Grid(positions, groups, everyone, max_listed // 2)
+        self.frame, self.zooms = top.frame, []
+        grids = level = [(top, 0, everyone)]
+        spare = max_listed - len(top.members)
+        while level and len(self.zooms) < _MAX_ZOOMS:
+            deeper, zooms = [], []
+            for grid, first, chosen in level:
+                for cell, listed, clump in grid.clumps():
+                    share = spare * len(clump) // len(everyone)
+                    allowed = min(share, _LISTED_PER_ZOOMED * len(listed))
+                    if allowed < 2 * len(listed):
+                        continue
+                    listed, number = chosen[listed], (len(grids) + len(deeper)) * _GRID_STRIDE
+                    finer = _Grid(positions[listed], groups[listed], clump, allowed)
+                    spare -= len(finer.members)
+                    deeper.append((finer, number, listed))
+                    zooms.append((int(listed[0]), first + cell, number, *finer.frame))
+            grids, level = grids + deeper, deeper
+            self.zooms += [zooms] if zooms else []
+
+        sizes = np.concatenate([grid.sizes for grid, _, _ in grids])
+        self.cells = np.concatenate([first + grid.cells for grid, first, _ in grids])
+        self.members = np.concatenate([chosen[grid.members] for grid, _, chosen in grids])
+        self.offsets = np.concatenate([[0], sizes]).cumsum()
+        lengths = [grid.usual_length for grid, _, _ in grids if grid.usual_length <= _LONG_LIST]
+        self.usual_length = max(lengths, default=_LONG_LIST)
+
+
+class _Grid:
+    """One grid over the whole plane, fitted to the centroids numbered in `focus`."""
+
+    def __init__(
+        self, positions: np.ndarray, groups: np.ndarray, focus: np.ndarray, max_listed: int
+    ):
+        self._positions, self._focus = positions, focus
         everyone = np.arange(len(positions))
         group_sizes = np.unique(groups, return_counts=True)[1]
         self._side, members, sizes = 1, everyone, group_sizes
         corners = np.zeros((len(sizes), 2), dtype=np.int64)
 
+        lengths = [_crowded_length(sizes, members, focus)]
         with np.errstate(all="ignore"):
-            self._centre, self._radius = _extent(positions)
-            while _worth_dividing(len(sizes), _crowded_length(sizes, members)):
+            self._centre, self._radius = _extent(positions[focus])
+            while _worth_dividing(len(sizes), lengths):
                 finer_corners, finer_sizes, finer_members = self._divide(corners, sizes, members)
-                if len(finer_members) > _MAX_LISTED:
+                if len(finer_members) + len(everyone) > max_listed:
                     break
                 corners, sizes, members = finer_corners, finer_sizes, finer_members
                 self._side *= 2
+                lengths.append(_crowded_length(sizes, members, focus))
 
-        self.usual_length = _crowded_length(sizes, members)
+        self.usual_length = lengths[-1]
+        self.frame = (*self._centre.tolist(), *self._radius.tolist(), float(self._side))
         beyond = np.full(len(group_sizes), _BEYOND_REACH)
         self.cells = np.concatenate([corners @ [self._side, 1], beyond])
         self.members = np.concatenate([members, everyone])
-        self.offsets = np.concatenate([[0], sizes, group_sizes]).cumsum()
-
-    def cell_sql(self) -> str:
-        """The cell of the point in columns `x` and `y`."""
-        scaled = [
-            f"(({axis} - {double_sql(centre)}) / {double_sql(radius)})"
-            for axis, centre, radius in zip("xy", self._centre, self._radius)
-        ]
-        within = " AND ".join(f"abs({t}) < {_REACH}D" for t in scaled)
-        column, row = (
-            f"floor(({t} / greatest(1D, 0.75D * abs({t}) + 0.25D) * 0.375D + 0.5D) * {self._side})"
-            for t in scaled
-        )
-        # A key that cannot be null spares the join a second evaluation in an inferred filter.
-        return f"coalesce(if({within}, {column} * {self._side} + {row}, NULL), {_BEYOND_REACH})"
+        self.sizes = np.concatenate([sizes, group_sizes])
+
+    def clumps(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each cell with a long list and a clump in it, the list, and the clump's places there."""
+        with np.errstate(all="ignore"):
+            scaled = (self._positions - self._centre) / self._radius
+            fraction = scaled / np.maximum(1, 0.75 * abs(scaled) + 0.25) * 0.375 + 0.5
+            cells = np.floor(fraction * self._side) @ [self._side, 1]
+        homes = np.where((abs(scaled) < _REACH).all(axis=1), cells, _BEYOND_REACH)
+        at_home = homes[self.members] == np.repeat(self.cells, self.sizes)
+        starts = self.sizes.cumsum() - self.sizes
+        held = np.add.reduceat(at_home, starts)
+        # A grid that is fitted to the same centroids again would do no better.
+        clumped = (self.sizes > _LONG_LIST) & (_CLUMP < held) & (held < len(self._focus))
+        for n in np.flatnonzero(clumped):
+            own = slice(starts[n], starts[n] + self.sizes[n])
+            yield int(self.cells[n]), self.members[own], np.flatnonzero(at_home[own])
 
     def _place(self, fraction: np.ndarray) -> np.ndarray:
         """The position at a fraction of the grid's width and height; the inverse of `cell_sql`."""
@@ -115,20 +176,26 @@ def _extent(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The centre and half-width of the positions' range, strays aside.
 
     Both are rounded coarsely, so the steps of a fit mostly share one compiled cell expression.
+    The range is kept near square, since a long, thin cell has many candidates however thin it is.
     """
     low, high = np.quantile(positions / 2, [0.02, 0.98], axis=0)
-    radius = np.exp2(np.ceil(4 * np.log2(np.where(high - low > 1e-300, high - low, 1.0))) / 4)
+    spread = np.maximum(high - low, (high - low).max() / 2)
+    radius = np.exp2(np.ceil(4 * np.log2(np.where(spread > 1e-300, spread, 1.0))) / 4)
     return np.round((low + high) / radius * 8) / 8 * radius + 0.0, radius
 
 
-def _crowded_length(sizes: np.ndarray, members: np.ndarray) -> int:
+def _crowded_length(sizes: np.ndarray, members: np.ndarray, focus: np.ndarray) -> int:
     """How long the lists are around the more crowded centroids, which is where most points lie."""
-    around = np.bincount(members, np.repeat(sizes, sizes)) / np.maximum(np.bincount(members), 1)
-    return int(np.ceil(np.quantile(around, 0.95)))
+    lists = np.bincount(members, minlength=focus[-1] + 1)
+    around = np.bincount(members, np.repeat(sizes, sizes), len(lists)) / np.maximum(lists, 1)
+    return int(np.ceil(np.quantile(around[focus], 0.95)))
 
 
-def _worth_dividing(cells: int, length: int) -> bool:
-    return any(cells <= most and length > longest for most, longest in _LONGEST_TOLERATED.items())
+def _worth_dividing(cells: int, lengths: list[int]) -> bool:
+    """Not if two divisions have hardly shortened long lists, as they then belong to clumps."""
+    if len(lengths) > 4 and lengths[-1] > max(0.8 * lengths[-3], _LONG_LIST):
+        return False
+    return any(cells <= most and lengths[-1] > long for most, long in _LONGEST_TOLERATED.items())
 
 
 def _squared_length(vectors: np.ndarray) -> np.ndarray:

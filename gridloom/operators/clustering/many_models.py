@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from gridloom.arguments import require_positive
 from gridloom.operators.clustering.kmeans import STEPS, cluster_means, fit
@@ -16,7 +15,6 @@ from gridloom.operators.clustering.nearest import (
     usable_points,
 )
 from gridloom.plans.joins import RepeatedLookup
-from gridloom.plans.models import model_rows
 from gridloom.plans.scratch import cached, discard, store
 
 
@@ -54,8 +52,7 @@ def compare_starts(
     """
     start = Codebook(centroids.select(by, "cid", "x", "y").where(f"{by} IS NOT NULL"), by)
     k_start = start.frame.groupBy(by).agg(F.expr("count(*) AS k_start"))
-    names = [F.lit(row[by]) for row in model_rows(k_start, "starting sets")]
-    every_set = F.explode(F.array(*names).cast(ArrayType(k_start.schema[by].dataType)))
+    every_set = F.explode(k_start.agg(F.collect_list(by)).scalar())
 
     with cached(usable_points(points).select("x", "y")) as positions:
         copies = positions.withColumn(by, every_set)

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-import math
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.numeric import distance_sql, finite_sql
-from gridloom.operators.clustering.candidates import CandidateGrid
+from gridloom.functions.numeric import distance_sql, double_sql, finite_sql
+from gridloom.operators.clustering.candidates import CandidateIndex, cell_sql
 from gridloom.operators.clustering.neighbors import nearest_sites
 from gridloom.plans.joins import lookup
+from gridloom.plans.limits import max_model_bytes, max_model_rows
 from gridloom.plans.models import local_frame, rows_if_small
-from gridloom.plans.scratch import store
+from gridloom.plans.scratch import Stored, discard, store, store_result
 
 # What one more centroid adds to a row of candidate arrays, at most.
 BYTES_PER_CANDIDATE = 40
 
 # Few distinct lengths, so that successive steps can share their compiled code.
 _SPELLED_OUT = (4, 8, 12, 16, 32)
+_ZOOM = ("_first_cell", "_centre_x", "_centre_y", "_radius_x", "_radius_y", "_side")
 _RESULTS = {"cid": "cids", "centroid_x": "xs", "centroid_y": "ys", "distance": "_distances"}
 
 
@@ -46,7 +48,7 @@ def assign_nearest(points: DataFrame, centroids: DataFrame) -> DataFrame:
 class Codebook:
     """A computed set of `(cid, x, y, ...)` centroids that points can be assigned to.
 
-    A set within the model limit is held locally and broadcast as a `CandidateGrid`, so points are
+    A set within the model limit is held locally and broadcast as a `CandidateIndex`, so points are
     assigned where they lie, without a shuffle. A larger one is stored and joined instead. With
     `by`, each value of that column has centroids of its own, and points must carry the column too.
     """
@@ -55,7 +57,12 @@ class Codebook:
         self.by = by
         self._source = usable_points(centroids)
         self._rows = rows_if_small(self._source) if try_local else None
+        self._max_listed = max_model_bytes(centroids.sparkSession) // BYTES_PER_CANDIDATE
+        # Even an undivided grid lists every centroid twice.
+        if self._rows is not None and 2 * len(self._rows) > self._max_listed:
+            self._rows = None
         self._stored = store(self._source) if self._rows is None else None
+        self._searches: list[Stored] = []
 
     @classmethod
     def required(cls, centroids: DataFrame) -> Codebook:
@@ -86,8 +93,11 @@ class Codebook:
         return self.frame.coalesce(1) if self.is_local else self.frame
 
     def successor(self, centroids: DataFrame) -> Codebook:
-        """The codebook of the next step, held in the same way as this one."""
-        return Codebook(centroids, self.by, try_local=self.is_local)
+        """The codebook of the next step. What this one has assigned so far must not run again."""
+        following = Codebook(centroids, self.by, try_local=self.is_local)
+        discard(*self._searches)
+        self._searches.clear()
+        return following
 
     def largest(self, column: str) -> float | None:
         """The greatest value of a column, or None without centroids."""
@@ -100,51 +110,75 @@ class Codebook:
         if not self:
             nothing = ("array(0L) AS cids", "array(0D) AS xs", "array(0D) AS ys")
             return nearest_candidate(points.where("false").selectExpr("*", *nothing), 1)
-        if self.is_local:
-            grid, lists = self._grid
-            located = points.selectExpr("*", f"{grid.cell_sql()} AS _cell")
-            offered = located.join(F.broadcast(lists), [self.by, "_cell"] if self.by else "_cell")
-            return nearest_candidate(offered.drop("_cell"), grid.usual_length)
-        return self._within_group(points) if self.by else self._by_search(points)
+        if not self.is_local:
+            return self._within_group(points) if self.by else self._by_search(points)
+        index, zooms, lists = self._index
+        keys = [self.by, "_cell"] if self.by else "_cell"
+        located = points.selectExpr("*", f"{cell_sql([*map(double_sql, index.frame)])} AS _cell")
+        for level in zooms:
+            deeper = F.expr(f"coalesce(_first_cell + {cell_sql(_ZOOM[1:])}, _cell)")
+            zoomed = located.join(F.broadcast(level), keys, "left")
+            located = zoomed.withColumn("_cell", deeper).drop(*_ZOOM)
+        offered = located.join(F.broadcast(lists), keys)
+        return nearest_candidate(offered.drop("_cell"), index.usual_length)
 
     @cached_property
-    def _grid(self) -> tuple[CandidateGrid, DataFrame]:
-        """The grid and the table of its cells' candidates. Of equal centroids, the first stays."""
+    def _index(self) -> tuple[CandidateIndex, list[DataFrame], DataFrame]:
+        """The index, with its zooms and lists as tables. Of equal centroids, the first stays."""
         first_at = {}
         for row in sorted(self._rows, key=lambda row: (self.by and row[self.by], row.cid)):
             first_at.setdefault((self.by and row[self.by], row.x, row.y), row.cid)
         groups, xs, ys = (pa.array(values) for values in zip(*first_at))
         numbers = groups.dictionary_encode(null_encoding="encode").indices.to_numpy()
-        grid = CandidateGrid(np.column_stack([xs, ys]), numbers)
+        index = CandidateIndex(np.column_stack([xs, ys]), numbers, self._max_listed)
 
+        def table(columns: dict, one_member_each: Sequence[int]) -> DataFrame:
+            group = {self.by: groups.take(one_member_each)} if self.by else {}
+            return self._source.sparkSession.createDataFrame(pa.table(columns | group))
+
+        zooms = []
+        for level in index.zooms:
+            members, *values = map(list, zip(*level))
+            zooms.append(table(dict(zip(("_cell", *_ZOOM), values)), members))
         fields = {"cids": pa.array(first_at.values(), pa.int64()), "xs": xs, "ys": ys}
-        columns = {"_cell": grid.cells}
+        lists = {"_cell": index.cells}
         for name, values in fields.items():
-            columns[name] = pa.ListArray.from_arrays(grid.offsets, values.take(grid.members))
-        if self.by:
-            columns[self.by] = groups.take(grid.members[grid.offsets[:-1]])
-        return grid, self._source.sparkSession.createDataFrame(pa.table(columns))
+            lists[name] = pa.ListArray.from_arrays(index.offsets, values.take(index.members))
+        return index, zooms, table(lists, index.members[index.offsets[:-1]])
 
     def _within_group(self, points: DataFrame) -> DataFrame:
-        lists = store(candidate_lists(self.frame, self.by))
-        length = math.ceil(len(self) / lists.rows)
-        width = BYTES_PER_CANDIDATE * length
+        """A small model is joined to its points as one row. One too large for that is searched."""
+        limit = max_model_rows(points.sparkSession)
+        large = store(self.frame.groupBy(self.by).count().where(f"count > {limit}"))
+        small = lookup(self.frame, large.frame, self.by, "anti", rows=large.rows)
+        lists = store(candidate_lists(small, self.by), length="coalesce(ceil(avg(size(cids))), 1)")
+        self._searches += [large, lists]
+        width = BYTES_PER_CANDIDATE * lists.metrics["length"]
         offered = lookup(points, lists.frame, self.by, rows=lists.rows, payload_bytes=width)
-        return nearest_candidate(offered, length)
-
-    def _by_search(self, points: DataFrame) -> DataFrame:
-        positions = store(points.select("x", "y").distinct())
-        sites = store(self.frame.groupBy("x", "y").agg(F.expr("min(cid) AS site_id")))
-        found = nearest_sites(
-            positions.frame, sites.frame, 1, position_rows=positions.rows, site_rows=sites.rows
-        ).selectExpr("x", "y", "nearest[0].site_id AS site_id")
-        only_candidate = sites.frame.selectExpr(
-            "site_id", "array(site_id) AS cids", "array(x) AS xs", "array(y) AS ys"
-        )
-        nearest = lookup(store(found).frame, only_candidate, "site_id", rows=sites.rows)
-        width = 3 * BYTES_PER_CANDIDATE
-        offered = lookup(points, nearest, ["x", "y"], rows=positions.rows, payload_bytes=width)
-        return nearest_candidate(offered.drop("site_id"), 1)
+        assigned = nearest_candidate(offered, lists.metrics["length"])
+        for group, _ in large.frame.toLocalIterator():
+            assigned = assigned.unionByName(self._by_search(points, F.col(self.by) == group))
+        return assigned
+
+    def _by_search(self, points: DataFrame, among: Column | str = "true") -> DataFrame:
+        points, width = points.where(among), 3 * BYTES_PER_CANDIDATE
+        search = partial(_only_candidates, points, self.frame.where(among))
+        self._searches.append(nearest := store_result(points.sparkSession, search))
+        offered = lookup(points, nearest.frame, ["x", "y"], rows=nearest.rows, payload_bytes=width)
+        return nearest_candidate(offered, 1)
+
+
+def _only_candidates(points: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Each distinct position of the points, with its nearest centroid as a list of one."""
+    positions = store(points.select("x", "y").distinct())
+    sites = store(centroids.groupBy("x", "y").agg(F.expr("min(cid) AS site_id")))
+    found = nearest_sites(
+        positions.frame, sites.frame, 1, position_rows=positions.rows, site_rows=sites.rows
+    ).selectExpr("x", "y", "nearest[0].site_id AS site_id")
+    lists = sites.frame.selectExpr(
+        "site_id", "array(site_id) AS cids", "array(x) AS xs", "array(y) AS ys"
+    )
+    return lookup(store(found).frame, lists, "site_id", rows=sites.rows).drop("site_id")
 
 
 def candidate_lists(centroids: DataFrame, by: str) -> DataFrame:
