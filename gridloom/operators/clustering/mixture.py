@@ -1,24 +1,38 @@
-"""Gaussian mixtures in the plane, by expectation-maximisation from given centroids."""
+"""Gaussian mixtures in the plane, by expectation-maximisation from given centroids.
+
+A component is held along its own axes, as an `angle` and the variances `var_u` and `var_v`. One
+remote point can stretch it a trillionfold, and its narrow width would cancel out of a covariance
+matrix in x and y.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridloom.functions.numeric import double_sql
 from gridloom.operators.clustering.nearest import Codebook, usable_points
-from gridloom.plans.batches import sum_over_batches
-from gridloom.plans.models import local_frame, model_rows, ship_with_tasks
+from gridloom.plans.model_blocks import ModelBlocks
+from gridloom.plans.models import ship_with_tasks
 from gridloom.plans.scratch import cached
 
 ship_with_tasks(__name__)
 
-_SCHEMA = "cid long, weight double, x double, y double, var_x double, var_y double, cov_xy double"
-_MOMENTS = 6
+# The `frame_` columns are the origin and the direction of the axes along which moments are taken.
+_DENSITY = ("weight", "x", "y", "angle", "var_u", "var_v")
+_FRAME = ("frame_x", "frame_y", "frame_angle")
+_OWN_FRAME = ("x AS frame_x", "y AS frame_y", "angle AS frame_angle")
+_MOMENTS = ("share", "u", "v", "uu", "vv", "uv")
+
 _LEAST_SHARE = 1e-6
 _VALUES_PER_CHUNK = 2**15
+# Moments this much larger than the variance left of them are taken again, in the frame they gave.
+_MOST_CANCELLATION = 1e5
+_RETAKES = 2
 
 
 def gaussian_mixture(
@@ -34,48 +48,119 @@ def gaussian_mixture(
     moments per component; `variance_floor` is then added to both variances, and a component that
     got next to no share of the points vanishes.
     """
-    start = sorted(model_rows(Codebook.required(centroids).frame, "components"))
-    cids = np.array([row.cid for row in start])
-    spread = (start_variance, start_variance, 0)
-    model = np.array([(1 / len(start), row.x, row.y, *spread) for row in start])
-
+    start, spread = Codebook.required(centroids), double_sql(start_variance)
+    shape = f"1D / {len(start)} AS weight", "0D AS angle", f"{spread} var_u", f"{spread} var_v"
+    model = ModelBlocks(start.frame.selectExpr("*", *shape).selectExpr("*", *_OWN_FRAME))
     with cached(usable_points(points).select("x", "y")) as positions:
+        count = positions.count()
         for _ in range(rounds):
-            shape = (len(model), _MOMENTS)
-            moments = sum_over_batches(positions, partial(_moments, model=model), shape)
-            alive, point_count = moments[:, 0] >= _LEAST_SHARE, round(moments[:, 0].sum())
-            cids = cids[alive]
-            model = _refit(model[alive], moments[alive], point_count, variance_floor)
-    return local_frame(points.sparkSession, zip(cids.tolist(), *model.T.tolist()), _SCHEMA)
+            model = _next_model(positions, model, count, variance_floor)
+    return model.frame.selectExpr(
+        "cid",
+        "weight",
+        "x",
+        "y",
+        "var_u * pow(cos(angle), 2) + var_v * pow(sin(angle), 2) AS var_x",
+        "var_u * pow(sin(angle), 2) + var_v * pow(cos(angle), 2) AS var_y",
+        "(var_u - var_v) * sin(angle) * cos(angle) AS cov_xy",
+    )
+
+
+def _next_model(positions: DataFrame, model: ModelBlocks, count: int, floor: float) -> ModelBlocks:
+    points = positions if model.is_whole else _with_log_density(positions, model)
+    schema = ", ".join(["cid long", *(f"{name} double" for name in (*_FRAME, *_MOMENTS))])
+    for retakes_left in reversed(range(_RETAKES + 1)):
+        fitted = ModelBlocks(_refit(model.meet(points, _moments, schema), count, floor))
+        if not retakes_left or fitted.frame.where("cancelled").isEmpty():
+            break
+        frames = fitted.frame.select("cid", *_FRAME)
+        model = ModelBlocks(model.frame.drop(*_FRAME).join(frames, "cid", "left").fillna(0, _FRAME))
+    return fitted
+
+
+def _refit(moments: DataFrame, count: int, floor: float) -> DataFrame:
+    """The components that the moments give. One Jacobi rotation turns the frame onto their axes."""
+    averages = [F.expr(f"try_divide(sum({name}), sum(share)) AS {name}") for name in _MOMENTS[1:]]
+    return (
+        moments.groupBy("cid", *_FRAME)
+        .agg(F.expr("sum(share) AS total"), *averages)
+        .where(f"total >= {_LEAST_SHARE}")
+        .selectExpr("*", "uu - u * u AS along", "vv - v * v AS across", "uv - u * v AS mixed")
+        .selectExpr("*", "atan2(if(along < across, -2, 2) * mixed, abs(along - across)) / 2 turn")
+        .selectExpr(
+            "cid",
+            f"total / {max(count, 1)} AS weight",
+            "frame_x + u * cos(frame_angle) - v * sin(frame_angle) AS x",
+            "frame_y + u * sin(frame_angle) + v * cos(frame_angle) AS y",
+            "frame_angle + turn AS angle",
+            f"greatest(along + tan(turn) * mixed, 0) + {double_sql(floor)} AS var_u",
+            f"greatest(across - tan(turn) * mixed, 0) + {double_sql(floor)} AS var_v",
+            f"uu > {_MOST_CANCELLATION} * var_u OR vv > {_MOST_CANCELLATION} * var_v AS cancelled",
+        )
+        .selectExpr("*", *_OWN_FRAME)
+    )
+
+
+def _with_log_density(positions: DataFrame, model: ModelBlocks) -> DataFrame:
+    """The distinct positions with their density under all blocks, as exp(`top`) * `total`.
+
+    `total` is divided by the number of points there, so that a position's shares add up to that.
+    """
+    distinct = positions.groupBy("x", "y").agg(F.expr("double(count(*)) AS points"))
+    parts = model.meet(distinct, _block_densities, "x double, y double, top double, total double")
+    ranked = parts.selectExpr("*", "max(top) OVER (PARTITION BY x, y) AS highest")
+    total = F.expr("sum(total * exp(top - highest)) AS total")
+    return ranked.groupBy("x", "y").agg(F.expr("max(top) AS top"), total)
 
 
-def _refit(model: np.ndarray, moments: np.ndarray, point_count: int, floor: float) -> np.ndarray:
-    """The next model: a row of weight, mean, variances and covariance per component."""
-    share = moments[:, 0]
-    dx, dy, xx, yy, xy = moments[:, 1:].T / share
-    mean = (model[:, 1] + dx, model[:, 2] + dy)
-    spread = (xx - dx * dx + floor, yy - dy * dy + floor, xy - dx * dy)
-    return np.column_stack([share / point_count, *mean, *spread])
+def _block_densities(
+    batches: Iterator[pa.RecordBatch], model: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    for points, log_densities in _log_densities(batches, model):
+        top = log_densities.max(axis=0)
+        total = np.exp(log_densities - top).sum(axis=0) / points["points"].to_numpy()
+        yield pa.record_batch({"x": points["x"], "y": points["y"], "top": top, "total": total})
 
 
-def _moments(batch: pa.RecordBatch, model: np.ndarray) -> np.ndarray:
-    """Share-weighted moments about each component's current mean.
+def _moments(batches: Iterator[pa.RecordBatch], model: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Share-weighted moments in each component's frame.
 
     Shares come from logarithms, so a remote point whose densities all underflow still counts.
     """
-    weight, mean_x, mean_y, var_x, var_y, cov_xy = model.T[:, :, None]
-    determinant = var_x * var_y - cov_xy * cov_xy
-    log_peak = np.log(weight) - np.log(determinant) / 2
-    x, y = batch["x"].to_numpy(), batch["y"].to_numpy()
-
-    totals = np.zeros((len(model), _MOMENTS))
-    chunk = max(_VALUES_PER_CHUNK // len(model), 1)
-    for first in range(0, len(x), chunk):
-        dx, dy = x[first : first + chunk] - mean_x, y[first : first + chunk] - mean_y
-        xx, yy, xy = dx * dx, dy * dy, dx * dy
-        log_share = log_peak - (var_y * xx + var_x * yy - 2 * cov_xy * xy) / (2 * determinant)
-        share = np.exp(log_share - log_share.max(axis=0))
-        share /= share.sum(axis=0)
-        weighted = [np.einsum("kn,kn->k", share, term) for term in (dx, dy, xx, yy, xy)]
-        totals += np.column_stack([share.sum(axis=1), *weighted])
-    return totals
+    frame, totals = _columns(model, _FRAME), np.zeros((len(_MOMENTS), len(model)))
+    for points, log_densities in _log_densities(batches, model):
+        if "top" in points.column_names:
+            share = np.exp(log_densities - points["top"].to_numpy()) / points["total"].to_numpy()
+        else:
+            share = np.exp(log_densities - log_densities.max(axis=0))
+            share /= share.sum(axis=0)
+        u, v = _turned(points, *frame)
+        weighted = [np.einsum("kn,kn->k", share, term) for term in (u, v, u * u, v * v, u * v)]
+        totals += [share.sum(axis=1), *weighted]
+    named = {name: model[name].combine_chunks() for name in ("cid", *_FRAME)}
+    yield pa.record_batch(named | dict(zip(_MOMENTS, totals)))
+
+
+def _log_densities(
+    batches: Iterator[pa.RecordBatch], model: pa.Table
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few points at a time, with the log of weight times density for each component and point."""
+    weight, mean_x, mean_y, angle, var_u, var_v = _columns(model, _DENSITY)
+    log_peak = np.log(weight) - (np.log(var_u) + np.log(var_v)) / 2
+    chunk = _VALUES_PER_CHUNK // (len(model) + 1) + 1
+    for batch in batches:
+        for first in range(0, len(batch), chunk):
+            points = batch[first : first + chunk]
+            u, v = _turned(points, mean_x, mean_y, angle)
+            yield points, log_peak - u * u / (2 * var_u) - v * v / (2 * var_v)
+
+
+def _turned(
+    points: pa.RecordBatch, x: np.ndarray, y: np.ndarray, angle: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    dx, dy = points["x"].to_numpy() - x, points["y"].to_numpy() - y
+    return dx * np.cos(angle) + dy * np.sin(angle), dy * np.cos(angle) - dx * np.sin(angle)
+
+
+def _columns(model: pa.Table, names: tuple[str, ...]) -> list[np.ndarray]:
+    return [model[name].to_numpy()[:, None] for name in names]

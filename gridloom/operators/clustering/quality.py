@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.clustering.kdtree import KdTree
 from gridloom.operators.clustering.kmeans import cluster_means
 from gridloom.operators.clustering.nearest import Codebook, usable_points
+from gridloom.plans.batches import columns_as_matrix
 from gridloom.plans.joins import lookup
-from gridloom.plans.models import model_rows
+from gridloom.plans.model_blocks import ModelBlocks
+from gridloom.plans.models import ship_with_tasks
 from gridloom.plans.ranking import top_per_group
 
+ship_with_tasks(__name__)
+
+_MEANS_PER_LEAF = 8
+_POINTS_PER_SEARCH = 2048
+
 
 def cluster_profile(points: DataFrame, centroids: DataFrame) -> DataFrame:
     """Size, mean, spread, radius and cost of every centroid's cluster; an empty one has `n` 0."""
@@ -39,28 +47,54 @@ def cluster_silhouette(assigned: DataFrame) -> DataFrame:
     A point's mean squared distance to a cluster's points equals its squared distance to their mean
     plus their variance. So two passes suffice, and no pair of points is ever formed.
     """
-    moments = cluster_means(assigned, variance="var_pop(x) + var_pop(y)", n="count(*)")
-    clusters = sorted(model_rows(moments, "clusters"))
-    cids = np.array([row.cid for row in clusters], dtype=np.int64)
-    mean_x, mean_y, variance, size = np.array([row[1:] for row in clusters]).reshape(-1, 4).T
-
-    def score(cid: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
-        own, x, y = np.searchsorted(cids, cid.to_numpy()), x.to_numpy(), y.to_numpy()
-
-        def mean_squared_distance(cluster: np.ndarray | int) -> np.ndarray:
-            return (x - mean_x[cluster]) ** 2 + (y - mean_y[cluster]) ** 2 + variance[cluster]
-
-        within = mean_squared_distance(own) * size[own] / np.maximum(size[own] - 1, 1)
-        beside = np.full(len(own), np.inf)
-        for other in range(len(cids)):
-            np.minimum(beside, mean_squared_distance(other), out=beside, where=own != other)
-        larger = np.maximum(within, beside)
-        defined = (size[own] > 1) & np.isfinite(beside) & (larger > 0)
-        return pa.array(np.divide(beside - within, larger, out=np.zeros(len(own)), where=defined))
-
-    silhouette = F.arrow_udf(score, "double")("cid", "x", "y")
-    scored = assigned.select("cid", silhouette.alias("score"))
-    return scored.groupBy("cid").agg(F.expr("count(*) AS n"), F.expr("avg(score) AS silhouette"))
+    model = ModelBlocks(cluster_means(assigned, variance="var_pop(x) + var_pop(y)", n="count(*)"))
+    points = assigned.selectExpr("cid", "x", "y", "1L AS n")
+    schema = "cid long, x double, y double, n long, within double, beside double"
+    if model.is_whole:
+        measured = model.meet(points, _mean_squared_distances, schema)
+    else:
+        distinct = points.groupBy("cid", "x", "y").agg(F.expr("count(*) AS n"))
+        by_block = model.meet(distinct, _mean_squared_distances, schema).groupBy(distinct.columns)
+        measured = by_block.agg(F.expr("min(within) AS within"), F.expr("min(beside) AS beside"))
+    score = "coalesce(try_divide(beside - within, greatest(within, beside)), 0)"
+    return measured.groupBy("cid").agg(
+        F.sum("n").alias("n"), F.expr(f"sum(n * {score}) / sum(n) AS silhouette")
+    )
+
+
+def _mean_squared_distances(
+    batches: Iterator[pa.RecordBatch], clusters: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """Add each point's mean squared distance `within` its cluster, and to the best one `beside` it.
+
+    Either is null if `clusters` offer no such points. The means in the point's own leaf of a k-d
+    tree bound the search, as a variance can only add to a distance.
+    """
+    cids, sizes = clusters["cid"].to_numpy(), clusters["n"].to_numpy()
+    means = columns_as_matrix(clusters.select(["x", "y"]))
+    variances = clusters["variance"].to_numpy()
+    tree = KdTree(means, _MEANS_PER_LEAF)
+
+    def best_other(spots: np.ndarray, own: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        members = tree.members[leaves]
+        squares = ((means[members] - spots[:, None]) ** 2).sum(axis=2) + variances[members]
+        is_other = (members >= 0) & (cids[members] != own[:, None])
+        return np.where(is_other, squares, np.inf).min(axis=1)
+
+    for batch in batches:
+        for first in range(0, len(batch), _POINTS_PER_SEARCH):
+            points = batch[first : first + _POINTS_PER_SEARCH]
+            own, spots = points["cid"].to_numpy(), columns_as_matrix(points.select(["x", "y"]))
+            beside = best_other(spots, own, tree.leaf_of(spots))
+            row, leaves = tree.leaves_within(spots, np.sqrt(beside))
+            np.minimum.at(beside, row, best_other(spots[row], own[row], leaves))
+
+            at = np.minimum(np.searchsorted(cids, own), len(cids) - 1)
+            to_all = ((means[at] - spots) ** 2).sum(axis=1) + variances[at]
+            within = to_all * sizes[at] / np.maximum(sizes[at] - 1, 1)
+            alone = (cids[at] != own) | (sizes[at] == 1)
+            points = points.append_column("within", pa.array(within, mask=alone))
+            yield points.append_column("beside", pa.array(beside, mask=np.isinf(beside)))
 
 
 def cluster_outliers(points: DataFrame, centroids: DataFrame, factor: float = 3) -> DataFrame:
