@@ -3,28 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from gridloom.functions.numeric import double_sql, uniform_sql
 from gridloom.operators.clustering.kmeans import fit
 from gridloom.operators.clustering.nearest import Codebook, usable_points
 from gridloom.operators.clustering.quality import cluster_tag_purity
 from gridloom.plans.joins import lookup
-from gridloom.plans.scratch import cached
+from gridloom.plans.ranking import with_position
+from gridloom.plans.scratch import cached, store
 
+# One training point in so many is held back to choose between the two sets of prototypes.
+_FOLDS = 5
+# The finer set must win by so many standard deviations of a fair coin.
+_SIGNIFICANCE = 3
 
-def learn_prototypes(training: DataFrame, max_prototypes: int = 1024, steps: int = 2) -> DataFrame:
-    """`(cid, x, y, tag, n, purity)`: k-means cells of the tagged points, with their commonest tag.
 
-    Voting within a cell outweighs the odd wrong tag. The number of prototypes grows more slowly
-    than the training set, so cells get both finer and better supported as it grows.
+def learn_prototypes(training: DataFrame, square: float = 10.0, steps: int = 2) -> DataFrame:
+    """`(cid, x, y, tag, n, purity)`: cells of the tagged points, with their commonest tag.
+
+    Voting within a cell outweighs the odd wrong tag. The cells are the occupied squares of a grid,
+    unless k-means cells do significantly better on held-back points. Those start from the squares
+    and from n ** 0.75 of the n points, so they get both finer and better supported as n grows.
     """
     tagged = usable_points(training).where("tag IS NOT NULL").select("point_id", "x", "y", "tag")
     with cached(tagged):
-        count = min(round(tagged.count() ** 0.75), max_prototypes)
-        drawn = tagged.orderBy(F.xxhash64("point_id")).limit(count)
-        cells = fit(tagged, Codebook(drawn.selectExpr("point_id AS cid", "x", "y")), steps)
-    votes = cluster_tag_purity(cells.assign(tagged))
-    return cells.frame.join(votes.selectExpr("cid", "top_tag AS tag", "n", "purity"), "cid")
+        is_held = f"pmod(xxhash64(point_id), {_FOLDS}) = 0"
+        known, held = tagged.where(f"NOT {is_held}"), tagged.where(is_held)
+        drawn = known.where(f"{uniform_sql('point_id', 1)} < {max(known.count(), 1) ** -0.25}")
+        centres = _square_centres(known, square)
+        cells = fit(known, _numbered(centres.union(drawn.select("x", "y"))), steps)
+        if not _beats(_voted(cells, known), _voted(_numbered(centres), known), held):
+            cells = _numbered(_square_centres(tagged, square))
+        return store(_voted(cells, tagged)).frame
 
 
 def classify(points: DataFrame, prototypes: DataFrame) -> DataFrame:
@@ -36,3 +46,30 @@ def classify(points: DataFrame, prototypes: DataFrame) -> DataFrame:
     tags = codebook.frame.select("cid", "predicted")
     predicted = lookup(codebook.assign(usable), tags, "cid", "left", rows=len(codebook))
     return predicted.select(*points.columns, "predicted")
+
+
+def _square_centres(points: DataFrame, square: float) -> DataFrame:
+    # Unlike floor(), this stays a double however large the coordinate is.
+    below = "if(rint({0}) > {0}, rint({0}) - 1, rint({0}))"
+    side = double_sql(square)
+    centres = [f"({below.format(f'{axis} / {side}')} + 0.5D) * {side} AS {axis}" for axis in "xy"]
+    return points.selectExpr(*centres).distinct()
+
+
+def _numbered(positions: DataFrame) -> Codebook:
+    """Numbered from the top right, so that a point on a border goes to the square that it opens."""
+    mirrored = with_position(positions.selectExpr("-x AS x", "-y AS y"), ["x", "y"], "cid")
+    return Codebook(mirrored.selectExpr("cid", "-x AS x", "-y AS y"))
+
+
+def _voted(cells: Codebook, tagged: DataFrame) -> DataFrame:
+    votes = cluster_tag_purity(cells.assign(tagged))
+    return cells.frame.join(votes.selectExpr("cid", "top_tag AS tag", "n", "purity"), "cid")
+
+
+def _beats(challenger: DataFrame, incumbent: DataFrame, held: DataFrame) -> bool:
+    """A sign test on the held-back points that just one of two prototype sets gets right."""
+    both = classify(classify(held, incumbent).withColumnRenamed("predicted", "before"), challenger)
+    gain = "(int(tag <=> predicted) - int(tag <=> before))"
+    lead, decided = both.selectExpr(f"coalesce(sum({gain}), 0)", f"count_if({gain} <> 0)").first()
+    return lead > _SIGNIFICANCE * decided**0.5

@@ -1,12 +1,16 @@
 """K-means on the rows of a sparse matrix whose columns are too many for dense centroids.
 
 The centroids are a table with one row per matrix column and one value `c<cid>` per centroid. A
-row's squared distance to a centroid is the centroid's squared length, corrected at the row's own
-cells, so only stored cells are ever touched.
+row's squared distance to a centroid is the sum of squared differences at its own cells, plus the
+centroid's squares elsewhere. Those are all its squares less the ones at the row's cells, so only
+stored cells are ever touched. Lest that difference cancel, large squares are cut into slices whose
+sums are exact.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,9 @@ from gridloom.plans.joins import RepeatedLookup
 from gridloom.plans.models import local_frame, model_rows
 from gridloom.plans.scratch import Stored, store
 
+# Rounding errors in a sum of up to this size are too small to matter.
+_HARMLESS_SUM = 2.0**12
+
 
 def kmeans_sparse_rows(cells: DataFrame, k: int = 8, steps: int = 5) -> DataFrame:
     """`(i, cid, cost)`: each row's nearest centroid after `steps` steps from the first `k` rows.
@@ -50,15 +57,30 @@ def _centroids(assigned_cells: DataFrame, sizes: dict[int, int]) -> Stored:
 
 
 def _nearest(cells: DataFrame, centroids: Stored) -> DataFrame:
-    cids = sorted(centroids.metrics, key=int)
-    corrections = [f"sum(v * (v - 2 * coalesce(c{cid}, 0))) AS d{cid}" for cid in cids]
-    options = [
-        f"struct({double_sql(centroids.metrics[cid])} + d{cid} AS cost, {cid}L AS cid)"
-        for cid in cids
-    ]
-    return (
-        cells.groupBy("i")
-        .agg(*map(F.expr, corrections))
-        .selectExpr("i", f"array_min(array({', '.join(options)})) AS best")
-        .selectExpr("i", "best.cid", "greatest(best.cost, 0) AS cost")
-    )
+    slices = {
+        cid: _slices(f"coalesce(c{cid} * c{cid}, 0)", centroids.metrics[cid], centroids.rows)
+        for cid in sorted(centroids.metrics, key=int)
+    }
+    sums = [f"sum({part})" for parts in slices.values() for part in parts]
+    totals = dict(zip(sums, centroids.frame.selectExpr(*sums).first()))
+    costs = []
+    for cid, parts in slices.items():
+        elsewhere = " + ".join(f"({double_sql(totals[f'sum({p})'])} - sum({p}))" for p in parts)
+        costs.append(F.expr(f"sum(pow(v - coalesce(c{cid}, 0), 2)) + abs({elsewhere}) AS d{cid}"))
+    options = ", ".join(f"struct(d{cid} AS cost, {cid}L AS cid)" for cid in slices)
+    best = cells.groupBy("i").agg(*costs).selectExpr("i", f"array_min(array({options})) AS best")
+    return best.select("i", "best.cid", "best.cost")
+
+
+def _slices(value: str, total: float, count: int) -> list[str]:
+    """Parts that add up to each of `count` values, which are not negative and sum to `total`.
+
+    All but the last are multiples of a unit so large that any sum of them fits a double exactly.
+    """
+    parts, rest = [], value
+    while _HARMLESS_SUM < total < math.inf:
+        unit = 2 * math.ulp(total)
+        remainder = f"({value} % {double_sql(unit)})"
+        parts.append(f"({rest} - {remainder})")
+        rest, total = remainder, unit * count
+    return [*parts, rest]
