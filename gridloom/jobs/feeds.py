@@ -34,13 +34,6 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     return top_per_group(updates.where(USABLE_UPDATE), ["i", "j"], latest, 1).drop("place")
 
 
-def changed_links(edges: DataFrame, changes: DataFrame) -> DataFrame:
-    """The `(src, dst)` links once the changes are applied, without a stored table."""
-    decided = deciding_changes(changes)
-    untouched = links(edges).distinct().join(decided, ["src", "dst"], "anti")
-    return untouched.union(decided.where("NOT deleted").select("src", "dst"))
-
-
 class _LatestWins:
     """A table whose rows remember the stamp of the change that decided them.
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.jobs.feeds import USABLE_UPDATE, MatrixTable
+from gridloom.jobs.feeds import USABLE_UPDATE, MatrixTable, deciding_changes
 from gridloom.operators.clustering.kmeans import cluster_partial_sums
 from gridloom.operators.clustering.nearest import assign_nearest
+from gridloom.operators.graph.repair import label_differences
+from gridloom.operators.graph.traversal import MAX_DEPTH
 from gridloom.operators.matrix.cells import to_cells
 from gridloom.operators.matrix.product import multiply_cells
 from gridloom.plans.concurrency import side_by_side
-from gridloom.plans.scratch import scratch_scope, store
+from gridloom.plans.scratch import scratch_scope, store, store_result
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.snapshots import Snapshots
 from gridloom.sources.tables import MATRIX_SCHEMA
@@ -23,16 +27,19 @@ class LabelTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "id long, label long, depth int", ["id"])
 
-    def refresh(self, labels: DataFrame) -> DataFrame:
-        """Make the table equal `labels`, and return the vertices that differed.
+    def refresh(
+        self, edges: DataFrame, changes: DataFrame, max_depth: int = MAX_DEPTH
+    ) -> DataFrame:
+        """Follow a feed of `changes` to the graph `edges`, and return the vertices that differ.
 
         The result is `(id, old_label, old_depth, new_label, new_depth)`, null where unreached.
         """
-        old = self.read().toDF("id", "old_label", "old_depth")
-        compared = old.join(labels.select(self.columns), "id", "full")
-        differences = store(compared.where("NOT (old_label <=> label AND old_depth <=> depth)"))
-        self.upsert(differences.frame, remove_where="label IS NULL")
-        return differences.frame.withColumnsRenamed({"label": "new_label", "depth": "new_depth"})
+        deciding = deciding_changes(changes)
+        compare = partial(label_differences, self.read(), edges, deciding, max_depth)
+        differences = store_result(edges.sparkSession, compare).frame
+        current = differences.withColumnsRenamed({"new_label": "label", "new_depth": "depth"})
+        self.upsert(current, remove_where="label IS NULL")
+        return differences
 
 
 class ProductTable:

@@ -20,12 +20,15 @@ from gridloom.operators.graph.edges import (
     neighbor_pairs,
     with_group_figures,
 )
-from gridloom.operators.graph.fragments import fragment_components
+from gridloom.operators.graph.traversal import layer_by_layer
 from gridloom.plans.joins import lookup
-from gridloom.plans.limits import max_model_rows
-from gridloom.plans.scratch import Stored, store, store_all
+from gridloom.plans.scratch import Stored, store
 
 _ROUNDS_PER_SHORTCUT = 3
+# Most of a giant component lies within so many hops of its best-connected vertex.
+_CORE_DEPTH = 7
+# Trimming goes on for as long as it leaves no more than this share of the links.
+_WORTH_TRIMMING = 0.8
 # The ranks that a vertex has just learned and has yet to pass on; null where nothing changed.
 _NEWS = ("new_up", "new_down")
 
@@ -34,85 +37,117 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Components ignoring direction, each named by its smallest id.
 
     Every vertex joins the lowest rank around it, and the graph is contracted accordingly
-    (Bögeholz et al., 2020). After a logarithmic number of ever smaller rounds, a fragment is left.
+    (Bögeholz et al., 2020). After a logarithmic number of ever smaller rounds, no link is left.
     """
-    limit = max_model_rows(edges.sparkSession)
     pairs, remaining, merges = edges.selectExpr("src", "coalesce(dst, src) AS dst"), None, []
     lowest = F.expr("min(least(xxhash64(src), xxhash64(dst))) AS piece")
-    while remaining is None or 2 * remaining.rows > limit:
+    while remaining is None or remaining.rows:
         merges.append(store(both_ways(pairs).groupBy(F.expr("src AS id")).agg(lowest)))
         ends = at_both_ends(pairs, merges[-1].frame, rows=merges[-1].rows)
         contracted = neighbor_pairs(ends.selectExpr("src_piece AS src", "dst_piece AS dst"))
         remaining = remaining.replace(contracted) if remaining else store(contracted)
         pairs = remaining.frame
+    remaining.discard()
 
-    fragment = both_ways(pairs).selectExpr("*", "0 AS fragment")
-    pieces, finished = store(fragment_components(fragment, 2 * remaining.rows)), "piece"
+    pieces, finished = merges.pop(), "piece"
     for merged in reversed(merges):
-        wholes = pieces.frame.toDF("piece", "whole")
+        # A piece that was finished early is ranked once more per later round, to keep names apart.
+        wholes, finished = pieces.frame.toDF("piece", "whole"), f"xxhash64({finished})"
         grown = lookup(merged.frame, wholes, "piece", "left", rows=pieces.rows)
         pieces = pieces.replace(grown.selectExpr("id", f"coalesce(whole, {finished}) AS piece"))
         merged.discard()
-        # A piece that was finished early is ranked once more per later round, to keep names apart.
-        finished = f"xxhash64({finished})"
     return _named_by_first_id(pieces.frame)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """Groups of vertices that all reach each other, each named by its smallest id.
 
-    Every vertex learns the lowest rank upstream and downstream of it. Where the two agree, they
-    name its component. Elsewhere, only links between vertices that agree in both can lie on a
-    cycle, so the graph falls into fragments. The large ones go through the same again.
+    The bulk of a giant component is found by a plain search and shrunk to one vertex. What is left
+    is trimmed, and every vertex learns the lowest rank upstream and downstream of it. Where the two
+    agree, they name its component. Elsewhere, only links between vertices that agree in both can
+    lie on a cycle, and those go through the same again until none is left.
     """
-    limit = max_model_rows(edges.sparkSession)
-    remaining = store(edges.where("src <> dst").select("src", "dst").distinct())
-    found = [all_vertices(edges).selectExpr("id", "bigint(NULL) AS piece")]
+    graph = edges.where("src <> dst").select("src", "dst")
+    core = store(_core(graph))
+    shrunk = at_both_ends(graph, core.frame, "left", rows=core.rows).selectExpr(
+        "coalesce(src_centre, src) AS src", "coalesce(dst_centre, dst) AS dst"
+    )
+    remaining, passable = _trimmed(store(shrunk.where("src <> dst").distinct()))
+    found = [core.frame.where("false").toDF("centre", "piece")]
     while remaining.rows:
-        ranks = _lowest_ranks(remaining.frame)
+        ranks = _lowest_ranks(remaining.frame, passable)
         found.append(ranks.frame.where("up = down").select("id", "up"))
-
-        # Two fragments whose hashes collide are merely handled together.
+        if not ranks.metrics["unresolved"]:
+            break
+        # Two parts whose hashes collide are merely handled together.
         unresolved = ranks.frame.where("up <> down").selectExpr("id", "xxhash64(up, down) AS part")
         ends = at_both_ends(remaining.frame, unresolved, rows=ranks.metrics["unresolved"])
-        inner = ends.where("src_part = dst_part").selectExpr("src", "dst", "src_part AS fragment")
-        kept = remaining.replace(inner)
-        large = store(kept.frame.groupBy("fragment").count().where(f"count > {limit}"))
-        in_small, in_large = (
-            lookup(kept.frame, large.frame, "fragment", how, rows=large.rows)
-            for how in ("anti", "semi")
-        )
-        solved, remaining = store_all(fragment_components(in_small, kept.rows), in_large)
-        found.append(solved.frame.selectExpr("id", "xxhash64(leader)"))
-        kept.discard()
-
-    own_or_found = F.expr("coalesce(min(piece), xxhash64(id)) AS piece")
-    pieces = reduce(DataFrame.union, found).groupBy("id").agg(own_or_found)
+        inner = ends.where("src_part = dst_part").select("src", "dst")
+        remaining, passable = _trimmed(remaining.replace(inner))
+
+    named = store(reduce(DataFrame.union, found))
+    members = lookup(all_vertices(edges), core.frame, "id", "left", rows=core.rows)
+    members = members.selectExpr("id", "coalesce(centre, id) AS centre")
+    pieces = lookup(members, named.frame, "centre", "left", rows=named.rows)
+    pieces = pieces.selectExpr("id", "coalesce(piece, xxhash64(centre)) AS piece")
     return _named_by_first_id(store(pieces).frame)
 
 
-def _lowest_ranks(links: DataFrame) -> Stored:
+def _ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, ahead)")
+
+
+def _passable(links: DataFrame) -> DataFrame:
+    """`(id, passages)` of the vertices with links both in and out. No other lies on a cycle."""
+    passages = F.expr("double(count_if(ahead)) * count_if(NOT ahead) AS passages")
+    return _ways(links).groupBy(F.expr("src AS id")).agg(passages).where("passages > 0")
+
+
+def _core(links: DataFrame) -> DataFrame:
+    """`(id, centre)`: the vertices a few hops both downstream and upstream of the busiest one.
+
+    Each layer of the two searches writes only the vertices that it finds.
+    """
+    busiest = _passable(links).orderBy(F.desc("passages"), "id").limit(1)
+    start = busiest.selectExpr("id", "explode(array(true, false)) AS onward", "id AS centre")
+    with Graph(_ways(links)) as graph:
+
+        def advance(frontier: Stored, settled: DataFrame, _: int) -> DataFrame:
+            heard = graph.send(frontier.frame, frontier.rows).where("ahead = onward")
+            return heard.select(start.columns).distinct().join(settled, ["id", "onward"], "anti")
+
+        reached = layer_by_layer(start, advance, _CORE_DEPTH)
+    return reached.groupBy("id", "centre").count().where("count = 2").drop("count")
+
+
+def _trimmed(links: Stored) -> tuple[Stored, Stored]:
+    """The links less most that cannot lie on a cycle, and a table with all their vertices."""
+    while True:
+        passable = store(
+            _passable(links.frame),
+            changed="count(*)",
+            mask="xxhash64(max_by(id, passages)) ^ shiftleft(1L, 63)",
+        )
+        inner = at_both_ends(links.frame, passable.frame.select("id"), rows=passable.rows)
+        before, links = links.rows, links.replace(inner.select("src", "dst"))
+        if not 0 < links.rows <= _WORTH_TRIMMING * before:
+            return links, passable
+        passable.discard()
+
+
+def _lowest_ranks(links: DataFrame, passable: Stored) -> Stored:
     """`(id, up, down)`: the hashes of the lowest-ranked vertex upstream and downstream.
 
-    Only vertices with links both in and out take part. Ranks are the hashes, masked so that the
-    best-connected vertex has the lowest; it most likely lies in the giant component, which is then
-    settled by this one pass.
+    Ranks are the hashes, masked so that the best-connected vertex has the lowest; it most likely
+    lies in the largest component, which is then settled by this one pass.
     """
-    ways = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, ahead)")
-    passages = F.expr("double(count_if(ahead)) * count_if(NOT ahead) AS passages")
-    passable = store(
-        ways.groupBy(F.expr("src AS id")).agg(passages).where("passages > 0"),
-        changed="count(*)",
-        unresolved="count(*)",
-        mask="xxhash64(max_by(id, passages)) ^ shiftleft(1L, 63)",
-    )
     mask = f"bigint('{passable.metrics['mask']}')"
     rank = f"xxhash64(id) ^ {mask}"
     state = passable.select("id", *[f"{rank} AS {name}" for name in ("up", "down", *_NEWS)])
 
     changed = f"coalesce({', '.join(_NEWS)}) IS NOT NULL"
     figures = {"changed": f"count_if({changed})", "unresolved": "count_if(up <> down)"}
-    with Graph(ways) as graph:
+    with Graph(_ways(links)) as graph:
         for done in count(1):
             if not state.metrics["changed"]:
                 break

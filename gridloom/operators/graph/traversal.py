@@ -33,45 +33,9 @@ def spread_labels(
     with Graph(edges) as graph:
 
         def advance(frontier: Stored, settled: DataFrame, _: int) -> DataFrame:
-            return _first_arrivals(expand_neighbors(frontier.frame, graph, frontier.rows), settled)
+            return first_arrivals(expand_neighbors(frontier.frame, graph, frontier.rows), settled)
 
-        return _layer_by_layer(seed_labels(seeds), advance, max_depth)
-
-
-def improved_labels(
-    labels: DataFrame,
-    edges: DataFrame,
-    new_edges: DataFrame,
-    seeds: DataFrame,
-    max_depth: int = MAX_DEPTH,
-) -> DataFrame:
-    """The rows of `spread_labels` that change when `new_edges` and some of the `seeds` are added.
-
-    `labels` is the earlier result, and `edges` the whole graph, new edges included. Added links
-    can only improve a vertex, so the search starts at them and goes on only from what improved.
-    """
-    earlier = store(labels)
-    known = earlier.frame.selectExpr("id", "struct(depth, label) AS known")
-
-    def improving(candidates: DataFrame) -> DataFrame:
-        better = "known IS NULL OR struct(depth, label) < known"
-        return candidates.join(known, "id", "left").where(better).drop("known")
-
-    with Graph(new_edges) as additions:
-        senders = earlier.frame.where(f"depth < {max_depth}")
-        offered = expand_neighbors(senders, additions, earlier.rows)
-        best = offered.groupBy("id", "depth").agg(F.expr("min(label) AS label"))
-        waiting = store(improving(best), deepest="coalesce(max(depth), 0)")
-
-    with Graph(edges) as graph:
-
-        def advance(frontier: Stored, settled: DataFrame, depth: int) -> DataFrame:
-            offers = expand_neighbors(frontier.frame, graph, frontier.rows)
-            due = waiting.frame.where(f"depth = {depth}")
-            return improving(_first_arrivals(offers.unionByName(due), settled))
-
-        start = improving(seed_labels(seeds))
-        return _layer_by_layer(start, advance, max_depth, waiting.metrics["deepest"])
+        return layer_by_layer(seed_labels(seeds), advance, max_depth)
 
 
 def seed_paths(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -97,7 +61,7 @@ def seed_paths(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPTH) -
             )
 
         start = seed_labels(seeds).selectExpr("*", "bigint(NULL) AS parent", "array(id) AS path")
-        return _layer_by_layer(start, advance, max_depth)
+        return layer_by_layer(start, advance, max_depth)
 
 
 def seed_distances(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -125,19 +89,19 @@ def seed_distances(edges: DataFrame, seeds: DataFrame, max_depth: int = MAX_DEPT
                 .where("mask <> 0")
             )
 
-        arrivals = _layer_by_layer(bits.selectExpr("*", "0 AS depth"), advance, max_depth)
+        arrivals = layer_by_layer(bits.selectExpr("*", "0 AS depth"), advance, max_depth)
     owners = arrivals.where("depth = 0").selectExpr("id AS seed", "word", "mask AS bit")
     decoded = lookup(arrivals, owners, "word", rows=owners.count()).where("mask & bit <> 0")
     return decoded.select("seed", "id", "depth")
 
 
-def _first_arrivals(offers: DataFrame, settled: DataFrame) -> DataFrame:
+def first_arrivals(offers: DataFrame, settled: DataFrame) -> DataFrame:
     """The smallest of one depth's offers, for each vertex that is not settled yet."""
     best = offers.groupBy("id").agg(F.expr("min(label) AS label"), F.expr("min(depth) AS depth"))
     return best.join(settled, "id", "anti")
 
 
-def _layer_by_layer(
+def layer_by_layer(
     start: DataFrame,
     advance: Callable[[Stored, DataFrame, int], DataFrame],
     max_depth: int | None,

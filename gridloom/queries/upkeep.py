@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.jobs.feeds import LinkTable, MatrixTable, changed_links
+from gridloom.jobs.feeds import LinkTable, MatrixTable
 from gridloom.jobs.refresh import ClusterTotals, LabelTable, ProductTable
 from gridloom.operators.graph.traversal import spread_labels
-from gridloom.plans.concurrency import side_by_side
-from gridloom.plans.scratch import scratch_folder, store
+from gridloom.plans.scratch import scratch_folder
 from gridloom.queries import inputs
 from gridloom.sources.tables import load_table
 
@@ -35,14 +34,9 @@ def graph_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices whose stored label or depth had to be updated for the changed links."""
     edges, seeds = inputs.edges_and_seeds(spark, data_dir)
-    changed = changed_links(edges, load_table(spark, data_dir, "edge_changes"))
     table = LabelTable(spark, scratch_folder(spark, "labels"))
-    _, labels = side_by_side(
-        spark,
-        lambda: table.create(spread_labels(edges, seeds)),
-        lambda: spread_labels(store(changed).frame, seeds),
-    )
-    return table.refresh(labels)
+    table.create(spread_labels(edges, seeds))
+    return table.refresh(edges, load_table(spark, data_dir, "edge_changes"))
 
 
 def matrix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

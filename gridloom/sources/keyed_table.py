@@ -1,26 +1,43 @@
-"""A Parquet table that takes upserts without being rewritten."""
+"""Parquet tables that take deliveries without being rewritten, and are read bucket by bucket."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridloom import folders
 from gridloom.plans.joins import lookup
+from gridloom.plans.limits import table_buckets
 from gridloom.plans.scratch import Stored
 from gridloom.sources.snapshots import Snapshots
 
 _MARKS = "_removed boolean, _version long"
+_BUCKET_FOLDER = re.compile(r"bucket_of_(\d+)=(\d+)")
+# With so many different keys for each bucket, none is left out and it does not pay to look.
+_KEYS_TO_FILL_BUCKETS = 8
+
+
+@dataclass
+class _Bucket:
+    """The live folders of a bucket: its last full `base`, and the `changes` written since."""
+
+    base: str | None = None
+    changes: list[str] = field(default_factory=list)
 
 
 class KeyedTable:
-    """One row per key, kept as a full `base` snapshot and the `changes` written since.
+    """One row per key, in buckets by a hash of the first key column and sorted within each file.
 
     An upsert writes only its own rows, and becomes visible whole or not at all. Readers see the
-    newest row of each key. After `compact_every` upserts a new base is written; the folders that
-    it supersedes are no longer read, and are left for its owner to clear.
+    newest row of each key, and a lookup opens only the buckets of its keys. A bucket that has had
+    `compact_every` upserts gets a new base; the folders that it supersedes are no longer read, and
+    are left for the table's owner to clear. The number of buckets is fixed by the first rows
+    written.
     """
 
     def __init__(
@@ -33,14 +50,18 @@ class KeyedTable:
     ):
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
+        self._spark = spark
         self._compact_every = compact_every
-        self._bases = Snapshots(spark, path, "base", schema)
+        self._bases = Snapshots(spark, path, "base", f"{schema}, {_MARKS}")
         self._changes = Snapshots(spark, path, "changes", f"{schema}, {_MARKS}")
+        self._bucket_count = table_buckets(spark)
+        self._buckets: dict[int, _Bucket] = {}
+        self._last_write: tuple[int, bool] | None = None
 
     def version(self) -> int | None:
         """The number of the last write, or None if the table was never written."""
-        written = [self._bases.latest(), self._changes.latest()]
-        return max((number for number in written if number is not None), default=None)
+        self._catch_up()
+        return self._last_write and self._last_write[0]
 
     def has_version(self, version: int) -> bool:
         """Whether the write of that number, or a later one, is complete."""
@@ -49,15 +70,15 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the starting rows, unless an earlier run already has."""
-        if self.version() is None:
-            self._bases.save(rows.select(self.columns), 0)
+        self.upsert(rows, version=0)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(lambda part: part)
+        self._catch_up()
+        return self._current(self._buckets)
 
     def matching(self, wanted: Stored, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a `wanted` row in the key columns `on`.
+        """The current rows that agree with a `wanted` row in the leading key columns `on`.
 
         `wanted` must be distinct in them. If it is small, the rows are picked out during the scan
         and the table is not shuffled.
@@ -66,9 +87,19 @@ class KeyedTable:
         # A whole key is unique, so there is no need to search the table for hot ones.
         even = keys if list(on) == self.keys else None
         return self._current(
-            lambda part: lookup(part, keys, on, "semi", rows=wanted.rows, skewed_like=even)
+            self._buckets_of(wanted, on),
+            lambda part: lookup(part, keys, on, "semi", rows=wanted.rows, skewed_like=even),
         )
 
+    def around(self, wanted: Stored) -> DataFrame:
+        """All rows ever set in the buckets of the distinct `wanted` values of the first key column.
+
+        Nothing is merged, so it suits a table whose rows never change and may be seen twice.
+        """
+        buckets = [self._buckets[number] for number in self._buckets_of(wanted, self.keys[:1])]
+        paths = [path for bucket in buckets for path in (bucket.base, *bucket.changes) if path]
+        return self._bases.read(*paths).where("NOT _removed").select(self.columns)
+
     def upsert(
         self, rows: DataFrame, remove_where: str = "false", version: int | None = None
     ) -> None:
@@ -77,31 +108,77 @@ class KeyedTable:
         A stream passes its batch number as `version`, so that a replay is not applied again.
         """
         current = self.version()
-        if current is None:
-            self._bases.save(rows.where(f"NOT ({remove_where})").select(self.columns), version or 0)
-            return
-        version = current + 1 if version is None else version
-        if version <= current:
+        if version is None:
+            version = 0 if current is None else current + 1
+        if self.has_version(version):
             return
         marks = (f"{remove_where} AS _removed", f"{version}L AS _version")
-        self._changes.save(rows.selectExpr(*self.columns, *marks), version)
-        if version - self._bases.latest() >= self._compact_every:
-            self._bases.save(self.read(), version)
-
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        compacted = self._bases.latest()
-        if compacted is None:
-            return self._bases.read()
-        base = narrow(self._bases.load(compacted))
-        upserts = self.version() - compacted
+        series = self._bases if current is None else self._changes
+        self._write(series, rows.selectExpr(*self.columns, *marks), version)
+
+        due = [n for n, own in self._buckets.items() if len(own.changes) >= self._compact_every]
+        if due:
+            # The last removals stay, so that an emptied bucket still gets a folder.
+            self._write(self._bases, self._merged(due, lambda part: part), version)
+
+    def _write(self, series: Snapshots, marked: DataFrame, version: int) -> None:
+        """A large bucket is spread over many tasks and files."""
+        bucket = f"bucket_of_{self._bucket_count}"
+        dealt = marked.withColumn(bucket, F.expr(self._bucket_sql())).hint("rebalance", bucket)
+        writer = dealt.sortWithinPartitions(bucket, *self.keys).write.partitionBy(bucket)
+        writer.options(**folders.MARK_COMPLETE).parquet(series.new_path(version))
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Enter the writes that have completed since the last look. A base follows its upsert."""
+        last, writes = self._last_write, []
+        for is_base, series in (False, self._changes), (True, self._bases):
+            for version, path in series.newest_first():
+                if last is not None and (version, is_base) <= last:
+                    break
+                writes.append((version, is_base, path))
+        for version, is_base, path in sorted(writes):
+            names = map(_BUCKET_FOLDER.fullmatch, folders.child_names(self._spark, path))
+            for name in filter(None, names):
+                self._bucket_count, number = map(int, name.groups())
+                if is_base:
+                    self._buckets[number] = _Bucket(f"{path}/{name[0]}")
+                else:
+                    self._buckets.setdefault(number, _Bucket()).changes.append(f"{path}/{name[0]}")
+            self._last_write = version, is_base
+
+    def _bucket_sql(self) -> str:
+        return f"pmod(xxhash64(string({self.keys[0]})), {self._bucket_count})"
+
+    def _buckets_of(self, wanted: Stored, on: Sequence[str]) -> Collection[int]:
+        self._catch_up()
+        plenty = len(on) == 1 and wanted.rows > _KEYS_TO_FILL_BUCKETS * self._bucket_count
+        if plenty or not self._buckets:
+            return self._buckets
+        touched = wanted.frame.selectExpr(self._bucket_sql()).distinct().collect()
+        return self._buckets.keys() & {number for (number,) in touched}
+
+    def _current(
+        self, numbers: Collection[int], narrow: Callable[[DataFrame], DataFrame] = lambda part: part
+    ) -> DataFrame:
+        return self._merged(numbers, narrow).where("NOT _removed").select(self.columns)
+
+    def _merged(
+        self, numbers: Collection[int], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The newest marked row of each key in some buckets, less the removals of earlier bases."""
+        buckets = [self._buckets[number] for number in numbers]
+        bases = [bucket.base for bucket in buckets if bucket.base]
+        base = narrow(self._bases.read(*bases).where("NOT _removed"))
+        upserts = max((len(bucket.changes) for bucket in buckets), default=0)
         if upserts == 0:
-            return base.select(self.columns)
+            return base
 
-        newest = changes = narrow(self._changes.load_all(after=compacted))
+        paths = [path for bucket in buckets for path in bucket.changes]
+        newest = changes = narrow(self._changes.read(*paths))
         if upserts > 1:
             values = [name for name in changes.columns if name not in self.keys]
             newest = changes.groupBy(self.keys).agg(
                 *[F.expr(f"max_by({name}, _version) AS {name}") for name in values]
             )
-        changed = newest.where("NOT _removed").select(self.columns)
-        return changed.unionByName(base.join(changes, self.keys, "anti"))
+        return newest.unionByName(base.join(changes, self.keys, "anti"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom import folders
 from gridloom.plans.limits import shuffle_partitions
+from gridloom.plans.ranking import ROW_BITS
 from gridloom.plans.scratch import store
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,9 @@ LINE_ORDER = ("file", "split_start", "serial")
 REJECTED = "if(valid, NULL, struct(file, line)) AS rejected"
 REJECTED_SCHEMA = "file string, line string"
 
+# Readers drop a byte order mark at the start of a file, so a line that has one needs a second.
+BYTE_ORDER_MARK = "\ufeff"
+
 # Part files are numbered with five digits; beyond that, their names no longer sort in order.
 _MAX_ORDERED_FILES = 100_000
 
@@ -91,7 +95,14 @@ def write_lines(frame: DataFrame, line: str, path: str, order_by: Sequence[str]
     if order_by and shuffle_partitions(frame.sparkSession) > _MAX_ORDERED_FILES:
         frame = frame.repartitionByRange(_MAX_ORDERED_FILES, *order_by)
     ordered = frame.orderBy(*order_by) if order_by else frame
-    ordered.selectExpr(line).write.options(**folders.MARK_COMPLETE).text(path)
+    lines = ordered.selectExpr(f"{line} AS line", "monotonically_increasing_id() AS serial")
+    guarded = f"if(serial % {2**ROW_BITS} = 0, {mark_kept_sql('line')}, line)"
+    lines.selectExpr(guarded).write.options(**folders.MARK_COMPLETE).text(path)
+
+
+def mark_kept_sql(line: str) -> str:
+    """What to write at the start of a file for it to be read back as `line`."""
+    return f"if(startswith({line}, '{BYTE_ORDER_MARK}'), '{BYTE_ORDER_MARK}' || {line}, {line})"
 
 
 def joined_sql(columns: Sequence[str], separator: str = ",") -> str:

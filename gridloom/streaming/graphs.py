@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridloom.jobs.feeds import USABLE_CHANGE
 from gridloom.jobs.refresh import LabelTable
+from gridloom.operators.graph.edges import links
+from gridloom.operators.graph.labels import seed_labels
+from gridloom.operators.graph.repair import improved_labels, offers_along
 from gridloom.operators.graph.seeds import listed_seeds
-from gridloom.operators.graph.traversal import MAX_DEPTH, improved_labels
-from gridloom.plans.joins import lookup
-from gridloom.plans.scratch import store
+from gridloom.operators.graph.traversal import MAX_DEPTH
+from gridloom.plans.scratch import Stored, store
 from gridloom.sources.keyed_table import KeyedTable
-from gridloom.sources.snapshots import Snapshots
 from gridloom.streaming.inbox import each_batch
 
 
@@ -21,12 +22,12 @@ class LinkStates:
     """Keeps `(src, dst, present, change_id, changes)` for every link that a change has named.
 
     A link is decided by its latest change, whenever that arrives. A redelivery must be recognised
-    for ever, so the changes seen are logged to Parquet rather than held in executor state.
+    for ever, so the ids seen are logged to a keyed table rather than held in executor state.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         change = "src long, dst long, changed_at timestamp_ntz, change_id long, deleted boolean"
-        self._log = Snapshots(spark, f"{path}/log", "batch", change)
+        self._log = KeyedTable(spark, f"{path}/log", "change_id long, batch long", ["change_id"])
         self._links = KeyedTable(spark, f"{path}/links", f"{change}, changes long", ["src", "dst"])
         self._path = path
 
@@ -44,9 +45,10 @@ class LinkStates:
         if self._links.has_version(batch):
             return
         arrived = store(changes.distinct())
-        logged, ids = self._log.load_all(), arrived.frame.select("change_id")
-        seen = lookup(logged, ids, "change_id", "semi", rows=arrived.rows, skewed_like=ids)
-        unseen = self._log.save_once(arrived.frame.join(seen, "change_id", "anti"), batch)
+        # What an interrupted attempt at this batch has logged is still to be applied.
+        seen = self._log.matching(arrived, ["change_id"]).where(f"batch < {batch}")
+        unseen = store(arrived.frame.join(seen, "change_id", "anti")).frame
+        self._log.upsert(unseen.selectExpr("change_id", f"{batch}L AS batch"), version=batch)
         touched = store(unseen.select("src", "dst").distinct())
         states = (
             self._links.matching(touched, ["src", "dst"])
@@ -63,12 +65,14 @@ class LinkStates:
 class VertexLabels:
     """Keeps `(id, label, depth)` right for all the links that have arrived so far.
 
-    A `listed` id becomes a seed once it is declared. Each batch searches only from its own links.
+    A `listed` id becomes a seed once it is declared. Each batch searches only from its own links,
+    and opens only those buckets of the stored links and labels that its search gets to.
     """
 
     def __init__(self, listed: DataFrame, path: str, max_depth: int = MAX_DEPTH):
-        self._edges = Snapshots(listed.sparkSession, f"{path}/edges", "batch", "src long, dst long")
-        self._labels = LabelTable(listed.sparkSession, f"{path}/labels")
+        spark = listed.sparkSession
+        self._links = KeyedTable(spark, f"{path}/links", "src long, dst long", ["src", "dst"])
+        self._labels = LabelTable(spark, f"{path}/labels")
         self._listed = listed
         self._max_depth = max_depth
         self._path = path
@@ -84,7 +88,16 @@ class VertexLabels:
     def _extend(self, edges: DataFrame, batch: int) -> None:
         if self._labels.has_version(batch):
             return
-        arrived = self._edges.save_once(edges, batch)
-        graph, seeds = self._edges.load_all(), listed_seeds(arrived, self._listed)
-        improved = improved_labels(self.read(), graph, arrived, seeds, self._max_depth)
+        arrived = store(edges.distinct()).frame
+        self._links.upsert(links(arrived), version=batch)
+        senders = store(arrived.selectExpr("src AS id").distinct())
+        offers = offers_along(links(arrived), self._labels_of(senders), senders.rows)
+        offers = offers.union(seed_labels(listed_seeds(arrived, self._listed)))
+        improved = improved_labels(offers, self._labels_of, self._links_from, self._max_depth)
         self._labels.upsert(improved, version=batch)
+
+    def _labels_of(self, vertices: Stored) -> DataFrame:
+        return self._labels.matching(vertices, ["id"])
+
+    def _links_from(self, vertices: Stored) -> DataFrame:
+        return self._links.around(vertices.select("id AS src"))

@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from gridloom import folders
 from gridloom.plans.scratch import scratch_folder, scratch_scope
-from gridloom.sources.keyed_table import KeyedTable
-from gridloom.sources.text import with_origin
+from gridloom.sources.text import with_origin, write_lines
 
 
 def stream_rows(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
@@ -48,12 +47,14 @@ def backfill(
     spark, schema = history.sparkSession, history.schema
     folder = scratch_folder(spark, "backfill")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    waves = history.withColumn("wave", F.expr(wave)).write.partitionBy("wave")
-    waves.save(waiting, "text" if as_text else "parquet")
+    history.withColumn("wave", F.expr(wave)).write.partitionBy("wave").parquet(waiting)
 
     names = [name for name in folders.child_names(spark, waiting) if name.startswith("wave=")]
     for number in sorted(int(name.removeprefix("wave=")) for name in names):
-        folders.publish(spark, f"{waiting}/wave={number}", f"{inbox}/wave-{number}")
+        delivery = f"{waiting}/wave={number}"
+        if as_text:
+            write_lines(spark.read.schema(schema).parquet(delivery), "line", f"{delivery}.txt")
+        folders.publish(spark, f"{delivery}.txt" if as_text else delivery, f"{inbox}/wave-{number}")
         stream = stream_lines(spark, inbox) if as_text else stream_rows(spark, inbox, schema)
         run_available(writer(stream))
 
@@ -72,16 +73,3 @@ def each_batch(
 
     writer = stream.writeStream.foreachBatch(handle_and_tidy)
     return writer.option("checkpointLocation", f"{path}/progress")
-
-
-def upsert_each_batch(aggregated: DataFrame, path: str, table: KeyedTable) -> DataStreamWriter:
-    """A writer that upserts the rows of a streaming aggregation into `table` as they change."""
-
-    def upsert(changed: DataFrame, batch: int) -> None:
-        if table.has_version(batch):
-            # A replayed batch still has to be computed, or its state would not be saved.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, version=batch)
-
-    return each_batch(aggregated, path, upsert).outputMode("update")

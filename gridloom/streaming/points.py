@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridloom.functions.numeric import euclidean_distance
-from gridloom.operators.clustering.kmeans import cluster_means
+from gridloom.operators.clustering.kmeans import cluster_means, cluster_partial_sums
 from gridloom.operators.clustering.nearest import Codebook, usable_points
 from gridloom.plans.concurrency import side_by_side
-from gridloom.plans.limits import MAX_MODEL_ROWS
-from gridloom.plans.models import model_rows
-from gridloom.plans.scratch import cached
+from gridloom.plans.scratch import cached, store
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.points import parse_points
 from gridloom.sources.snapshots import Snapshots
 from gridloom.sources.text import REJECTED, REJECTED_SCHEMA
-from gridloom.streaming.inbox import each_batch, upsert_each_batch
+from gridloom.streaming.inbox import each_batch
 
 
 class PointAssigner:
@@ -55,28 +54,38 @@ class PointAssigner:
 class DailyClusters:
     """Keeps `(seen_on, cid, n, x, y, drift)`: each cluster's size and mean per day of `seen_at`.
 
-    There is no watermark, so no point is ever too late. The state is one row per day and cluster.
+    There is no watermark, so no point is ever too late. Each batch adds its sums to those stored
+    for the days and clusters that it touches, and the job has no other state.
     """
 
     def __init__(self, centroids: DataFrame, path: str):
-        schema = "seen_on date, cid long, n long, x double, y double, drift double"
+        schema = (
+            "seen_on date, cid long, centroid_x double, centroid_y double,"
+            " sum_x double, sum_y double, n long"
+        )
         self._days = KeyedTable(centroids.sparkSession, f"{path}/days", schema, ["seen_on", "cid"])
         self._codebook = Codebook.required(centroids)
         self._path = path
-        if not self._codebook.is_local:
-            raise ValueError(f"too many centroids to join to a stream; see {MAX_MODEL_ROWS}")
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """The job over a stream of `(x, y, seen_at)` rows."""
-        dated = usable_points(points).where("seen_at IS NOT NULL")
-        assigned = self._codebook.assign(dated.selectExpr("x", "y", "date(seen_at) AS seen_on"))
-        days = cluster_means(assigned, ["seen_on", "centroid_x", "centroid_y"], n="count(*)")
-        report = days.withColumn("drift", euclidean_distance("x", "y", "centroid_x", "centroid_y"))
-        return upsert_each_batch(report, self._path, self._days)
+        dated = usable_points(points).selectExpr("x", "y", "date(seen_at) AS seen_on")
+        return each_batch(dated.where("seen_on IS NOT NULL"), self._path, self._add)
 
     def read(self) -> DataFrame:
         """The days and clusters so far."""
-        return self._days.read()
+        means = self._days.read().selectExpr("*", "sum_x / n AS x", "sum_y / n AS y")
+        drift = euclidean_distance("x", "y", "centroid_x", "centroid_y").alias("drift")
+        return means.select("seen_on", "cid", "n", "x", "y", drift)
+
+    def _add(self, points: DataFrame, batch: int) -> None:
+        if self._days.has_version(batch):
+            return
+        by = ["seen_on", "centroid_x", "centroid_y"]
+        arrived = store(cluster_partial_sums(self._codebook.assign(points), by))
+        both = self._days.matching(arrived, self._days.keys).unionByName(arrived.frame)
+        sums = [F.sum(name).alias(name) for name in ("sum_x", "sum_y", "n")]
+        self._days.upsert(both.groupBy("cid", *by).agg(*sums), version=batch)
 
 
 class FadingKMeans:
@@ -106,9 +115,9 @@ class FadingKMeans:
 
     def _follow(self, points: DataFrame, batch: int) -> None:
         with cached(points):
-            deliveries = model_rows(points.select("batch_no").distinct(), "deliveries")
+            deliveries = points.select("batch_no").distinct().orderBy("batch_no")
             last, model = self._models.latest(), Codebook(self.read())
-            for (delivery,) in sorted(deliveries):
+            for (delivery,) in deliveries.toLocalIterator():
                 if last is not None and delivery <= last:
                     self._check_replay(delivery, batch)
                     continue
