@@ -50,6 +50,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file whose name says something, and any folders above it."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def publish(spark: SparkSession, finished: str, target: str) -> None:
     """Move a finished folder to where its readers look, so that its files appear together."""
     system, origin = _locate(spark, finished)

@@ -11,8 +11,9 @@ from gridloom import folders
 from gridloom.operators.clustering import kmeans
 from gridloom.operators.clustering.nearest import Codebook
 from gridloom.plans.concurrency import side_by_side
+from gridloom.plans.scratch import outside_scope, scratch_scope
 from gridloom.sources.points import read_centroids, read_points, write_centroids
-from gridloom.sources.snapshots import Snapshots
+from gridloom.sources.snapshots import Snapshots, checksum
 from gridloom.sources.text import LENIENT, Screening, write_tuples
 
 # Centroid files list the new centroids by the position that each one started from.
@@ -27,8 +28,9 @@ def run_step(
     Returns `(cid, x, y)`.
     """
     folders.refuse_existing(spark, output)
-    inputs = _read_inputs(spark, points, centroids, screening.beside(output))
-    return _write_step(kmeans.kmeans_step(*inputs), output)
+    with scratch_scope(spark):
+        inputs = _read_inputs(spark, points, centroids, screening.beside(output))
+        return _write_step(kmeans.kmeans_step(*inputs), output)
 
 
 def run_combined_step(
@@ -39,8 +41,9 @@ def run_combined_step(
     Returns `(cid, x, y, n)`.
     """
     folders.refuse_existing(spark, output)
-    inputs = _read_inputs(spark, points, centroids, screening.beside(output))
-    return _write_step(kmeans.kmeans_step_combined(*inputs), output)
+    with scratch_scope(spark):
+        inputs = _read_inputs(spark, points, centroids, screening.beside(output))
+        return _write_step(kmeans.kmeans_step_combined(*inputs), output)
 
 
 def run_iterations(
@@ -56,8 +59,9 @@ def run_iterations(
     Returns `(cid, x, y)`.
     """
     folders.refuse_existing(spark, output)
-    inputs = _read_inputs(spark, points, centroids, screening.beside(output))
-    fitted = kmeans.kmeans_iterate(*inputs, steps)
+    with scratch_scope(spark):
+        inputs = _read_inputs(spark, points, centroids, screening.beside(output))
+        fitted = _kept(kmeans.kmeans_iterate(*inputs, steps)).frame
     write_tuples(fitted.select("x", "y"), output)
     return fitted
 
@@ -74,16 +78,16 @@ def run_chain(
     """Run single k-means steps, each from the centroid file that the last one wrote.
 
     The files go to `<output>/run-00001` and on, and the last of these folders is returned. With
-    `resume`, the runs that an earlier call finished are skipped.
+    `resume`, the runs that an earlier call finished are skipped; it must have had the same input.
     """
     if not resume:
         folders.refuse_existing(spark, output)
     files, screening = Snapshots(spark, output, "run"), screening.beside(output)
-    outstanding = range((files.latest() or 0) + 1, runs + 1)
-    if outstanding:
-        all_points = read_points(spark, points, screening)
-        for run in outstanding:
-            start = read_centroids(spark, files.path(run - 1) or centroids, screening)
+    with scratch_scope(spark):
+        all_points, first = _read_inputs(spark, points, centroids, screening)
+        files.claim(checksum(all_points), checksum(first))
+        for run in range((files.latest() or 0) + 1, runs + 1):
+            start = read_centroids(spark, files.path(run - 1), screening) if run > 1 else first
             _write_step(kmeans.kmeans_step(all_points, start), files.new_path(run))
     return files.path(runs) or centroids
 
@@ -99,6 +103,12 @@ def _read_inputs(
 
 
 def _write_step(step: DataFrame, output: str) -> DataFrame:
-    moved = Codebook(step)
+    moved = _kept(step)
     write_centroids(moved.for_writing, output, START_ORDER)
     return moved.frame.drop(*START_ORDER)
+
+
+def _kept(centroids: DataFrame) -> Codebook:
+    """The computed centroids, which outlive the scratch tables of their job."""
+    with outside_scope():
+        return Codebook(centroids)

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom import folders
 from gridloom.operators.matrix.product import matrix_multiply
-from gridloom.sources.matrices import read_matrix, write_matrix
+from gridloom.plans.scratch import scratch_scope
+from gridloom.sources.matrices import read_matrix, read_written_matrix, write_matrix
 
 
 def run_multiply(spark: SparkSession, left: str, right: str, output: str) -> DataFrame:
     """Multiply two sparse matrices and write the product as i,j,v lines.
 
-    Returns `(i, j, v)`, as read back from them.
+    Returns `(i, j, v)`, as read back from them. A cell that overflows is Infinity or NaN in both.
     """
     folders.refuse_existing(spark, output)
-    write_matrix(matrix_multiply(read_matrix(spark, left), read_matrix(spark, right)), output)
-    return read_matrix(spark, output)
+    with scratch_scope(spark):
+        write_matrix(matrix_multiply(read_matrix(spark, left), read_matrix(spark, right)), output)
+    return read_written_matrix(spark, output)

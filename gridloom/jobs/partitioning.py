@@ -14,14 +14,14 @@ from gridloom.operators.graph.labels import bfs_round, init_labels, partition_si
 from gridloom.operators.graph.seeds import first_k_seeds
 from gridloom.operators.graph.traversal import MAX_DEPTH, spread_labels
 from gridloom.plans.concurrency import side_by_side
-from gridloom.plans.scratch import observe, store
+from gridloom.plans.scratch import observe, scratch_scope, store
 from gridloom.sources.graphs import (
     read_adjacency_lines,
     read_partition_sizes,
     spread_edges,
     write_partition_sizes,
 )
-from gridloom.sources.snapshots import Snapshots
+from gridloom.sources.snapshots import Snapshots, checksum
 from gridloom.sources.tables import save_table
 from gridloom.sources.text import LENIENT, LINE_ORDER, Screening, read_tuples, write_tuples
 
@@ -63,29 +63,35 @@ def run_bfs_rounds(
 
     The state is stored at the start and after each round, in `<scratch>/round-00000` and on, until
     a round finds nothing new. With `resume`, the job carries on from the last complete round of an
-    earlier run on the same graph.
+    earlier run, and refuses one that had another graph or other seeds.
     """
     rounds = Snapshots(spark, scratch, "round", "id long, label long, depth int")
     stored = rounds.latest()
     if stored is not None and not resume:
         raise FileExistsError(f"{scratch} holds an earlier run; resume it or use another folder")
 
-    lines = read_adjacency_lines(spark, graph, screening.beside(scratch))
-    done = min(stored or 0, max_depth)
-    if stored is None:
-        state = rounds.save(init_labels(lines, first_k_seeds(lines, seed_lines, LINE_ORDER)), 0)
-    else:
-        state = rounds.load(done)
-
-    frontier_rows = seed_lines if stored is None else None
-    with Graph(spread_edges(lines)) as links:
-        for depth in range(done + 1, max_depth + 1):
-            advanced = bfs_round(state, links, depth, frontier_rows)
-            counted, figures = observe(advanced, frontier=f"count_if(depth = {depth})")
-            state = rounds.save(counted, depth)
-            frontier_rows = figures.get["frontier"]
-            if not frontier_rows:
-                break
+    with scratch_scope(spark):
+        lines = read_adjacency_lines(spark, graph, screening.beside(scratch))
+        seeds = first_k_seeds(lines, seed_lines, LINE_ORDER)
+        edges, *checksums = side_by_side(
+            spark,
+            lambda: spread_edges(lines),
+            lambda: checksum(lines.select("id", "neighbors")),
+            lambda: checksum(seeds),
+        )
+        rounds.claim(*checksums)
+        done = min(stored or 0, max_depth)
+        state = rounds.save(init_labels(lines, seeds), 0) if stored is None else rounds.load(done)
+
+        frontier_rows = seed_lines if stored is None else None
+        with Graph(edges) as links:
+            for depth in range(done + 1, max_depth + 1):
+                advanced = bfs_round(state, links, depth, frontier_rows)
+                counted, figures = observe(advanced, frontier=f"count_if(depth = {depth})")
+                state = rounds.save(counted, depth)
+                frontier_rows = figures.get["frontier"]
+                if not frontier_rows:
+                    break
     return state
 
 
@@ -102,10 +108,11 @@ def run_propagation(
     Returns `(label, size)`.
     """
     folders.refuse_existing(spark, output)
-    lines = read_adjacency_lines(spark, graph, screening.beside(output))
-    seeds = first_k_seeds(lines, seed_lines, LINE_ORDER)
-    reached = spread_labels(spread_edges(lines), seeds, rounds)
-    write_tuples(partition_sizes(with_unreached(reached, lines)), output)
+    with scratch_scope(spark):
+        lines = read_adjacency_lines(spark, graph, screening.beside(output))
+        seeds = first_k_seeds(lines, seed_lines, LINE_ORDER)
+        reached = spread_labels(spread_edges(lines), seeds, rounds)
+        write_tuples(partition_sizes(with_unreached(reached, lines)), output)
     return read_tuples(spark, output, "label long, size long")
 
 

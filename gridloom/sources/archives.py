@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.plans.scratch import scratch_folder
-from gridloom.sources.text import write_lines
+from gridloom.sources.text import mark_kept_sql, write_lines
 
 
 def restore_text(archive: DataFrame, keep_order: bool = False) -> str:
@@ -19,9 +19,12 @@ def restore_text(archive: DataFrame, keep_order: bool = False) -> str:
 
 
 def restore_text_by(archive: DataFrame, column: str) -> str:
-    """`restore_text` with one subfolder per value of a string column, which may be any text."""
+    """`restore_text` with one subfolder per value of a string column, which may be any text.
+
+    A line that starts with a byte order mark is read back with one or two, but never with none.
+    """
     path = f"{scratch_folder(archive.sparkSession, 'text')}/lines"
-    named = archive.selectExpr("line", f"'x' || hex({column}) AS {column}")
+    named = archive.selectExpr(mark_kept_sql("line"), f"'x' || hex({column}) AS {column}")
     named.write.partitionBy(column).text(path)
     return path
 

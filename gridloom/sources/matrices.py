@@ -32,3 +32,13 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
 def write_matrix(matrix: DataFrame, path: str) -> None:
     """Write `i,j,v` lines in any order, leaving null fields empty."""
     write_lines(matrix, joined_sql(["i", "j", "v"]), path)
+
+
+def read_written_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that `write_matrix` wrote, including values that overflowed to Infinity or NaN."""
+    lines = spark.read.text(path).selectExpr("split(value, ',') AS fields")
+    return lines.selectExpr(
+        "try_cast(fields[0] AS bigint) AS i",
+        "try_cast(fields[1] AS bigint) AS j",
+        "try_cast(fields[2] AS double) AS v",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -9,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom import folders
 from gridloom.plans.models import local_frame
+from gridloom.sources.text import InvalidInputError
+
+_INPUT_MARKER = "_input-"
+
+
+def checksum(frame: DataFrame) -> tuple[int, int]:
+    """The number of rows and a sum of their hashes, which do not depend on their order."""
+    rows, total = frame.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28, 0)))").first()
+    return rows, int(total or 0)
 
 
 class Snapshots:
@@ -24,6 +34,14 @@ class Snapshots:
         self._name = name
         self._schema = schema
 
+    def claim(self, *inputs: object) -> None:
+        """Note what the snapshots are computed from, and refuse a series begun from other input."""
+        marker = _INPUT_MARKER + hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]
+        for name in folders.child_names(self._spark, self._root):
+            if name.startswith(_INPUT_MARKER) and name != marker:
+                raise InvalidInputError(f"{self._root} was begun with other input or settings")
+        folders.leave_marker(self._spark, f"{self._root}/{marker}")
+
     def newest_first(self) -> Iterator[tuple[int, str]]:
         """The number and path of each complete snapshot, checked only as far as they are read."""
         pattern = re.compile(rf"{re.escape(self._name)}-(-?\d+)(\.\d+)?")
