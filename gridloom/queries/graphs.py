@@ -10,6 +10,7 @@ from gridloom.jobs.partitioning import export_partitions
 from gridloom.operators.graph import (
     communities,
     components,
+    cores,
     markov,
     partitions,
     spectral,
@@ -106,6 +107,11 @@ def graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.triangles(_edges(spark, data_dir))
 
 
+def graph_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's layer between the graph's loose fringe and its densest core."""
+    return cores.core_numbers(_edges(spark, data_dir))
+
+
 def graph_two_hop_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of two-hop walks between vertices, and whether they are linked already."""
     return structure.two_hop_walks(_edges(spark, data_dir))

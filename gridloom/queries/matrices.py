@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.functions.numeric import double_sql
 from gridloom.operators.clustering.sparse_rows import kmeans_sparse_rows
 from gridloom.operators.matrix import cells, columns, completion, product, profile, spectrum
+from gridloom.operators.matrix.least_squares import fullest_column, ridge_weights
 from gridloom.plans.concurrency import side_by_side
 from gridloom.plans.scratch import scratch_folder, store, store_all
 from gridloom.queries.inputs import matrix_cells, matrix_entries
@@ -100,6 +101,12 @@ def matrix_truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectrum.truncated_svd(matrix_cells(spark, data_dir))
 
 
+def matrix_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridge weights by which M's other columns best predict its fullest one."""
+    matrix = matrix_cells(spark, data_dir)
+    return ridge_weights(matrix, fullest_column(matrix))
+
+
 def matrix_row_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of every row of M after five steps from its first eight rows."""
     return kmeans_sparse_rows(matrix_cells(spark, data_dir))
