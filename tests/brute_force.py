@@ -69,6 +69,28 @@ def strong_components(edges: list[Edge]) -> list[tuple]:
     return [(vertex, min(group), len(group)) for vertex, group in groups.items()]
 
 
+def adjacency(edges: list[Edge]) -> tuple[np.ndarray, list[int]]:
+    """The symmetric 0-1 matrix of neighbours, and the sorted ids of its rows."""
+    ids = sorted(out_neighbors(edges))
+    place, linked = {vertex: n for n, vertex in enumerate(ids)}, np.zeros((len(ids), len(ids)))
+    for src, dst in edges:
+        if dst not in (None, src):
+            linked[place[src], place[dst]] = linked[place[dst], place[src]] = 1
+    return linked, ids
+
+
+def cores(edges: list[Edge]) -> list[tuple]:
+    """`(id, core, core_degree)`, by peeling off one layer after another."""
+    linked, ids = adjacency(edges)
+    inside, core = np.ones(len(ids), bool), np.zeros(len(ids), int)
+    while inside.any():
+        while (weak := inside & (linked @ inside <= core)).any():
+            inside &= ~weak
+        core += inside
+    degrees = (linked * (core >= core[:, None])).sum(axis=1).astype(int)
+    return list(zip(ids, core.tolist(), degrees.tolist()))
+
+
 def cut_share(edges: list[Edge], label: dict[int, int]) -> float:
     """The share of pairs of neighbours whose labels differ."""
     pairs = {frozenset(edge) for edge in edges if edge[1] is not None and edge[0] != edge[1]}

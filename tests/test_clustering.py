@@ -14,8 +14,10 @@ from gridloom.operators.clustering.mixture import gaussian_mixture
 from gridloom.operators.clustering.nearest import assign_nearest
 from gridloom.operators.clustering.prototypes import classify, learn_prototypes
 from gridloom.operators.clustering.sparse_rows import kmeans_sparse_rows
+from gridloom.plans.limits import MAX_MODEL_ROWS
 from tests import brute_force
 from tests.comparison import assert_rows
+from tests.settings import settings
 
 SLOW_TO_SETTLE = [0, 1, 2, 3, 10, math.nan, None]
 
@@ -75,11 +77,11 @@ def test_groups_are_fitted_apart(on_axis, start):
 
 @pytest.mark.usefixtures("huge_models")
 def test_equally_cheap_starts_are_decided_by_name(on_axis):
-    starts = on_axis([0, 9, 0, 9, math.nan], ["b", "b", "B", "B", "unusable"])
+    starts = on_axis([0, 9, 0, 9, 0, 2, 9, math.nan], [*"bbBBccc", "unusable"])
     report = many_models.compare_starts(
         on_axis([0, 2]), starts.withColumnRenamed("point_id", "cid"), by="tag", steps=1
     )
-    assert_rows(report, [("B", 2, 1, 2.0, True), ("b", 2, 1, 2.0, False)])
+    assert_rows(report, [("B", 2, 1, 2.0, True), ("b", 2, 1, 2.0, False), ("c", 3, 2, 0.0, True)])
 
 
 @pytest.mark.parametrize(
@@ -149,3 +151,67 @@ def test_sparse_rows_cluster_like_dense_ones(table):
     expected = zip(range(40), measured.argmin(1).tolist(), (measured.min(1) ** 2).tolist())
     fitted = kmeans_sparse_rows(table(cells, "i long, j long, v double"), k=3, steps=2)
     assert_rows(fitted, expected)
+
+
+@pytest.mark.parametrize("shared", [1e6, 1e9, 1e15])
+def test_a_large_shared_column_does_not_drown_the_differences_of_sparse_rows(table, shared):
+    cells = [*((i, 0, shared) for i in range(4)), (0, 1, 1), (1, 1, 5), (2, 1, 6)]
+    fitted = kmeans_sparse_rows(table(cells, "i long, j long, v double"), k=2, steps=1)
+    assert_rows(fitted, [(0, 0, 0.25), (1, 1, 0.25), (2, 1, 0.25), (3, 0, 0.25)])
+
+
+@pytest.mark.parametrize("far", [1e8, 1e12])
+def test_a_point_far_along_the_diagonal_ends_up_as_a_component_of_its_own(table, start, far):
+    near = np.random.default_rng(8).normal(size=(99, 2))
+    points = table([*near.tolist(), (far, far)], "x double, y double")
+    mixture = gaussian_mixture(points, start(-1, 1))
+    (var_x, cov_xy), (_, var_y) = (np.cov(near.T, bias=True) + 0.01 * np.eye(2)).tolist()
+    blob = (0, 0.99, *near.mean(axis=0).tolist(), var_x, var_y, cov_xy)
+    assert_rows(mixture, [blob, (1, 0.01, far, far, 0.01, 0.01, 0.0)])
+
+
+@pytest.mark.parametrize("job", ["silhouette", "mixture", "vectors"])
+def test_a_model_too_large_to_hold_gives_the_same_rows(spark, table, job):
+    spots = np.random.default_rng(9).normal(scale=4, size=(300, 2)).round().tolist()
+    points = table([(n, *at) for n, at in enumerate(spots)], "point_id long, x double, y double")
+    centroids = points.where("point_id < 40").withColumnRenamed("point_id", "cid")
+    embedded = points.selectExpr("point_id", "array(x, y) AS vector")
+    run = {
+        "silhouette": lambda: quality.cluster_silhouette(assign_nearest(points, centroids)),
+        "mixture": lambda: gaussian_mixture(points, centroids.where("cid < 5"), rounds=2),
+        "vectors": lambda: vectors.kmeans_vectors(
+            embedded, vectors.first_vectors(embedded, 5, "point_id"), steps=1
+        ),
+    }[job]
+    whole = run().collect()
+    with settings(spark, {MAX_MODEL_ROWS: "2"}):
+        assert_rows(run(), whole)
+
+
+def test_the_learned_start_never_loses_to_a_lucky_first_one(table):
+    blobs = 3.0 * np.array(divmod(np.arange(5000) % 100, 10)).T
+    spots = blobs + np.random.default_rng(10).normal(scale=0.6, size=blobs.shape)
+    rows = [(n, *spot) for n, spot in enumerate(spots.tolist())]
+    learned = sampling.kmeans_auto_start(table(rows, "point_id long, x double, y double")).collect()
+    bound = brute_force.cost(spots, brute_force.lloyd(spots, spots[:100]))
+    assert sum(row.cost for row in learned) <= bound * (1 + 1e-12)
+
+
+def test_a_tag_for_each_of_thousands_of_squares_is_learned_in_full(table):
+    random = np.random.default_rng(11)
+    spots, tags = random.uniform(-300, 300, (52_000, 2)), random.choice(list("abcdef"), (60, 60))
+    spots[-500:] = spots[-500:] // 10 * 10
+    rows = [(n, x, y, tags[int(x // 10), int(y // 10)]) for n, (x, y) in enumerate(spots.tolist())]
+    points = table(rows, "point_id long, x double, y double, tag string")
+    learned = learn_prototypes(points.where("point_id < 50000"))
+    assert classify(points.where("point_id >= 50000"), learned).where("tag <> predicted").isEmpty()
+
+
+def test_profile_outliers_and_representatives_of_a_lopsided_cluster(on_axis, start):
+    points, centroids = on_axis([1, -1, 0, 0, 10, None]), start(0, 99)
+    profile = [(0, 5, 2.0, 0.0, 16.4, 0.0, 0.0, 10.0, 102.0), (1, 0, *[None] * 7)]
+    assert_rows(quality.cluster_profile(points, centroids), profile)
+    outliers = quality.cluster_outliers(points, centroids, factor=2)
+    assert_rows(outliers.select("point_id", "distance", "spread"), [(4, 10.0, math.sqrt(20.4))])
+    nearest = quality.cluster_representatives(assign_nearest(points, centroids), 3)
+    assert_rows(nearest.select("place", "point_id"), [(1, 2), (2, 3), (3, 0)])

@@ -11,6 +11,7 @@ import pytest
 
 from gridloom.operators.clustering.nearest import usable_points
 from gridloom.operators.clustering.sampling import kmeans_sampled
+from gridloom.operators.graph.spectral import spectral_embedding
 from gridloom.operators.graph.structure import reach_estimate
 from gridloom.queries import clustering, graphs, inputs, matrices
 from gridloom.sources.tables import load_table
@@ -24,6 +25,8 @@ ESTIMATES = (
     graphs.strong_components,
     graphs.balanced_partition,
     graphs.reach_estimate,
+    graphs.graph_core_numbers,
+    matrices.matrix_least_squares,
     clustering.kmeans_sampled,
     clustering.kmeans_auto_start,
     clustering.kmeans_bisecting,
@@ -153,6 +156,21 @@ def test_strong_components_are_exact(rows_of, edges):
     assert_rows(rows_of("strong_components"), brute_force.strong_components(edges))
 
 
+def test_core_numbers_are_exact(rows_of, edges):
+    assert_rows(rows_of("graph_core_numbers"), brute_force.cores(edges))
+
+
+def test_the_embedding_holds_the_leading_eigenvectors(spark, tables, edges):
+    linked, _ = brute_force.adjacency(edges)
+    scale = 1 / np.sqrt(linked.sum(axis=0) + linked.sum(axis=0).mean())
+    matrix = linked * np.outer(scale, scale)
+    values, block = spectral_embedding(load_table(spark, tables, "edges"))
+    vectors = np.array([row[1:] for row in sorted(block.collect())])
+    assert values == pytest.approx(np.linalg.eigvalsh(matrix)[:-9:-1], abs=1e-6)
+    assert vectors.T @ vectors == pytest.approx(np.eye(8), abs=1e-6)
+    assert np.linalg.norm(matrix @ vectors - vectors * values, axis=0).max() <= 1e-4
+
+
 def test_reach_is_close_and_does_not_depend_on_partitioning(spark, tables, rows_of, edges):
     neighbors = brute_force.out_neighbors(edges)
     exact = {vertex: len(brute_force.hops_from(vertex, neighbors, 4)) for vertex in neighbors}
@@ -205,6 +223,23 @@ def test_singular_vectors_are_orthonormal_and_their_values_close(rows_of, cells)
     assert sigmas == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:5], rel=0.02)
 
 
+def test_ridge_weights_have_nearly_the_least_loss(rows_of, cells):
+    matrix, _, columns = brute_force.dense(cells)
+    stored = brute_force.dense((i, j, 1) for i, j, _ in cells)[0] > 0
+    target = stored.sum(axis=0).argmax()
+    y, known = matrix[stored[:, target], target], np.delete(matrix[stored[:, target]], target, 1)
+    equations = stored[stored[:, target]].sum(axis=0)
+    found = sorted(rows_of("matrix_least_squares"))
+    expected = [(j, count) for j, count in zip(columns, equations) if j != columns[target]]
+    assert [row[:2] for row in found] == expected
+
+    def loss(weights):
+        return np.sum((known @ weights - y) ** 2) + np.dot(weights, weights)
+
+    best = np.linalg.solve(known.T @ known + np.eye(len(found)), known.T @ y)
+    assert loss([row.weight for row in found]) <= 1.001 * loss(best)
+
+
 def test_completion_beats_the_mean_on_held_out_cells(rows_of, cells):
     predicted = rows_of("matrix_completion")
     assert_rows([row[:3] for row in predicted], [c for c in cells if (c.i + c.j) % 10 == 0])

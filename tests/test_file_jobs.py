@@ -5,11 +5,19 @@ The malformed lines and half-written files here are made up for the tests.
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import pytest
 
-from gridloom import cli
+from gridloom import cli, folders
 from gridloom.jobs import audit, kmeans, multiply, partitioning
-from gridloom.sources.text import InvalidInputError
+from gridloom.plans.scratch import shared_folder
+from gridloom.sources.archives import restore_text
+from gridloom.sources.points import read_points
+from gridloom.sources.text import InvalidInputError, Screening
+from tests import brute_force
 from tests.comparison import assert_rows
 from tests.files import lines_in, text_file
 
@@ -55,7 +63,10 @@ def test_a_resumed_chain_skips_finished_runs_and_redoes_a_half_written_one(spark
     with pytest.raises(FileExistsError):
         kmeans.run_chain(spark, points, centroids, output, runs=2)
 
-    last = kmeans.run_chain(spark, points, f"{tmp_path}/not-read", output, runs=2, resume=True)
+    with pytest.raises(InvalidInputError, match="other input"):
+        kmeans.run_chain(spark, centroids, centroids, output, runs=2, resume=True)
+
+    last = kmeans.run_chain(spark, points, centroids, output, runs=2, resume=True)
     assert lines_in(tmp_path / "out" / "run-00001") == ["0.0,0.0", "4.0,0.0"]
     assert lines_in(tmp_path / last) == ["1.0,0.0", "6.5,0.0"]
 
@@ -100,10 +111,50 @@ def test_bfs_resumes_after_the_last_complete_round(spark, tmp_path):
 
     reached = [(n, 1, n - 1) for n in range(1, 6)]
     assert_rows(run(max_depth=4, resume=True), [*reached, (6, None, None)])
-    numbers = sorted(folder.name.removeprefix("round-0000") for folder in scratch.iterdir())
+    numbers = sorted(folder.name.removeprefix("round-0000") for folder in scratch.glob("round-*"))
     assert numbers == ["0", "1", "2", "3", "3.1", "4"]
 
 
+@pytest.mark.parametrize(("lines", "seed_lines"), [(["1,2", "2,4"], 1), (["1,2", "2,3"], 2)])
+def test_bfs_refuses_to_resume_with_another_graph_or_seeds(spark, tmp_path, lines, seed_lines):
+    first, second = text_file(tmp_path, ["1,2", "2,3"], "first"), text_file(tmp_path, lines)
+    scratch = f"{tmp_path}/state"
+    partitioning.run_bfs_rounds(spark, first, scratch, seed_lines=1, max_depth=0)
+    with pytest.raises(InvalidInputError, match="other input"):
+        partitioning.run_bfs_rounds(spark, second, scratch, seed_lines=seed_lines, resume=True)
+
+
+def test_ten_seeds_share_out_a_graph_of_64_vertices_and_no_scratch_is_left(spark, tmp_path):
+    generator = random.Random(64)
+    ids = generator.sample(range(60, 200), 64)
+    adjacency = {one: [ids[n - 1], *generator.choices(ids, k=3)] for n, one in enumerate(ids)}
+    graph = text_file(tmp_path, [",".join(map(str, (one, *to))) for one, to in adjacency.items()])
+    edges = [(one, other) for one, others in adjacency.items() for other in others]
+    sizes = Counter(label for _, label, _ in brute_force.nearest_seeds(edges, ids[:10]))
+    assert sizes.keys() == set(ids[:10]) and sizes.total() == 64
+
+    before = folders.child_names(spark, shared_folder(spark))
+    searched = partitioning.run_bfs(spark, graph, f"{tmp_path}/state", f"{tmp_path}/searched")
+    assert_rows(searched, sizes.items())
+    assert_rows(partitioning.run_propagation(spark, graph, f"{tmp_path}/spread"), sizes.items())
+    assert folders.child_names(spark, shared_folder(spark)) == before
+
+
+def test_a_line_with_a_byte_order_mark_is_set_aside_wherever_it_stands(spark, table, tmp_path):
+    lines = ["\ufeff1,1", "2,2", "\ufeff3,3"]
+    files = restore_text(table(enumerate(lines), "line_no long, line string").coalesce(1))
+    assert_rows(read_points(spark, files, Screening(str(tmp_path))), [(2.0, 2.0)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/point").select("line"), zip(lines[::2]))
+
+
+def test_multiply_returns_and_writes_an_overflow(spark, tmp_path):
+    left = text_file(tmp_path, ["0,0,1e200", "1,1,1e200", "2,0,1e200", "2,1,1e200", ",0,"], "left")
+    right = text_file(tmp_path, ["0,0,1e200", "1,0,-1e200"], "right")
+    product = multiply.run_multiply(spark, left, right, f"{tmp_path}/out")
+    assert_rows(product, [(0, 0, math.inf), (1, 0, -math.inf), (2, 0, math.nan), (None, 0, None)])
+    assert sorted(lines_in(tmp_path / "out")) == [",0,", "0,0,Infinity", "1,0,-Infinity", "2,0,NaN"]
+
+
 def matrix_lines(rows):
     entries = ((i, j, v) for i, row in enumerate(rows) for j, v in enumerate(row))
     return [f"{i},{j},{v:.1f}" for i, j, v in entries if v is not None]

@@ -9,20 +9,27 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gridloom.arguments import NotSettledError
+from gridloom.jobs.partitioning import export_partitions
 from gridloom.operators.graph import (
     communities,
     components,
+    cores,
+    labels,
     partitions,
     seeds,
     structure,
     traversal,
     walks,
 )
+from gridloom.operators.graph.edges import Graph, declared_vertices
 from gridloom.operators.graph.markov import markov_clusters
-from gridloom.operators.graph.spectral import spectral_partition
+from gridloom.operators.graph.spectral import spectral_embedding, spectral_partition
+from gridloom.plans.scratch import store
 from tests import brute_force
 from tests.comparison import assert_rows
 
+STATE = "id long, label long, depth int"
 HUB = 2**63 - 1
 SEEDS = [0, 7, -(2**63)]
 
@@ -78,8 +85,8 @@ def test_hubs_are_ranked_by_distinct_other_neighbors(graph):
 @pytest.mark.usefixtures("shuffled")
 @pytest.mark.parametrize("max_depth", [2, None])
 def test_labels_come_from_the_nearest_then_smallest_seed(graph, ids, max_depth):
-    labels = traversal.spread_labels(graph().repartition(3), ids(SEEDS), max_depth)
-    assert_rows(labels, brute_force.nearest_seeds(EDGES, SEEDS, max_depth or np.inf))
+    found = traversal.spread_labels(graph().repartition(3), ids(SEEDS), max_depth)
+    assert_rows(found, brute_force.nearest_seeds(EDGES, SEEDS, max_depth or np.inf))
 
 
 @pytest.mark.usefixtures("shuffled")
@@ -94,6 +101,48 @@ def test_distances_from_more_seeds_than_one_mask_holds(graph, ids):
     assert_rows(traversal.seed_distances(graph(edges), ids(range(130)), 3), expected)
 
 
+def test_six_rounds_without_depths_equal_a_search_of_depth_six(graph, ids):
+    edges = [*EDGES, *((n, n + 1) for n in range(100, 110))]
+    state = labels.init_labels(declared_vertices(graph(edges)), ids([*SEEDS, 100]))
+    with Graph(graph(edges)) as links:
+        for _ in range(6):
+            state = store(labels.propagate_round(state, links)).frame
+    reached = brute_force.nearest_seeds(edges, [*SEEDS, 100], 6)
+    expected = {src: None for src, _ in edges} | {vertex: label for vertex, label, _ in reached}
+    assert_rows(state, expected.items())
+
+
+def test_offers_meet_their_vertex_or_create_it(table):
+    own, offered = [(1, 1, 0), (2, None, None)], [(2, 7, 1), (2, 5, 1), (2, 5, 1), (3, 7, 1)]
+    state, offers = table(own, STATE), table(offered, STATE)
+    joined = [(1, 1, 0, None), (2, None, None, 5), (3, None, None, 7)]
+    assert_rows(labels.join_offers(state, offers), joined)
+    candidates = [(*row, "own") for row in own] + [(*row, "offer") for row in offered]
+    assert_rows(labels.label_candidates(state, offers), candidates)
+
+
+def test_growth_adds_up_the_layers_of_each_partition(table):
+    state = table([(1, 1, 0), (2, 1, 1), (3, 1, 1), (4, 1, 2), (9, 9, 0)], STATE)
+    growth = [(1, 0, 1, 1), (1, 1, 2, 3), (1, 2, 1, 4), (9, 0, 1, 1)]
+    assert_rows(partitions.partition_growth(state), growth)
+
+
+def test_an_exported_partition_has_its_links_and_their_ends(spark, graph, table, tmp_path):
+    edges = graph([(1, 3), (1, 3), (2, 3), (4, 1), (5, None)])
+    state = table([(1, 1, 0), (2, 2, 0), (3, 1, 1)], STATE)
+    vertices = [(1, 1, 1, 1), (1, 3, 1, 0), (2, 2, 2, 1), (2, 3, 1, 0)]
+    vertices += [(-1, 4, -1, 1), (-1, 1, 1, 0), (-1, 5, -1, 0)]
+    assert_rows(export_partitions(edges, state, f"{tmp_path}/out"), vertices)
+    for label, link in {1: (1, 3), 2: (2, 3), -1: (4, 1)}.items():
+        assert_rows(spark.read.parquet(f"{tmp_path}/out/links/label={label}"), [link])
+
+
+@pytest.mark.usefixtures("shuffled")
+def test_core_numbers_of_a_hub_a_clique_and_a_chain(graph):
+    edges = [*EDGES, *combinations(range(100, 107), 2), *((n, n + 1) for n in range(106, 112))]
+    assert_rows(cores.core_numbers(graph(edges)), brute_force.cores(edges))
+
+
 def test_a_path_stays_within_its_label(graph, ids):
     edges = graph([(1, 9), (1, 8), (2, 3), (3, 5), (9, 5), (8, 5)])
     paths = traversal.seed_paths(edges, ids([1, 2]))
@@ -103,10 +152,10 @@ def test_a_path_stays_within_its_label(graph, ids):
 @pytest.mark.usefixtures("shuffled")
 def test_partition_reports(graph, table):
     edges = graph([(1, 3), (1, 3), (2, 3), (3, 3), (4, 1), (4, 5), (6, None), (7, None)])
-    labels = table([(1, 1, 0), (2, 2, 0), (3, 1, 1), (7, 7, 0)], "id long, label long, depth int")
-    assert_rows(partitions.contested_vertices(edges, labels), [(3, 1, 1, 2, [1, 2])])
+    state = table([(1, 1, 0), (2, 2, 0), (3, 1, 1), (7, 7, 0)], STATE)
+    assert_rows(partitions.contested_vertices(edges, state), [(3, 1, 1, 2, [1, 2])])
 
-    labeled = partitions.label_edges(edges, labels)
+    labeled = partitions.label_edges(edges, state)
     assert_rows(partitions.quotient_graph(labeled), [(1, 1, 2), (2, 1, 1), (-1, 1, 1), (-1, -1, 1)])
     cut = [
         (1, 2, 2, 0, 2, 2, 0.0),
@@ -117,8 +166,8 @@ def test_partition_reports(graph, table):
     assert_rows(partitions.edge_cut(labeled), cut)
 
 
-@pytest.mark.usefixtures("shuffled", "huge_models")
-def test_connected_components_by_contraction_alone(graph):
+@pytest.mark.usefixtures("shuffled")
+def test_connected_components(graph):
     assert_rows(components.connected_components(graph()), brute_force.strong_components(UNDIRECTED))
 
 
@@ -132,8 +181,7 @@ def test_strong_components(graph):
     assert_rows(components.strong_components(graph()), brute_force.strong_components(EDGES))
 
 
-@pytest.mark.usefixtures("huge_models")
-def test_fragments_too_large_for_a_task_are_split_again(graph):
+def test_a_chain_of_cycles_is_split_again_and_again(graph):
     cycles = [(n + step, n + (step + 1) % 3) for n in range(0, 12, 3) for step in range(3)]
     edges = [*cycles, (0, 3), (3, 6), (6, 9), (9, 20), (20, 21), (21, 20)]
     assert_rows(components.strong_components(graph(edges)), brute_force.strong_components(edges))
@@ -193,12 +241,12 @@ def test_affinity_includes_a_seed_without_links(graph, ids):
 @pytest.mark.usefixtures("shuffled")
 def test_majority_votes_are_cast_all_at_once(graph):
     around = brute_force.out_neighbors(UNDIRECTED)
-    labels = {vertex: vertex for vertex in around}
+    held = {vertex: vertex for vertex in around}
     for _ in range(2):
-        votes = {v: Counter(labels[voter] for voter in around[v] | {v}) for v in around}
-        labels = {v: min((-n, label) for label, n in votes[v].items())[1] for v in around}
-    sizes = Counter(labels.values())
-    expected = [(vertex, label, sizes[label]) for vertex, label in labels.items()]
+        votes = {v: Counter(held[voter] for voter in around[v] | {v}) for v in around}
+        held = {v: min((-n, label) for label, n in votes[v].items())[1] for v in around}
+    sizes = Counter(held.values())
+    expected = [(vertex, label, sizes[label]) for vertex, label in held.items()]
     assert_rows(communities.majority_communities(graph(), rounds=2), expected)
 
 
@@ -212,7 +260,29 @@ def test_spectral_partition_finds_planted_cliques(graph):
     assert groups(spectral_partition(graph([*edges, *edges[:5], (0, 0)]), parts=3)) == cliques
 
 
-def test_markov_clusters_find_planted_cliques_and_leave_islands_alone(graph):
-    cliques, edges = ring_of_cliques(3, 6)
+def test_markov_clusters_find_cliques_of_any_size_and_leave_islands_alone(graph):
+    cliques, edges = [], []
+    for size in (6, 30, 200):
+        own, own_edges = ring_of_cliques(3, size)
+        cliques += [[100 * size + vertex for vertex in clique] for clique in own]
+        edges += [(100 * size + src, 100 * size + dst) for src, dst in own_edges]
     found = markov_clusters(graph([*edges, (50, None), (51, 51), (52, 53)]))
-    assert groups(found) == [*cliques, [50], [51], [52, 53]]
+    assert groups(found) == [[50], [51], [52, 53], *cliques]
+
+
+def test_markov_clusters_around_a_hub_equal_those_without_any_pruning(graph):
+    linked, vertices = brute_force.adjacency(EDGES)
+    degrees = linked.sum(axis=0)
+    flow = (linked + np.eye(len(linked))) / np.maximum(degrees / (2 * degrees.mean()), 1)
+    for _ in range(25):
+        flow /= flow.sum(axis=1, keepdims=True)
+        flow = (flow @ flow) ** 2
+    sinks = (flow > 1e-9).argmax(axis=1)
+    expected = [[v for v, own in zip(vertices, sinks) if own == sink] for sink in set(sinks)]
+    assert groups(markov_clusters(graph())) == sorted(expected)
+
+
+@pytest.mark.parametrize("iteration", [markov_clusters, spectral_embedding])
+def test_an_iteration_that_has_not_settled_is_an_error(graph, iteration):
+    with pytest.raises(NotSettledError):
+        iteration(graph(), max_rounds=1)

@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pytest
 
+from gridloom.arguments import NotSettledError
 from gridloom.operators.matrix import cells, columns, completion, product, profile, spectrum
+from gridloom.operators.matrix.least_squares import fullest_column, ridge_weights
 from gridloom.sources.tables import MATRIX_SCHEMA
 from tests.comparison import assert_rows
 
@@ -134,6 +136,8 @@ def test_power_iteration_leaves_a_zero_vector_alone(matrix):
     [
         pytest.param([9, 4], id="rank two"),
         pytest.param([1e5, 9, 8, 7, 6, *np.linspace(5.5, 3, 25)], id="one dominant direction"),
+        pytest.param([1e7, 5, 4, 3, 2], id="one outlier"),
+        pytest.param([1e12, 5, 4], id="one outlier at the edge of precision"),
         pytest.param([], id="only zeros"),
     ],
 )
@@ -155,3 +159,27 @@ def test_factors_predict_unseen_cells_of_a_low_rank_matrix(matrix):
     *unseen, stranger = sorted(factors.predict(asked).collect())
     assert np.sqrt(np.mean([(row.v - row.predicted) ** 2 for row in unseen])) < 0.25 * values.std()
     assert stranger.predicted == factors.mean
+
+
+def test_an_unsettled_svd_is_an_error(matrix):
+    with pytest.raises(NotSettledError):
+        spectrum.truncated_svd(matrix(A), max_rounds=1)
+
+
+def test_a_vector_product_has_a_row_even_where_nothing_meets(matrix):
+    vector = cells.row_sums(matrix([(0, 7, 2), (0, 8, 1), (1, 7, -1)]))
+    left = matrix([(5, 0, 2), (5, 1, 4), (6, 9, 1)])
+    assert_rows(product.matrix_vector_product(left, vector), [(5, 2.0), (6, 0.0)])
+
+
+def test_the_top_cells_of_a_row_are_the_greatest_and_then_the_leftmost(matrix):
+    entries = matrix([(0, 3, 1), (0, 2, 1), (0, 1, -9), (0, 4, 2), (1, 1, 0)])
+    top = product.top_cells_per_row(entries, 2)
+    assert_rows(top, [(0, 1, 4, 2.0), (0, 2, 2, 1.0), (1, 1, 1, 0.0)])
+
+
+def test_ridge_weights_use_only_the_rows_with_a_target(matrix):
+    entries = matrix([(0, 3, 6), (1, 3, 0), (0, 4, 2), (2, 4, 9), (2, 5, 1)])
+    assert fullest_column(entries) == 3
+    assert_rows(ridge_weights(entries, 3), [(4, 1, 12 / 5), (5, 0, 0.0)])
+    assert_rows(ridge_weights(matrix([]), fullest_column(matrix([]))), [])

@@ -9,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridloom.operators.clustering import nearest
+from gridloom.operators.clustering.candidates import CandidateIndex
 from gridloom.operators.clustering.nearest import assign_nearest, unusable_points
 from gridloom.operators.clustering.neighbors import nearest_neighbors
 from tests.brute_force import distances
@@ -29,6 +31,8 @@ LAYOUTS = {
     "far from the origin": 1e15 + LATTICE / 4,
     "tiny": LATTICE * 1e-170,
     "huge": (LATTICE - 5) * 1e160,
+    "two regions": random.uniform(0, 100, (3000, 2)) + random.choice([0, 1e5], (3000, 1)) * (1, 0),
+    "nested clumps": random.normal(size=(3000, 2)) + random.choice([0, 1e4, 1e9], (3000, 2)),
     "single": np.array([(3.0, 4.0)]),
 }
 
@@ -58,6 +62,20 @@ def test_assignment_is_exact(table, layout):
     check_assignment(table, probes(LAYOUTS[layout]), LAYOUTS[layout])
 
 
+@pytest.mark.parametrize("layout", ["two regions", "nested clumps"])
+def test_points_among_clumped_centroids_meet_short_lists(table, monkeypatch, layout):
+    monkeypatch.setattr(nearest, "nearest_candidate", lambda offered, _: offered)
+    centres = LAYOUTS[layout]
+    points = table(numbered(centres + 0.01), POINTS)
+    offered = assign_nearest(points, table(numbered(centres), CENTROIDS))
+    assert offered.selectExpr("percentile(size(cids), 0.98)").first()[0] <= 32
+
+
+@pytest.mark.parametrize("allowed", [6000, 20_000, 100_000])
+def test_the_index_keeps_to_its_allowed_size(allowed):
+    assert len(CandidateIndex(LAYOUTS["nested clumps"], np.zeros(3000), allowed).members) <= allowed
+
+
 coordinates = st.integers(-8, 8).map(float) | st.floats(allow_nan=False, allow_infinity=False)
 any_positions = st.lists(st.tuples(coordinates, coordinates), min_size=8, max_size=40).map(np.array)
 
@@ -99,5 +117,5 @@ def test_neighbors_are_exact(table, positions):
         point: sorted((far, other) for other, far in enumerate(row) if other != point)[:5]
         for point, row in enumerate(distances(positions, positions).tolist())
     }
-    assert {point: list(map(tuple, nearest)) for point, nearest in found} == expected
+    assert {point: list(map(tuple, others)) for point, others in found} == expected
     assert len(found) == len(positions)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridloom.plans.limits import MAX_MODEL_ROWS
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import MATRIX_SCHEMA, SCHEMAS
 from gridloom.streaming.graphs import LinkStates, VertexLabels
@@ -17,6 +18,7 @@ from gridloom.streaming.points import DailyClusters, FadingKMeans, PointAssigner
 from tests import brute_force
 from tests.comparison import assert_rows
 from tests.files import text_file
+from tests.settings import settings
 
 LONG_AGO, RECENTLY = datetime(2001, 1, 1, 23, 59), datetime(2025, 3, 9)
 
@@ -69,8 +71,12 @@ def test_every_line_is_assigned_or_quarantined_once(spark, centroids, tmp_path,
     assert_rows(job.quarantine.load_all().select("line"), [("first",), ("second",)])
 
 
-def test_a_very_late_point_counts_on_its_own_day(centroids, tmp_path, deliver, run_with_crash):
-    job = DailyClusters(centroids, f"{tmp_path}/job")
+@pytest.mark.parametrize("model_limit", ["1", "100"])
+def test_a_very_late_point_counts_on_its_own_day(
+    spark, centroids, tmp_path, deliver, run_with_crash, model_limit
+):
+    with settings(spark, {MAX_MODEL_ROWS: model_limit}):
+        job = DailyClusters(centroids, f"{tmp_path}/job")
     schema = "x double, y double, seen_at timestamp_ntz"
     run_with_crash(job, deliver([(1, 0, LONG_AGO), (9, 0, RECENTLY), (1, 0, None)], schema))
     run_with_crash(job, deliver([(3, 0, LONG_AGO), (None, 0, RECENTLY)], schema))
@@ -98,7 +104,10 @@ def test_a_redelivered_change_counts_once(spark, tmp_path, deliver, run_with_cra
 
 
 def test_a_change_logged_but_not_yet_applied_is_not_lost(spark, tmp_path, deliver, monkeypatch):
-    def stop(*_, **__):
+    upsert = KeyedTable.upsert
+
+    def stop(*arguments, **options):
+        upsert(*arguments, **options)
         raise InterruptedError("made-up crash")
 
     job = LinkStates(spark, f"{tmp_path}/job")

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime
 
 import pytest
 
 from gridloom.jobs.feeds import LinkTable, MatrixTable
 from gridloom.jobs.refresh import ClusterTotals, LabelTable, ProductTable
+from gridloom.operators.graph import repair
+from gridloom.plans.limits import TABLE_BUCKETS
 from gridloom.plans.scratch import store
 from gridloom.sources.keyed_table import KeyedTable
 from gridloom.sources.tables import MATRIX_SCHEMA, SCHEMAS
+from tests import brute_force
 from tests.comparison import assert_rows
 from tests.files import text_file
+from tests.settings import settings
 
 EARLY, LATE = datetime(2025, 3, 3), datetime(2025, 3, 9)
 PAIRS = "key long, value string"
+LABELS = "id long, label long, depth int"
 
 
 def test_keyed_table_reads_the_same_before_and_after_compaction(spark, table, tmp_path):
-    pairs = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=3)
+    pairs = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2)
     assert_rows(pairs.read(), [])
     expected = {1: "a", 2: "b", 3: "c"}
     pairs.create(table(expected.items(), PAIRS))
@@ -28,10 +34,26 @@ def test_keyed_table_reads_the_same_before_and_after_compaction(spark, table, tm
         pairs.upsert(table(changes.items(), PAIRS), remove_where="value IS NULL")
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(pairs.read(), expected.items())
-    assert (tmp_path / "base-00003").exists()
+    assert (tmp_path / "base-00002").exists()
     assert_rows(pairs.matching(store(table([(2,), (4,)], "key long")), ["key"]), [(2, "f")])
 
 
+def test_a_delivery_of_one_key_reads_and_rewrites_only_its_bucket(spark, table, tmp_path):
+    rows = [(key, "old") for key in range(100)]
+    with settings(spark, {TABLE_BUCKETS: "5"}):
+        KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).create(table(rows, PAIRS))
+    pairs = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=1)
+    found = pairs.matching(store(table([(7,)], "key long")), ["key"])
+    (bucket,) = {path.split("/")[-2] for path in found.inputFiles() if str(tmp_path) in path}
+    assert_rows(found, [(7, "old")])
+
+    pairs.upsert(table([(7, "new")], PAIRS))
+    written = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*-00001/bucket*")}
+    assert written == {f"changes-00001/{bucket}", f"base-00001/{bucket}"}
+    assert not any("changes" in path for path in pairs.read().inputFiles())
+    assert_rows(pairs.read(), (dict(rows) | {7: "new"}).items())
+
+
 def test_keyed_table_ignores_half_written_and_replayed_versions(spark, table, tmp_path):
     pairs = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     pairs.upsert(table([(1, "first")], PAIRS), version=0)
@@ -88,15 +110,44 @@ def test_a_stopped_product_refresh_can_be_run_again(spark, table, tmp_path, monk
     assert_rows(written.select("i", "j"), [(0, 5), (1, 5), (1, 6)])
 
 
-def test_label_refresh_removes_what_is_no_longer_reached(spark, table, tmp_path):
-    schema = "id long, label long, depth int"
+def as_feed(removed, added):
+    changes = [(*link, True) for link in removed] + [(*link, False) for link in added]
+    return [(number, *change, LATE, 0) for number, change in enumerate(changes)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_refreshed_labels_equal_a_fresh_search(spark, table, tmp_path, seed):
+    generator = random.Random(seed)
+    links = [(generator.randrange(90), generator.randrange(90)) for _ in range(260)]
+    old, added, removed = links[:230], links[230:], generator.sample(links[:230], 45)
+    new = [link for link in old if link not in removed] + added
+    before, after = (brute_force.nearest_seeds(edges, range(5), 3) for edges in (old, new))
+    stored = LabelTable(spark, str(tmp_path))
+    stored.create(table(before, LABELS))
+    feed = table(as_feed(removed, added), SCHEMAS["edge_changes"])
+    differences = stored.refresh(table(old, SCHEMAS["edges"]), feed, max_depth=3)
+
+    was, now = ({vertex: rest for vertex, *rest in rows} for rows in (before, after))
+    pairs = [(n, was.get(n, [None] * 2), now.get(n, [None] * 2)) for n in range(90)]
+    assert was.keys() - now.keys() and now.keys() - was.keys()
+    assert_rows(differences, [(n, *one, *other) for n, one, other in pairs if one != other])
+    assert_rows(stored.read(), after)
+
+
+def test_a_change_at_a_leaf_sends_no_offers_from_the_seeds(spark, table, tmp_path, monkeypatch):
+    chain, offers, offers_along = [(n, n + 1) for n in range(5)], [], repair.offers_along
+
+    def noted(*arguments):
+        offers.extend(offers_along(*arguments).collect())
+        return offers_along(*arguments)
+
+    monkeypatch.setattr(repair, "offers_along", noted)
     stored = LabelTable(spark, str(tmp_path))
-    stored.create(table([(1, 1, 0), (2, 1, 1), (3, 1, 2)], schema))
-    current = [(1, 1, 0), (3, 1, 1), (4, 1, 2)]
-    differences = [(2, 1, 1, None, None), (3, 1, 2, 1, 1), (4, None, None, 1, 2)]
-    assert_rows(stored.refresh(table(current, schema)), differences)
-    assert_rows(stored.read(), current)
-    assert_rows(stored.refresh(table(current, schema)), [])
+    stored.create(table(brute_force.nearest_seeds(chain, [0]), LABELS))
+    feed = table(as_feed([(4, 5)], [(4, 9)]), SCHEMAS["edge_changes"])
+    differences = stored.refresh(table(chain, SCHEMAS["edges"]), feed)
+    assert_rows(differences, [(5, 0, 5, None, None), (9, None, None, 0, 5)])
+    assert offers == [(9, 0, 5)]
 
 
 def test_a_replayed_delivery_is_not_counted_twice(spark, table, tmp_path):
