@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -15,9 +16,11 @@ from tokenizers import Tokenizer
 from gridloom.llm.columns import with_computed
 from gridloom.llm.ragged import as_binary, as_struct, bytes_of, chunks, offsets_of
 from gridloom.llm.words import code_words
+from gridloom.plans.models import broadcast_model
 
 ID_BYTES = 4
 
+_MEMO_BYTES = 64 * 2**20
 # Made-up texts on which a tokenizer shows whether white space does more for it than separate words.
 _PROBES = ["one two,  Three.\n\nfour's\t5 6\r\n(é) - -", " the  end of the line "]
 
@@ -31,22 +34,21 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
     """Add `ids`: the text's token ids and then `end_id`, as little-endian unsigned 32-bit integers.
 
     No special tokens are added, and a null text is empty. The file is read where the job starts and
-    sent to the executors. A tokenizer that drops white space sees each distinct word of a batch
-    only once, which is several times faster and gives the same ids.
+    sent to the executors. A tokenizer that drops white space is asked about each distinct word only
+    once, which is several times faster and gives the same ids.
     """
     tokenizer = Tokenizer.from_file(str(vocabulary_file(tokenizer_file)))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probes = pa.array(_PROBES)
-    by_word = _encode_by_word(tokenizer, probes) == _encode_whole(tokenizer, probes)
-    encode = _encode_by_word if by_word else _encode_whole
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    probes, whole = pa.array(_PROBES), partial(_encode_whole, tokenizer)
+    by_word = _WordEncoder(tokenizer)(probes) == whole(probes)
+    encode = broadcast_model(docs.sparkSession, _WordEncoder(tokenizer) if by_word else whole)
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def token_ids(texts: pa.Array) -> pa.StructArray:
-        return as_struct(ids=pc.binary_join_element_wise(encode(shared.value, texts), end, b""))
+        return as_struct(ids=pc.binary_join_element_wise(encode.value(texts), end, b""))
 
-    return with_computed(docs, token_ids, ["text"], "ids binary", 2**24 if by_word else 2**20)
+    return with_computed(docs, token_ids, ["text"], "ids binary", 2**23 if by_word else 2**20)
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
@@ -54,15 +56,32 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
     return pa.array([np.array(one.ids, "<u4").tobytes() for one in encoded], pa.binary())
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
-    distinct, codes, counts = code_words(texts)
-    parts = [_encode_words(tokenizer, distinct[rows]) for rows in chunks(distinct, 2**11)]
-    word_ids = pa.concat_arrays([pa.array([], pa.binary()), *parts])
-    offsets, encoded = offsets_of(counts), []
-    for rows in chunks(texts, 2**20):
-        ids, word_offsets = bytes_of(word_ids.take(codes[offsets[rows.start] : offsets[rows.stop]]))
-        encoded.append(as_binary(ids, np.diff(word_offsets[offsets_of(counts[rows])])))
-    return pa.concat_arrays(encoded)
+class _WordEncoder:
+    """Encodes texts word by word. Each worker's copy remembers the first words that it meets."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, texts: pa.Array) -> pa.BinaryArray:
+        distinct, codes, counts = code_words(texts)
+        word_ids, offsets, encoded = self._ids_of(distinct), offsets_of(counts), []
+        for rows in chunks(texts, 2**20):
+            ids, bounds = bytes_of(word_ids.take(codes[offsets[rows.start] : offsets[rows.stop]]))
+            encoded.append(as_binary(ids, np.diff(bounds[offsets_of(counts[rows])])))
+        return pa.concat_arrays(encoded)
+
+    def _ids_of(self, words: pa.Array) -> pa.BinaryArray:
+        remembered = pc.index_in(self._words, words)
+        known = remembered.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = [_encode_words(self._tokenizer, new_words[at]) for at in chunks(new_words, 2**11)]
+        ids = pa.concat_arrays([self._ids.filter(remembered.is_valid()), *new_ids])
+        if self._words.nbytes + self._ids.nbytes < _MEMO_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.BinaryArray:
