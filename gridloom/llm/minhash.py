@@ -87,8 +87,10 @@ def near_duplicate_documents(docs: DataFrame, settings: MinHash = MinHash()) ->
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows that `near_duplicate_documents` keeps, with all their columns."""
-    dropped = near_duplicate_documents(docs, settings).where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
+    dropped = near_duplicate_documents(docs, settings).where("NOT kept")
+    # Hashing the ids spares sorting the texts.
+    ids = dropped.selectExpr("doc_id AS id").hint("shuffle_hash")
+    return docs.join(ids, docs["doc_id"] == ids["id"], "anti")
 
 
 def _classify(docs: DataFrame, settings: MinHash) -> DataFrame:

@@ -43,6 +43,7 @@ _CHUNK_BYTES = 2**18
 # Keys are settled over this much text before they are shuffled.
 _SETTLE_BYTES = 2**22
 _LAST_ID = 2**63 - 1
+_FIGURES = ("n_words", "n_removed", "removed")
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start long, words long>>"
 
 
@@ -80,6 +81,21 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     return cut.drop(*keys, starts, is_copy)
 
 
+def drop_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
+    """`remove_repeated_passages` with just the given columns, less documents that lose every word.
+
+    A column `n_chars` is set to the new length of each text that was cut.
+    """
+    own = {name: unused_name(docs, name) for name in docs.columns if name.lower() in _FIGURES}
+    cut = remove_repeated_passages(docs.withColumnsRenamed(own), window_words)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))"))
+    # A plain filter on the result of a Python step would have Spark run that step twice.
+    once_or_never = F.explode(F.expr("if(n_removed < greatest(n_words, 1), array(0), NULL)"))
+    left = cut.withColumn("removed", once_or_never).drop(*_FIGURES)
+    return left.withColumnsRenamed({new: old for old, new in own.items()})
+
+
 def _windows_with_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
     """`(text_key, runs)`: the runs of windows whose anchor also occurs at another place."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 
 from gridloom.llm.ragged import mix
 from gridloom.llm.recompression import window_anchors
-from gridloom.llm.substring_dedup import remove_repeated_passages
+from gridloom.llm.substring_dedup import drop_repeated_passages, remove_repeated_passages
+from gridloom.plans.scratch import store
 from tests.comparison import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, prose, words_of
@@ -76,5 +78,14 @@ def test_layout_other_columns_and_odd_ids_are_respected(table):
     corpus.assert_keeps_other_columns(cut, "n_words")
 
 
+def test_emptied_documents_are_dropped_and_texts_are_shuffled_and_cut_only_once(table):
+    docs = table([(1, "a b c", 5), (2, "b c", 3), (3, "b c d", 5)], f"{DOCS}, n_chars long")
+    left = drop_repeated_passages(store(docs).frame, 2)
+    assert_rows(left, [(1, "a b c", 5), (3, "d", 1)])
+    plan = corpus.plan_of(left)
+    assert plan.count("ArrowEvalPython") == 1
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", plan)
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert remove_repeated_passages(table([], DOCS)).collect() == []
