@@ -9,12 +9,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridloom.llm.language_id import fit_language_classifier, keep_identified
 from gridloom.llm.minhash import drop_near_duplicates
 from gridloom.llm.queries import load_documents, packing_plan
-from gridloom.llm.substring_dedup import remove_repeated_passages
+from gridloom.llm.substring_dedup import drop_repeated_passages
 from gridloom.plans.scratch import store_result
 
 
@@ -40,16 +39,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document that loses all of its words goes. One that loses none, even if null, stays as it is.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("given")))
-    given, is_whole = F.col("given"), F.col("n_removed") == 0
-    columns = {name: given[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(is_whole, given["n_chars"]).otherwise(length)
-    # As a filter on the result of a Python step, this would have Spark run that step twice.
-    stays = F.when(is_whole | (F.col("n_removed") < F.col("n_words")), F.array(F.lit(True)))
-    left = cut.withColumn("stays", F.explode(stays))
-    return left.select(*(column.alias(name) for name, column in columns.items()))
+    return drop_repeated_passages(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
