@@ -13,7 +13,17 @@ from gridloom.arguments import NotSettledError, require_positive
 from gridloom.functions.numeric import double_sql
 from gridloom.operators.matrix import blocks
 from gridloom.plans.joins import RepeatedLookup, lookup
-from gridloom.plans.scratch import Stored, discard, store
+from gridloom.plans.scratch import discard, store
+
+# Taken while a round is written. They also give those of the next residual, sparing a second pass.
+_DOT_PRODUCTS = {
+    "weight": "sum(weight * weight)",
+    "residual": "sum(residual * residual)",
+    "curvature": "sum(direction * image)",
+    "scaled": "sum(residual * residual / diagonal)",
+    "mixed": "sum(residual * image / diagonal)",
+    "image": "sum(image * image / diagonal)",
+}
 
 
 def fullest_column(cells: DataFrame) -> int | None:
@@ -45,41 +55,41 @@ def ridge_weights(
         F.expr(f"sum(if(y IS NULL, 0, v * v)) + {double_sql(ridge)} AS diagonal"),
         F.expr("coalesce(sum(v * y), 0) AS residual"),
     )
-    figures = {"scaled": "sum(residual * residual / diagonal)", "plain": "sum(residual * residual)"}
-    state = store(start.selectExpr("*", "0D AS weight", "0D AS direction"), **figures)
+    state = store(start.selectExpr("*", "0D AS weight", "residual / diagonal AS direction"))
 
-    terms = joined.frame.where("y IS NOT NULL").drop("y")
-    loss, inertia = targets.metrics["loss"] or 0.0, 0.0
+    terms, current = joined.frame.where("y IS NOT NULL").drop("y"), state.frame
+    loss = targets.metrics["loss"] or 0.0
     with RepeatedLookup(terms, "j") as by_column, RepeatedLookup(terms, "i") as by_row:
         for _ in range(max_rounds):
-            excess, scaled = (state.metrics["plain"] or 0) / ridge, state.metrics["scaled"]
+            direction = current.selectExpr("j", "direction AS image")
+            there = blocks.multiply(by_column, direction, "i", state.rows)
+            back = blocks.multiply(by_row, there, "j", targets.rows)
+            state = state.replace(_with_image(current, back, ridge), **_DOT_PRODUCTS)
+            dot = {name: value or 0.0 for name, value in state.metrics.items()}
+            # The penalty is a floor that the running loss could cancel below.
+            excess, loss = dot["residual"] / ridge, max(loss, ridge * dot["weight"])
             if excess <= tolerance * (loss - excess):
                 break
-            direction = F.expr(f"residual / diagonal + {double_sql(inertia)} * direction")
-            turned = state.frame.withColumn("direction", direction)
-            vector = turned.selectExpr("j", "direction AS image")
-            there = blocks.multiply(by_column, vector, "i", state.rows)
-            aimed = _with_image(turned, blocks.multiply(by_row, there, "j", targets.rows), ridge)
-            state.discard()
-
-            step = scaled / aimed.metrics["curvature"]
-            moves = {
-                "weight": F.expr(f"weight + {double_sql(step)} * direction"),
-                "residual": F.expr(f"residual - {double_sql(step)} * image"),
-            }
-            moved = aimed.frame.withColumns(moves).drop("image")
-            state = aimed.replace(moved, penalty="sum(weight * weight)", **figures)
-            # The penalty is a floor that the running difference could cancel below.
-            loss = max(loss - step * scaled, ridge * state.metrics["penalty"])
-            inertia = state.metrics["scaled"] / scaled
+            step = dot["scaled"] / dot["curvature"]
+            inertia = 1 + (step * step * dot["image"] - 2 * step * dot["mixed"]) / dot["scaled"]
+            current, loss = _advanced(state.frame, step, inertia), loss - step * dot["scaled"]
         else:
             raise NotSettledError(f"the weights have not settled after {max_rounds} rounds")
     discard(matrix, targets, joined)
     return state.frame.select("j", "equations", "weight")
 
 
-def _with_image(state: DataFrame, product: DataFrame, ridge: float) -> Stored:
+def _with_image(state: DataFrame, product: DataFrame, ridge: float) -> DataFrame:
     """Add `image`, the left side of the normal equations at the direction."""
-    image = F.expr(f"coalesce(image, 0) + {double_sql(ridge)} * direction")
-    aimed = state.join(product, "j", "left").withColumn("image", image)
-    return store(aimed, curvature="sum(direction * image)")
+    own = state.withColumn("image", ridge * F.col("direction"))
+    sums = [F.sum(name).alias(name) for name in own.columns[1:]]
+    return own.unionByName(product, allowMissingColumns=True).groupBy("j").agg(*sums)
+
+
+def _advanced(state: DataFrame, step: float, inertia: float) -> DataFrame:
+    direction = F.col("direction")
+    return (
+        state.withColumn("weight", F.col("weight") + step * direction)
+        .withColumn("residual", F.col("residual") - step * F.col("image"))
+        .withColumn("direction", F.expr("residual / diagonal") + max(inertia, 0.0) * direction)
+    )
