@@ -101,13 +101,13 @@ def _windows_with_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = batch.take(np.unique(batch["text_key"].to_numpy(), return_index=True)[1])
+            distinct = batch.filter(run_heads(batch["text_key"].to_numpy()))
             for part in _parts(distinct, _SETTLE_BYTES):
                 runs = [_anchor_runs(few, width) for few in _parts(part, _CHUNK_BYTES)]
                 yield _settle(pa.concat_batches(runs), first_counts=True)
 
-    schema = "key long, place long, text_key long"
-    found = texts.select("text_key", "text").mapInArrow(anchors, schema)
+    ordered = texts.select("text_key", "text").sortWithinPartitions("text_key")
+    found = ordered.mapInArrow(anchors, "key long, place long, text_key long")
     occurrence, same_symbol = F.expr("text_key ^ place"), Window.partitionBy("key")
     elsewhere = F.min(occurrence).over(same_symbol) < F.max(occurrence).over(same_symbol)
     shared = found.withColumn("elsewhere", elsewhere).where("place & 1 = 1 OR elsewhere")
@@ -136,13 +136,12 @@ def _repeated_windows(suspects: DataFrame, columns: list[str], width: int) -> Da
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             named = batch.select(columns).rename_columns(["id", "text_key", "text", "runs"])
-            ids, text_keys = named["id"].to_numpy(), named["text_key"].to_numpy()
-            order = np.lexsort((text_keys, ids))
-            distinct = named.take(order[run_heads(ids[order], text_keys[order])])
+            distinct = named.filter(run_heads(named["id"].to_numpy(), named["text_key"].to_numpy()))
             for part in _parts(distinct, _SETTLE_BYTES // 2):
                 yield _hashed_windows(part, width)
 
-    hashed = suspects.mapInArrow(windows, "key long, place long, id long, text_key long")
+    ordered = suspects.sortWithinPartitions(columns[:2])
+    hashed = ordered.mapInArrow(windows, "key long, place long, id long, text_key long")
     same_words = Window.partitionBy("key", F.expr("place >> 32"))
     rank = F.rank().over(same_words.orderBy("id", "text_key", "place"))
     ranked = hashed.repartition("key").withColumn("rank", rank)
@@ -171,7 +170,8 @@ def _hashed_windows(texts: pa.RecordBatch, width: int) -> pa.RecordBatch:
 def _settle(rows: pa.RecordBatch, *more_keys: np.ndarray, first_counts: bool) -> pa.RecordBatch:
     """Flag the rows whose keys an earlier row has, and with `first_counts` that row too.
 
-    The later rows need to meet no others, so their `key` is scattered.
+    The later rows need to meet no others, so their `key` is scattered. That depends on the order
+    of the texts, so callers sort them: a task that is run again must send each row the same way.
     """
     key, place = rows["key"].to_numpy().astype(np.uint64), rows["place"].to_numpy() << 1
     order = np.argsort(key, kind="stable")
