@@ -31,7 +31,8 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 contiguous shards of nearly equal bytes, with its checksum."""
-    docs = load_documents(spark, data_dir).withColumn("text_crc32", F.crc32("text"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    docs = load_documents(spark, data_dir).withColumn("text_crc32", checksum)
     return assign_shards(docs, SHARDS).select(
         "doc_id",
         "size",

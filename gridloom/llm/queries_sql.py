@@ -15,7 +15,8 @@ components AS (SELECT id, min(root) AS root FROM reach GROUP BY id)
 
 BALANCED_SHARDS = """
 WITH sized AS (
-    SELECT doc_id, encode(text) AS bytes, coalesce(strlen(text), 0) + 8 AS size FROM documents
+    SELECT doc_id, encode(coalesce(text, '')) AS bytes, octet_length(bytes) + 8 AS size
+    FROM documents
 ),
 placed AS (
     SELECT *, sum(size) OVER (ORDER BY doc_id NULLS FIRST) - size AS byte_offset,
