@@ -78,7 +78,9 @@ def fit_language_classifier(
     require_positive(**vars(settings))
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = sorted(model_rows(rows.groupBy("lang").count(), "languages"))
+    # Copies are sampled together, so counting them would thin a language out too far.
+    distinct_texts = F.approx_count_distinct("text")
+    sizes = sorted(model_rows(rows.groupBy("lang").agg(distinct_texts), "languages"))
     sample = store(_sample(rows, sizes, settings.texts_per_language))
 
     slack = F.greatest(F.length("text") - settings.landmark_chars + 1, F.lit(1))

@@ -64,6 +64,15 @@ def test_a_small_sample_of_a_lopsided_corpus_judges_whole_texts(table):
     corpus.assert_keeps_other_columns(kept)
 
 
+def test_a_language_that_consists_of_copies_is_still_learned(table):
+    # Made-up languages with a single text each, repeated far beyond the size of the sample.
+    rows = [("aa", "abab ba"), ("mm", "mnm nm"), ("xx", "xyxy yx")]
+    copies = table(rows * 500, LABELLED)
+    classifier = fit_language_classifier(copies, KernelRidge(texts_per_language=2))
+    found = identify_languages(table(rows, LABELLED), classifier)
+    assert_rows(found.select("lang_pred", "text"), rows)
+
+
 @pytest.mark.parametrize("labelled", [[], [("en", "some words")]])
 def test_texts_without_letters_or_without_a_model_are_undetermined(table, labelled):
     classifier = fit_language_classifier(table(labelled, LABELLED))
