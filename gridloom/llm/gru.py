@@ -4,7 +4,8 @@ P(id | history) = P(class | state) * P(id | class, state), with consecutive ids
 size. Ids below `listed` are words of their own. Each further id stands for a group of words, which
 the caller tells apart. Id 0 ends a document, and as an input starts the next from the zero state.
 
-Activations are laid out as (feature, token), which keeps the softmax sums vectorised.
+States are laid out as (token, feature), so a step reads whole rows and stays in the cache. Logits
+are laid out as (choice, token), which keeps the softmax sums vectorised.
 """
 
 from __future__ import annotations
@@ -87,16 +88,16 @@ class Network:
         place = offsets_of(sizes)[document] + owners(running)
         inputs, targets, step_starts = np.roll(tokens, 1)[place], tokens[place], offsets_of(running)
 
-        state, totals = np.zeros((self.hidden, len(sizes)), flat.dtype), np.zeros(len(sizes))
+        state, totals = np.zeros((len(sizes), self.hidden), flat.dtype), np.zeros(len(sizes))
         windows = np.searchsorted(step_starts, np.arange(0, len(place), _SCORING_WINDOW))
+        cell = _Cell(weights)
         for first, last in pairwise(np.unique([*windows, len(running)])):
             window = slice(step_starts[first], step_starts[last])
-            driven = weights.from_input @ weights.embedding.take(inputs[window], 0).T
-            driven += weights.gate_bias
-            states = np.empty((self.hidden, driven.shape[1]), flat.dtype)
+            read = inputs[window]
+            states = np.empty((len(read), self.hidden), flat.dtype)
             for start, stop in pairwise((step_starts[first : last + 1] - window.start).tolist()):
-                state = self._step(weights, driven[:, start:stop], state[:, : stop - start])[0]
-                states[:, start:stop] = state
+                previous, state = state[: stop - start], states[start:stop]
+                cell.forward(read[start:stop], previous, state)
             chances = self._predict(weights, states, targets[window])[0]
             totals += np.bincount(document[window], chances, len(sizes))
         return totals
@@ -109,37 +110,21 @@ class Network:
         Backpropagation is truncated: it runs through the window but not into the given state.
         """
         weights, slope = self.view(flat), np.zeros_like(flat)
-        slopes, size = self.view(slope), self.hidden
-        embedded, continues = weights.embedding.take(inputs, 0), (inputs != END).astype(flat.dtype)
-        driven = weights.from_input @ embedded.mT
-        driven += weights.gate_bias
-        steps = []
-        for drive, keep in zip(driven, continues):
-            previous = state * keep
-            state, *inner = self._step(weights, drive, previous)
-            steps.append((state, previous, *inner))
-
-        states = np.hstack([step[0] for step in steps])
-        chances, at_states = self._predict(weights, states, targets.ravel(), slopes)
-        at_states = at_states.reshape(size, *inputs.shape)
-        at_driven, carried = np.empty_like(driven), np.zeros_like(state)
+        slopes, cell = self.view(slope), _Cell(weights)
+        states, steps = np.empty((*inputs.shape, self.hidden), flat.dtype), []
+        restarts = [np.flatnonzero(ended) for ended in inputs == END]
+        for read, restarted, following in zip(inputs, restarts, states):
+            previous, state = state.copy(), following
+            previous[restarted] = 0
+            steps.append(cell.forward(read, previous, state))
+
+        in_a_row = states.reshape(-1, self.hidden)
+        chances, at_states = self._predict(weights, in_a_row, targets.ravel(), slopes)
+        at_states, carried = at_states.reshape(states.shape), np.zeros_like(state)
         for time in reversed(range(len(steps))):
-            _, previous, gates, recalled, candidate = steps[time]
-            at_state, at_gates = carried + at_states[:, time], at_driven[time]
-            carried = at_state * gates[size:]
-            at_candidate = at_gates[2 * size :] = (at_state - carried) * (1 - candidate * candidate)
-            at_gates[:size] = at_candidate * recalled
-            at_gates[size : 2 * size] = at_state * (previous - candidate)
-            at_gates[: 2 * size] *= gates * (1 - gates)
-            at_recurrent = np.vstack([at_gates[: 2 * size], at_candidate * gates[:size]])
-            slopes.from_state[:] += at_recurrent @ previous.T
-            carried = (carried + weights.from_state.T @ at_recurrent) * continues[time]
-
-        slopes.from_input[:] = (at_driven @ embedded).sum(axis=0)
-        slopes.gate_bias[:, 0] = at_driven.sum(axis=0).sum(axis=1)
-        cells = inputs[:, None] * size + np.arange(size)[:, None]
-        at_embedded = weights.from_input.T @ at_driven
-        np.add.at(slopes.embedding.ravel(), cells.ravel(), at_embedded.ravel())
+            carried += at_states[time]
+            carried = cell.backward(steps[time], carried, slopes)
+            carried[restarts[time]] = 0
         return -float(chances.mean()), slope / inputs.size, state
 
     def _shapes(self) -> list[tuple[int, ...]]:
@@ -148,18 +133,6 @@ class Network:
         outputs = [(classes, size), (classes, 1), (*words, size), (*words, 1)]
         return [(self.ids, size), gates, gates, (3 * size, 1), *outputs]
 
-    def _step(self, weights: Weights, driven: np.ndarray, state: np.ndarray) -> list[np.ndarray]:
-        """The next state, and what its derivative needs."""
-        size, recurrent = self.hidden, weights.from_state @ state
-        gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
-        gates += driven[: 2 * size]
-        _logistic(gates, 1)
-        candidate = gates[:size] * recalled
-        candidate += driven[2 * size :]
-        _logistic(candidate, 2)
-        candidate -= 1
-        return [candidate + gates[size:] * (state - candidate), gates, recalled, candidate]
-
     def _predict(
         self, weights: Weights, states: np.ndarray, ids: np.ndarray, slopes: Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
@@ -170,48 +143,134 @@ class Network:
         order = np.argsort(ids.astype(np.min_scalar_type(self.ids)), kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(ids))
-        states, (classes, members) = states.take(order, 1), np.divmod(ids[order], self.class_size)
+        states, ids = _with_ones(states).take(order, 0), ids.take(order)
+        classes = ids // self.class_size
+        members = ids - classes * self.class_size
         bounds = np.searchsorted(classes, np.arange(len(weights.word_out) + 1)).tolist()
         parts = [slice(start, stop) for start, stop in pairwise(bounds)]
 
-        by_class = weights.class_out @ states + weights.class_bias
-        by_word = np.repeat(weights.word_bias[:, :, 0].T, np.diff(bounds), axis=1)
-        for out, own in zip(weights.word_out, parts):
-            by_word[:, own] += out @ states[:, own]
-        chances = (_softmax(by_class, classes) + _softmax(by_word, members))[back]
-        if slopes is None:
+        by_class = np.hstack([weights.class_out, weights.class_bias]) @ states.T
+        by_word = np.empty((self.class_size, len(ids)), states.dtype)
+        for out, own in zip(np.dstack([weights.word_out, weights.word_bias]), parts):
+            np.matmul(out, states[own].T, out=by_word[:, own])
+        learns = slopes is not None
+        chances = (_softmax(by_class, classes, learns) + _softmax(by_word, members, learns))[back]
+        if not learns:
             return chances, None
 
-        slopes.class_out[:] = by_class @ states.T
-        slopes.class_bias[:, 0] = by_class.sum(axis=1)
-        at_states = weights.class_out.T @ by_class
-        for number, own in enumerate(parts):
-            slopes.word_out[number] = by_word[:, own] @ states[:, own].T
-            slopes.word_bias[number, :, 0] = by_word[:, own].sum(axis=1)
-            at_states[:, own] += weights.word_out[number].T @ by_word[:, own]
-        return chances, at_states.take(back, 1)
+        at_words = np.empty((len(parts), self.class_size, self.hidden + 1), states.dtype)
+        at_states = np.empty((len(ids), self.hidden), states.dtype)
+        for out, at_out, own in zip(weights.word_out, at_words, parts):
+            errors = by_word[:, own]
+            np.matmul(errors, states[own], out=at_out)
+            np.matmul(errors.T, out, out=at_states[own])
+        at_states += by_class.T @ weights.class_out
+        at_classes = by_class @ states
+        slopes.class_out[:], slopes.class_bias[:] = at_classes[:, :-1], at_classes[:, -1:]
+        slopes.word_out[:], slopes.word_bias[:] = at_words[:, :, :-1], at_words[:, :, -1:]
+        return chances, at_states.take(back, 0)
+
+
+class _Step(NamedTuple):
+    """What the derivative of one step needs.
 
+    `recalled` is what the reset gate lets into the candidate, and `retained` is what the update
+    gate adds to the candidate to give the next state.
+    """
+
+    inputs: np.ndarray
+    previous: np.ndarray
+    gates: np.ndarray
+    candidate: np.ndarray
+    recalled: np.ndarray
+    retained: np.ndarray
 
-def _logistic(values: np.ndarray, scale: int) -> None:
-    """Replace x by scale / (1 + exp(-scale * x)). For 2 that is tanh(x) + 1, at half the cost.
 
-    The exponential may overflow, which rightly gives 0.
+class _Cell:
+    """The recurrent layer under fixed weights, with each id's effect on the gates as a table.
+
+    The logistic function is (1 + tanh(x / 2)) / 2, and that halving of x is built into the weights.
     """
-    values *= -scale
-    with np.errstate(over="ignore"):
-        np.exp(values, out=values)
-    values += 1
-    np.divide(scale, values, out=values)
+
+    def __init__(self, weights: Weights):
+        size = weights.embedding.shape[1]
+        self._embedding = _with_ones(weights.embedding)
+        self._cells = np.arange(weights.embedding.size).reshape(-1, size)
+        self._from_input = weights.from_input.reshape(3, size, size)
+        self._from_state = weights.from_state.reshape(3, size, size)
+        scales = np.array([0.5, 0.5, 1], weights.embedding.dtype)[:, None, None]
+        self._recurrence = np.ascontiguousarray(self._from_state.mT * scales)
+        self._drives = weights.embedding @ np.ascontiguousarray(self._from_input.mT * scales)
+        self._drives += weights.gate_bias.reshape(3, 1, size) * scales
+
+    def forward(self, inputs: np.ndarray, previous: np.ndarray, state: np.ndarray) -> _Step:
+        """Fill `state` with what follows from reading one id in each `previous` state."""
+        driven, recurrent = self._drives.take(inputs, 1), previous @ self._recurrence
+        gates, candidate, recalled = driven[:2], driven[2], recurrent[2]
+        gates += recurrent[:2]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        recalled *= gates[0]
+        candidate += recalled
+        np.tanh(candidate, out=candidate)
+        retained = np.subtract(previous, candidate, out=recurrent[1])
+        retained *= gates[1]
+        np.add(candidate, retained, out=state)
+        return _Step(inputs, previous, gates, candidate, recalled, retained)
+
+    def backward(self, step: _Step, at_state: np.ndarray, slopes: Weights) -> np.ndarray:
+        """Add a step's share to the `slopes`, and return the gradient at its previous state."""
+        at_gates, size = np.empty((3, *at_state.shape), at_state.dtype), at_state.shape[1]
+        at_reset, at_update, at_candidate = at_gates
+        np.subtract(1, step.gates, out=at_gates[:2])
+        np.subtract(1, step.candidate * step.candidate, out=at_candidate)
+        at_update *= at_state
+        at_candidate *= at_update
+        at_update *= step.retained
+        at_reset *= step.recalled
+        at_reset *= at_candidate
+
+        at_input = (at_gates.mT @ self._embedding.take(step.inputs, 0)).reshape(3 * size, -1)
+        slopes.from_input[:] += at_input[:, :-1]
+        slopes.gate_bias[:] += at_input[:, -1:]
+        cells, at_embedded = self._cells.take(step.inputs, 0), _through(at_gates, self._from_input)
+        np.add.at(slopes.embedding.ravel(), cells.ravel(), at_embedded.ravel())
+
+        at_candidate *= step.gates[0]
+        slopes.from_state[:] += (at_gates.mT @ step.previous).reshape(3 * size, -1)
+        at_previous = _through(at_gates, self._from_state)
+        at_previous += at_state * step.gates[1]
+        return at_previous
+
+
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    """The rows with a last feature of 1, which lets a matrix product take care of a bias too."""
+    extended = np.empty((len(rows), rows.shape[1] + 1), rows.dtype)
+    extended[:, :-1], extended[:, -1] = rows, 1
+    return extended
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Each column's log probability of its target. The logits turn into the loss's gradient."""
-    chosen = targets, np.arange(len(targets))
+def _through(at_gates: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+    """The gradient at the vectors that the three gates' matrices were applied to."""
+    total, by_update, by_candidate = at_gates @ matrices
+    total += by_update
+    total += by_candidate
+    return total
+
+
+def _softmax(logits: np.ndarray, targets: np.ndarray, learns: bool) -> np.ndarray:
+    """Each column's log probability of its target.
+
+    The logits are overwritten: for a caller that `learns`, with the loss's gradient.
+    """
+    cells, chosen = logits.reshape(-1), targets * np.int64(len(targets)) + np.arange(len(targets))
     logits -= logits.max(axis=0)
-    chances = logits[chosen]
+    chances = cells[chosen]
     totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    logits[chosen] -= 1
+    if learns:
+        logits *= 1 / totals
+        cells[chosen] -= 1
     return chances - np.log(totals)
 
 
@@ -228,7 +287,7 @@ class Learner:
         lanes = int(np.clip(len(tokens) // (128 * self._window), 16, 256))
         shape = lanes, -(-len(tokens) // lanes)
         inputs, targets = (np.resize(side, shape).T.copy() for side in (np.roll(tokens, 1), tokens))
-        state = np.zeros((self._network.hidden, lanes), np.float32)
+        state = np.zeros((lanes, self._network.hidden), np.float32)
         for start in range(0, len(inputs), self._window):
             now = slice(start, start + self._window)
             _, slope, state = self._network.gradient(self.flat, inputs[now], targets[now], state)

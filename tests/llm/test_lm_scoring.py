@@ -61,7 +61,7 @@ def test_state_is_carried_through_whole_documents_of_any_length(parameters):
 
 def test_the_gradient_matches_finite_differences(parameters):
     rng = np.random.default_rng(12)
-    window = *rng.integers(TINY.ids, size=(2, 6, 4)), rng.normal(size=(3, 4))
+    window = *rng.integers(TINY.ids, size=(2, 6, 4)), rng.normal(size=(4, 3))
     differences = [
         TINY.gradient(parameters + step, *window)[0] - TINY.gradient(parameters - step, *window)[0]
         for step in 1e-6 * np.eye(len(parameters))
