@@ -8,13 +8,13 @@ shuffled once. Everything runs in the JVM.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_positive
 from gridloom.llm.columns import unused_name
-from gridloom.llm.ragged import offsets_of
 from gridloom.llm.ranges import KeyRanges, draw_ranges
 from gridloom.plans.scratch import store
 
@@ -76,7 +76,7 @@ def _totals_before(sizes: DataFrame, ranges: KeyRanges, key: str) -> list[Column
     range_bytes, range_rows = [0] * (ranges.last + 1), [0] * (ranges.last + 1)
     for number, total, count in by_range.collect():
         range_bytes[number], range_rows[number] = total, count
-    return [_long_array(offsets_of(totals).tolist()) for totals in (range_bytes, range_rows)]
+    return [_long_array([0, *accumulate(totals)]) for totals in (range_bytes, range_rows)]
 
 
 def _long_array(values: list[int]) -> Column:
