@@ -54,6 +54,13 @@ class KdTree:
             node = 2 * node + 1 + ((along > cut) | ((along == cut) & past_pivot))
         return node - self._inner
 
+    def margins(self, positions: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """How far each position is from the border of its leaf. No other leaf is any nearer."""
+        nodes = leaves + self._inner
+        with np.errstate(over="ignore"):
+            gaps = np.minimum(positions - self._low[nodes], self._high[nodes] - positions)
+        return _lengths(np.column_stack([gaps.min(axis=1), np.zeros(len(gaps))]))
+
     def leaves_within(
         self, positions: np.ndarray, radius: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

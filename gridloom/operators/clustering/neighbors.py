@@ -12,28 +12,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.numeric import finite_sql, uniform_sql
-from gridloom.operators.clustering.kdtree import KdTree, SiteIndex
+from gridloom.functions.numeric import finite_sql
+from gridloom.operators.clustering.kdtree import SiteIndex
+from gridloom.operators.clustering.tiling import Tiling
 from gridloom.plans.batches import columns_as_matrix
 from gridloom.plans.joins import HotKeys, lookup
-from gridloom.plans.limits import shuffle_partitions
 from gridloom.plans.models import ship_with_tasks
 from gridloom.plans.ranking import top_per_group
 from gridloom.plans.scratch import store
 
 ship_with_tasks(__name__)
 
-# The sample that places the tile borders is at most _SAMPLES_PER_TILE * _MAX_TILES positions.
-_SITES_PER_TILE = 16_000
-_SAMPLES_PER_TILE = 32
-_MAX_TILES = 2**17
-
 _LEAF_SIZE = 24
 _QUERY_CHUNK = 2048
 _BYTES_PER_NEIGHBOR = 40
 _SEARCH_SCHEMA = (
     "x double, y double, nearest array<struct<distance: double, site_id: long>>,"
-    " other_tiles array<long>"
+    " home long, reach double, near_border boolean"
 )
 
 
@@ -66,46 +61,36 @@ def nearest_sites(
 
     `position_rows` and `site_rows` are upper bounds on the sizes of the two tables.
     """
-    tiles = _tiles(sites, site_rows, count)
-    tile_of = F.arrow_udf(
-        lambda x, y: pa.array(tiles.leaf_of(np.column_stack([x.to_numpy(), y.to_numpy()]))), "long"
-    )
-    tiled_sites = sites.select("site_id", "x", "y", tile_of("x", "y").alias("tile"))
+    tiling = Tiling(sites, site_rows, count)
+    tiled_sites = tiling.locate(sites.select("site_id", "x", "y"), site_rows).drop("margin")
 
     def search(queries: DataFrame, rows: int) -> DataFrame:
         crowded = HotKeys(queries, ["tile"], rows)
         asking = crowded.split(queries).groupBy(*crowded.keys)
         asked = crowded.replicate(tiled_sites).groupBy(*crowded.keys)
         return asking.cogroup(asked).applyInArrow(
-            lambda left, right: _search_tile(left, right, count, tiles), _SEARCH_SCHEMA
+            lambda left, right: _search_tile(left, right, count), _SEARCH_SCHEMA
         )
 
-    at_home = positions.selectExpr("x AS qx", "y AS qy").withColumn("tile", tile_of("qx", "qy"))
-    home = store(search(at_home, position_rows), visits="sum(size(other_tiles))")
-    if not home.metrics["visits"]:
-        return home.frame.drop("other_tiles")
+    at_home = tiling.locate(positions.select("x", "y"), position_rows)
+    home = store(search(at_home, position_rows), leaving="count_if(near_border)")
+    answer = ["x", "y", "nearest"]
+    if not home.metrics["leaving"]:
+        return home.frame.select(answer)
 
-    near_border = home.frame.where("size(other_tiles) > 0")
-    visits = near_border.selectExpr("x AS qx", "y AS qy", "explode(other_tiles) AS tile")
+    leaving = home.frame.where("near_border")
+    reached = tiling.within_reach(leaving.drop("nearest"), home.metrics["leaving"])
+    visits = store(reached.where("tile <> home").selectExpr("x", "y", "tile", "0D AS margin"))
     merged = (
-        near_border.unionByName(search(visits, home.metrics["visits"]))
+        leaving.unionByName(search(visits.frame, visits.rows))
         .groupBy("x", "y")
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(nearest))), 1, {count}) AS nearest"))
     )
-    return home.frame.where("size(other_tiles) = 0").drop("other_tiles").unionByName(merged)
-
-
-def _tiles(sites: DataFrame, rows: int, count: int) -> KdTree:
-    """Tile borders from a sample of bounded size. They affect the balance, never the result."""
-    leaf_size = max(_SAMPLES_PER_TILE, 4 * count)
-    wanted = max(rows // _SITES_PER_TILE, 3 * shuffle_partitions(sites.sparkSession))
-    fraction = min(wanted, _MAX_TILES) * leaf_size / max(rows, 1)
-    sample = sites.where(f"{uniform_sql('site_id')} < {fraction}").select("x", "y")
-    return KdTree(columns_as_matrix(sample.toArrow()), leaf_size)
+    return home.frame.where("NOT near_border").select(answer).unionByName(merged)
 
 
-def _search_tile(queries: pa.Table, sites: pa.Table, count: int, tiles: KdTree) -> pa.Table:
-    """The nearest of one tile's sites for each query, and the other tiles that could do better."""
+def _search_tile(queries: pa.Table, sites: pa.Table, count: int) -> pa.Table:
+    """The nearest of one tile's sites for each query, and whether another tile could do better."""
     # A few visitors from other tiles do not repay building a deep tree.
     coarseness = max(int(np.sqrt(len(sites) / max(len(queries), 1))), 1)
     spots = columns_as_matrix(sites.select(["x", "y"]))
@@ -114,16 +99,15 @@ def _search_tile(queries: pa.Table, sites: pa.Table, count: int, tiles: KdTree)
     answers = []
     for start in range(0, max(len(queries), 1), _QUERY_CHUNK):
         chunk = queries.slice(start, _QUERY_CHUNK)
-        asked = columns_as_matrix(chunk.select(["qx", "qy"]))
-        found = index.nearest(asked)
+        found = index.nearest(columns_as_matrix(chunk.select(["x", "y"])))
         nearest = pa.StructArray.from_arrays([found.distance, found.site], ["distance", "site_id"])
-        visitor, tile = tiles.leaves_within(asked, found.reach)
-        abroad = tile != chunk["tile"].to_numpy()[visitor]
         answer = {
-            "x": chunk["qx"],
-            "y": chunk["qy"],
-            "nearest": _lists(found.row, nearest, len(asked)),
-            "other_tiles": _lists(visitor[abroad], pa.array(tile[abroad]), len(asked)),
+            "x": chunk["x"],
+            "y": chunk["y"],
+            "nearest": _lists(found.row, nearest, len(chunk)),
+            "home": chunk["tile"],
+            "reach": found.reach,
+            "near_border": found.reach >= chunk["margin"].to_numpy(),
         }
         answers.append(pa.table(answer))
     return pa.concat_tables(answers)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridloom.operators.clustering import nearest
+from gridloom.operators.clustering import nearest, tiling
 from gridloom.operators.clustering.candidates import CandidateIndex
 from gridloom.operators.clustering.nearest import assign_nearest, unusable_points
 from gridloom.operators.clustering.neighbors import nearest_neighbors
@@ -57,6 +57,16 @@ def check_assignment(table, positions, centres):
     assert sorted(assigned.select("point_id", "cid", "distance").collect()) == list(expected)
 
 
+def check_neighbors(table, positions):
+    found = nearest_neighbors(table(numbered(positions) + UNUSABLE, POINTS)).collect()
+    expected = {
+        point: sorted((far, other) for other, far in enumerate(row) if other != point)[:5]
+        for point, row in enumerate(distances(positions, positions).tolist())
+    }
+    assert {point: list(map(tuple, others)) for point, others in found} == expected
+    assert len(found) == len(positions)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_assignment_is_exact(table, layout):
     check_assignment(table, probes(LAYOUTS[layout]), LAYOUTS[layout])
@@ -112,10 +122,20 @@ def test_assignment_needs_a_usable_centroid(table):
     ],
 )
 def test_neighbors_are_exact(table, positions):
-    found = nearest_neighbors(table(numbered(positions) + UNUSABLE, POINTS)).collect()
-    expected = {
-        point: sorted((far, other) for other, far in enumerate(row) if other != point)[:5]
-        for point, row in enumerate(distances(positions, positions).tolist())
-    }
-    assert {point: list(map(tuple, others)) for point, others in found} == expected
-    assert len(found) == len(positions)
+    check_neighbors(table, positions)
+
+
+@pytest.mark.usefixtures("shuffled")
+def test_neighbors_are_exact_when_regions_are_divided_again(table, monkeypatch):
+    monkeypatch.setattr(tiling, "_MAX_REGIONS", 3)
+    layouts = ["blobs and strays", "lattice with copies", "line", "tiny"]
+    check_neighbors(table, np.vstack([LAYOUTS[name] for name in layouts]))
+
+
+def test_tiles_stay_small_beyond_the_regions_that_are_held_whole(table, monkeypatch):
+    monkeypatch.setattr(tiling, "_MAX_REGIONS", 3)
+    monkeypatch.setattr(tiling, "_SITES_PER_TILE", 50)
+    sites = table(numbered(LAYOUTS["nested clumps"]), "site_id long, x double, y double")
+    located = tiling.Tiling(sites, 3000, 1).locate(sites, 3000)
+    sizes = [size for _, size in located.groupBy("tile").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 150
