@@ -54,7 +54,7 @@ class Tiling:
         return self._descend(spots.selectExpr("*", "double('inf') AS margin"), rows, _own_leaf)
 
     def within_reach(self, spots: DataFrame, rows: int) -> DataFrame:
-        """Copy each of about `rows` `(x, y, reach)` rows to every `tile` that is no farther away."""
+        """Copy each of about `rows` `(x, y, reach)` rows to every `tile` within its reach."""
         return self._descend(spots, rows, _near_leaves)
 
     def _descend(
