@@ -37,6 +37,8 @@ def with_computed(
             arrays = batch.flatten()
             for rows in chunks(arrays[0], chunk_size):
                 yield compute(*(array[rows] for array in arrays))
+        # A worker outlives its task, and would sit on its freed buffers while it is idle.
+        pa.default_memory_pool().release_unused()
 
     fields = StructType.fromDDL(schema)
     result = unused_name(frame, "result")
