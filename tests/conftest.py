@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Callable, Iterator
+from contextlib import redirect_stdout
 from functools import partial
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.plans import scratch
 from gridloom.plans.limits import MAX_MODEL_ROWS, MIN_HOT_KEY_ROWS
 from gridloom.plans.models import local_frame
 from gridloom.session import build_session
@@ -68,3 +72,25 @@ def huge_models(spark: SparkSession) -> Iterator[None]:
     """Runs the test as if any model of more than two rows were too large to hold in memory."""
     with settings(spark, {MAX_MODEL_ROWS: "2"}):
         yield
+
+
+@pytest.fixture
+def no_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Runs the test with shuffle joins, but without counting every common key as hot."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the physical plan of every scratch table that the test writes."""
+    plans, observe, printing = [], scratch.observe, Lock()
+
+    def noted(frame: DataFrame, **metrics: str) -> tuple:
+        with printing, redirect_stdout(io.StringIO()) as plan:
+            frame.explain()
+        plans.append(plan.getvalue())
+        return observe(frame, **metrics)
+
+    monkeypatch.setattr(scratch, "observe", noted)
+    return plans
