@@ -8,12 +8,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
+from gridloom.operators.matrix.strips import StripMatrix, send_kept
 from gridloom.operators.matrix.tiled_product import product_above
 from gridloom.plans.scratch import store
 from gridloom.sources.tables import MATRIX_SCHEMA, SCHEMAS
+from tests import brute_force
 from tests.comparison import assert_rows
-from tests.test_matrices import as_cells
+from tests.test_matrices import A, as_cells
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -35,3 +38,19 @@ def test_the_large_cells_of_a_product_are_exact(table, terms):
     found = product_above(cells, store(factor), 40, left_rows=cells.count(), terms=terms)
     whole = left @ right.astype(float)
     assert_rows(found, [(i, j, whole[i, j]) for i, j in np.argwhere(whole > 40).tolist()])
+
+
+def test_core_numbers_write_fewer_tables_than_they_take_rounds(table, stored_plans):
+    edges = [*((n, n + 1) for n in range(30)), *combinations(range(40, 45), 2), (50, None)]
+    assert_rows(core_numbers(table(edges, SCHEMAS["edges"])), brute_force.cores(edges))
+    assert len(stored_plans) < 15
+
+
+def test_a_strip_matrix_multiplies_both_ways_and_sends_an_array_per_pair_of_strips(table):
+    cells, vectors = as_cells(A), [(n, n, 1) for n in range(27)]
+    dense = np.array(vectors, float)[:25, 1:]
+    with StripMatrix(table(cells, MATRIX_SCHEMA), len(cells), 2) as matrix:
+        for side, values in (("j", A), ("i", A.T)):
+            block = table(vectors, f"{side} long, w0 double, w1 double")
+            assert_rows(matrix.times(block), [(n, *row) for n, row in enumerate(values @ dense)])
+        assert matrix.start(block, send_kept).count() == 2 * 2
