@@ -10,6 +10,7 @@ import pytest
 
 from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
+from gridloom.operators.graph.spectral import spectral_embedding
 from gridloom.operators.matrix.strips import StripMatrix, send_kept
 from gridloom.operators.matrix.tiled_product import product_above
 from gridloom.plans.scratch import store
@@ -54,3 +55,12 @@ def test_a_strip_matrix_multiplies_both_ways_and_sends_an_array_per_pair_of_stri
             block = table(vectors, f"{side} long, w0 double, w1 double")
             assert_rows(matrix.times(block), [(n, *row) for n, row in enumerate(values @ dense)])
         assert matrix.start(block, send_kept).count() == 2 * 2
+
+
+def test_close_eigenvalues_are_told_apart_in_few_rounds(table):
+    edges = [(n, n + 1) for n in range(240)]
+    linked, _ = brute_force.adjacency(edges)
+    scale = 1 / np.sqrt(linked.sum(axis=0) + linked.sum(axis=0).mean())
+    exact = np.linalg.eigvalsh(linked * np.outer(scale, scale))[:-9:-1]
+    values, _ = spectral_embedding(table(edges, SCHEMAS["edges"]), max_rounds=5)
+    assert values == pytest.approx(exact, abs=1e-6)
