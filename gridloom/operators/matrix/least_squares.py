@@ -1,28 +1,29 @@
 """Ridge least squares on a sparse matrix in cells, by preconditioned conjugate gradients.
 
 The normal equations (A'A + ridge * I) w = A'y are never formed. A round multiplies by A and by its
-transpose; the vectors are one table with a row per column, and only dot products are collected.
+transpose; the vectors lie in the strips of the columns, and only dot products are collected.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import NotSettledError, require_positive
-from gridloom.functions.numeric import double_sql
-from gridloom.operators.matrix import blocks
-from gridloom.plans.joins import RepeatedLookup, lookup
+from gridloom.operators.matrix.strips import Strip, StripMatrix, combined, send_kept
+from gridloom.plans.joins import lookup
+from gridloom.plans.models import ship_with_tasks
 from gridloom.plans.scratch import discard, store
 
+ship_with_tasks(__name__)
+
 # Taken while a round is written. They also give those of the next residual, sparing a second pass.
 _DOT_PRODUCTS = {
-    "weight": "sum(weight * weight)",
-    "residual": "sum(residual * residual)",
-    "curvature": "sum(direction * image)",
-    "scaled": "sum(residual * residual / diagonal)",
-    "mixed": "sum(residual * image / diagonal)",
-    "image": "sum(image * image / diagonal)",
+    name: f"sum(figures[{at}])"
+    for at, name in enumerate(["weight", "residual", "curvature", "scaled", "mixed", "image"])
 }
 
 
@@ -50,21 +51,19 @@ def ridge_weights(
     targets = store(matrix.frame.where(is_target).selectExpr("i", "v AS y"), loss="sum(y * y)")
     others = matrix.frame.where(~is_target)
     joined = store(lookup(others, targets.frame, "i", "left", rows=targets.rows))
-    start = joined.frame.groupBy("j").agg(
-        F.expr("count(y) AS equations"),
-        F.expr(f"sum(if(y IS NULL, 0, v * v)) + {double_sql(ridge)} AS diagonal"),
-        F.expr("coalesce(sum(v * y), 0) AS residual"),
-    )
-    state = store(start.selectExpr("*", "0D AS weight", "residual / diagonal AS direction"))
-
-    terms, current = joined.frame.where("y IS NOT NULL").drop("y"), state.frame
-    loss = targets.metrics["loss"] or 0.0
-    with RepeatedLookup(terms, "j") as by_column, RepeatedLookup(terms, "i") as by_row:
+    sums = F.expr("count(y) AS equations"), F.expr("coalesce(sum(v * y), 0) AS residual")
+    columns = store(joined.frame.groupBy("j").agg(*sums))
+
+    loss, step, inertia = targets.metrics["loss"] or 0.0, 0.0, 0.0
+    with StripMatrix(joined.frame.where("y IS NOT NULL"), joined.rows) as terms:
+        state = store(terms.start(columns.frame.drop("equations"), partial(_begin, ridge)))
         for _ in range(max_rounds):
-            direction = current.selectExpr("j", "direction AS image")
-            there = blocks.multiply(by_column, direction, "i", state.rows)
-            back = blocks.multiply(by_row, there, "j", targets.rows)
-            state = state.replace(_with_image(current, back, ridge), **_DOT_PRODUCTS)
+            moves = _moves(step, inertia)
+            there = terms.advance("j", combined(state.frame, moves[2:]), send_kept)
+            back = terms.advance("i", there, lambda strip: strip.send(strip.product()))
+            arrived = back.union(combined(state.frame, moves))
+            following = terms.advance("j", arrived, partial(_add_image, ridge))
+            state = state.replace(following, **_DOT_PRODUCTS)
             dot = {name: value or 0.0 for name, value in state.metrics.items()}
             # The penalty is a floor that the running loss could cancel below.
             excess, loss = dot["residual"] / ridge, max(loss, ridge * dot["weight"])
@@ -72,24 +71,32 @@ def ridge_weights(
                 break
             step = dot["scaled"] / dot["curvature"]
             inertia = 1 + (step * step * dot["image"] - 2 * step * dot["mixed"]) / dot["scaled"]
-            current, loss = _advanced(state.frame, step, inertia), loss - step * dot["scaled"]
+            loss -= step * dot["scaled"]
         else:
             raise NotSettledError(f"the weights have not settled after {max_rounds} rounds")
-    discard(matrix, targets, joined)
-    return state.frame.select("j", "equations", "weight")
+        found = terms.finish("j", state.frame, lambda strip: strip.kept[:1], ["weight"])
+        weighted = columns.frame.join(found, "j", "left")
+        weights = store(weighted.selectExpr("j", "equations", "coalesce(weight, 0) AS weight"))
+    discard(matrix, targets, joined, columns, state)
+    return weights.frame
+
+
+def _begin(ridge: float, strip: Strip) -> None:
+    """The state is weight, residual, direction and image, the second and last over the diagonal."""
+    state = np.zeros((4, len(strip.ids)))
+    state[1] = strip.kept[0] / (strip.squares + ridge)
+    strip.keep(state)
 
 
-def _with_image(state: DataFrame, product: DataFrame, ridge: float) -> DataFrame:
-    """Add `image`, the left side of the normal equations at the direction."""
-    own = state.withColumn("image", ridge * F.col("direction"))
-    sums = [F.sum(name).alias(name) for name in own.columns[1:]]
-    return own.unionByName(product, allowMissingColumns=True).groupBy("j").agg(*sums)
+def _moves(step: float, inertia: float) -> np.ndarray:
+    """The next weight, residual and direction, each as a combination of the state's vectors."""
+    return np.array([[1, 0, step, 0], [0, 1, 0, -step], [0, 1, max(inertia, 0.0), -step]])
 
 
-def _advanced(state: DataFrame, step: float, inertia: float) -> DataFrame:
-    direction = F.col("direction")
-    return (
-        state.withColumn("weight", F.col("weight") + step * direction)
-        .withColumn("residual", F.col("residual") - step * F.col("image"))
-        .withColumn("direction", F.expr("residual / diagonal") + max(inertia, 0.0) * direction)
-    )
+def _add_image(ridge: float, strip: Strip) -> None:
+    """Complete the state with the left side of the normal equations at the direction."""
+    (weight, scaled, direction), diagonal = strip.kept, strip.squares + ridge
+    residual, image = scaled * diagonal, strip.product()[0] + ridge * direction
+    dots = [weight @ weight, residual @ residual, direction @ image]
+    dots += [scaled @ residual, scaled @ image, image @ (image / diagonal)]
+    strip.keep(np.vstack([strip.kept, image / diagonal]), dots)

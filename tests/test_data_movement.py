@@ -11,6 +11,7 @@ import pytest
 from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
 from gridloom.operators.graph.spectral import spectral_embedding
+from gridloom.operators.matrix.least_squares import ridge_weights
 from gridloom.operators.matrix.strips import StripMatrix, send_kept
 from gridloom.operators.matrix.tiled_product import product_above
 from gridloom.plans.scratch import store
@@ -64,3 +65,12 @@ def test_close_eigenvalues_are_told_apart_in_few_rounds(table):
     exact = np.linalg.eigvalsh(linked * np.outer(scale, scale))[:-9:-1]
     values, _ = spectral_embedding(table(edges, SCHEMAS["edges"]), max_rounds=5)
     assert values == pytest.approx(exact, abs=1e-6)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_ridge_rounds_shuffle_no_sums_per_row(table, stored_plans):
+    y, known = A[:, 0], A[:, 1:3]
+    best = np.linalg.solve(known.T @ known + np.eye(2), known.T @ y)
+    found = ridge_weights(table(as_cells(A[:, :3]), MATRIX_SCHEMA), 0, tolerance=1e-12)
+    assert_rows(found.drop("equations"), enumerate(best, 1))
+    assert "keys=[i#" not in "".join(stored_plans)
