@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.graph.edges import Graph, at_both_ends, links
 from gridloom.operators.graph.traversal import MAX_DEPTH, first_arrivals, layer_by_layer
-from gridloom.plans.joins import lookup
+from gridloom.plans.joins import RepeatedLookup, lookup
 from gridloom.plans.scratch import Stored, store
 
 # Takes a stored table of distinct `id`s, and gives at least their rows of some larger table.
@@ -62,13 +62,28 @@ def label_differences(
     """
     changed, labelled = store(changes.select("src", "dst", "deleted")), labels.count()
     removed, added = (links(changed.frame.where(kind)) for kind in ("deleted", "NOT deleted"))
-    untouched = lookup(links(edges), removed, ["src", "dst"], "anti", rows=changed.rows)
 
-    doubtful = store(_below(removed, edges, labels, labelled, max_depth).select("id"))
-    sure = lookup(labels, doubtful.frame, "id", "anti", rows=doubtful.rows)
-    borders = lookup(untouched, doubtful.frame.toDF("dst"), "dst", "semi", rows=doubtful.rows)
-    offers = offers_along(borders.unionByName(added), sure, labelled)
-    found = improved_labels(offers, lambda _: sure, lambda _: untouched.union(added), max_depth)
+    def kept(some_links: DataFrame) -> DataFrame:
+        ends = ["src", "dst"]
+        return lookup(some_links, removed, ends, "anti", rows=changed.rows, most_per_key=1)
+
+    with Graph(links(edges)) as graph:
+
+        def links_from(vertices: Stored) -> DataFrame:
+            starts = vertices.frame.selectExpr("id AS src")
+            old = kept(graph.join(starts, rows=vertices.rows).distinct())
+            return store(old.union(arriving.join(starts, rows=vertices.rows))).frame
+
+        def labels_of(vertices: Stored) -> DataFrame:
+            return known.join(vertices.frame.select("id"), rows=vertices.rows)
+
+        doubtful = store(_below(removed, graph, labels, labelled, max_depth).select("id"))
+        sure = store(lookup(labels, doubtful.frame, "id", "anti", rows=doubtful.rows))
+        inward = lookup(graph.facts, doubtful.frame.toDF("dst"), "dst", "semi", rows=doubtful.rows)
+        borders = store(kept(inward.select("src", "dst").distinct()).union(added))
+        offers = offers_along(borders.frame, sure.frame, sure.rows)
+        with Graph(added) as arriving, RepeatedLookup(sure.frame, "id") as known:
+            found = improved_labels(offers, labels_of, links_from, max_depth)
 
     new = found.toDF("id", "new_label", "new_depth").join(doubtful.frame, "id", "full")
     compared = labels.toDF("id", "old_label", "old_depth").join(new, "id", "right")
@@ -76,17 +91,26 @@ def label_differences(
 
 
 def _below(
-    removed: DataFrame, edges: DataFrame, labels: DataFrame, rows: int, max_depth: int
+    removed: DataFrame, graph: Graph, labels: DataFrame, rows: int, max_depth: int
 ) -> DataFrame:
-    """The labelled vertices of which some shortest path from their seed takes a removed link."""
-    on_path = "dst_depth = src_depth + 1 AND dst_label = src_label"
-    cut = at_both_ends(removed, labels, rows=rows).where(on_path)
-    start = cut.selectExpr("dst AS id", "dst_label AS label", "dst_depth AS depth").distinct()
-    with Graph(edges) as graph:
-
-        def advance(frontier: Stored, settled: DataFrame, _: int) -> DataFrame:
-            sent = graph.send(frontier.frame, frontier.rows)
-            heirs = sent.selectExpr("id", "label", "depth + 1 AS depth").distinct()
-            return heirs.join(labels, heirs.columns, "semi").join(settled, "id", "anti")
+    """The labelled vertices of which some shortest path from their seed takes a removed link.
 
-        return layer_by_layer(start, advance, max_depth)
+    They are found depth by depth, so that each round meets only the labels of its own depth.
+    """
+    on_path = "dst_depth = src_depth + 1 AND dst_label = src_label"
+    ends = at_both_ends(removed, labels, rows=rows).where(on_path)
+    cut = store(
+        ends.selectExpr("dst AS id", "dst_label AS label", "dst_depth AS depth"),
+        first="coalesce(min(depth), 0)",
+        last="coalesce(max(depth), 0)",
+    )
+    first, span = cut.metrics["first"], cut.metrics["last"] - cut.metrics["first"]
+
+    def advance(frontier: Stored, _: DataFrame, hops: int) -> DataFrame:
+        level = f"depth = {first + hops}"
+        sent = graph.send(frontier.frame, frontier.rows).selectExpr("id", "label", "depth + 1")
+        heirs = cut.frame.where(level).union(sent).distinct()
+        return heirs.join(labels.where(level), heirs.columns)
+
+    start = cut.frame.where(f"depth = {first}").distinct()
+    return layer_by_layer(start, advance, span + max_depth, span)

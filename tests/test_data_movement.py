@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gridloom.jobs.refresh import LabelTable
 from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
 from gridloom.operators.graph.spectral import spectral_embedding
@@ -19,6 +20,7 @@ from gridloom.sources.tables import MATRIX_SCHEMA, SCHEMAS
 from tests import brute_force
 from tests.comparison import assert_rows
 from tests.test_matrices import A, as_cells
+from tests.test_upkeep import LABELS, as_feed
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -74,3 +76,21 @@ def test_ridge_rounds_shuffle_no_sums_per_row(table, stored_plans):
     found = ridge_weights(table(as_cells(A[:, :3]), MATRIX_SCHEMA), 0, tolerance=1e-12)
     assert_rows(found.drop("equations"), enumerate(best, 1))
     assert "keys=[i#" not in "".join(stored_plans)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_label_refresh_does_not_read_the_links_again_in_every_round(spark, table, tmp_path):
+    chain, read = [(n, n + 1) for n in range(4)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    edges = table(chain, SCHEMAS["edges"]).mapInArrow(counted, SCHEMAS["edges"])
+    stored = LabelTable(spark, str(tmp_path))
+    stored.create(table(brute_force.nearest_seeds(chain, [0]), LABELS))
+    feed = table(as_feed([(0, 1), (3, 4)], [(0, 2), (3, 9)]), SCHEMAS["edge_changes"])
+    stored.refresh(edges, feed)
+    assert_rows(stored.read(), [(0, 0, 0), (2, 0, 1), (3, 0, 2), (9, 0, 3)])
+    assert read.value <= 4 * len(chain)
