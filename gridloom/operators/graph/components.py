@@ -25,8 +25,11 @@ from gridloom.plans.joins import lookup
 from gridloom.plans.scratch import Stored, store
 
 _ROUNDS_PER_SHORTCUT = 3
-# Most of a giant component lies within so many hops of its best-connected vertex.
+# The search for a giant component goes so many hops, and then on for as long as a layer is
+# wider than a few chains and adds this share to what has been found.
 _CORE_DEPTH = 7
+_FEW_CHAINS = 16
+_WORTH_SEARCHING = 0.02
 # Trimming goes on for as long as it leaves no more than this share of the links.
 _WORTH_TRIMMING = 0.8
 # The ranks that a vertex has just learned and has yet to pass on; null where nothing changed.
@@ -104,7 +107,7 @@ def _passable(links: DataFrame) -> DataFrame:
 
 
 def _core(links: DataFrame) -> DataFrame:
-    """`(id, centre)`: the vertices a few hops both downstream and upstream of the busiest one.
+    """`(id, centre)`: most of the vertices both downstream and upstream of the busiest one.
 
     Each layer of the two searches writes only the vertices that it finds.
     """
@@ -113,13 +116,19 @@ def _core(links: DataFrame) -> DataFrame:
     with Graph(_ways(links)) as graph:
 
         def advance(frontier: Stored, settled: DataFrame, _: int) -> DataFrame:
-            heard = graph.send(frontier.frame, frontier.rows).where("ahead = onward")
+            # As an equality this would become a join key, and all links would be shuffled by it.
+            heard = graph.send(frontier.frame, frontier.rows).where("if(onward, ahead, NOT ahead)")
             return heard.select(start.columns).distinct().join(settled, ["id", "onward"], "anti")
 
-        reached = layer_by_layer(start, advance, _CORE_DEPTH)
+        reached = layer_by_layer(start, advance, None, until=_has_petered_out)
     return reached.groupBy("id", "centre").count().where("count = 2").drop("count")
 
 
+def _has_petered_out(layers: list[int]) -> bool:
+    thin = layers[-1] <= max(_FEW_CHAINS, _WORTH_SEARCHING * sum(layers))
+    return thin and len(layers) > _CORE_DEPTH
+
+
 def _trimmed(links: Stored) -> tuple[Stored, Stored]:
     """The links less most that cannot lie on a cycle, and a table with all their vertices."""
     while True:

@@ -106,11 +106,17 @@ def layer_by_layer(
     advance: Callable[[Stored, DataFrame, int], DataFrame],
     max_depth: int | None,
     min_depth: int = 0,
+    until: Callable[[list[int]], bool] | None = None,
 ) -> DataFrame:
-    """All layers of a search. `advance` gets the last layer, all so far, and the new depth."""
+    """All layers of a search. `advance` gets the last layer, all so far, and the new depth.
+
+    `until` gets the sizes of the layers so far, and may end the search early.
+    """
     layers = [store(start)]
     for depth in count(1) if max_depth is None else range(1, max_depth + 1):
         if not layers[-1].rows and depth > min_depth:
             break
+        if until and until([layer.rows for layer in layers]):
+            break
         layers.append(store(advance(layers[-1], read_together(layers), depth)))
     return read_together(layers)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from gridloom.jobs.refresh import LabelTable
+from gridloom.operators.graph import components
 from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
 from gridloom.operators.graph.spectral import spectral_embedding
@@ -94,3 +95,12 @@ def test_a_label_refresh_does_not_read_the_links_again_in_every_round(spark, tab
     stored.refresh(edges, feed)
     assert_rows(stored.read(), [(0, 0, 0), (2, 0, 1), (3, 0, 2), (9, 0, 3)])
     assert read.value <= 4 * len(chain)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_deep_giant_component_is_found_without_shuffling_its_links_again(table, stored_plans):
+    tree = [(n // 2, n) for n in range(2, 512)]
+    found = components.strong_components(table(tree + [(n, 1) for _, n in tree], SCHEMAS["edges"]))
+    assert_rows(found, [(n, 1, 511) for n in range(1, 512)])
+    assert not re.search(r"hashpartitioning\([^)]*ahead", "".join(stored_plans))
+    assert "new_up" not in "".join(stored_plans)
