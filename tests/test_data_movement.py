@@ -14,6 +14,7 @@ from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
 from gridloom.operators.graph.spectral import spectral_embedding
 from gridloom.operators.matrix.least_squares import ridge_weights
+from gridloom.operators.matrix.spectrum import truncated_svd
 from gridloom.operators.matrix.strips import StripMatrix, send_kept
 from gridloom.operators.matrix.tiled_product import product_above
 from gridloom.plans.scratch import store
@@ -104,3 +105,11 @@ def test_a_deep_giant_component_is_found_without_shuffling_its_links_again(table
     assert_rows(found, [(n, 1, 511) for n in range(1, 512)])
     assert not re.search(r"hashpartitioning\([^)]*ahead", "".join(stored_plans))
     assert "new_up" not in "".join(stored_plans)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_singular_vectors_are_found_without_shuffling_sums_per_row(table, stored_plans):
+    found = truncated_svd(table(as_cells(A[:, :4]), MATRIX_SCHEMA))
+    exact = np.linalg.svd(A[:, :4], compute_uv=False)
+    assert_rows(found.select("component", "sigma").distinct(), enumerate(exact, 1))
+    assert "keys=[i#" not in "".join(stored_plans)
