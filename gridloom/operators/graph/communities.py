@@ -13,7 +13,7 @@ from gridloom.operators.graph.edges import (
     with_group_figures,
     with_loops,
 )
-from gridloom.plans.joins import lookup
+from gridloom.plans.joins import HotKeys, lookup
 from gridloom.plans.ranking import with_position
 from gridloom.plans.scratch import Stored, discard, store
 
@@ -27,8 +27,7 @@ def majority_communities(edges: DataFrame, rounds: int = 6) -> DataFrame:
     Labels start as ids, a vertex votes along with its neighbours, and the smallest wins a tie.
     """
     pairs, vertices = store_undirected(edges)
-    ballots = with_loops(both_ways(pairs.frame), vertices.frame).selectExpr("*", "1 AS weight")
-    labels = _vote(ballots, vertices, "id", rounds)
+    labels = _vote(pairs, vertices, "1", "{}", rounds)
     discard(pairs, vertices)
     return with_group_figures(labels, "label").select("id", "label", "size")
 
@@ -41,28 +40,38 @@ def balanced_partition(edges: DataFrame, parts: int = 8, rounds: int = 6) -> Dat
     less weight, or a hub would pull half the graph into one community with no order inside.
     """
     pairs, vertices = store_undirected(edges)
-    weight = f"ceil({_FULL_VOTE} * {hub_discount_sql(vertices)}) AS weight"
-    weights = vertices.frame.selectExpr("id AS src", weight)
-    weighted = lookup(both_ways(pairs.frame), weights, "src", rows=vertices.rows)
-    own = vertices.frame.selectExpr("id AS src", "id AS dst", f"{_FULL_VOTE} AS weight")
-    ballots = pairs.replace(weighted.unionByName(own))
-    communities = _vote(ballots.frame, vertices, "xxhash64(id)", rounds)
-    discard(ballots, vertices)
+    labels = _vote(pairs, vertices, hub_discount_sql(vertices), "xxhash64({})", rounds)
+    communities = labels.selectExpr("id", "xxhash64(label) AS label")
+    discard(pairs, vertices)
     return with_position(communities, ["label", "id"], "position").selectExpr(
         "id", f"int(position * {parts} DIV {max(vertices.rows, 1)}) AS label"
     )
 
 
-def _vote(ballots: DataFrame, vertices: Stored, first_label: str, rounds: int) -> DataFrame:
-    """`(id, label)` after the rounds. Tallying per label first spreads out a hub's votes."""
-    labels = store(vertices.frame.selectExpr("id", f"{first_label} AS label"))
+def _vote(pairs: Stored, vertices: Stored, share: str, rank: str, rounds: int) -> DataFrame:
+    """`(id, label)` after the rounds. Labels start as ids, and the lowest rank wins a tie.
+
+    A vertex has a full vote on its own label, and the SQL `share` of one on its neighbours'.
+    `rank` is SQL with braces in place of the label.
+    """
+    ballots = with_loops(both_ways(pairs.frame), vertices.frame)
+    receivers = HotKeys(ballots.selectExpr("dst AS id"), ["id"], 2 * pairs.rows + vertices.rows)
+    weights = vertices.frame.selectExpr("id", f"ceil({_FULL_VOTE} * {share}) AS weight")
+    discounted = store(weights.where(f"weight < {_FULL_VOTE}"))
+    weight = f"if(src = id OR weight IS NULL, {_FULL_VOTE}, weight) AS weight"
+
+    def winners(votes: DataFrame) -> DataFrame:
+        tallies = votes.groupBy("id", "label").agg(F.expr("sum(weight) AS votes"))
+        order = f"struct(-votes, {rank.format('label')})"
+        return tallies.groupBy("id").agg(F.expr(f"min_by(label, {order}) AS label"))
+
+    labels = store(vertices.frame.selectExpr("id", "id AS label"))
     with Graph(ballots) as graph:
         for _ in range(rounds):
-            labels = labels.replace(
-                graph.send(labels.frame, labels.rows)
-                .groupBy("id", "label")
-                .agg(F.expr("sum(weight) AS votes"))
-                .groupBy("id")
-                .agg(F.expr("min(struct(-votes, label)).label AS label"))
+            voters = lookup(
+                labels.frame, discounted.frame, "id", "left", rows=discounted.rows, most_per_key=1
             )
+            votes = graph.send(voters, labels.rows).selectExpr("id", "label", weight)
+            labels = labels.replace(receivers.aggregate(votes, winners))
+    discounted.discard()
     return labels.frame

@@ -7,7 +7,7 @@ split into shards, and the second table's rows for those keys are copied to ever
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from gridloom.plans.limits import (
     fits_hash_join,
     min_hot_key_rows,
     shuffle_partitions,
+    tasks_for,
 )
 from gridloom.plans.models import local_frame
 
@@ -50,17 +51,20 @@ class HotKeys:
         spark = frame.sparkSession
         partitions, least = shuffle_partitions(spark), min_hot_key_rows(spark)
         buckets = min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)
-        self._bucket = f"pmod(xxhash64({', '.join(keys)}), {buckets}) AS _bucket"
-        self._shards = None
+        number = f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+        self._bucket = f"{number} AS _bucket"
+        self._shards = self._is_hot = None
+        self._rows, self._own_keys = rows, list(keys)
         self.keys = list(keys)
         if rows is not None and rows <= least:
             return
         counts = frame.groupBy(F.expr(self._bucket)).count().collect()
-        total = sum(count for _, count in counts)
+        self._rows = total = sum(count for _, count in counts)
         shard_rows = max(least, total / (4 * partitions), 2 * total / buckets)
         hot = [(bucket, math.ceil(n / shard_rows)) for bucket, n in counts if n > shard_rows]
         if hot:
             self._shards = F.broadcast(local_frame(spark, hot, "_bucket long, _shards long"))
+            self._is_hot = F.expr(number).isin([bucket for bucket, _ in hot])
             self.keys.append("_shard")
 
     def __bool__(self) -> bool:
@@ -74,6 +78,18 @@ class HotKeys:
         """Copy each row to all shards of its key."""
         return self._with_shard(frame, "explode(sequence(0, coalesce(_shards, 1) - 1))")
 
+    def aggregate(self, frame: DataFrame, grouping: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a `grouping` that never mixes rows of different keys.
+
+        Where a key has few rows, partial results are no fewer than the rows, only wider. So the
+        rows of cold keys are shuffled as they are, once, to tasks of a bounded size. Only those of
+        hot keys are combined before they move.
+        """
+        cold = frame.where(~self._is_hot) if self else frame
+        tasks = tasks_for(frame.sparkSession, self._rows)
+        grouped = grouping(cold.repartition(tasks, *self._own_keys))
+        return grouped.union(grouping(frame.where(self._is_hot))) if self else grouped
+
     def _with_shard(self, frame: DataFrame, shard: str) -> DataFrame:
         if self._shards is None:
             return frame

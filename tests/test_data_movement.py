@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from gridloom.jobs.refresh import LabelTable
-from gridloom.operators.graph import components
+from gridloom.operators.graph import communities, components
 from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
 from gridloom.operators.graph.spectral import spectral_embedding
@@ -113,3 +113,11 @@ def test_singular_vectors_are_found_without_shuffling_sums_per_row(table, stored
     exact = np.linalg.svd(A[:, :4], compute_uv=False)
     assert_rows(found.select("component", "sigma").distinct(), enumerate(exact, 1))
     assert "keys=[i#" not in "".join(stored_plans)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_balanced_partition_shuffles_no_tallies(table, stored_plans):
+    edges = table([*combinations(range(5), 2), *combinations(range(5, 10), 2)], SCHEMAS["edges"])
+    label = dict(communities.balanced_partition(edges, parts=2, rounds=2).collect())
+    assert [label[n] == label[0] for n in range(10)] == [True] * 5 + [False] * 5
+    assert not re.search(r"hashpartitioning\(id#\w+, label#", "".join(stored_plans))
