@@ -14,6 +14,7 @@ from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
 from gridloom.operators.graph.spectral import spectral_embedding
 from gridloom.operators.matrix.least_squares import ridge_weights
+from gridloom.operators.matrix.product import chain_product, multiply_cells
 from gridloom.operators.matrix.spectrum import truncated_svd
 from gridloom.operators.matrix.strips import StripMatrix, send_kept
 from gridloom.operators.matrix.tiled_product import product_above
@@ -21,7 +22,7 @@ from gridloom.plans.scratch import store
 from gridloom.sources.tables import MATRIX_SCHEMA, SCHEMAS
 from tests import brute_force
 from tests.comparison import assert_rows
-from tests.test_matrices import A, as_cells
+from tests.test_matrices import TERMS, A, B, as_cells
 from tests.test_upkeep import LABELS, as_feed
 
 
@@ -121,3 +122,18 @@ def test_balanced_partition_shuffles_no_tallies(table, stored_plans):
     label = dict(communities.balanced_partition(edges, parts=2, rounds=2).collect())
     assert [label[n] == label[0] for n in range(10)] == [True] * 5 + [False] * 5
     assert not re.search(r"hashpartitioning\(id#\w+, label#", "".join(stored_plans))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_chain_product_shuffles_no_terms(table, stored_plans):
+    factors = [table(as_cells(values), MATRIX_SCHEMA) for values in (A, B, B)]
+    assert_rows(store(chain_product(*factors)).frame, as_cells(A @ B @ B, TERMS @ (B != 0)))
+    assert not re.search(r"hashpartitioning\(i#\w+, j#", "".join(stored_plans))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_product_of_long_and_short_rows_has_each_cell_once(table):
+    left = [(None, k, 1) for k in range(1, 3001)] + [(1, 0, 2), (1, 1, 1), (2, 1, 3), (3, None, 1)]
+    right = [(0, j, 1) for j in range(3000)] + [(k, 0, 1) for k in (*range(1, 3001), None)]
+    expected = [(None, 0, 3000.0), (1, 0, 3.0), (2, 0, 3.0), *((1, j, 2.0) for j in range(1, 3000))]
+    assert_rows(multiply_cells(table(left, MATRIX_SCHEMA), table(right, MATRIX_SCHEMA)), expected)
