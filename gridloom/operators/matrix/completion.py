@@ -19,7 +19,7 @@ from gridloom.arguments import require_positive
 from gridloom.functions.numeric import double_sql
 from gridloom.operators.matrix.blocks import block_schema, random_block
 from gridloom.plans.batches import columns_as_matrix
-from gridloom.plans.joins import RepeatedLookup, lookup
+from gridloom.plans.joins import HotKeys, RepeatedLookup, lookup
 from gridloom.plans.models import ship_with_tasks
 from gridloom.plans.scratch import store
 
@@ -62,12 +62,13 @@ def factorize(cells: DataFrame, rank: int = 3, sweeps: int = 4, shrinkage: float
 
     start = random_block(standard.select("j").distinct(), rank)
     columns = store(start.selectExpr("j", "0D AS offset", "* EXCEPT (j)"))
+    hot = {index: HotKeys(standard, [index], known.rows) for index in "ij"}
     with RepeatedLookup(standard, "i") as by_row, RepeatedLookup(standard, "j") as by_column:
         for sweep in range(1, sweeps + 1):
             given_columns = by_column.join(columns.frame, rows=columns.rows)
-            rows = store(_least_squares(given_columns, "i", rank, shrinkage))
+            rows = store(_least_squares(given_columns, "i", hot["i"], rank, shrinkage))
             given_rows = by_row.join(rows.frame, rows=rows.rows)
-            columns = columns.replace(_least_squares(given_rows, "j", rank, shrinkage))
+            columns = columns.replace(_least_squares(given_rows, "j", hot["j"], rank, shrinkage))
             if sweep < sweeps:
                 rows.discard()
     known.discard()
@@ -79,12 +80,17 @@ def factorize(cells: DataFrame, rank: int = 3, sweeps: int = 4, shrinkage: float
     )
 
 
-def _least_squares(cells: DataFrame, index: str, rank: int, shrinkage: float) -> DataFrame:
-    """The best offset and factors per `index`, given the other side's beside each cell."""
+def _least_squares(
+    cells: DataFrame, index: str, hot: HotKeys, rank: int, shrinkage: float
+) -> DataFrame:
+    """The best offset and factors per `index`, given the other side's beside each cell.
+
+    A cell travels with its factors, which are far fewer than their products with each other.
+    """
     names = ["offset", *[f"w{number}" for number in range(rank)]]
     features = ["1D", *names[1:]]
     upper = np.triu_indices(rank + 1)
-    sums = [f"sum({feature} * (v - offset))" for feature in features]
+    sums = [f"sum({feature} * v)" for feature in features]
     sums += [f"sum({features[a]} * {features[b]})" for a, b in zip(*upper)]
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +102,9 @@ def _least_squares(cells: DataFrame, index: str, rank: int, shrinkage: float) ->
             solved = np.linalg.solve(systems + shrinkage * np.eye(rank + 1), targets[..., None])
             yield pa.record_batch([batch[index], *_steady(solved[..., 0].T)], [index, *names])
 
-    equations = cells.groupBy(index).agg(*[F.expr(f"{sql} AS s{n}") for n, sql in enumerate(sums)])
+    named = [F.expr(f"{sql} AS s{n}") for n, sql in enumerate(sums)]
+    centred = cells.selectExpr(index, "v - offset AS v", *names[1:])
+    equations = hot.aggregate(centred, lambda some: some.groupBy(index).agg(*named))
     return equations.mapInArrow(solve, block_schema(index, names))
 
 

@@ -13,6 +13,7 @@ from gridloom.operators.graph import communities, components
 from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
 from gridloom.operators.graph.spectral import spectral_embedding
+from gridloom.operators.matrix.completion import factorize
 from gridloom.operators.matrix.least_squares import ridge_weights
 from gridloom.operators.matrix.product import chain_product, multiply_cells
 from gridloom.operators.matrix.spectrum import truncated_svd
@@ -137,3 +138,10 @@ def test_a_product_of_long_and_short_rows_has_each_cell_once(table):
     right = [(0, j, 1) for j in range(3000)] + [(k, 0, 1) for k in (*range(1, 3001), None)]
     expected = [(None, 0, 3000.0), (1, 0, 3.0), (2, 0, 3.0), *((1, j, 2.0) for j in range(1, 3000))]
     assert_rows(multiply_cells(table(left, MATRIX_SCHEMA), table(right, MATRIX_SCHEMA)), expected)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_factorizing_shuffles_no_normal_equations(table, stored_plans):
+    factors = factorize(table(as_cells(A), MATRIX_SCHEMA), sweeps=1)
+    assert factors.rows.count() == factors.columns.count() == 25
+    assert not re.search(r"Exchange .*\n.*partial_sum", "".join(stored_plans))
