@@ -14,7 +14,7 @@ from gridloom.functions.numeric import distance_sql, double_sql, finite_sql
 from gridloom.operators.clustering.candidates import CandidateIndex, cell_sql
 from gridloom.operators.clustering.neighbors import nearest_sites
 from gridloom.plans.joins import lookup
-from gridloom.plans.limits import max_model_bytes, max_model_rows
+from gridloom.plans.limits import fits_broadcast, max_model_bytes, max_model_rows
 from gridloom.plans.models import local_frame, rows_if_small
 from gridloom.plans.scratch import Stored, discard, store, store_result
 
@@ -162,23 +162,28 @@ class Codebook:
 
     def _by_search(self, points: DataFrame, among: Column | str = "true") -> DataFrame:
         points, width = points.where(among), 3 * BYTES_PER_CANDIDATE
-        search = partial(_only_candidates, points, self.frame.where(among))
-        self._searches.append(nearest := store_result(points.sparkSession, search))
-        offered = lookup(points, nearest.frame, ["x", "y"], rows=nearest.rows, payload_bytes=width)
-        return nearest_candidate(offered, 1)
-
-
-def _only_candidates(points: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Each distinct position of the points, with its nearest centroid as a list of one."""
+        sites = store(self.frame.where(among).groupBy("x", "y").agg(F.expr("min(cid) AS site_id")))
+        nearest = store_result(points.sparkSession, partial(_nearest_site, points, sites))
+        self._searches += [sites, nearest]
+        lists = sites.frame.selectExpr(
+            "site_id AS _site", "array(site_id) AS cids", "array(x) AS xs", "array(y) AS ys"
+        )
+        # Centroids that can be broadcast join last, so that their positions are never shuffled.
+        if fits_broadcast(lists, sites.rows):
+            placed = lookup(points, nearest.frame, ["x", "y"], rows=nearest.rows)
+            offered = placed.join(F.broadcast(lists), "_site")
+        else:
+            listed = lookup(nearest.frame, lists, "_site", rows=sites.rows)
+            offered = lookup(points, listed, ["x", "y"], rows=nearest.rows, payload_bytes=width)
+        return nearest_candidate(offered.drop("_site"), 1)
+
+
+def _nearest_site(points: DataFrame, sites: Stored) -> DataFrame:
+    """`(x, y, _site)`: each distinct position of the points, with the id of its nearest site."""
     positions = store(points.select("x", "y").distinct())
-    sites = store(centroids.groupBy("x", "y").agg(F.expr("min(cid) AS site_id")))
-    found = nearest_sites(
+    return nearest_sites(
         positions.frame, sites.frame, 1, position_rows=positions.rows, site_rows=sites.rows
-    ).selectExpr("x", "y", "nearest[0].site_id AS site_id")
-    lists = sites.frame.selectExpr(
-        "site_id", "array(site_id) AS cids", "array(x) AS xs", "array(y) AS ys"
-    )
-    return lookup(store(found).frame, lists, "site_id", rows=sites.rows).drop("site_id")
+    ).selectExpr("x", "y", "nearest[0].site_id AS _site")
 
 
 def candidate_lists(centroids: DataFrame, by: str) -> DataFrame:

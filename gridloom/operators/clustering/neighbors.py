@@ -73,7 +73,9 @@ def nearest_sites(
         )
 
     at_home = tiling.locate(positions.select("x", "y"), position_rows)
-    home = store(search(at_home, position_rows), leaving="count_if(near_border)")
+    onward = {name: F.expr(f"if(near_border, {name}, NULL)") for name in ("home", "reach")}
+    found = search(at_home, position_rows).withColumns(onward)
+    home = store(found, leaving="count_if(near_border)")
     answer = ["x", "y", "nearest"]
     if not home.metrics["leaving"]:
         return home.frame.select(answer)

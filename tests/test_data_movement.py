@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from gridloom.jobs.refresh import LabelTable
+from gridloom.operators.clustering.prototypes import classify
 from gridloom.operators.graph import communities, components
 from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
@@ -145,3 +146,12 @@ def test_factorizing_shuffles_no_normal_equations(table, stored_plans):
     factors = factorize(table(as_cells(A), MATRIX_SCHEMA), sweeps=1)
     assert factors.rows.count() == factors.columns.count() == 25
     assert not re.search(r"Exchange .*\n.*partial_sum", "".join(stored_plans))
+
+
+@pytest.mark.usefixtures("huge_models", "either_plan")
+def test_a_search_among_many_prototypes_writes_no_copy_of_one_per_point(table, stored_plans):
+    rows = [(n, n, 0, str(n)) for n in range(4)]
+    prototypes = table(rows, "cid long, x double, y double, tag string")
+    found = classify(table([(0.5, 1), (2.6, 1), (2.6, 1)], "x double, y double"), prototypes)
+    assert_rows(found, [(0.5, 1.0, "0"), (2.6, 1.0, "3"), (2.6, 1.0, "3")])
+    assert "xs#" not in "".join(stored_plans)
