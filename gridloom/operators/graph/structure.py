@@ -15,7 +15,7 @@ from gridloom.operators.graph.edges import (
     with_loops,
 )
 from gridloom.plans.fanout import many_to_many
-from gridloom.plans.joins import lookup
+from gridloom.plans.joins import HotKeys, lookup
 from gridloom.plans.scratch import discard, store
 
 
@@ -24,11 +24,15 @@ def degrees(edges: DataFrame) -> DataFrame:
 
     Degrees count distinct other vertices; `repeats` counts the surplus copies of its own links.
     """
-    ordered = edges.selectExpr("*", "least(src, dst) AS low", "greatest(src, dst) AS high")
-    pairs = ordered.groupBy("low", "high").agg(
-        F.expr("count_if(src < dst) AS up"),
-        F.expr("count_if(src > dst) AS down"),
-        F.expr("count_if(src = dst) AS loops"),
+    way = "CASE WHEN src < dst THEN 1 WHEN src > dst THEN 2 WHEN src = dst THEN 0 END AS way"
+    ordered = edges.selectExpr("least(src, dst) AS low", "greatest(src, dst) AS high", way)
+    pairs = HotKeys(ordered, ["low", "high"]).aggregate(
+        ordered,
+        lambda rows: rows.groupBy("low", "high").agg(
+            F.expr("count_if(way = 1) AS up"),
+            F.expr("count_if(way = 2) AS down"),
+            F.expr("count_if(way = 0) AS loops"),
+        ),
     )
     ends = "stack(2, low, up, down, loops, high, down, up, 0L) AS (id, sent, received, loops)"
     return (

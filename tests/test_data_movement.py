@@ -10,7 +10,7 @@ import pytest
 
 from gridloom.jobs.refresh import LabelTable
 from gridloom.operators.clustering.prototypes import classify
-from gridloom.operators.graph import communities, components
+from gridloom.operators.graph import communities, components, structure
 from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
 from gridloom.operators.graph.spectral import spectral_embedding
@@ -155,3 +155,16 @@ def test_a_search_among_many_prototypes_writes_no_copy_of_one_per_point(table, s
     found = classify(table([(0.5, 1), (2.6, 1), (2.6, 1)], "x double, y double"), prototypes)
     assert_rows(found, [(0.5, 1.0, "0"), (2.6, 1.0, "3"), (2.6, 1.0, "3")])
     assert "xs#" not in "".join(stored_plans)
+
+
+def test_degrees_do_not_gather_the_links_of_a_whole_input_file(table, stored_plans):
+    store(structure.degrees(store(table([(1, 2), (2, 1)], SCHEMAS["edges"])).frame))
+    assert "Aggregate" not in stored_plans[-1].rsplit("Exchange", 1)[1]
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_degrees_count_a_flood_of_one_link(table):
+    edges = table([(1, 2)] * 500 + [(2, 1), (2, 2), (2, 2), (2, 3), (4, None)], SCHEMAS["edges"])
+    expected = [(1, True, 1, 1, 1, False, 499), (2, True, 2, 1, 1, True, 1)]
+    expected += [(3, False, 0, 1, 0, False, 0), (4, True, 0, 0, 0, False, 0)]
+    assert_rows(structure.degrees(edges), expected)
