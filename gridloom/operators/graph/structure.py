@@ -14,7 +14,7 @@ from gridloom.operators.graph.edges import (
     store_undirected,
     with_loops,
 )
-from gridloom.plans.fanout import many_to_many
+from gridloom.plans.fanout import aggregate_pairs
 from gridloom.plans.joins import HotKeys, lookup
 from gridloom.plans.scratch import discard, store
 
@@ -86,14 +86,16 @@ def triangles(edges: DataFrame) -> DataFrame:
 def two_hop_walks(edges: DataFrame) -> DataFrame:
     """`(src, dst, walks, linked)`: the adjacency matrix squared, and whether a link exists too."""
     direct = store(links(edges).distinct())
-    first, second = direct.frame.toDF("src", "via"), direct.frame.toDF("via", "dst")
-    return (
-        many_to_many(first, second, "via", right_rows=direct.rows)
-        .unionByName(direct.frame, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(F.expr("count(via) AS walks"), F.expr("bool_or(via IS NULL) AS linked"))
-        .where("walks > 0")
+    first, second = direct.select("src", "dst AS via"), direct.frame.toDF("via", "dst")
+
+    def counted(steps: DataFrame) -> DataFrame:
+        ends = steps.groupBy("src", F.expr("coalesce(dst, via) AS last"))
+        return ends.agg(F.expr("count(dst) AS walks"), F.expr("bool_or(dst IS NULL) AS linked"))
+
+    walks = aggregate_pairs(
+        first, second, "via", "src", counted, right_rows=direct.rows, with_left=True
     )
+    return walks.where("walks > 0").withColumnRenamed("last", "dst")
 
 
 def reach_estimate(edges: DataFrame, hops: int = 4, precision: int = 8) -> DataFrame:

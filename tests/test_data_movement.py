@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -168,3 +169,15 @@ def test_degrees_count_a_flood_of_one_link(table):
     expected = [(1, True, 1, 1, 1, False, 499), (2, True, 2, 1, 1, True, 1)]
     expected += [(3, False, 0, 1, 0, False, 0), (4, True, 0, 0, 0, False, 0)]
     assert_rows(structure.degrees(edges), expected)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("fan", [3, 3000])
+def test_only_two_hop_walks_near_a_hub_are_shuffled_one_by_one(table, stored_plans, fan):
+    edges = [(n, (n * n + step) % 40) for n in range(30) for step in (0, 1, 2)]
+    edges += [(5, n) for n in range(fan)] + edges[:5]
+    after = brute_force.out_neighbors(edges)
+    counts = Counter((a, c) for a in after for b in after[a] for c in after[b])
+    found = store(structure.two_hop_walks(table(edges, SCHEMAS["edges"]))).frame
+    assert_rows(found, [(a, c, count, c in after[a]) for (a, c), count in counts.items()])
+    assert bool(re.search(r"Exchange .*\n.*partial_count", stored_plans[-1])) == (fan > 3)
