@@ -67,11 +67,14 @@ def _vote(pairs: Stored, vertices: Stored, share: str, rank: str, rounds: int) -
 
     labels = store(vertices.frame.selectExpr("id", "id AS label"))
     with Graph(ballots) as graph:
-        for _ in range(rounds):
+        for done in range(rounds):
             voters = lookup(
                 labels.frame, discounted.frame, "id", "left", rows=discounted.rows, most_per_key=1
             )
             votes = graph.send(voters, labels.rows).selectExpr("id", "label", weight)
+            if not done:
+                # All labels still differ, so none can win that ranks behind the receiver's own.
+                votes = votes.where(f"{rank.format('label')} <= {rank.format('id')}")
             labels = labels.replace(receivers.aggregate(votes, winners))
     discounted.discard()
     return labels.frame

@@ -181,3 +181,12 @@ def test_only_two_hop_walks_near_a_hub_are_shuffled_one_by_one(table, stored_pla
     found = store(structure.two_hop_walks(table(edges, SCHEMAS["edges"]))).frame
     assert_rows(found, [(a, c, count, c in after[a]) for (a, c), count in counts.items()])
     assert bool(re.search(r"Exchange .*\n.*partial_count", stored_plans[-1])) == (fan > 3)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_first_majority_votes_that_cannot_win_are_not_shuffled(table, stored_plans):
+    edges = table([(1, 2), (2, 3), (3, 4), (7, None)], SCHEMAS["edges"])
+    found = communities.majority_communities(edges, rounds=1)
+    assert_rows(found, [(1, 1, 2), (2, 1, 2), (3, 2, 1), (4, 3, 1), (7, 7, 1)])
+    assert re.search(r"label#\w+ <= ", "".join(stored_plans))
+    assert not re.search(r"hashpartitioning\(id#\w+, label#", "".join(stored_plans))
