@@ -142,6 +142,14 @@ def test_a_product_of_long_and_short_rows_has_each_cell_once(table):
     assert_rows(multiply_cells(table(left, MATRIX_SCHEMA), table(right, MATRIX_SCHEMA)), expected)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_product_keeps_indices_and_values_that_need_64_bits(table):
+    right = [(0, 1, 0.5), (1, 2**40, 0.5), (1, 2, 1.0), (2, 3, 0.1), (3, 4, 1e300), (4, None, None)]
+    left = table([(9, k, 1) for k in range(5)], MATRIX_SCHEMA)
+    found = multiply_cells(left, table(right, MATRIX_SCHEMA))
+    assert_rows(found, [(9, j, v) for _, j, v in right])
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_factorizing_shuffles_no_normal_equations(table, stored_plans):
     factors = factorize(table(as_cells(A), MATRIX_SCHEMA), sweeps=1)
