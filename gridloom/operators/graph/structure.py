@@ -6,17 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_positive
-from gridloom.operators.graph.edges import (
-    Graph,
-    all_vertices,
-    at_both_ends,
-    links,
-    store_undirected,
-    with_loops,
-)
+from gridloom.operators.graph.edges import at_both_ends, links, store_undirected
+from gridloom.operators.graph.reach import estimate_within
 from gridloom.plans.fanout import aggregate_pairs
 from gridloom.plans.joins import HotKeys, lookup
-from gridloom.plans.scratch import discard, store
+from gridloom.plans.scratch import store
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -105,19 +99,4 @@ def reach_estimate(edges: DataFrame, hops: int = 4, precision: int = 8) -> DataF
     (Boldi et al., 2011). The standard error is 1.04 / sqrt(2 ** precision), or 6.5% by default.
     """
     require_positive(hops=hops)
-    backward = store(with_loops(links(edges), all_vertices(edges)).distinct().toDF("dst", "src"))
-    sketches = backward.frame.groupBy(F.expr("dst AS id")).agg(
-        F.expr(f"hll_sketch_agg(src, {precision}) AS sketch")
-    )
-    earlier = []
-    with Graph(backward.frame) as graph:
-        for _ in range(hops - 1):
-            known = store(sketches, width="coalesce(avg(length(sketch)), 0)")
-            earlier.append(known)
-            received = graph.send(known.frame, known.rows, known.metrics["width"])
-            sketches = received.groupBy("id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
-        # A merge with itself leaves a sketch only its registers, which no merge order affects.
-        estimate = "greatest(hll_sketch_estimate(hll_union(sketch, sketch)), 1) AS reach"
-        estimates = store(sketches.selectExpr("id", estimate))
-    discard(backward, *earlier)
-    return estimates.frame
+    return estimate_within(edges, hops, precision)

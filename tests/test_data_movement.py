@@ -198,3 +198,11 @@ def test_first_majority_votes_that_cannot_win_are_not_shuffled(table, stored_pla
     assert_rows(found, [(1, 1, 2), (2, 1, 2), (3, 2, 1), (4, 3, 1), (7, 7, 1)])
     assert re.search(r"label#\w+ <= ", "".join(stored_plans))
     assert not re.search(r"hashpartitioning\(id#\w+, label#", "".join(stored_plans))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_reach_neither_shuffles_nor_writes_a_row_per_sketch(table, stored_plans):
+    found = structure.reach_estimate(table([(n, n + 1) for n in range(9)], SCHEMAS["edges"]))
+    assert_rows(found, [(n, min(5, 10 - n)) for n in range(10)])
+    assert "hashpartitioning(id#" not in "".join(stored_plans)
+    assert len(stored_plans) == 1
