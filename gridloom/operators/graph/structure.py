@@ -87,7 +87,7 @@ def two_hop_walks(edges: DataFrame) -> DataFrame:
         return ends.agg(F.expr("count(dst) AS walks"), F.expr("bool_or(dst IS NULL) AS linked"))
 
     walks = aggregate_pairs(
-        first, second, "via", "src", counted, right_rows=direct.rows, with_left=True
+        first, second, "via", "src", counted, right_rows=direct.rows, with_left=True, self_join=True
     )
     return walks.where("walks > 0").withColumnRenamed("last", "dst")
 

@@ -94,3 +94,23 @@ def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
 
     monkeypatch.setattr(scratch, "observe", noted)
     return plans
+
+
+@pytest.fixture
+def rows_read(spark: SparkSession) -> Callable[[], int]:
+    """Tells how many rows Spark has read from files since the test began."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, stages = spark.sparkContext.statusTracker(), context.statusStore()
+
+    def jobs() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    last = max(jobs(), default=-1)
+
+    def total() -> int:
+        ids = {stage for job in jobs() if job > last for stage in tracker.getJobInfo(job).stageIds}
+        ran = filter(tracker.getStageInfo, ids)
+        return sum(stages.lastStageAttempt(stage).inputRecords() for stage in ran)
+
+    return total

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -21,10 +21,12 @@ from gridloom.operators.matrix.product import chain_product, multiply_cells
 from gridloom.operators.matrix.spectrum import truncated_svd
 from gridloom.operators.matrix.strips import StripMatrix, send_kept
 from gridloom.operators.matrix.tiled_product import product_above
+from gridloom.plans.limits import MIN_HOT_KEY_ROWS
 from gridloom.plans.scratch import store
 from gridloom.sources.tables import MATRIX_SCHEMA, SCHEMAS
 from tests import brute_force
 from tests.comparison import assert_rows
+from tests.settings import settings
 from tests.test_matrices import TERMS, A, B, as_cells
 from tests.test_upkeep import LABELS, as_feed
 
@@ -191,6 +193,47 @@ def test_only_two_hop_walks_near_a_hub_are_shuffled_one_by_one(table, stored_pla
     assert bool(re.search(r"Exchange .*\n.*partial_count", stored_plans[-1])) == (fan > 3)
 
 
+def two_hop_rows(edges):
+    after = defaultdict(set)
+    for src, dst in edges:
+        after[src] |= {dst} - {None}
+    counts = Counter((a, c) for a in list(after) for b in after[a] for c in after[b])
+    return [(a, c, count, c in after[a]) for (a, c), count in counts.items()]
+
+
+@pytest.mark.parametrize(("fan", "passes"), [(0, 4), (3000, 6)])
+def test_two_hop_walks_count_the_keys_of_their_links_once(table, rows_read, fan, passes):
+    edges = [(n, n + 1) for n in range(30_000)] + [(-1, n) for n in range(fan)]
+    assert_rows(structure.two_hop_walks(table(edges, SCHEMAS["edges"])), two_hop_rows(edges))
+    assert rows_read() // len(edges) == passes
+
+
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [],
+        [(1, None), (None, None)],
+        [(1, 1), (1, 2), (1, 2), (2, 1), (2, None), (None, 1), (None, 2), (2, 2**40)],
+        [(1, 2), (2, 3), (2, 3), (3, None), *((None, n) for n in range(3000))],
+    ],
+    ids=["empty", "no links", "nulls and repeats", "null hub"],
+)
+def test_two_hop_walks_of_odd_links(table, edges):
+    assert_rows(structure.two_hop_walks(table(edges, SCHEMAS["edges"])), two_hop_rows(edges))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_sample_is_enough_to_split_the_hubs_of_two_hop_walks(spark, table, stored_plans):
+    edges = [(n, -1) for n in range(5000)] + [(-1, 0), (-1, 1)]
+    edges += [(-2, n) for n in range(2000)] + [(n, -2) for n in range(10)]
+    with settings(spark, {MIN_HOT_KEY_ROWS: "1000"}):
+        found = store(structure.two_hop_walks(table(edges, SCHEMAS["edges"]))).frame
+    assert_rows(found, two_hop_rows(edges))
+    for join in ("ShuffledHashJoin", "SortMergeJoin"):
+        assert re.search(rf"{join} \[via#\w+, _tile#", stored_plans[-1])
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_first_majority_votes_that_cannot_win_are_not_shuffled(table, stored_plans):
     edges = table([(1, 2), (2, 3), (3, 4), (7, None)], SCHEMAS["edges"])
