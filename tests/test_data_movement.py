@@ -15,6 +15,7 @@ from gridloom.operators.graph import communities, components, structure
 from gridloom.operators.graph.cores import core_numbers
 from gridloom.operators.graph.markov import markov_clusters
 from gridloom.operators.graph.spectral import spectral_embedding
+from gridloom.operators.matrix.cells import to_cells
 from gridloom.operators.matrix.completion import factorize
 from gridloom.operators.matrix.least_squares import ridge_weights
 from gridloom.operators.matrix.product import chain_product, multiply_cells
@@ -136,6 +137,39 @@ def test_a_chain_product_shuffles_no_terms(table, stored_plans):
     assert not re.search(r"hashpartitioning\(i#\w+, j#", "".join(stored_plans))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_chain_product_writes_each_of_its_matrices_once(table, stored_plans):
+    a, b = (table(as_cells(values), MATRIX_SCHEMA) for values in (A, B))
+    assert_rows(chain_product(a, b, b), as_cells(A @ B @ B, TERMS @ (B != 0)))
+    assert sum("Aggregate" not in plan for plan in stored_plans) == 2
+
+
+@pytest.mark.parametrize("order", ["aa", "aaa", "aba", "abab"])
+def test_a_repeated_matrix_is_kept_until_its_last_use_in_a_chain(table, order):
+    dense = {"a": np.array([[1, 2], [3, 4]]), "b": np.array([[0, 1], [2, 0]])}
+    frames = {name: table(as_cells(values), MATRIX_SCHEMA) for name, values in dense.items()}
+    expected = np.linalg.multi_dot([dense[name] for name in order])
+    assert_rows(chain_product(*(frames[name] for name in order)), as_cells(expected))
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_a_chain_product_of_odd_entries(table):
+    odd = [(None, 1, 1), (1, None, 1), (1, 1, None), (1, 1, np.nan), (1, 2, np.inf)]
+    m = to_cells(table([(7, 1, 1), (7, 1, 1), (8, 2, 0), *odd], MATRIX_SCHEMA))
+    n = to_cells(table([(1, 1, 3), (1, 2, 1), (1, 2, -1), (2, 2, 5), *odd], MATRIX_SCHEMA))
+    assert_rows(chain_product(m, n, n), [(7, 1, 18.0), (7, 2, 0.0), (8, 2, 0.0)])
+    empty = to_cells(table(odd, MATRIX_SCHEMA))
+    assert_rows(chain_product(m, empty, empty), [])
+
+
+def test_a_long_row_shuffles_only_the_right_rows_that_it_meets(spark, table, stored_plans):
+    left = table([(0, k, 1) for k in range(2000)] + [(0, None, 1), (1, 5, 2)], MATRIX_SCHEMA)
+    right = table([(k, 9, 1) for k in (*range(5000), None)], MATRIX_SCHEMA)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert_rows(store(multiply_cells(left, right)).frame, [(0, 9, 2000.0), (1, 9, 2.0)])
+    assert re.search(r"BroadcastHashJoin .*\[k#\w+\], LeftSemi", stored_plans[-1])
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_product_of_long_and_short_rows_has_each_cell_once(table):
     left = [(None, k, 1) for k in range(1, 3001)] + [(1, 0, 2), (1, 1, 1), (2, 1, 3), (3, None, 1)]
