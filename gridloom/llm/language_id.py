predicted_languages: evaluate the string kernel with less work per text

Symptom: Language identification spent nine tenths of its CPU in Python, sorting four hashes for every character and multiplying each text's n-grams with every landmark.
Evidence: On 0.51 GB it took 438 CPU seconds per GB (Python 400, JVM 34, GC 2), and an executor peaked at 1,945 MB.
Fix: Sort one window per character and read the shorter n-grams off as its prefixes, and sum the landmarks' coefficients once per n-gram instead of once per text. The kernel, the landmarks and the ridge fit are the same.
Effect: at 0.6 GB of input CPU 644 -> 268 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4547 -> 1562 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 100 -> 32 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 306 -> 212 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,7 +3,7 @@
 One regression per language learns 1 for its own texts and 0 for the rest. By the Nystrom method
 they are combinations of the kernel with a few landmark texts: with K the kernel of the training
 texts and L that of the landmarks, the coefficients solve (K'K + ridge * L) A = K'Y. The executors
-sum up K'K and K'Y, and scoring is a matrix product for each batch, without a shuffle.
+sum up K'K and K'Y. Scoring takes each text's kernel values times A, without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_positive
 from gridloom.llm.columns import unused_name, with_computed
-from gridloom.llm.ragged import chunks
-from gridloom.llm.string_kernel import SpectrumKernel
+from gridloom.llm.string_kernel import KernelExpansion, SpectrumKernel
 from gridloom.plans.batches import sum_over_batches
 from gridloom.plans.limits import shuffle_partitions
 from gridloom.plans.models import broadcast_model, local_frame, model_rows
@@ -49,17 +48,15 @@ class KernelRidge:
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """A fitted classifier: one column of landmark `coefficients` for each of the `languages`."""
+    """A fitted classifier: the `kernel` times one column of coefficients per language."""
 
     languages: list[str]
-    kernel: SpectrumKernel
-    coefficients: np.ndarray
+    kernel: KernelExpansion
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's language, and that language's share of the regressions' positive outputs."""
         outputs = np.zeros((len(texts), len(self.languages) + 1))
-        for rows in chunks(texts, 2**20, 1024):
-            outputs[rows, :-1] = self.kernel(texts[rows]) @ self.coefficients
+        outputs[:, :-1] = self.kernel(texts)
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         lettered = lettered.to_numpy(zero_copy_only=False)
         votes = np.maximum(outputs, 0) * lettered[:, None]
@@ -94,7 +91,7 @@ def fit_language_classifier(
     sample.discard()
     gram, targets = np.hsplit(moments, [len(landmarks)])
     coefficients = np.linalg.pinv(gram + settings.ridge * kernel(landmarks), 1e-12, True) @ targets
-    return LanguageClassifier([language for language, _ in sizes], kernel, coefficients)
+    return LanguageClassifier([language for language, _ in sizes], kernel.times(coefficients))
 
 
 def identify_languages(

@@ -1,18 +1,21 @@
 """The blended-spectrum presence kernel between texts and a fixed set of landmark texts.
 
 k(x, z) is the number of distinct character n-grams of lengths 1 to p that x and z share, divided by
-the geometric mean of how many each has. N-grams are told apart by 52-bit hashes.
+the geometric mean of how many each has. N-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridloom.llm.ragged import GOLDEN, chunks, mix, offsets_of, run_heads, spans
+from gridloom.llm.ragged import GOLDEN, chunks, mix, offsets_of, owners, run_heads
 
-_TEXT_BITS = 12
 _CHUNK_BYTES = 2**17
 _CHUNK_TEXTS = 256
 _GRAMS_PER_PRODUCT = 2**12
@@ -25,65 +28,134 @@ class SpectrumKernel:
         self._longest, self.landmarks = longest, len(landmarks)
         grams, landmark = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for rows in chunks(landmarks, _CHUNK_BYTES, _CHUNK_TEXTS):
-            found, text = _distinct_grams(landmarks[rows], longest)
-            grams.append(found)
-            landmark.append(text + rows.start)
+            for found, sizes in _distinct_grams(landmarks[rows], longest):
+                grams.append(found)
+                landmark.append(owners(sizes) + rows.start)
         landmark = np.concatenate(landmark)
-        self._grams, gram = np.unique(np.concatenate(grams), return_inverse=True)
+        distinct, gram = np.unique(np.concatenate(grams), return_inverse=True)
+        self._grams = pd.Index(distinct)
         self._presence = np.zeros((len(self._grams), -(-self.landmarks // 8)), np.uint8)
         bits = (128 >> landmark % 8).astype(np.uint8)
         np.bitwise_or.at(self._presence, (gram, landmark // 8), bits)
-        self._norms = _norms(landmark, self.landmarks)
+        self._norms = _norms(np.bincount(landmark, minlength=self.landmarks))
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         """The kernel between each text and each landmark. A null or empty text gets zeros."""
         parts = chunks(texts, _CHUNK_BYTES, _CHUNK_TEXTS)
         return np.vstack([np.zeros((0, self.landmarks)), *(self._rows(texts[at]) for at in parts)])
 
+    def times(self, coefficients: np.ndarray) -> KernelExpansion:
+        """The function that gives `self(texts) @ coefficients`."""
+        scaled = coefficients.T / self._norms
+        weights = np.zeros((len(scaled), len(self._grams) + 1))
+        for start in range(0, len(self._grams), _GRAMS_PER_PRODUCT):
+            part = slice(start, min(start + _GRAMS_PER_PRODUCT, len(self._grams)))
+            theirs = np.unpackbits(self._presence[part], axis=1, count=self.landmarks)
+            weights[:, part] = scaled @ theirs.T
+        return KernelExpansion(self._longest, self.landmarks, self._grams, weights)
+
     def _rows(self, texts: pa.Array) -> np.ndarray:
+        shared, counts = np.zeros((len(texts), self.landmarks)), np.zeros(len(texts))
+        for grams, sizes in _distinct_grams(texts, self._longest):
+            shared += self._shared(grams, sizes)
+            counts += sizes
+        return shared / _norms(counts)[:, None] / self._norms
+
+    def _shared(self, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Multiply presence matrices over just the n-grams that both sides have."""
-        grams, text = _distinct_grams(texts, self._longest)
-        heads = np.flatnonzero(run_heads(grams))
-        sizes = np.diff(heads, append=len(grams))
-        known = np.searchsorted(self._grams, grams[heads])
-        is_known = np.searchsorted(self._grams, grams[heads], "right") > known
-        heads, sizes, known = heads[is_known], sizes[is_known], known[is_known]
-
-        shared = np.zeros((len(texts), self.landmarks))
+        places = self._grams.get_indexer(grams)
+        gram, known = pd.factorize(places[places >= 0])
+        text = owners(sizes)[places >= 0]
+
+        shared = np.zeros((len(sizes), self.landmarks))
         for start in range(0, len(known), _GRAMS_PER_PRODUCT):
-            part = slice(start, start + _GRAMS_PER_PRODUCT)
-            theirs = np.unpackbits(self._presence[known[part]], axis=1, count=self.landmarks)
-            ours = np.zeros((len(theirs), len(texts)), np.float32)
-            cells = np.repeat(np.arange(0, ours.size, len(texts)), sizes[part])
-            ours.ravel()[cells + text[spans(heads[part], sizes[part])]] = 1
-            shared += ours.T @ theirs.astype(np.float32)
-        return shared / _norms(text, len(texts))[:, None] / self._norms
+            stop = start + _GRAMS_PER_PRODUCT
+            theirs = np.unpackbits(self._presence[known[start:stop]], axis=1, count=self.landmarks)
+            ours = np.zeros((len(sizes), len(theirs)), np.float32)
+            part = np.flatnonzero((start <= gram) & (gram < stop))
+            ours[text[part], gram[part] - start] = 1
+            shared += ours @ theirs.astype(np.float32)
+        return shared
+
+
+@dataclass(frozen=True)
+class KernelExpansion:
+    """Weighted sums of the kernel between a text and all `landmarks`.
+
+    The kernel is itself a sum over shared n-grams, so the sum over the landmarks can be taken
+    first, once for each n-gram. `weights` has a row for each sum, a column for each of `grams`,
+    and a last column of zeros, where the index -1 of any other n-gram points.
+    """
 
+    longest: int
+    landmarks: int
+    grams: pd.Index
+    weights: np.ndarray
 
-def _distinct_grams(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted pairs of an n-gram and the number of a text that has it.
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        """A row of sums for each text. A null or empty text gets zeros."""
+        sums = np.zeros((len(texts), len(self.weights)))
+        for at in chunks(texts, _CHUNK_BYTES, _CHUNK_TEXTS):
+            sums[at] = self._rows(texts[at])
+        return sums
+
+    def _rows(self, texts: pa.Array) -> np.ndarray:
+        sums, counts = np.zeros((len(texts), len(self.weights))), np.zeros(len(texts))
+        for grams, sizes in _distinct_grams(texts, self.longest):
+            places, filled = self.grams.get_indexer(grams), np.flatnonzero(sizes)
+            starts = offsets_of(sizes)[filled]
+            for column, weights in enumerate(self.weights):
+                sums[filled, column] += np.add.reduceat(weights[places], starts)
+            counts += sizes
+        return sums / _norms(counts)[:, None]
+
+
+def _distinct_grams(texts: pa.Array, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hashes of each text's distinct n-grams, and how many each text has.
+
+    The window at each position is read as a number: its text, then a digit for each character,
+    or 0 past the text's end. Sorting the windows sorts their prefixes too, so one sort finds the
+    repeats of all lengths, and a text's n-grams come in the same order whatever its neighbours are.
+    """
+    digits, sizes, letters = _as_digits(texts)
+    bits, lasts = len(letters).bit_length(), np.cumsum(sizes)[sizes > 0] - 1
+    # Beyond 64 bits this is Python's own integer, so no alphabet or length overflows.
+    kind = np.promote_types(np.uint32, np.min_scalar_type(len(texts) << bits * longest))
+    numbers, digits = np.arange(len(texts) + 1).astype(kind), digits.astype(kind)
+    windows = np.repeat(numbers[:-1], sizes)
+    for _ in range(longest):
+        windows <<= bits
+        windows |= digits
+        digits = np.roll(digits, -1)
+        digits[lasts] = 0
+    windows = np.sort(windows)
+
+    last_digit = 2**bits - 1
+    for length in range(longest, 0, -1):
+        windows = windows.compress(run_heads(windows))
+        whole = windows[windows & last_digit > 0]
+        grams = np.zeros(len(whole), np.uint64)
+        for place in range(length):
+            grams *= GOLDEN
+            grams += letters[(whole >> bits * place & last_digit).astype(np.intp)]
+        yield grams, np.diff(np.searchsorted(whole, numbers << bits * length))
+        windows >>= bits
+
+
+def _as_digits(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each character's rank from 1 in the texts' alphabet, the texts' sizes, and each rank's hash.
 
     Texts are lower-cased and put between spaces, so that their first and last words look like
     others.
     """
     padded = [f" {text} " if text else "" for text in pc.utf8_lower(texts).to_pylist()]
     sizes = np.array([len(text) for text in padded])
-    characters = mix(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64))
-    text = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-    ends, text_mask = offsets_of(sizes)[1:], np.uint64(2**_TEXT_BITS - 1)
-
-    keys, grams = np.empty((longest, len(characters)), np.uint64), np.zeros_like(characters)
-    for extra, row in enumerate(keys):
-        grams = grams * GOLDEN + np.roll(characters, -extra)
-        row[:] = grams & ~text_mask | text
-        # Where an n-gram would run past the end of its text, the single character stands in.
-        overrun = np.minimum(sizes, extra)
-        tails = spans(ends - overrun, overrun)
-        row[tails] = keys[0, tails]
-    keys = np.sort(keys, axis=None)
-    keys = keys[run_heads(keys)]
-    return keys >> _TEXT_BITS, (keys & text_mask).view(np.int64)
-
-
-def _norms(text: np.ndarray, count: int) -> np.ndarray:
-    return np.sqrt(np.maximum(np.bincount(text, minlength=count), 1))
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.intp)
+    used = np.zeros(characters.max(initial=0) + 1, bool)
+    used[characters] = True
+    alphabet = np.append(0, np.flatnonzero(used)).astype(np.uint64)
+    return np.cumsum(used, dtype=np.uint32)[characters], sizes, mix(alphabet)
+
+
+def _norms(counts: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(counts, 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,46 @@ def test_the_kernel_counts_shared_grams(given_texts, landmarks):
     assert kernel(pa.array(given_texts, pa.string())) == pytest.approx(np.array(expected))
 
 
+@pytest.mark.parametrize("letters", [1000, 70_000])
+def test_the_kernel_is_exact_for_a_huge_alphabet(letters):
+    # A made-up text in which no character comes twice.
+    whole = "".join(map(chr, range(0x20000, 0x20000 + letters)))
+    part = "\0" + whole[:500] * 2
+    one, other = grams(whole), grams(part)
+    expected = [len(one & other) / math.sqrt(len(one) * len(other)), 1]
+    found = SpectrumKernel(pa.array([part]), 4)(pa.array([whole, part]))
+    assert found.ravel() == pytest.approx(expected)
+
+
+@given(texts, texts, st.integers(1, 6))
+def test_an_expansion_is_the_kernel_times_its_coefficients(given_texts, landmarks, longest):
+    kernel = SpectrumKernel(pa.array(landmarks, pa.string()), longest)
+    coefficients = np.random.default_rng(1).normal(size=(len(landmarks), 3))
+    column = pa.array(given_texts, pa.string())
+    assert kernel.times(coefficients)(column) == pytest.approx(kernel(column) @ coefficients)
+
+
+def test_equal_texts_get_equal_sums_whatever_their_neighbours_are():
+    rows = [*ODD_TEXTS, "some other words", "wordy sums"]
+    kernel = SpectrumKernel(pa.array(["some words", "others"]), 4)
+    expansion = kernel.times(np.array([[0.1, -0.7], [0.3, 0.9]]))
+    alone = np.vstack([expansion(pa.array([text], pa.string())) for text in rows])
+    together = expansion(pa.array(rows + rows[::-1], pa.string()))
+    assert np.array_equal(together, np.vstack([alone, alone[::-1]]))
+    assert not expansion(pa.array([None, ""])).any()
+    assert expansion(pa.array([], pa.string())).shape == (0, 2)
+
+
+def test_scoring_sorts_each_position_once_and_meets_no_landmark(table, monkeypatch):
+    # Two made-up languages.
+    classifier = fit_language_classifier(table([("aa", "abab ba"), ("xx", "xyxy yx")], LABELLED))
+    text, sort = "abab ba " * 1000, Mock(wraps=np.sort)
+    monkeypatch.setattr(np, "sort", sort)
+    monkeypatch.setattr(np, "unpackbits", Mock(side_effect=AssertionError))
+    assert classifier.predict(pa.array([text]))[0].to_pylist() == ["aa"]
+    assert sum(call.args[0].size for call in sort.call_args_list) < 1.1 * len(text)
+
+
 def test_held_out_documents_get_their_language(spark, data_dir):
     judged = predicted_languages(spark, data_dir).join(load_documents(spark, data_dir), "doc_id")
     rows = judged.collect()
